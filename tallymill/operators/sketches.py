@@ -38,7 +38,8 @@ def frequent_items(rows: DataFrame, column: str, share: float, error: float) ->
         F.expr(f"approx_top_k_accumulate(item, {slots})").alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty input, where there is no sketch to merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {slots})").alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sources.csv_files import CsvLayout
-from tallymill.sources.folders import read_or_empty
+from tallymill.sources.folders import any_of, read_or_empty
 from tallymill.sources.tables import HUB_LOGS
 
 RAW_LOG_CSV = CsvLayout(separator=";")
@@ -32,7 +32,7 @@ def read_collector_tree(spark: SparkSession, tree: str, mask: str) -> DataFrame:
         raise ValueError(f"Expected a mask of the form {'/'.join(TREE_LEVELS)}, got {mask!r}")
     while len(parts) > 1 and parts[-1] == "*":
         parts.pop()
-    folders = "/".join(f"{{{part},{level}={part}}}" for level, part in zip(TREE_LEVELS, parts))
+    folders = "/".join(any_of([part, f"{level}={part}"]) for level, part in zip(TREE_LEVELS, parts))
     reader = spark.read.schema(COLLECTOR_RECORD).option("recursiveFileLookup", True)
     return read_or_empty(spark, lambda: reader.json(f"{tree}/{folders}"), COLLECTOR_RECORD)
 

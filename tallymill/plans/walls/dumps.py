@@ -13,7 +13,6 @@ from tallymill.functions.times import from_epoch_seconds
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.nested import flatten_structs, populated_paths, unnest
 from tallymill.sources.folders import any_of, read_or_empty
-from tallymill.sources.json_files import read_json_lines
 from tallymill.sources.scratch import write_table
 from tallymill.sources.tables import WALL_DUMP
 
@@ -26,15 +25,18 @@ def read_dumps(spark: SparkSession, root: str, masks: str | Sequence[str] | None
 
     In a mask, ``*`` stands for any characters but ``/``. Fields that a dump lacks are null.
     """
+    reader = spark.read.schema(WALL_DUMP).option("recursiveFileLookup", True)
     if masks is None:
-        return spark.read.schema(WALL_DUMP).json(root, recursiveFileLookup=True)
-    glob = any_of(root, masks)
-    return read_or_empty(spark, lambda: read_json_lines(spark, glob, WALL_DUMP), WALL_DUMP)
+        return reader.json(root)
+    masks = [masks] if isinstance(masks, str) else masks
+    # A glob also matches folders, whose files the filter on names keeps out.
+    reader.option("pathGlobFilter", any_of([mask.rpartition("/")[2] for mask in masks]))
+    return read_or_empty(spark, lambda: reader.json(f"{root}/{any_of(masks)}"), WALL_DUMP)
 
 
 def discover_fields(spark: SparkSession, path: str) -> DataFrame:
     """The path and type of every field that any JSON dump at ``path`` gives a value."""
-    return populated_paths(read_json_lines(spark, path))
+    return populated_paths(spark.read.json(path, recursiveFileLookup=True))
 
 
 def post_fields(item: Column, counters: Sequence[str] = COUNTERS) -> list[Column]:

@@ -28,9 +28,8 @@ def read_or_empty(
         return from_records(spark, [], schema)
 
 
-def any_of(root: str, masks: str | Sequence[str]) -> str:
-    """One glob for everything under ``root`` that matches at least one of ``masks``."""
-    alternatives = [masks] if isinstance(masks, str) else list(masks)
-    if not alternatives:
+def any_of(masks: Sequence[str]) -> str:
+    """One glob for everything that matches at least one of ``masks``."""
+    if not masks:
         raise ValueError("At least one mask is needed")
-    return f"{root.rstrip('/')}/{{{','.join(alternatives)}}}"
+    return "{" + ",".join(masks) + "}"

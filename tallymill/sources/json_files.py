@@ -1,16 +1,9 @@
-"""JSON inputs: one object per line, or one top-level array of documents per file."""
+"""JSON files that each hold one top-level array of documents."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_json_lines(
-    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None
-) -> DataFrame:
-    """One row per line. Absent fields are null; without ``schema`` Spark infers one from all rows."""
-    return spark.read.json(path, schema=schema)
-
-
 def read_json_arrays(
     spark: SparkSession, path: str | list[str], schema: StructType | str
 ) -> DataFrame:

@@ -35,7 +35,7 @@ def append_new_logs(logs: DataFrame, path: str) -> None:
     try:
         folders = [f"day={row.day}" for row in distinct.select("day").distinct().collect()]
         if folders:
-            stored = read_logs(logs.sparkSession, any_of(path, folders))
+            stored = read_logs(logs.sparkSession, f"{path}/{any_of(folders)}")
             same_row = [distinct[name].eqNullSafe(stored[name]) for name in LOG_COLUMNS]
             new = distinct.join(stored, same_row, "left_anti").hint("rebalance", "day")
             new.write.mode("append").partitionBy("day").parquet(path)
