@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 # Unicode white space, no-break spaces included, plus the separators U+001C to U+001F. U+3000 is
 # the last of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# The same inside a character class. Java tests the named property far faster than listed ranges.
+WHITE_SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
-# A run of anything else. Java matches the named property several times faster than a list of ranges.
-_TOKEN = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
+_TOKEN = f"[^{WHITE_SPACE_CLASS}]+"
 _ALPHANUMERIC_RUN = r"[\p{L}\p{Nd}]+"
 
 

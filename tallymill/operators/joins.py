@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.spreading import estimated_bytes, scatter
+from tallymill.operators.spreading import estimated_bytes, scatter, shuffle_partitions
 from tallymill.sources.scratch import materialize
 
 _WAYS = "_ways"
@@ -92,7 +92,7 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
 
     There are fewer such keys than twice the number of tasks, which makes them safe to broadcast.
     """
-    shares = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 2 * shuffle_partitions(facts.sparkSession)
     counts = facts.groupBy(F.struct(*keys).alias("_hot_key")).agg(F.count("*").alias("_rows"))
     ways = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * shares)
     return counts.select("_hot_key", ways.alias(_WAYS)).where(F.col(_WAYS) > 1)

@@ -1,14 +1,20 @@
 """Keeping work even across tasks when the data is not."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 _SPREAD = "_spread"
+_BYTES_PER_SORT_TASK = 256 << 10
 # An input this small per core may lie in fewer splits or row groups than there are cores.
 _NARROW_BYTES_PER_CORE = 32 << 20
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate for ``rows``; no job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -20,13 +26,18 @@ def scatter(rows: DataFrame) -> Column:
     It hashes the row with the partition that it comes from. Unlike a random number it does not
     depend on the order of rows, so a retried task sends every row where the first attempt did.
     """
-    plain = [rows[at] for at, field in enumerate(rows.schema) if isinstance(field.dataType, AtomicType)]
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     return F.xxhash64(F.spark_partition_id(), *plain)
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort ``rows`` globally, letting a frequent key span several partitions."""
-    return rows.withColumn(_SPREAD, scatter(rows)).orderBy(*order, _SPREAD).drop(_SPREAD)
+    """Sort ``rows`` globally into partitions of equal length; a frequent key spans several."""
+    # The count is fixed here because adaptive execution merges partitions by compressed size, and
+    # would put the copies of a hot row, which compress to almost nothing, back into one task.
+    wanted = estimated_bytes(rows) // _BYTES_PER_SORT_TASK + 1
+    tasks = min(wanted, shuffle_partitions(rows.sparkSession))
+    ranges = rows.withColumn(_SPREAD, scatter(rows)).repartitionByRange(tasks, *order, _SPREAD)
+    return ranges.drop(_SPREAD).sortWithinPartitions(*order)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

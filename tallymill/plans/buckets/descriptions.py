@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.buckets.manifest import latest_snapshots
+from tallymill.sources.folders import replace_output
 from tallymill.sources.objects import list_objects, read_objects
 from tallymill.sources.scratch import materialize
 
@@ -24,13 +25,14 @@ def read_descriptions(wanted: DataFrame, objects: DataFrame, problems: str) -> D
     listed in the table ``problems``. An older snapshot never stands in for it.
     """
     body = F.col("body")
-    # An inner join lets Spark broadcast the keys and leave the bodies of other objects unshuffled.
+    # Unlike an outer join, this one lets Spark broadcast the keys if they are few, and so leave
+    # the bodies of all other objects unshuffled.
     found = objects.join(wanted, "object_key", "left_semi").where(body.isNotNull())
     parsed = found.select("object_key", _entries(body).alias("entries"), F.lit(True).alias("found"))
     files = materialize(wanted.join(parsed, "object_key", "left"), "descriptions")
     problem = F.when(F.col("found"), "unreadable").otherwise("missing").alias("problem")
     failed = files.where(F.col("entries").isNull()).select("community", "object_key", problem)
-    failed.write.mode("overwrite").parquet(problems)
+    replace_output(failed, problems)
     return files.select("community", F.inline("entries"))
 
 

@@ -25,7 +25,6 @@ _FAMILY_COLUMNS = ", ".join(
     f"any_value(value) FILTER (family = '{name}' AND qualifier = '') AS {name}" for name in _FAMILIES
 )
 
-ROWS_OF_ONE_CITY = f"""
-    SELECT row_key, {_FAMILY_COLUMNS} FROM ({CURRENT_CELLS})
-    GROUP BY row_key HAVING city IS NULL OR city = 'Vestomir'
-"""
+WHOLE_ROWS = f"SELECT row_key, {_FAMILY_COLUMNS} FROM ({CURRENT_CELLS}) GROUP BY row_key"
+
+ROWS_OF_ONE_CITY = f"SELECT * FROM ({WHOLE_ROWS}) WHERE city IS NULL OR city = 'Vestomir'"

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.cells.bulk_load import GEOGRAPHY, bulk_load, cells_from_lines
-from tallymill.plans.cells.table import cell_table, current_cells, get_rows, merge_puts, scan_where
+from tallymill.plans.cells.table import (
+    cell_table,
+    current_cells,
+    get_rows,
+    merge_puts,
+    scan_rows,
+    scan_where,
+)
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.scratch import new_folder
 from tallymill.sources.tables import read_table
@@ -29,6 +36,11 @@ def cells_get(spark: SparkSession, data_dir: str, row_keys: Sequence[str] = ("9"
     return get_rows(_current_cells(spark, data_dir), row_keys)
 
 
+def cells_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the table, with one column per family."""
+    return scan_rows(_current_cells(spark, data_dir), GEOGRAPHY.columns)
+
+
 def cells_scan_filter(spark: SparkSession, data_dir: str, city: str = "Vestomir") -> DataFrame:
     """The whole rows whose city is ``city`` or was never written."""
     return scan_where(_current_cells(spark, data_dir), GEOGRAPHY.columns, "city", "", city)

@@ -8,10 +8,11 @@ and which texts to delete from that piece (``removals``).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import tokens
+from tallymill.functions.text import empty_to_null, tokens
 from tallymill.functions.times import millisecond_timestamp
 from tallymill.operators.joins import configuration_join
 from tallymill.plans.logs.parsing import with_line_fields, with_pod_fields
+from tallymill.sources.folders import replace_output
 
 ACTIVITY = "activity"
 
@@ -60,13 +61,14 @@ def classify_lines(records: DataFrame, rules: DataFrame) -> DataFrame:
 
 def quarantine_dropped_lines(records: DataFrame, rules: DataFrame, path: str) -> None:
     """Replace the table ``path`` with the raw records that yield no activity, and the reason."""
-    dropped = classify_lines(records, rules).where(F.col("outcome") != ACTIVITY)
-    dropped.write.mode("overwrite").parquet(path)
+    # As with logins, exploding zero or one reason spares the second parse that a filter would cost.
+    reason = F.explode(F.array_remove(F.array("outcome"), ACTIVITY))
+    replace_output(classify_lines(records, rules).withColumn("outcome", reason), path)
 
 
 def _with_rules(records: DataFrame, rules: DataFrame, how: str) -> DataFrame:
     # Lines without a header have an empty code, which no rule may claim.
-    usable = rules.where(F.col("event_code") != "")
+    usable = rules.withColumn("event_code", empty_to_null(F.col("event_code")))
     return configuration_join(with_line_fields(records), usable, "event_code", how)
 
 

@@ -6,12 +6,15 @@ A line reads ``[I 2023-01-05 08:00:00.123 Hub base:757] User logged in: ann`` or
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import empty_to_null, strip, tokens
+from tallymill.functions.text import WHITE_SPACE_CLASS, empty_to_null, strip
 
 HEADER_FIELDS = ("head", "timestamp", "service", "event_type", "event_code")
 # The warehouse's name for each field of the printed pod metadata.
 POD_FIELDS = {"img": "container_image", "hub": "pod_name", "host": "host"}
 
+_TOKEN = rf"[^{WHITE_SPACE_CLASS}\]]+"
+_TYPE_AND_CODE = rf"[^{WHITE_SPACE_CLASS}\]:]*:[^{WHITE_SPACE_CLASS}\]:]*"
+
 
 def with_line_fields(records: DataFrame) -> DataFrame:
     """Add the five header fields and ``message`` to records with a ``log`` column.
@@ -20,29 +23,20 @@ def with_line_fields(records: DataFrame) -> DataFrame:
     token holds a colon. Otherwise the header fields are empty and the message is the whole line.
     The message is cut as if the header opened the line, so text before the ``[`` shifts it.
     """
-    header = F.regexp_extract("log", r"\[([^\]]*)", 1)
-    words = F.col("_words")
     origin = F.col("_origin")
-    valid = F.array_size(origin) > 1
-    fields = (
-        F.get(words, 0),
-        F.concat(F.get(words, 1), F.lit(" "), F.get(words, 2)),
-        F.get(words, 3),
-        F.get(origin, 0),
-        F.get(origin, 1),
-    )
-    parsed = {
-        name: F.coalesce(F.when(valid, field), F.lit(""))
-        for name, field in zip(HEADER_FIELDS, fields, strict=True)
+    valid = origin != ""
+    timestamp = F.concat(_header_token(1), F.lit(" "), _header_token(2))
+    header_length = F.length(F.regexp_extract("log", r"\[([^\]]*)", 1))
+    fields = {
+        "head": F.when(valid, _header_token(0)).otherwise(""),
+        "timestamp": F.when(valid, timestamp).otherwise(""),
+        "service": F.when(valid, _header_token(3)).otherwise(""),
+        "event_type": F.substring_index(origin, ":", 1),
+        "event_code": F.substring_index(origin, ":", -1),
+        "message": F.when(valid, strip(F.substr("log", header_length + 3))).otherwise(F.col("log")),
     }
-    message = strip(F.substr("log", F.length("_header") + 3))
-    return (
-        records.withColumn("_header", header)
-        .withColumn("_words", tokens(F.col("_header")))
-        .withColumn("_origin", F.split(F.get(words, 4), ":"))
-        .withColumns(parsed | {"message": F.when(valid, message).otherwise(F.col("log"))})
-        .drop("_header", "_words", "_origin")
-    )
+    found = F.coalesce(_header_token(4, _TYPE_AND_CODE), F.lit(""))
+    return records.withColumn("_origin", found).withColumns(fields).drop("_origin")
 
 
 def with_pod_fields(records: DataFrame) -> DataFrame:
@@ -50,6 +44,15 @@ def with_pod_fields(records: DataFrame) -> DataFrame:
     return records.withColumns({name: _quoted_after(key) for name, key in POD_FIELDS.items()})
 
 
+def _header_token(position: int, pattern: str = _TOKEN) -> Column:
+    """What ``pattern`` matches at the start of a header token, counted from 0; else empty text.
+
+    Each field has its own expression, so that a job pays only for the fields that it reads.
+    """
+    earlier = rf"\A[^\[]*\[[{WHITE_SPACE_CLASS}]*" + f"{_TOKEN}[{WHITE_SPACE_CLASS}]+" * position
+    return F.regexp_extract("log", f"{earlier}({pattern})", 1)
+
+
 def _quoted_after(key: str) -> Column:
     """The first single-quoted text after ``key=``, even if it belongs to a later key."""
     # The opening quote is captured too, to tell an empty value from a missing one.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import month_first_date
 from tallymill.sources.csv_files import CsvLayout
-from tallymill.sources.folders import read_or_empty
+from tallymill.sources.folders import read_or_empty, replace_output
 from tallymill.sources.tables import MARKETS, OPTION_QUOTES
 
 MARKETS_CSV = CsvLayout(keep_empty_text=True)
@@ -33,7 +33,7 @@ def write_daily_datasets(quotes: DataFrame, archive: str) -> None:
     day = F.coalesce(F.date_format(quote_date(), "yyyyMMdd"), F.lit(QUARANTINE))
     # Rebalancing gives a quiet day one file and lets several tasks share a busy one.
     by_day = quotes.withColumn("day", day).hint("rebalance", "day")
-    by_day.write.mode("overwrite").partitionBy("day").parquet(archive)
+    replace_output(by_day, archive, partition_by="day")
 
 
 def read_year(spark: SparkSession, archive: str, year: int) -> DataFrame:

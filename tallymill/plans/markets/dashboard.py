@@ -13,6 +13,7 @@ from tallymill.functions.numbers import measurement
 from tallymill.operators.ranking import top_k, value_counts
 from tallymill.plans.markets.archive import read_markets, read_quotes
 from tallymill.sources.catalog import bind
+from tallymill.sources.folders import replace_output
 from tallymill.sources.scratch import materialize
 
 _DIMENSIONS = ("base_symbol", "type", "flags")
@@ -101,7 +102,7 @@ def refresh(spark: SparkSession, quotes_path: str, markets_path: str, output: st
     quotes = bind(read_quotes(spark, quotes_path), "quotes")
     markets = bind(read_markets(spark, markets_path), "markets")
     figures = panels(spark.table(quotes), spark.table(markets))
-    figures.write.mode("overwrite").partitionBy("panel").parquet(output)
+    replace_output(figures, output, partition_by="panel")
     return spark.read.schema(_PANEL_ROW).parquet(output).select(*figures.columns)
 
 

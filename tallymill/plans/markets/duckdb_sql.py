@@ -94,6 +94,13 @@ QUOTE_FEATURES = f"""
     )
 """
 
+CALENDAR_FEATURES = f"""
+    SELECT option_symbol, date, year(date)::INT AS year, month(date)::INT AS month,
+        day(date)::INT AS day, (dayofweek(date) + 1)::INT AS weekday,
+        (expiration_date - date) / 7 AS weeks_diff
+    FROM ({_QUOTES})
+"""
+
 DAILY_PRICES = f"""
     SELECT base_symbol, date, first(base_price ORDER BY option_symbol, base_price)
         FILTER (base_price IS NOT NULL) AS base_price

@@ -14,6 +14,7 @@ from tallymill.operators.one_hot import Categories
 from tallymill.operators.ranking import value_counts
 from tallymill.plans.markets.archive import quote_date
 from tallymill.session import concurrently
+from tallymill.sources.folders import replace_output
 from tallymill.sources.records import from_records
 
 # A window of n days holds the n + 1 calendar days before a row's own day.
@@ -69,6 +70,19 @@ def quote_features(quotes: DataFrame) -> DataFrame:
     )
 
 
+def calendar_features(quotes: DataFrame) -> DataFrame:
+    """Per quote, the parts of its date (weekday 1 is Sunday) and the weeks left to expiration."""
+    return quote_features(quotes).select(
+        "option_symbol",
+        "date",
+        F.year("date").alias("year"),
+        F.month("date").alias("month"),
+        F.dayofmonth("date").alias("day"),
+        F.dayofweek("date").alias("weekday"),
+        (F.col("days_diff") / 7).alias("weeks_diff"),
+    )
+
+
 def daily_prices(quotes: DataFrame) -> DataFrame:
     """One ``base_price`` per underlying and trading day.
 
@@ -128,7 +142,7 @@ def write_ticker_indicators(markets: DataFrame, output: str) -> DataFrame:
     legend = from_records(spark, entries, "column string, position int, value string, name string")
     concurrently(
         spark,
-        lambda: one_hot.widen(flags, categories).write.parquet(f"{output}/indicators", "overwrite"),
-        lambda: legend.write.parquet(f"{output}/categories", "overwrite"),
+        lambda: replace_output(one_hot.widen(flags, categories), f"{output}/indicators"),
+        lambda: replace_output(legend, f"{output}/categories"),
     )
     return flags

@@ -90,6 +90,11 @@ def option_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.quote_features(quotes.where(F.col("base_symbol").isin(leaders.symbols)))
 
 
+def option_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date parts and the weeks to expiration of every quote."""
+    return features.calendar_features(_quotes(spark, data_dir))
+
+
 def daily_base_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One underlying price per symbol and trading day."""
     return features.daily_prices(_quotes(spark, data_dir))

@@ -1,13 +1,10 @@
 """What the staff queries return, in DuckDB's SQL over views named after the input tables."""
 
 _HOLDINGS = "SELECT id, unnest(employments).position AS position FROM teachers"
+_NAME_WORDS = r"[lower(word) FOR word IN regexp_extract_all(full_name, '[\pL\p{Nd}]+')]"
 
-NAME_MATCHES = r"""
-    SELECT id, full_name FROM teachers
-    WHERE list_has_any(
-        [lower(word) FOR word IN regexp_extract_all(full_name, '[\pL\p{Nd}]+')],
-        ['вельмаров', 'дорвецкий']
-    )
+NAME_MATCHES = f"""
+    SELECT id, full_name FROM teachers WHERE list_has_any({_NAME_WORDS}, ['вельмаров', 'дорвецкий'])
 """
 
 NAME_COUNTS = "SELECT full_name, count(*) AS documents FROM teachers GROUP BY full_name"
@@ -34,6 +31,10 @@ TEACHERS_WITH_COURSES = """
     ) USING (id)
 """
 
+ONE_NAMES_COURSES = f"""
+    SELECT * FROM ({TEACHERS_WITH_COURSES}) WHERE list_contains({_NAME_WORDS}, 'вельмаров')
+"""
+
 POSITION_COURSE_LOAD = f"""
     SELECT position, count(DISTINCT h.id) AS holders, count(DISTINCT c.id) AS teaching_holders,
         count(c.id) AS courses

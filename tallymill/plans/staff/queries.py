@@ -42,6 +42,12 @@ def teachers_with_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return teachers.with_courses(_teachers(spark, data_dir), _courses(spark, data_dir))
 
 
+def teacher_course_lookup(spark: SparkSession, data_dir: str, text: str = "Вельмаров") -> DataFrame:
+    """The documents, with nested courses, of the teachers whose name has a word of ``text``."""
+    found = search_words(_teachers(spark, data_dir), "full_name", text)
+    return teachers.with_courses(found, _courses(spark, data_dir))
+
+
 def position_course_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many courses the holders of each position give."""
     return teachers.position_course_load(_teachers(spark, data_dir), _courses(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.ranking import top_k, value_counts
 from tallymill.session import concurrently
 from tallymill.sources.collection import Collection
+from tallymill.sources.folders import replace_output
 from tallymill.sources.json_files import read_json_arrays
 from tallymill.sources.tables import TIMETABLE
 
@@ -22,8 +23,8 @@ def flag_entries(entries: DataFrame, output: str) -> DataFrame:
     all_day, untaught = F.col("all_day"), ~F.col("has_educators")
     concurrently(
         entries.sparkSession,
-        lambda: entries.where(all_day).write.parquet(f"{output}/all_day", "overwrite"),
-        lambda: entries.where(untaught).write.parquet(f"{output}/untaught", "overwrite"),
+        lambda: replace_output(entries.where(all_day), f"{output}/all_day"),
+        lambda: replace_output(entries.where(untaught), f"{output}/untaught"),
     )
     return entries.agg(
         F.count("*").alias("entries"),

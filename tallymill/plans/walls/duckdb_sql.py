@@ -38,6 +38,11 @@ GROUP_ITEM_PAIRS = """
     )
 """
 
+MATCHING_PAIRS = f"""
+    SELECT * FROM ({GROUP_ITEM_PAIRS})
+    WHERE items_post_type = 'copy' AND contains(groups_name, 'Клуб Ж')
+"""
+
 PAIR_VALUE_COUNTS = f"WITH all_pairs AS ({GROUP_ITEM_PAIRS}) " + " UNION ALL ".join(
     f"""
     SELECT '{field}' AS field, {field}::VARCHAR AS value, count(*) AS pairs

@@ -58,9 +58,11 @@ def distinct_posts(dumps: DataFrame, *also: str) -> DataFrame:
     return items.select(*also, *post_fields(F.col("item"))).distinct()
 
 
-def write_posts(spark: SparkSession, root: str, output: str) -> DataFrame:
-    """Replace the table ``output`` with the distinct posts of all dumps under ``root``."""
-    return write_table(distinct_posts(read_dumps(spark, root)), output)
+def write_posts(
+    spark: SparkSession, root: str, output: str, masks: str | Sequence[str] | None = None
+) -> DataFrame:
+    """Replace the table ``output`` with the distinct posts of what :func:`read_dumps` reads."""
+    return write_table(distinct_posts(read_dumps(spark, root, masks)), output)
 
 
 def latest_member_posts(dumps: DataFrame) -> DataFrame:
@@ -79,6 +81,19 @@ def group_item_pairs(dumps: DataFrame) -> DataFrame:
     return flat.withColumn("items_date", from_epoch_seconds(F.col("items_date")))
 
 
+def find_pairs(dumps: DataFrame, field: str, value: int | str, group_text: str) -> DataFrame:
+    """The :func:`group_item_pairs` whose post has ``value`` in ``field`` and whose group's name
+    holds ``group_text``.
+
+    Both arrays are narrowed first, so no other pair is ever built.
+    """
+    matching = {
+        "items": F.filter("items", lambda item: item[field] == value),
+        "groups": F.filter("groups", lambda group: group["name"].contains(group_text)),
+    }
+    return group_item_pairs(dumps.withColumns(matching))
+
+
 def posts_per_group(dumps: DataFrame) -> DataFrame:
     """The number of :func:`group_item_pairs` per group name and type, without building them."""
     mentions = dumps.where(_count("items") > 0).select(

@@ -17,6 +17,13 @@ def wall_group_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return dumps.group_item_pairs(_dumps(spark, data_dir))
 
 
+def wall_post_search(
+    spark: SparkSession, data_dir: str, post_type: str = "copy", group_text: str = "Клуб Ж"
+) -> DataFrame:
+    """The posts of one type, each with every mentioned group whose name holds a text."""
+    return dumps.find_pairs(_dumps(spark, data_dir), "post_type", post_type, group_text)
+
+
 def wall_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each owner, post type, post id and group occurs in the unnested walls."""
     item_fields = ["owner_id", "post_type", "id"]

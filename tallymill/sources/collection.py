@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sources.folders import read_or_empty
+from tallymill.sources.folders import append_output, read_or_empty
 from tallymill.sources.scratch import materialize
 
 
@@ -37,17 +37,14 @@ class Collection:
             one_per_key = documents.groupBy(self.key).agg(F.min(F.struct("*")).alias("document"))
             new = one_per_key.join(stored.select(self.key), self.key, "left_anti")
             admitted = materialize(new.dropna(subset=self.key).select("document.*"), "admitted")
-            self._append("rejected", _surplus(documents, admitted))
+            append_output(_surplus(documents, admitted), f"{self.path}/rejected")
             documents = admitted
-        self._append("documents", documents)
+        append_output(documents, f"{self.path}/documents")
 
     def _read(self, part: str, schema: str) -> DataFrame:
         reader = self.spark.read.schema(schema)
         return read_or_empty(self.spark, lambda: reader.parquet(f"{self.path}/{part}"), schema)
 
-    def _append(self, part: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{self.path}/{part}")
-
 
 def _surplus(offered: DataFrame, admitted: DataFrame) -> DataFrame:
     """``offered`` minus ``admitted`` as a sum, which needs no join on a possibly hot key."""

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallymill.sources.folders import replace_output
+
 # Files with quoted line breaks cannot be split, so each must stay small enough for one task.
 _RECORDS_PER_FILE = 500_000
 # By default Spark reads "" as null too. Naming some other text as the null marker prevents that.
@@ -38,8 +40,7 @@ class CsvLayout:
             "ignoreTrailingWhiteSpace": False,
             "maxRecordsPerFile": 0 if files else _RECORDS_PER_FILE,
         }
-        parts = rows.repartition(files) if files else rows
-        parts.write.mode("overwrite").options(**options).csv(path)
+        replace_output(rows.repartition(files) if files else rows, path, "csv", **options)
 
     def read_options(self) -> dict[str, str | bool]:
         """The options that make Spark's batch or streaming CSV reader follow this layout."""

@@ -1,18 +1,32 @@
-"""Finding inputs on any file system that Spark can read."""
+"""Finding, replacing and adding to folders on any file system that Spark can use."""
 
+import re
+import secrets
 from collections.abc import Callable, Sequence
+from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymill.sources.records import from_records
 
+SUCCESS_MARKER = "_SUCCESS"
+# What an interrupted Spark job can leave in its output: parts, partitions and work folders.
+_WRITTEN_BY_SPARK = re.compile(r"part-\d+.*|\w+=.*|_temporary|__magic.*|\.spark-staging.*|\..*\.crc")
+
+
+def any_of(masks: Sequence[str]) -> str:
+    """One glob for everything that matches at least one of ``masks``."""
+    if not masks:
+        raise ValueError("At least one mask is needed")
+    return "{" + ",".join(masks) + "}"
+
 
 def matching_paths(spark: SparkSession, mask: str) -> list[str]:
-    """The paths that match a glob ``mask``, sorted. Meant for a few folders, not for data files."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(mask)
-    file_system = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    """The sorted paths that match a glob ``mask``. Meant for a few folders, not for data files."""
+    file_system, pattern = _resolve(spark, mask)
     return sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or ())
 
 
@@ -28,8 +42,34 @@ def read_or_empty(
         return from_records(spark, [], schema)
 
 
-def any_of(masks: Sequence[str]) -> str:
-    """One glob for everything that matches at least one of ``masks``."""
-    if not masks:
-        raise ValueError("At least one mask is needed")
-    return "{" + ",".join(masks) + "}"
+def replace_output(
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
+    **options: Any,
+) -> None:
+    """Write ``rows`` to the folder ``path`` in place of an earlier job's output.
+
+    Raises ``FileExistsError`` if ``path`` holds anything else, so a mistyped path loses nothing.
+    """
+    file_system, folder = _resolve(rows.sparkSession, path)
+    if file_system.exists(folder) and not file_system.exists(folder.suffix(f"/{SUCCESS_MARKER}")):
+        for entry in file_system.listStatus(folder):
+            if not _WRITTEN_BY_SPARK.fullmatch(name := entry.getPath().getName()):
+                raise FileExistsError(f"{path} is not the output of a job: it holds {name!r}")
+    rows.write.save(path, file_format, "overwrite", partition_by, **options)
+
+
+def append_output(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Add ``rows`` to the Parquet table at ``path``."""
+    # Appends normally share one work folder, so the next one would also commit whatever a killed
+    # job left there. An attempt number of its own gives each append a separate folder.
+    own_folder = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    rows.write.save(path, "parquet", "append", partition_by, **own_folder)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path for ``path``."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved

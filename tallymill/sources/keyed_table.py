@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.spreading import sort_evenly
-from tallymill.sources.folders import matching_paths
+from tallymill.sources.folders import SUCCESS_MARKER, matching_paths, replace_output
 from tallymill.sources.records import as_struct_type, from_records
 
 _SNAPSHOT = "snapshot"
@@ -72,7 +72,7 @@ class KeyedTable:
         return [self._path(write) for write in writes[: len(writes) - len(_live(writes))]]
 
     def _writes(self) -> list[_Write]:
-        markers = matching_paths(self.spark, f"{self.path}/*.*.*/_SUCCESS")
+        markers = matching_paths(self.spark, f"{self.path}/*.*.*/{SUCCESS_MARKER}")
         names = (marker.split("/")[-2].split(".", 2) for marker in markers)
         return [_Write(int(number), kind, write_id) for number, kind, write_id in names]
 
@@ -83,9 +83,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, write_id: str, earlier: list[_Write]) -> None:
         write = _Write(earlier[-1].number + 1 if earlier else 0, kind, write_id)
-        writer = rows.to(as_struct_type(self.schema)).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path(write))
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        replace_output(rows.to(as_struct_type(self.schema)), self._path(write), **marked)
 
     def _path(self, write: _Write) -> str:
         return f"{self.path}/{write.folder}"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.python_rows import map_partitions
+from tallymill.operators.spreading import shuffle_partitions
 from tallymill.sources.records import from_records
 from tallymill.sources.scratch import materialize
 
@@ -162,7 +163,7 @@ def copy_objects(keys: DataFrame, source: str, target: str) -> DataFrame:
 def _dealt_out(keys: DataFrame) -> DataFrame:
     """Keys are tiny next to the work they stand for, so their size must not set the task count."""
     spark = keys.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     return keys.select("object_key").repartition(tasks, "object_key")
 
 

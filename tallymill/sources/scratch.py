@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources.folders import replace_output
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -32,7 +34,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    replace_output(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

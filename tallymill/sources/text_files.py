@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
+from tallymill.sources.folders import replace_output
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -44,7 +45,7 @@ def write_key_values(pairs: DataFrame, path: str) -> None:
     A null is written as empty text. Keys may hold tabs, but neither column may hold line feeds.
     """
     key, value = (F.coalesce(pairs[name].cast("string"), F.lit("")) for name in pairs.columns)
-    pairs.select(F.concat(key, F.lit("\t"), value)).write.mode("overwrite").text(path)
+    replace_output(pairs.select(F.concat(key, F.lit("\t"), value)), path, "text")
 
 
 def read_key_values(spark: SparkSession, path: str, value_type: str = "bigint") -> DataFrame:

@@ -9,7 +9,7 @@ from tallymill.plans.logs import warehouse
 from tallymill.plans.logs.activity import extract_activity, quarantine_dropped_lines
 from tallymill.plans.logs.warehouse import EMAIL_DOMAIN, LOG_COLUMNS, LOGS
 from tallymill.session import concurrently
-from tallymill.sources.folders import any_of, read_or_empty
+from tallymill.sources.folders import any_of, append_output, read_or_empty
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.tables import HUB_LOGS
 from tallymill.streaming.feed import Feed
@@ -38,7 +38,7 @@ def append_new_logs(logs: DataFrame, path: str) -> None:
             stored = read_logs(logs.sparkSession, f"{path}/{any_of(folders)}")
             same_row = [distinct[name].eqNullSafe(stored[name]) for name in LOG_COLUMNS]
             new = distinct.join(stored, same_row, "left_anti").hint("rebalance", "day")
-            new.write.mode("append").partitionBy("day").parquet(path)
+            append_output(new, path, partition_by="day")
     finally:
         distinct.unpersist()
 

@@ -166,10 +166,10 @@ def post(post_id=1, text="word " * 30, likes=1, **changes) -> dict:
     } | changes
 
 
-GROUP = {"id": 1, "name": "Клуб", "screen_name": "123", "type": "page"}
+GROUP = {"id": 1, "name": "Клуб Жар", "screen_name": "123", "type": "page"}
 
 WALL_DUMPS = [
-    (f"a-{OLD}/wall_owner_id_1.json", 3, [], [GROUP, GROUP, None], [post(), post(), post(likes=5)]),
+    (f"a-{OLD}/wall_owner_id_1.json", 3, [], [GROUP, GROUP, None], [post(), post(), post(likes=5, post_type="copy")]),
     (f"a-{OLD}/walls/wall_owner_id_7.json", 1, None, [GROUP], [post(2, "only\nin  the old one")]),
     (f"a-{NEW}/walls/wall_owner_id_7.json", 2, None, [{}], [post(likes=9), post(likes=8), None, {}]),
     (f"a-{NEW}/walls/wall_owner_id_8.json", 1, None, [], [post(3, "no group")]),
