@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tallymill import commands
 from tallymill.session import start_session
 
@@ -34,7 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
     run = arguments.pop("run")
-    result = run(start_session(f"tallymill {run.__name__}"), **arguments)
+    spark = SparkSession.getActiveSession() or start_session(f"tallymill {run.__name__}")
+    result = run(spark, **arguments)
     if result is not None:
         result.show(_ROWS_SHOWN, _CHARACTERS_SHOWN)
 

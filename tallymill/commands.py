@@ -178,7 +178,7 @@ def score_quotes(
 
 def flatten_walls(spark: SparkSession, root: str, output: str, *, mask: str = "") -> None:
     """Turn JSON wall dumps into one flat table of distinct posts."""
-    dumps.write_posts(spark, root, output, mask or None)
+    dumps.write_posts(spark, root, output, mask or ())
 
 
 def load_teachers(spark: SparkSession, files: str, collection: str) -> None:

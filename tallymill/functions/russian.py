@@ -13,9 +13,9 @@ _ADJECTIVE_ENDINGS = "ий ый ой ая яя ое ее ие ые ого его
 _NOUN_ENDINGS = "а я у ю е ы и й ь ом ем ей ою ею ея ия ии ию ией ием еем ам ям ах ях ами ями"
 
 _ENDINGS = "|".join(f"{_ADJECTIVE_ENDINGS} {_NOUN_ENDINGS}".split())
-# A name can itself end like a case form (Вадим, Артем). Taking off up to two endings gives such a
-# name and its own case forms the same stem. At least three letters always remain.
-_CASE_ENDING = rf"(?<=[а-я]{{3}})(?:им|ем|ам|ом|ах|их)?(?:{_ENDINGS})\z"
+# A name's own last letters can look like a case ending (Вадим, Артем) or begin one (Николая).
+# Taking those off too gives all its forms the same stem. At least three letters always remain.
+_CASE_ENDING = rf"(?<=[а-я]{{3}})(?:а|им|ем|ам|ом|ах|их)?(?:{_ENDINGS})\z"
 
 
 def name_stem(word: Column) -> Column:

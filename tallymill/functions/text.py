@@ -48,3 +48,8 @@ def empty_to_null(text: Column) -> Column:
 def literal_pattern(text: str) -> str:
     """A regular expression that matches exactly ``text``."""
     return "".join(f"\\{char}" if char in r"\.[]{}()*+?^$|" else char for char in text)
+
+
+def quote_name(name: str) -> str:
+    """``name`` as one SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from tallymill.functions.text import quote_name
+
 # A step on the way to a nested value: a field's name, or None for "each element".
 _Steps = tuple[str | None, ...]
 
@@ -18,14 +20,14 @@ def flatten_structs(rows: DataFrame, prefix: str | None = None) -> DataFrame:
     names. Raises ``ValueError`` if two columns would get the same name.
     """
     plain, promoted = [], []
-    for position, column in enumerate(rows.schema):
+    for column in rows.schema:
         if isinstance(column.dataType, StructType):
             promoted += [
-                (f"{prefix or column.name}_{name}", rows[position][name])
+                (f"{prefix or column.name}_{name}", _named(column.name)[name])
                 for name in column.dataType.names
             ]
         else:
-            plain.append((column.name, rows[position]))
+            plain.append((column.name, _named(column.name)))
     uses = Counter(name.lower() for name, _ in plain + promoted)
     if collisions := sorted(name for name, count in uses.items() if count > 1):
         raise ValueError(f"Flattening would give several columns the same name: {collisions}")
@@ -49,15 +51,20 @@ def populated_paths(rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(column.name + "".join("[]" if step is None else f".{step}" for step in steps)),
             F.lit(data_type.simpleString()),
-            F.bool_or(_holds_value(rows[position], steps)),
+            F.bool_or(_holds_value(_named(column.name), steps)),
         )
-        for position, column in enumerate(rows.schema)
+        for column in rows.schema
         for steps, data_type in _leaves(column.dataType)
     ]
     found = F.array(*leaves).cast("array<struct<path: string, data_type: string, held: boolean>>")
     return rows.agg(found.alias("leaves")).select(F.inline("leaves")).where("held").drop("held")
 
 
+def _named(name: str) -> Column:
+    """The column called exactly ``name``, even if that holds dots."""
+    return F.col(quote_name(name))
+
+
 def _leaves(data_type: DataType, steps: _Steps = ()) -> Iterator[tuple[_Steps, DataType]]:
     if isinstance(data_type, StructType):
         for field in data_type:

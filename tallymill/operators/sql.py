@@ -5,6 +5,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.functions.text import quote_name
+
 
 def run_query(
     spark: SparkSession,
@@ -20,7 +22,7 @@ def run_query(
         return spark.sql(query, parameters)
     frames = {f"table{position}": rows for position, rows in enumerate(tables.values())}
     bindings = ", ".join(
-        f"`{_keep_braces(name).replace('`', '``')}` AS (SELECT * FROM {{{slot}}})"
+        f"{_keep_braces(quote_name(name))} AS (SELECT * FROM {{{slot}}})"
         for name, slot in zip(tables, frames, strict=True)
     )
     body = _keep_braces(query).rstrip().removesuffix(";")

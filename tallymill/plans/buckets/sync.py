@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.session import concurrently
-from tallymill.sources.objects import copy_objects, fingerprint_objects, list_objects
+from tallymill.sources.objects import ObjectStore, copy_objects, fingerprint_objects, list_objects
 from tallymill.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -40,6 +40,8 @@ def sync_buckets(spark: SparkSession, source: str, target: str) -> SyncReport:
 
     Only keys are compared: nothing is overwritten or deleted. After a stop, run it again.
     """
+    if not ObjectStore(source).exists():
+        raise FileNotFoundError(f"There is no bucket or folder at {source}")
     source_keys, target_keys = concurrently(
         spark,
         lambda: list_objects(spark, source).select("object_key", F.lit(True).alias("in_source")),

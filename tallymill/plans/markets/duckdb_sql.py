@@ -42,6 +42,13 @@ INDICATORS = f"""
     FROM ({_QUOTES})
 """
 
+EXACT_DISTINCT_COUNTS = """
+    SELECT count(*) AS quotes, count(DISTINCT flags) AS distinct_flags,
+        count(DISTINCT base_symbol) AS distinct_symbols,
+        count(DISTINCT option_symbol) AS distinct_contracts
+    FROM option_quotes
+"""
+
 TOP_SYMBOLS = """
     SELECT row_number() OVER (ORDER BY count(*) DESC, base_symbol)::INT AS rank, base_symbol,
         count(*) AS counts

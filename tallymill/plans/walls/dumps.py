@@ -9,29 +9,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.paths import snapshot_community, snapshot_folder
+from tallymill.functions.text import literal_pattern
 from tallymill.functions.times import from_epoch_seconds
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.nested import flatten_structs, populated_paths, unnest
-from tallymill.sources.folders import any_of, read_or_empty
+from tallymill.sources.folders import any_of, key_under, read_or_empty
 from tallymill.sources.scratch import write_table
-from tallymill.sources.tables import WALL_DUMP
+from tallymill.sources.tables import WALL_DUMP, WALL_DUMPS
 
 COUNTERS = ("comments", "likes", "reposts")
 _MEMBER_WALL = r"(?s)\A[^/]*/walls/wall_owner_id_.*\.json\z"
 
 
-def read_dumps(spark: SparkSession, root: str, masks: str | Sequence[str] | None = None) -> DataFrame:
-    """Read the JSON dumps under ``root``, or only those whose key matches one of ``masks``.
+def read_dumps(spark: SparkSession, root: str, masks: str | Sequence[str] = ()) -> DataFrame:
+    """Read the JSON dumps under ``root``, each with its relative path as ``object_key``.
 
-    In a mask, ``*`` stands for any characters but ``/``. Fields that a dump lacks are null.
+    With ``masks``, in which ``*`` stands for any characters but ``/``, only the files whose whole
+    key matches one of them are read. Fields that a dump lacks are null.
     """
-    reader = spark.read.schema(WALL_DUMP).option("recursiveFileLookup", True)
-    if masks is None:
-        return reader.json(root)
     masks = [masks] if isinstance(masks, str) else masks
-    # A glob also matches folders, whose files the filter on names keeps out.
-    reader.option("pathGlobFilter", any_of([mask.rpartition("/")[2] for mask in masks]))
-    return read_or_empty(spark, lambda: reader.json(f"{root}/{any_of(masks)}"), WALL_DUMP)
+
+    def read() -> DataFrame:
+        paths = f"{root}/{any_of(masks)}" if masks else root
+        files = spark.read.json(paths, WALL_DUMP, recursiveFileLookup=True)
+        return files.select(key_under(spark, root).alias("object_key"), "*")
+
+    dumps = read_or_empty(spark, read, WALL_DUMPS)
+    if not masks:
+        return dumps
+    # A glob also matches folders. This test on the path drops their files before they are opened.
+    patterns = ("[^/]*".join(map(literal_pattern, mask.split("*"))) for mask in masks)
+    return dumps.where(F.col("object_key").rlike(rf"\A(?:{'|'.join(patterns)})\z"))
 
 
 def discover_fields(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +67,7 @@ def distinct_posts(dumps: DataFrame, *also: str) -> DataFrame:
 
 
 def write_posts(
-    spark: SparkSession, root: str, output: str, masks: str | Sequence[str] | None = None
+    spark: SparkSession, root: str, output: str, masks: str | Sequence[str] = ()
 ) -> DataFrame:
     """Replace the table ``output`` with the distinct posts of what :func:`read_dumps` reads."""
     return write_table(distinct_posts(read_dumps(spark, root, masks)), output)

@@ -7,7 +7,8 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.sources.records import from_records
@@ -30,6 +31,15 @@ def matching_paths(spark: SparkSession, mask: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or ())
 
 
+def key_under(spark: SparkSession, root: str) -> Column:
+    """For rows read straight from files under ``root``, their file's path relative to it."""
+    file_system, folder = _resolve(spark, root)
+    prefix = file_system.makeQualified(folder).toString().rstrip("/") + "/"
+    # File paths are URIs, in which a plus sign does not stand for a space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(prefix) + 1))
+
+
 def read_or_empty(
     spark: SparkSession, read: Callable[[], DataFrame], schema: StructType | str
 ) -> DataFrame:

@@ -39,8 +39,9 @@ class SqlDatabase:
         """Drop ``table`` if it exists and create it empty, with the declared text lengths."""
         lengths = dict(limits.max_length)
         if self.url.startswith("jdbc:derby:"):
-            # Spark sends Derby a null text as a CLOB, which a VARCHAR column refuses.
-            lengths = {name: lengths[name] for name in limits.not_null if name in lengths}
+            # Derby measures text in UTF-16 units, up to two per character. Spark also sends it a
+            # null text as a CLOB, which a VARCHAR refuses, so nullable columns stay unbounded.
+            lengths = {name: 2 * lengths[name] for name in limits.not_null if name in lengths}
         writer = _with_shard(from_records(spark, [], schema)).write
         if lengths:
             types = ", ".join(f"`{name}` varchar({length})" for name, length in lengths.items())

@@ -39,6 +39,10 @@ class ObjectStore:
         self._files, root = fs.FileSystem.from_uri(re.sub("^s3a://", "s3://", location))
         self._root = root.rstrip("/") + "/"
 
+    def exists(self) -> bool:
+        """Whether the location is there at all."""
+        return self._files.get_file_info(self._root.rstrip("/")).type == fs.FileType.Directory
+
     def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
         """The key and size of everything directly in ``folder``; a subfolder's key ends in ``/``."""
         selector = fs.FileSelector((self._root + folder).rstrip("/"), allow_not_found=True)

@@ -9,4 +9,4 @@ from tallymill.streaming.feed import Feed
 
 def apply_puts(feed: Feed, table: KeyedTable) -> StreamingQuery:
     """Merge each batch of puts into a cell table; a late put never replaces a newer one."""
-    return feed.consume(table.spark, CELL_PUTS, table.upsert)
+    return feed.consume(feed.arrivals(table.spark, CELL_PUTS), table.upsert)

@@ -7,8 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.sources.keyed_table import KeyedTable
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,31 +23,33 @@ class Feed:
     files_per_batch: int = 10_000
     interval: str | None = None
 
+    def arrivals(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows of the files that arrive at any depth of the folder, as a stream."""
+        options = {
+            "recursiveFileLookup": True,
+            "maxFilesPerTrigger": self.files_per_batch,
+            # By default Spark skips a file that was last changed a week before the newest one.
+            "maxFileAge": "100000d",
+            **self.options,
+        }
+        return spark.readStream.load(self.folder, self.file_format, schema, **options)
+
     def consume(
-        self, spark: SparkSession, schema: str, handle: Callable[[DataFrame, str], None]
+        self, arrivals: DataFrame, handle: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
-        """Start calling ``handle`` with the rows and the id of each batch.
+        """Start calling ``handle`` with the rows and the id of each batch of ``arrivals``.
 
         After a stop the last batch may come again, with the same rows and the same id.
         """
         # Batch numbers restart with a new checkpoint, so an id also names the query, whose own id
         # lives in the checkpoint. It is known only once the query has started.
         query_id: Future[str] = Future()
-        reader = spark.readStream.format(self.file_format).schema(schema).options(**self.options)
+
+        def handle_batch(rows: DataFrame, number: int) -> None:
+            handle(rows, f"{query_id.result()}-{number}")
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
-            reader.option("maxFilesPerTrigger", self.files_per_batch)
-            .load(self.folder)
-            .writeStream.foreachBatch(lambda rows, n: handle(rows, f"{query_id.result()}-{n}"))
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = arrivals.writeStream.foreachBatch(handle_batch).trigger(**trigger)
+        query = writer.start(checkpointLocation=self.checkpoint)
         query_id.set_result(query.id)
         return query
-
-    def upsert_into(
-        self, table: KeyedTable, schema: str, prepare: Callable[[DataFrame], DataFrame]
-    ) -> StreamingQuery:
-        """Start merging each batch into ``table``, after ``prepare`` has given it the table's form."""
-        return self.consume(table.spark, schema, lambda rows, id_: table.upsert(prepare(rows), id_))

@@ -53,7 +53,7 @@ def ingest_logs(feed: Feed, rules: DataFrame, path: str, quarantine: str) -> Str
             lambda: quarantine_dropped_lines(records, rules, f"{quarantine}/batch={batch_id}"),
         )
 
-    return feed.consume(rules.sparkSession, HUB_LOGS, ingest)
+    return feed.consume(feed.arrivals(rules.sparkSession, HUB_LOGS), ingest)
 
 
 def hourly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -68,12 +68,13 @@ def hourly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
 def track_hourly_counts(feed: Feed, rules: DataFrame, table: KeyedTable) -> StreamingQuery:
     """Count each activity in the hour of its own timestamp, however late it arrives."""
 
-    def counts(records: DataFrame) -> DataFrame:
+    def count(records: DataFrame, batch_id: str) -> None:
         hour_start = utc_hour_start(F.col("timestamp")).alias("hour_start")
-        activity = extract_activity(records, rules).dropna(subset="timestamp")
-        return activity.select(hour_start, "event_code", F.lit(1).alias("events"))
+        per_hour = extract_activity(records, rules).groupBy(hour_start, "event_code")
+        counts = per_hour.agg(F.count("timestamp").alias("events"))
+        table.upsert(counts.where(F.col("events") > 0), batch_id)
 
-    return feed.upsert_into(table, HUB_LOGS, counts)
+    return feed.consume(feed.arrivals(table.spark, HUB_LOGS), count)
 
 
 def user_dimension_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -95,9 +96,12 @@ def track_users(
 ) -> StreamingQuery:
     """Insert each batch's new logins into ``table`` and update the known ones."""
 
-    def sightings(records: DataFrame) -> DataFrame:
-        per_login = extract_activity(records, rules).groupBy("login")
-        seen = per_login.agg(F.count("*").alias("activities"), F.max("timestamp").alias("last_seen"))
-        return warehouse.with_identity(seen, domain)
+    def update(records: DataFrame, batch_id: str) -> None:
+        seen = (
+            extract_activity(records, rules)
+            .groupBy("login")
+            .agg(F.count("*").alias("activities"), F.max("timestamp").alias("last_seen"))
+        )
+        table.upsert(warehouse.with_identity(seen, domain), batch_id)
 
-    return feed.upsert_into(table, HUB_LOGS, sightings)
+    return feed.consume(feed.arrivals(table.spark, HUB_LOGS), update)

@@ -16,4 +16,4 @@ def option_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def track_option_totals(feed: Feed, table: KeyedTable) -> StreamingQuery:
     """Add each batch of quotes to the totals in ``table``."""
-    return feed.upsert_into(table, OPTION_QUOTES, contributions)
+    return feed.consume(contributions(feed.arrivals(table.spark, OPTION_QUOTES)), table.upsert)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.paths import snapshot_stamp
 from tallymill.plans.walls.dumps import COUNTERS, post_fields
+from tallymill.sources.folders import key_under
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.tables import WALL_DUMPS
 from tallymill.streaming.feed import Feed
@@ -29,8 +30,15 @@ def current_posts(table: KeyedTable) -> DataFrame:
 
 
 def track_posts(feed: Feed, table: KeyedTable) -> StreamingQuery:
-    """Merge each batch of dumps into ``table``. Posts that later snapshots lack stay."""
-    return feed.upsert_into(table, WALL_DUMPS, _post_states)
+    """Merge each batch of dumps into ``table``. Posts that later snapshots lack stay.
+
+    A JSON feed is the crawler's own tree, where a dump's path is its key. In any other format
+    the key is the column ``object_key``.
+    """
+    dumps = feed.arrivals(table.spark, WALL_DUMPS)
+    if feed.file_format == "json":
+        dumps = dumps.withColumn("object_key", key_under(table.spark, feed.folder))
+    return feed.consume(_post_states(dumps), table.upsert)
 
 
 def _post_states(dumps: DataFrame) -> DataFrame:

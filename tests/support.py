@@ -1,11 +1,13 @@
 """Comparing Spark results with DuckDB's and with literal rows."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.sources.tables import SCHEMAS
 
@@ -54,6 +56,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that lies in their fullest partition."""
+    partitions = rows.select(F.spark_partition_id(), "*").toArrow().column(0).to_pylist()
+    return max(Counter(partitions).values()) / len(partitions)
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "nested" if pa.types.is_nested(field.type) else str(field.type))
