@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The few helpers that run inside Python workers travel with their tasks, so the package does not
 # have to be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

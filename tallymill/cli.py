@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallymill import commands
 from tallymill.session import start_session
+from tallymill.sources.scratch import temporary_scratch
 
 _ROWS_SHOWN = 50
 _CHARACTERS_SHOWN = 80
@@ -37,9 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallymill").setLevel(logging.INFO)
     run = arguments.pop("run")
     spark = SparkSession.getActiveSession() or start_session(f"tallymill {run.__name__}")
-    result = run(spark, **arguments)
-    if result is not None:
-        result.show(_ROWS_SHOWN, _CHARACTERS_SHOWN)
+    with temporary_scratch(spark):
+        result = run(spark, **arguments)
+        if result is not None:
+            result.show(_ROWS_SHOWN, _CHARACTERS_SHOWN)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -50,4 +52,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, action="store_true")
     else:
         hint = "default: %(default)s" if parameter.default else None
-        command.add_argument(option, type=parameter.annotation, default=parameter.default, help=hint)
+        command.add_argument(
+            option, type=parameter.annotation, default=parameter.default, help=hint
+        )

@@ -15,7 +15,7 @@ _NOUN_ENDINGS = "а я у ю е ы и й ь ом ем ей ою ею ея ия 
 _ENDINGS = "|".join(f"{_ADJECTIVE_ENDINGS} {_NOUN_ENDINGS}".split())
 # A name's own last letters can look like a case ending (Вадим, Артем) or begin one (Николая).
 # Taking those off too gives all its forms the same stem. At least three letters always remain.
-_CASE_ENDING = rf"(?<=[а-я]{{3}})(?:а|им|ем|ам|ом|ах|их)?(?:{_ENDINGS})\z"
+_CASE_ENDING = rf"(?=.{{1,5}}\z)(?<=[а-я]{{3}})(?:а|им|ем|ам|ом|ах|их)?(?:{_ENDINGS})\z"
 
 
 def name_stem(word: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Equi-joins of a large table, in which one key may dominate, to a table that describes its keys."""
+"""Equi-joins of a large table, in which one key may dominate, to a table about its keys."""
 
 from collections.abc import Sequence
 
@@ -58,31 +58,6 @@ def salted_join(
     return facts.join(lookup, [*keys, _SALT], how).drop(_SALT)
 
 
-def nest_matches(
-    parents: DataFrame, children: DataFrame, on: str, name: str, order_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add to each parent the array ``name`` of the ``children`` rows with its key, empty if none.
-
-    Elements are sorted by ``order_by`` and then by their other fields, nulls first. Children
-    without a parent are dropped, and copies are counted, before any array is built. A parent's
-    own children must still fit in its row; use :func:`lookup_join` where they may not.
-    """
-    fields = children.columns
-    in_order = [*order_by, *(field for field in fields if field not in order_by)]
-    distinct = children.groupBy(*fields).agg(F.count("*").cast("int").alias("_copies"))
-    wanted = lookup_join(distinct, parents.select(on).distinct(), on, "left_semi")
-    entries = F.sort_array(F.collect_list(F.struct(*in_order, "_copies")))
-    repeated = F.transform(
-        entries,
-        lambda entry: F.array_repeat(
-            F.struct(*(entry[field].alias(field) for field in fields)), entry["_copies"]
-        ),
-    )
-    arrays = wanted.groupBy(on).agg(F.flatten(repeated).alias(name))
-    joined = lookup_join(parents, arrays, on, "left")
-    return joined.select(*parents.columns, F.coalesce(name, F.array()).alias(name))
-
-
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 

@@ -35,7 +35,7 @@ def flatten_structs(rows: DataFrame, prefix: str | None = None) -> DataFrame:
 
 
 def unnest(rows: DataFrame, *arrays: str) -> DataFrame:
-    """Replace each of the ``arrays`` columns in turn by its elements; an empty one drops its row."""
+    """Replace each of ``arrays`` in turn by its elements; an empty one drops its row."""
     for name in arrays:
         rows = rows.withColumn(name, F.explode(name))
     return rows

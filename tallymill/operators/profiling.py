@@ -1,12 +1,16 @@
 """One-row-per-column profiles of a table, each from a single scan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tallymill.functions.numbers import measurement
+from tallymill.operators.sketches import in_merge_groups
 from tallymill.sources.records import from_records
 
+# At this size a quantile's position is within 0.02% of the count in 99 runs out of 100.
+_QUANTILE_SKETCH_SIZE = 16_384
+
 
 def profile_text_columns(rows: DataFrame) -> DataFrame:
     """Per text column: ``non_null``, exact ``distinct_values``, ``top_value`` and ``top_count``.
@@ -25,25 +29,40 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def summarize_numeric_columns(rows: DataFrame, accuracy: int = 5000) -> DataFrame:
+def summarize_numeric_columns(rows: DataFrame) -> DataFrame:
     """Per numeric column: count, mean, sample deviation, extremes and approximate quartiles.
 
-    Null and NaN are skipped. A quartile is a value of the column whose position is off by at most
-    ``1 / accuracy`` of the count; the other figures are exact.
+    Null and NaN are skipped. A quartile is a value of the column whose position is off by well
+    under a thousandth of the count, and may differ between runs. The other figures are exact.
     """
     names = _columns_of_type(rows, NumericType)
     numbers = rows.select(*(measurement(name).alias(name) for name in names))
     values = _with_every_column(numbers.unpivot([], names, "column_name", "value"), names)
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
-    return values.groupBy("column_name").agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
+    parts = in_merge_groups(values, "column_name").agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("part_mean"),
+        F.var_pop("value").alias("variance"),
         F.min("value").alias("min"),
-        quartiles[0].alias("p25"),
-        quartiles[1].alias("p50"),
-        quartiles[2].alias("p75"),
         F.max("value").alias("max"),
+        F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+
+    # The parts' spreads add up once each is measured from the column's mean instead of its own.
+    n, whole_column = F.col("n"), Window.partitionBy("column_name")
+    total = F.sum(n * F.col("part_mean")).over(whole_column)
+    parts = parts.withColumn("mean", F.try_divide(total, F.sum(n).over(whole_column)))
+    squares = F.sum(n * (F.col("variance") + (F.col("part_mean") - F.col("mean")) ** 2))
+    sketch = F.when(F.sum(n) > 0, F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE))
+    return parts.groupBy("column_name").agg(
+        F.sum(n).alias("value_count"),
+        F.max("mean").alias("mean"),
+        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("stddev"),
+        F.min("min").alias("min"),
+        *(
+            F.kll_sketch_get_quantile_double(sketch, F.lit(percent / 100)).alias(f"p{percent}")
+            for percent in (25, 50, 75)
+        ),
+        F.max("max").alias("max"),
     )
 
 

@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from tallymill.sources.records import arrow_schema, as_struct_type, record_batch
 
+ROWS_PER_BATCH = 10_000
+
 
 def map_partitions(
     rows: DataFrame,
     function: Callable[[Iterator[tuple]], Iterator[tuple]],
     schema: StructType | str,
-    rows_per_batch: int = 10_000,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """The rows of ``schema`` that ``function`` yields for each partition of ``rows``.
 

@@ -19,7 +19,7 @@ _COPIES_PER_RUN = 1000
 
 
 def top_k(rows: DataFrame, k: int, order: Order, name: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order``, numbered from 1. Each task hands on only its best ``k``."""
+    """The first ``k`` rows in ``order``, numbered from 1. A task hands on only its best ``k``."""
     best = rows.orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 

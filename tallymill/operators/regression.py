@@ -43,13 +43,14 @@ def hold_out(rows: DataFrame, share: float, folds: int, seed: int) -> DataFrame:
     """
     identity = [name for name in rows.columns if name != "label"]
     lot = F.pmod(F.xxhash64(F.lit(seed), *identity, "_copy"), F.lit(_DRAWS))
+    # Dealing the shuffled rows out in turn keeps the folds equal in size.
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
     return (
         number_copies(rows, "_copy", identity)
         .withColumn("_lot", lot)
         .sortWithinPartitions("_lot", *identity, "label")
         .withColumn("is_test", F.col("_lot") < share * _DRAWS)
-        # Dealing the shuffled rows out in turn keeps the folds equal in size.
-        .withColumn("fold", (F.monotonically_increasing_id() % folds).cast("int"))
+        .withColumn("fold", (turn % folds).cast("int"))
         .drop("_copy", "_lot")
     )
 
@@ -82,10 +83,11 @@ def error_metrics(rows: DataFrame, label: Column, prediction: Column) -> DataFra
     WMAPE is the sum of absolute errors as a percentage of the sum of the labels.
     """
     error = label - prediction
+    scored_labels = F.sum(F.when(error.isNotNull(), label))
     return rows.agg(
         F.count(error).alias("scored_rows"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.try_divide(100 * F.sum(F.abs(error)), F.sum(F.when(error.isNotNull(), label))).alias("wmape"),
+        F.try_divide(100 * F.sum(F.abs(error)), scored_labels).alias("wmape"),
     )
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.russian import name_stem
 from tallymill.functions.text import folded_words, split_at_spaces
+from tallymill.operators.filters import filter_computed
 
 
 def search_words(rows: DataFrame, column: str, search_text: str) -> DataFrame:
     """The rows whose ``column`` has any word of ``search_text``, regardless of case."""
-    return rows.where(F.arrays_overlap(folded_words(F.col(column)), folded_words(F.lit(search_text))))
+    terms = _terms(rows, search_text, folded_words(F.col("text")))
+    return rows.where(F.arrays_overlap(folded_words(F.col(column)), terms))
 
 
 def search_russian_names(rows: DataFrame, column: str, search_text: str) -> DataFrame:
@@ -19,10 +21,14 @@ def search_russian_names(rows: DataFrame, column: str, search_text: str) -> Data
     Russian stop words are ignored. The added ``matched_terms`` counts the search terms found.
     """
     stop_words = split_at_spaces(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("russian"))))
+    names = F.array_except(folded_words(F.col("text")), stop_words)
+    terms = _terms(rows, search_text, F.transform(names, name_stem))
+    stems = F.transform(folded_words(F.col(column)), name_stem)
+    scored = rows.withColumn("matched_terms", F.array_size(F.array_intersect(stems, terms)))
+    return filter_computed(scored, F.col("matched_terms") > 0)
 
-    def stems(words: Column) -> Column:
-        return F.transform(words, name_stem)
 
-    terms = stems(F.array_except(folded_words(F.lit(search_text)), stop_words))
-    matches = F.array_size(F.array_intersect(stems(folded_words(F.col(column))), terms))
-    return rows.withColumn("matched_terms", matches).where(F.col("matched_terms") > 0)
+def _terms(rows: DataFrame, search_text: str, analysis: Column) -> Column:
+    """``analysis`` of the search ``text`` as a literal, so that it is not redone for every row."""
+    search = rows.sparkSession.sql("VALUES (?) AS search (text)", [search_text])
+    return F.lit(search.select(analysis).first()[0]).cast("array<string>")

@@ -1,23 +1,44 @@
 """Estimates from fixed-size, mergeable sketches, where exact answers would shuffle every value."""
 
 import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-# Sketches are merged in this many groups first, so that no task takes one from every input split.
-_MERGE_GROUPS = 256
+_MERGE_GROUPS = 1024
+# A distinct-count sketch keeps the 2 ** 14 smallest hashes.
+_DISTINCT_PRECISION = 14
 
 
-def distinct_estimate(column: str, precision: int = 14) -> Column:
-    """An aggregate that estimates the number of distinct non-null values.
+def in_merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group ``rows`` by ``keys`` and by a share of the input splits, for a first merge of sketches.
 
-    The sketch keeps the ``2 ** precision`` smallest hashes. It is exact up to that many values,
-    has a standard error of 0.8% beyond by default, and is unmoved by order and repeats.
+    A sketch takes some hundred kilobytes. With a million splits, merging all those of one key in
+    one task would be the slowest part of a job, so they are merged in two steps.
+    """
+    return rows.groupBy(*keys, (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group"))
+
+
+def estimate_distinct(
+    rows: DataFrame, keys: Sequence[str], count_name: str, estimates: Mapping[str, str]
+) -> DataFrame:
+    """Per ``keys``, the exact number of rows and the distinct non-null values of some columns.
+
+    ``estimates`` maps each result's name to its column. An estimate is exact up to 16,384 values,
+    has a standard error of 0.8% beyond, and is unmoved by order and repeats.
     """
     # The sketch skips empty text, so it is given a hash of each value instead.
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, precision))
+    hashes = {name: F.when(F.isnotnull(of), F.xxhash64(of)) for name, of in estimates.items()}
+    partial = in_merge_groups(rows, *keys).agg(
+        F.count("*").alias(count_name),
+        *(F.theta_sketch_agg(hashes[name], _DISTINCT_PRECISION).alias(name) for name in estimates),
+    )
+    merged = {name: F.theta_union_agg(name, _DISTINCT_PRECISION) for name in estimates}
+    return partial.groupBy(*keys).agg(
+        F.zeroifnull(F.sum(count_name)).alias(count_name),
+        *(F.theta_sketch_estimate(sketch).alias(name) for name, sketch in merged.items()),
+    )
 
 
 def frequent_items(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
@@ -34,7 +55,7 @@ def frequent_items(rows: DataFrame, column: str, share: float, error: float) ->
     slots = math.ceil(3.5 / tolerance)
     candidates = math.ceil(1 / (share - tolerance))
     items = rows.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    partial = items.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+    partial = in_merge_groups(items).agg(
         F.expr(f"approx_top_k_accumulate(item, {slots})").alias("sketch"),
         F.count("*").alias("total"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 _SPREAD = "_spread"
-_BYTES_PER_SORT_TASK = 256 << 10
+_LEAST_BYTES_PER_TASK = 256 << 10
 # An input this small per core may lie in fewer splits or row groups than there are cores.
 _NARROW_BYTES_PER_CORE = 32 << 20
 
@@ -20,6 +20,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def task_count(rows: DataFrame) -> int:
+    """The session's number of shuffle tasks, or fewer if ``rows`` are too few to be worth them."""
+    worthwhile = estimated_bytes(rows) // _LEAST_BYTES_PER_TASK + 1
+    return min(worthwhile, shuffle_partitions(rows.sparkSession))
+
+
 def scatter(rows: DataFrame) -> Column:
     """A number that differs between rows with the same key, and even between copies of one row.
 
@@ -34,14 +40,13 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort ``rows`` globally into partitions of equal length; a frequent key spans several."""
     # The count is fixed here because adaptive execution merges partitions by compressed size, and
     # would put the copies of a hot row, which compress to almost nothing, back into one task.
-    wanted = estimated_bytes(rows) // _BYTES_PER_SORT_TASK + 1
-    tasks = min(wanted, shuffle_partitions(rows.sparkSession))
+    tasks = task_count(rows)
     ranges = rows.withColumn(_SPREAD, scatter(rows)).repartitionByRange(tasks, *order, _SPREAD)
     return ranges.drop(_SPREAD).sortWithinPartitions(*order)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of heavy per-row work; a large one is left alone."""
+    """Deal a small input out to all cores before heavy per-row work; leave a large one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows) < cores * _NARROW_BYTES_PER_CORE:
         return rows.repartition(cores)

@@ -14,7 +14,7 @@ def run_query(
     tables: Mapping[str, DataFrame],
     parameters: dict[str, Any] | None = None,
 ) -> DataFrame:
-    """Run ``query`` with ``tables`` under their names and ``parameters`` bound to ``:name`` markers.
+    """Run ``query`` with ``tables`` under their names and ``parameters`` bound to ``:name``.
 
     The names hold for this query only, so they neither replace nor leave views in the session.
     """

@@ -48,4 +48,5 @@ def _entries(body: Column) -> Column:
     # value. Inside a wrapper both are errors, and the last field shows that it was read to its end.
     wrapped = F.concat(F.lit('{"entries":'), F.try_validate_utf8(body), F.lit(',"whole":true}'))
     document = F.from_json(wrapped, f"entries {_ENTRIES}, whole boolean", _STRICT_JSON)
-    return F.when(document["whole"] & F.forall(document["entries"], F.isnotnull), document["entries"])
+    entries = document["entries"]
+    return F.when(document["whole"] & F.forall(entries, F.isnotnull), entries)

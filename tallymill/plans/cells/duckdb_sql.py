@@ -22,7 +22,8 @@ CURRENT_CELLS = f"""
 CELLS_OF_ONE_ROW = f"SELECT * FROM ({CURRENT_CELLS}) WHERE row_key = '9'"
 
 _FAMILY_COLUMNS = ", ".join(
-    f"any_value(value) FILTER (family = '{name}' AND qualifier = '') AS {name}" for name in _FAMILIES
+    f"any_value(value) FILTER (family = '{name}' AND qualifier = '') AS {name}"
+    for name in _FAMILIES
 )
 
 WHOLE_ROWS = f"SELECT row_key, {_FAMILY_COLUMNS} FROM ({CURRENT_CELLS}) GROUP BY row_key"

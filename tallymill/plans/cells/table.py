@@ -29,7 +29,7 @@ def cell_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_puts(table: KeyedTable, puts: DataFrame) -> None:
-    """Rewrite ``table`` with ``puts`` applied. Until that has succeeded, readers see it as it was."""
+    """Rewrite ``table`` with ``puts`` applied. Until that succeeds, readers see it as it was."""
     table.replace(current_cells(table.read().unionByName(puts)), "merge")
 
 

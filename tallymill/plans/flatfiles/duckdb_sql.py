@@ -25,7 +25,8 @@ def _stripped(position: int) -> str:
 def _number(position: int) -> str:
     text = _stripped(position)
     decimal = rf"regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
-    return f"if({decimal} AND isfinite(try_cast({text} AS DOUBLE)), try_cast({text} AS DOUBLE), NULL)"
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"if({decimal} AND isfinite({value}), {value}, NULL)"
 
 
 _COINS = f"""
@@ -35,7 +36,8 @@ _COINS = f"""
 """
 
 _GAMES = f"""
-    SELECT nullif(fields[2], '') AS name, nullif(fields[3], '') AS platform, {_number(9)} AS jp_sales
+    SELECT nullif(fields[2], '') AS name, nullif(fields[3], '') AS platform,
+        {_number(9)} AS jp_sales
     FROM ({_records("games")})
 """
 

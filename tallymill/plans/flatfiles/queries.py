@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.filters import filter_computed
 from tallymill.operators.map_reduce import reduce_groups
 from tallymill.plans.flatfiles import jobs, records
 from tallymill.sources.scratch import new_folder
@@ -44,7 +45,7 @@ def coin_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_group_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten greatest coin volumes, found by a Python reducer that yields several rows."""
-    coins = records.coins(_lines(spark, data_dir, "coins")).dropna(subset="volume")
+    coins = filter_computed(records.coins(_lines(spark, data_dir, "coins")), F.isnotnull("volume"))
     return reduce_groups(
         coins.select("date", F.struct("volume", "coin").alias("trade")),
         _rank_trades,

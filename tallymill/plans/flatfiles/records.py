@@ -52,7 +52,7 @@ def reviews(lines: DataFrame) -> DataFrame:
 
 
 def coins(lines: DataFrame) -> DataFrame:
-    """Coin records: ``coin``, ``date`` and the 24-hour ``volume``, null if it is no finite number."""
+    """Coins: ``coin``, ``date`` and the 24-hour ``volume``, null if it is no finite number."""
     return name_fields(lines, COIN_FIELDS).select(
         "file_name",
         strip(F.col("coin")).alias("coin"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import empty_to_null, tokens
 from tallymill.functions.times import millisecond_timestamp
+from tallymill.operators.filters import filter_computed
 from tallymill.operators.joins import configuration_join
 from tallymill.plans.logs.parsing import with_line_fields, with_pod_fields
 from tallymill.sources.folders import replace_output
@@ -26,10 +27,8 @@ def extract_activity(
     """
     if not include_shadowed:
         rules = rules.where(~F.col("shadowed"))
-    lines = _with_rules(records, rules, "inner")
-    # Exploding zero or one login drops the other lines. A filter would work the login out twice.
-    logins = F.array_remove(F.array(_login()), "")
-    return with_pod_fields(lines.withColumn("login", F.explode(logins))).select(
+    lines = _with_rules(records, rules, "inner").withColumn("login", _login())
+    return with_pod_fields(filter_computed(lines, F.col("login") != "")).select(
         millisecond_timestamp(F.col("timestamp")).alias("timestamp"),
         "hub",
         "img",
@@ -61,9 +60,8 @@ def classify_lines(records: DataFrame, rules: DataFrame) -> DataFrame:
 
 def quarantine_dropped_lines(records: DataFrame, rules: DataFrame, path: str) -> None:
     """Replace the table ``path`` with the raw records that yield no activity, and the reason."""
-    # As with logins, exploding zero or one reason spares the second parse that a filter would cost.
-    reason = F.explode(F.array_remove(F.array("outcome"), ACTIVITY))
-    replace_output(classify_lines(records, rules).withColumn("outcome", reason), path)
+    dropped = filter_computed(classify_lines(records, rules), F.col("outcome") != ACTIVITY)
+    replace_output(dropped, path)
 
 
 def _with_rules(records: DataFrame, rules: DataFrame, how: str) -> DataFrame:

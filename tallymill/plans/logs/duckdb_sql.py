@@ -47,7 +47,8 @@ _LINES = f"""
 _LINES_WITH_RULES = f"""
     WITH pieces AS (
         SELECT *, if(
-            separator IS NULL, regexp_extract_all(message, {_TOKEN}), string_split(message, separator)
+            separator IS NULL, regexp_extract_all(message, {_TOKEN}),
+            string_split(message, separator)
         )[if(piece_index < 0, piece_index, piece_index + 1)] AS piece
         FROM ({_LINES}) LEFT JOIN activity_rules USING (event_code)
     )

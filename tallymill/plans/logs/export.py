@@ -38,7 +38,7 @@ def read_collector_tree(spark: SparkSession, tree: str, mask: str) -> DataFrame:
 
 
 def export_raw_logs(spark: SparkSession, tree: str, mask: str, output: str) -> DataFrame:
-    """Replace ``output`` with the records that ``mask`` selects, as CSV; return what was written."""
+    """Replace ``output`` with the records that ``mask`` selects, as CSV, and return them."""
     records = read_collector_tree(spark, tree, mask)
     RAW_LOG_CSV.write(records.withColumn("kubernetes", _printed(F.col("kubernetes"))), output)
     return read_raw_logs(spark, output)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.filters import filter_computed
 from tallymill.operators.ranking import top_k_per_group, value_counts
 from tallymill.plans.logs.activity import classify_lines
 from tallymill.plans.logs.parsing import with_line_fields
@@ -24,5 +25,5 @@ def event_code_examples(records: DataFrame, examples: int = 2) -> DataFrame:
 
 def search_messages(records: DataFrame, pattern: str) -> DataFrame:
     """The lines whose message holds a match of the regular expression ``pattern``."""
-    found = with_line_fields(records).where(F.col("message").rlike(pattern))
+    found = filter_computed(with_line_fields(records), F.col("message").rlike(pattern))
     return found.select("time", "event_type", "event_code", "message")

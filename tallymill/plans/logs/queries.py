@@ -4,18 +4,13 @@ Whatever they write goes to a new folder in the shared scratch space.
 """
 
 import hashlib
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.operators.constraints import count_violations, mark_violations, rejected
 from tallymill.operators.profiling import profile_text_columns
 from tallymill.operators.sql import run_query
-from tallymill.plans.logs import inspection, loads, reports, warehouse
+from tallymill.plans.logs import inspection, loads, parsing, reports, warehouse
 from tallymill.plans.logs.activity import extract_activity, quarantine_dropped_lines
-from tallymill.plans.logs.parsing import HEADER_FIELDS, POD_FIELDS, with_line_fields, with_pod_fields
-from tallymill.session import concurrently
 from tallymill.sources.catalog import Database, bind
 from tallymill.sources.jdbc import SqlDatabase
 from tallymill.sources.scratch import materialize, new_folder
@@ -27,12 +22,13 @@ DATABASE_URL = "spark.tallymill.database.url"
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line split into its header fields and its message."""
-    return with_line_fields(_records(spark, data_dir)).select("time", *HEADER_FIELDS, "message")
+    lines = parsing.with_line_fields(_records(spark, data_dir))
+    return lines.select("time", *parsing.HEADER_FIELDS, "message")
 
 
 def extract_pod_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image, pod name and host of every raw record."""
-    return with_pod_fields(_records(spark, data_dir)).select("time", *POD_FIELDS)
+    return parsing.with_pod_fields(_records(spark, data_dir)).select("time", *parsing.POD_FIELDS)
 
 
 def hub_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +85,8 @@ def dim_instances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the logs without their labels, and the event dimension that holds the labels."""
-    return warehouse.write_normalized(hub_activity(spark, data_dir), new_folder(spark, "normalized"))
+    output = new_folder(spark, "normalized")
+    return warehouse.write_normalized(hub_activity(spark, data_dir), output)
 
 
 def fact_logs_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,38 +95,28 @@ def fact_logs_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the users and logs rows that a relational load would refuse, and count them per rule."""
-    offenders = new_folder(spark, "offenders")
-
-    def check(table: str, rows: DataFrame, **changes) -> DataFrame:
-        constraints = replace(loads.RELATIONAL_CONSTRAINTS[table], **changes)
-        marked = mark_violations(rows, constraints)
-        rejected(marked).write.parquet(f"{offenders}/{table}")
-        return count_violations(marked, constraints).select(F.lit(table).alias("table_name"), "*")
-
-    # Log rows get their key during the load, so only their lengths can be checked before it.
-    users, logs = concurrently(
-        spark,
-        lambda: check("users", _users(spark, data_dir)),
-        lambda: check("logs", _stored_logs(spark, data_dir), not_null=(), unique=()),
-    )
-    return users.union(logs)
+    """Per rule, the users and logs rows that a relational load would refuse."""
+    users, activity = _users(spark, data_dir), hub_activity(spark, data_dir)
+    return loads.check_before_load(users, activity, new_folder(spark, "offenders"))
 
 
 def log_warehouse_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse into a SQL database and read the logs back with their users.
 
-    The database is the JDBC URL in ``spark.tallymill.database.url``, or else an embedded one.
+    The database is the JDBC URL in ``spark.tallymill.database.url``. Without that setting it is
+    an embedded one, which executors in other processes cannot see.
     """
     url = spark.conf.get(DATABASE_URL, None)
-    embedded_name = hashlib.sha256(data_dir.encode()).hexdigest()
+    embedded_name = hashlib.sha256(str(data_dir).encode()).hexdigest()
     database = SqlDatabase(url) if url else SqlDatabase.embedded(embedded_name)
-    return loads.load_database(hub_activity(spark, data_dir), database, new_folder(spark, "too_long"))
+    quarantine = new_folder(spark, "too_long")
+    return loads.load_database(hub_activity(spark, data_dir), database, quarantine)
 
 
 def log_warehouse_sorted_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse as tables in key order, and summarize them."""
-    return loads.refresh_sorted(Database.in_scratch(spark, "warehouse"), hub_activity(spark, data_dir))
+    database = Database.in_scratch(spark, "warehouse")
+    return loads.refresh_sorted(database, hub_activity(spark, data_dir))
 
 
 def pulse_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +157,8 @@ def user_log_count(
     spark: SparkSession, data_dir: str, email: str = "labwatch@hub.example"
 ) -> DataFrame:
     """The number of entries of the user with one address."""
-    logs, users = bind(hub_activity(spark, data_dir), "logs"), bind(_users(spark, data_dir), "users")
+    logs = bind(hub_activity(spark, data_dir), "logs")
+    users = bind(_users(spark, data_dir), "users")
     return reports.count_user_entries(spark, logs, users, "login", email)
 
 
@@ -189,7 +177,3 @@ def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "hub_users")
-
-
-def _stored_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(warehouse.logs(hub_activity(spark, data_dir)), "logs")

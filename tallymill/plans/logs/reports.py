@@ -1,12 +1,13 @@
 """Questions that the warehouse answers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_day
+from tallymill.operators.filters import filter_computed
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import rank_descending, value_counts
-from tallymill.operators.sketches import distinct_estimate
+from tallymill.operators.sketches import estimate_distinct
 from tallymill.operators.spreading import sort_evenly
 from tallymill.sources.catalog import Database
 from tallymill.sources.scratch import materialize
@@ -28,7 +29,9 @@ _COUNT_USER_ENTRIES = """
 
 def restarts_and_users(logs: DataFrame) -> DataFrame:
     """The number of hub starts, each of which brings a new pod name, and of users."""
-    return logs.agg(F.count_distinct("hub").alias("restarts"), F.count_distinct("login").alias("users"))
+    return logs.agg(
+        F.count_distinct("hub").alias("restarts"), F.count_distinct("login").alias("users")
+    )
 
 
 def event_frequency(logs: DataFrame) -> DataFrame:
@@ -80,10 +83,8 @@ def search_users(spark: SparkSession, users_table: str, pattern: str) -> DataFra
 
 def daily_active_users(logs: DataFrame) -> DataFrame:
     """Per UTC day, the exact number of entries and an estimate of the distinct users."""
-    per_day = logs.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
-        F.count("timestamp").alias("activities"), distinct_estimate("login").alias("active_users")
-    )
-    return per_day.where(F.col("activities") > 0)
+    dated = filter_computed(logs.withColumn("day", utc_day(F.col("timestamp"))), F.isnotnull("day"))
+    return estimate_distinct(dated, ["day"], "activities", {"active_users": "login"})
 
 
 def rebuild_pulse(
@@ -113,7 +114,7 @@ def reconcile(relational: DataFrame, catalog: DataFrame) -> DataFrame:
         "counts",
     )
 
-    def known(column: str):
+    def known(column: str) -> Column:
         return (F.col("column") == column) & F.col("item").isNotNull()
 
     measures = {

@@ -37,7 +37,13 @@ STOCK_RULES = (
     ((1840,), None, 4, ("jupyter-", ","), "attempting to create pod with timeout"),
     ((1857,), None, 3, ("jupyter-", ","), "found existing pod and attempting to kill"),
     ((1861,), None, 2, ("jupyter-", ","), "killed pod and will try starting singleuser pod again"),
-    ((1875, 2469, 2509), None, 4, ("claim-", "jupyter-", ","), "attempt to create pvc with timeout"),
+    (
+        (1875, 2469, 2509),
+        None,
+        4,
+        ("claim-", "jupyter-", ","),
+        "attempt to create pvc with timeout",
+    ),
     ((1887, 2525), None, 1, ("claim-",), "pvc already exists"),
     ((1961, 2044), None, 1, ("jupyter-",), "restarting pod reflector"),
     ((1997, 2780), "-", -1, (), "deleting pod"),

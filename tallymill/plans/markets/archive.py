@@ -38,7 +38,8 @@ def write_daily_datasets(quotes: DataFrame, archive: str) -> None:
 
 def read_year(spark: SparkSession, archive: str, year: int) -> DataFrame:
     """One year of :func:`write_daily_datasets`; other years' datasets are not opened."""
-    return read_or_empty(spark, lambda: read_quotes(spark, f"{archive}/day={year:04d}*"), OPTION_QUOTES)
+    mask = f"{archive}/day={year:04d}*"
+    return read_or_empty(spark, lambda: read_quotes(spark, mask), OPTION_QUOTES)
 
 
 def quotes_of_year(quotes: DataFrame, year: int) -> DataFrame:

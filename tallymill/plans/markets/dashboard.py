@@ -1,7 +1,7 @@
 """The market dashboard's panels.
 
-Quote panels read *measures*: rows of ``quotes``, ``volume``, ``ask`` and ``bid`` by symbol, type and
-flags. Measures add up, so a panel gives the same answer on one row per quote and on their sums.
+Quote panels read *measures*: rows of ``quotes``, ``volume``, ``ask`` and ``bid`` by symbol, type
+and flags. Measures add up, so a panel gives the same answer on one row per quote and on their sums.
 """
 
 from functools import reduce
@@ -52,7 +52,9 @@ def top_symbols(measures: DataFrame, count: int = 20) -> DataFrame:
 
 def volume_by_type(measures: DataFrame) -> DataFrame:
     """Quotes and traded volume per option type."""
-    return measures.groupBy("type").agg(F.sum("quotes").alias("counts"), F.sum("volume").alias("total"))
+    return measures.groupBy("type").agg(
+        F.sum("quotes").alias("counts"), F.sum("volume").alias("total")
+    )
 
 
 def widest_spreads(measures: DataFrame, count: int = 10) -> DataFrame:
@@ -73,8 +75,8 @@ def industry_volume(measures: DataFrame, markets: DataFrame) -> DataFrame:
     # Both sides are summed per ticker first, so no quote is shuffled and no ticker is hot.
     listings = value_counts(markets, [F.col("ticker").alias("base_symbol"), "industry"], "listings")
     pairs = summed(measures, "base_symbol").join(listings, "base_symbol")
-    totals = pairs.groupBy("industry").agg(F.sum(F.col("volume") * F.col("listings")).alias("total"))
-    return totals.orderBy(F.desc("total"), "industry")
+    total = F.sum(F.col("volume") * F.col("listings")).alias("total")
+    return pairs.groupBy("industry").agg(total).orderBy(F.desc("total"), "industry")
 
 
 def panels(quotes: DataFrame, markets: DataFrame) -> DataFrame:
@@ -84,13 +86,15 @@ def panels(quotes: DataFrame, markets: DataFrame) -> DataFrame:
     """
     measures = materialize(summed(quote_measures(quotes), *_DIMENSIONS), "measures")
     headline = indicators(measures)
+    headline = headline.unpivot([], headline.columns, "indicator", "figure")
+    by_industry = market_cap_by(markets, ["industry"], "cap")
     by_country = market_cap_by(markets, ["country", "industry"], "cap")
     figures = [
-        _panel("market_indicators", headline.unpivot([], headline.columns, "name", "n"), "name", "n"),
+        _panel("market_indicators", headline, "indicator", "figure"),
         _panel("top_symbols", top_symbols(measures), "base_symbol", "counts"),
         _panel("volume_by_type", volume_by_type(measures), "type", "total"),
         _panel("spread_ratio", widest_spreads(measures), "base_symbol", "ratio"),
-        _panel("industry_market_cap", market_cap_by(markets, ["industry"], "cap"), "industry", "cap"),
+        _panel("industry_market_cap", by_industry, "industry", "cap"),
         _panel("industry_volume", industry_volume(measures, markets), "industry", "total"),
         _panel("country_industry_market_cap", by_country, "country", "cap", sub_label="industry"),
     ]

@@ -133,9 +133,9 @@ TICKER_FLAGS = f"SELECT * FROM ({_flags('sector')}) JOIN ({_flags('country')}) U
 
 TRAINING_SET = f"""
     WITH joined AS (
-        SELECT base_symbol, option_symbol, date, base_price, is_call_option, days_diff, bid_ask_mean,
-            strike, strike_over_base, out_of_money, volume, mean_1d, mean_2d, mean_1w,
-            volatility_1d, volatility_2d, volatility_1w, sector_flags, country_flags
+        SELECT base_symbol, option_symbol, date, base_price, is_call_option, days_diff,
+            bid_ask_mean, strike, strike_over_base, out_of_money, volume, mean_1d, mean_2d,
+            mean_1w, volatility_1d, volatility_2d, volatility_1w, sector_flags, country_flags
         FROM ({QUOTE_FEATURES}) JOIN ({ROLLING_VOLATILITY}) USING (base_symbol, date)
             JOIN ({TICKER_FLAGS}) ON ticker = base_symbol
         WHERE date > (SELECT min(date) + 14 FROM ({DAILY_PRICES}))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import measurement
 from tallymill.functions.times import month_first_date
 from tallymill.operators import one_hot
+from tallymill.operators.filters import filter_computed
 from tallymill.operators.one_hot import Categories
 from tallymill.operators.ranking import value_counts
 from tallymill.plans.markets.archive import quote_date
@@ -89,14 +90,15 @@ def daily_prices(quotes: DataFrame) -> DataFrame:
     Corrections can give a day several prices. The one that counts is that of the smallest option
     symbol with a price, and then the lowest, so the choice does not depend on row order.
     """
-    price, contract = measurement("base_price"), F.col("option_symbol")
-    priority = F.when(price.isNotNull(), F.struct(contract.isNull(), contract, price))
-    # Each day has one spelling, so dates are parsed after grouping, once per day instead of per quote.
-    per_day = quotes.groupBy("base_symbol", "date").agg(
-        F.any_value("date").alias("spelling"), F.min_by(price, priority).alias("base_price")
+    price, option = measurement("base_price"), F.col("option_symbol")
+    priority = F.when(price.isNotNull(), F.struct(option.isNull(), option, price))
+    # Each day has one spelling, so dates are parsed once per group instead of once per quote.
+    per_day = (
+        quotes.dropna(subset="base_symbol")
+        .groupBy("base_symbol", "date")
+        .agg(F.min_by(price, priority).alias("base_price"))
     )
-    day = month_first_date(F.col("spelling")).alias("date")
-    return per_day.select("base_symbol", day, "base_price").dropna(subset=["base_symbol", "date"])
+    return filter_computed(per_day.withColumn("date", quote_date()), F.isnotnull("date"))
 
 
 def rolling_volatility(prices: DataFrame, windows: Sequence[str] = tuple(WINDOW_DAYS)) -> DataFrame:
@@ -108,14 +110,13 @@ def rolling_volatility(prices: DataFrame, windows: Sequence[str] = tuple(WINDOW_
     by_day = Window.partitionBy("base_symbol").orderBy(F.unix_date("date"))
     frames = {name: by_day.rangeBetween(-WINDOW_DAYS[name] - 1, -1) for name in windows}
     means = {name: F.avg("base_price").over(frame) for name, frame in frames.items()}
+    deviations = {name: F.stddev_samp("base_price").over(frame) for name, frame in frames.items()}
+    volatilities = {name: F.try_divide(deviations[name], means[name]) for name in windows}
     return prices.select(
         "base_symbol",
         "date",
         *(mean.alias(f"mean_{name}") for name, mean in means.items()),
-        *(
-            F.try_divide(F.stddev_samp("base_price").over(frame), means[name]).alias(f"volatility_{name}")
-            for name, frame in frames.items()
-        ),
+        *(ratio.alias(f"volatility_{name}") for name, ratio in volatilities.items()),
     )
 
 
@@ -125,7 +126,7 @@ def market_categories(markets: DataFrame) -> Categories:
 
 
 def ticker_flags(markets: DataFrame, categories: Categories) -> DataFrame:
-    """One row per ticker with ``sector_flags`` and ``country_flags``, however often it is listed."""
+    """``sector_flags`` and ``country_flags``, in one row per ticker however often it is listed."""
     return one_hot.encode(markets.dropna(subset="ticker"), "ticker", categories)
 
 

@@ -60,7 +60,8 @@ class PriceModel:
     def score(self, quotes: DataFrame, markets: DataFrame, year: int) -> DataFrame:
         """``label`` and ``prediction`` for the training-set rows of ``year``."""
         rows = _labelled_rows(quotes, markets, year, self.layout.categories, self.layout.windows)
-        return self.predict(self.layout.assemble(rows)).select(*TRACE_COLUMNS, "label", "prediction")
+        predicted = self.predict(self.layout.assemble(rows))
+        return predicted.select(*TRACE_COLUMNS, "label", "prediction")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the regressor with the order of its features and their categories."""

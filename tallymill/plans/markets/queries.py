@@ -10,7 +10,7 @@ from tallymill.functions.numbers import measurement
 from tallymill.operators.profiling import summarize_numeric_columns
 from tallymill.operators.regression import error_metrics
 from tallymill.operators.row_functions import RowFunction, apply_row_functions
-from tallymill.operators.sketches import distinct_estimate
+from tallymill.operators.sketches import estimate_distinct
 from tallymill.operators.spreading import use_all_cores
 from tallymill.plans.markets import archive, dashboard, features, models, totals
 from tallymill.plans.markets.training import training_set
@@ -27,12 +27,12 @@ def market_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_market_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of quotes, with estimates of the distinct flags, underlyings and options."""
-    return _quotes(spark, data_dir).agg(
-        F.count("*").alias("quotes"),
-        distinct_estimate("flags").alias("distinct_flags"),
-        distinct_estimate("base_symbol").alias("distinct_symbols"),
-        distinct_estimate("option_symbol").alias("distinct_contracts"),
-    )
+    estimates = {
+        "distinct_flags": "flags",
+        "distinct_symbols": "base_symbol",
+        "distinct_contracts": "option_symbol",
+    }
+    return estimate_distinct(_quotes(spark, data_dir), [], "quotes", estimates)
 
 
 def top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

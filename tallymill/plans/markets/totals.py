@@ -17,8 +17,8 @@ RESULT_TABLES = {"option_counts": ("counts", "bigint"), "option_volumes": ("volu
 
 def contributions(quotes: DataFrame) -> DataFrame:
     """What each quote adds to its option's totals."""
-    one = F.lit(1).cast("bigint")
-    return quotes.select("option_symbol", one.alias("counts"), measurement("volume").alias("volume"))
+    one = F.lit(1).cast("bigint").alias("counts")
+    return quotes.select("option_symbol", one, measurement("volume").alias("volume"))
 
 
 def add_up(parts: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def add_up(parts: DataFrame) -> DataFrame:
 
 
 def store_totals(database: Database, quotes_table: str) -> DataFrame:
-    """Fill both result tables from one scan of a named table of quotes; return them side by side."""
+    """Fill both result tables from one scan of a named quote table; return them side by side."""
     totals = materialize(add_up(contributions(database.spark.table(quotes_table))), "totals")
 
     def store(table: str) -> DataFrame:
@@ -38,6 +38,7 @@ def store_totals(database: Database, quotes_table: str) -> DataFrame:
         database.rebuild(table, columns, totals.select("option_symbol", figure))
         return database.read(table)
 
-    counts, volumes = concurrently(database.spark, *(partial(store, name) for name in RESULT_TABLES))
+    stores = (partial(store, table) for table in RESULT_TABLES)
+    counts, volumes = concurrently(database.spark, *stores)
     same_option = counts["option_symbol"].eqNullSafe(volumes["option_symbol"])
     return counts.join(volumes, same_option).drop(volumes["option_symbol"])

@@ -31,6 +31,15 @@ TEACHERS_WITH_COURSES = """
     ) USING (id)
 """
 
+COURSE_PAGES = f"""
+    SELECT id, full_name, employments, page,
+        related_courses[20 * page - 19:20 * page] AS related_courses
+    FROM (
+        SELECT *, unnest(generate_series(1, greatest(1, (len(related_courses) + 19) // 20))) AS page
+        FROM ({TEACHERS_WITH_COURSES})
+    )
+"""
+
 ONE_NAMES_COURSES = f"""
     SELECT * FROM ({TEACHERS_WITH_COURSES}) WHERE list_contains({_NAME_WORDS}, 'вельмаров')
 """

@@ -42,6 +42,11 @@ def teachers_with_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return teachers.with_courses(_teachers(spark, data_dir), _courses(spark, data_dir))
 
 
+def teacher_course_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each teacher's document with all its courses nested, twenty to a row."""
+    return teachers.with_course_pages(_teachers(spark, data_dir), _courses(spark, data_dir))
+
+
 def teacher_course_lookup(spark: SparkSession, data_dir: str, text: str = "Вельмаров") -> DataFrame:
     """The documents, with nested courses, of the teachers whose name has a word of ``text``."""
     found = search_words(_teachers(spark, data_dir), "full_name", text)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import nest_matches
+from tallymill.operators.nested_lookup import nest_matches, nest_pages
 from tallymill.operators.ranking import number_rows, value_counts
 from tallymill.sources.collection import Collection
 from tallymill.sources.json_files import read_json_arrays
@@ -46,10 +46,17 @@ def with_courses(teachers: DataFrame, courses: DataFrame) -> DataFrame:
     return nest_matches(teachers, courses, "id", "related_courses", ["course", "full_name"])
 
 
+def with_course_pages(teachers: DataFrame, courses: DataFrame, page_size: int = 20) -> DataFrame:
+    """:func:`with_courses` in pages, for when one teacher's courses may not fit in one row."""
+    order = ["course", "full_name"]
+    return nest_pages(teachers, courses, "id", "related_courses", page_size, order)
+
+
 def position_course_load(teachers: DataFrame, courses: DataFrame) -> DataFrame:
     """Per position: its holders, those of them who teach, and the courses that they give."""
     # Repeats are removed and courses counted before the join, so it has one row per holding.
-    holders = _holdings(teachers).distinct().join(value_counts(courses, ["id"], "given"), "id", "left")
+    given = value_counts(courses, ["id"], "given")
+    holders = _holdings(teachers).distinct().join(given, "id", "left")
     return holders.groupBy("position").agg(
         F.count("*").alias("holders"),
         F.count("given").alias("teaching_holders"),

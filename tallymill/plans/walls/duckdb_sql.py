@@ -26,8 +26,9 @@ LATEST_MEMBER_POSTS = f"""
 """
 
 GROUP_ITEM_PAIRS = """
-    SELECT object_key, g.id AS groups_id, g.name AS groups_name, g.screen_name AS groups_screen_name,
-        g.type AS groups_type, i.id AS items_id, i.owner_id AS items_owner_id,
+    SELECT object_key, g.id AS groups_id, g.name AS groups_name,
+        g.screen_name AS groups_screen_name, g.type AS groups_type,
+        i.id AS items_id, i.owner_id AS items_owner_id,
         make_timestamp(i.date * 1000000) AS items_date, i.post_type AS items_post_type,
         i.text AS items_text, i.comments.count AS items_comments_count,
         i.likes.count AS items_likes_count, i.reposts.count AS items_reposts_count,

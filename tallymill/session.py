@@ -9,11 +9,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these settings; they only make jobs faster or their output easier to read.
+# No result depends on these settings; they only make jobs faster or their output easier to read.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the legacy INT96 type, this one has min/max statistics, so sorted tables can be skipped.
+    # Unlike the legacy INT96 type, this one has statistics, which let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for each column expression slows down building every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

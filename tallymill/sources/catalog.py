@@ -47,8 +47,8 @@ class Database:
 
     def drop(self, *tables: str) -> None:
         """Drop those of ``tables`` that exist."""
-        for table in tables:
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.qualified(table)})
+        for name in map(self.qualified, tables):
+            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to ``table`` by column position."""

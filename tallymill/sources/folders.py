@@ -15,7 +15,13 @@ from tallymill.sources.records import from_records
 
 SUCCESS_MARKER = "_SUCCESS"
 # What an interrupted Spark job can leave in its output: parts, partitions and work folders.
-_WRITTEN_BY_SPARK = re.compile(r"part-\d+.*|\w+=.*|_temporary|__magic.*|\.spark-staging.*|\..*\.crc")
+_WRITTEN_BY_SPARK = re.compile(r"part-\d.*|\w+=.*|_temporary|__magic.*|\.spark-staging.*|\..*\.crc")
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path for ``path``."""
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
 
 
 def any_of(masks: Sequence[str]) -> str:
@@ -27,13 +33,13 @@ def any_of(masks: Sequence[str]) -> str:
 
 def matching_paths(spark: SparkSession, mask: str) -> list[str]:
     """The sorted paths that match a glob ``mask``. Meant for a few folders, not for data files."""
-    file_system, pattern = _resolve(spark, mask)
+    file_system, pattern = resolve(spark, mask)
     return sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or ())
 
 
 def key_under(spark: SparkSession, root: str) -> Column:
     """For rows read straight from files under ``root``, their file's path relative to it."""
-    file_system, folder = _resolve(spark, root)
+    file_system, folder = resolve(spark, root)
     prefix = file_system.makeQualified(folder).toString().rstrip("/") + "/"
     # File paths are URIs, in which a plus sign does not stand for a space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
@@ -63,7 +69,7 @@ def replace_output(
 
     Raises ``FileExistsError`` if ``path`` holds anything else, so a mistyped path loses nothing.
     """
-    file_system, folder = _resolve(rows.sparkSession, path)
+    file_system, folder = resolve(rows.sparkSession, path)
     if file_system.exists(folder) and not file_system.exists(folder.suffix(f"/{SUCCESS_MARKER}")):
         for entry in file_system.listStatus(folder):
             if not _WRITTEN_BY_SPARK.fullmatch(name := entry.getPath().getName()):
@@ -77,9 +83,3 @@ def append_output(rows: DataFrame, path: str, partition_by: str | None = None) -
     # job left there. An attempt number of its own gives each append a separate folder.
     own_folder = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
     rows.write.save(path, "parquet", "append", partition_by, **own_folder)
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system and path for ``path``."""
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved

@@ -14,6 +14,7 @@ from tallymill.sources.records import from_records
 # to. Readers divide its range among their connections.
 SHARD = "shard"
 _SHARDS = 1024
+_LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,20 @@ class SqlDatabase:
         """An in-memory Derby database. Only its own process sees it, so it needs a local master."""
         return cls(f"jdbc:derby:memory:{name};create=true")
 
+    def replace(self, table: str, rows: DataFrame, limits: Constraints) -> int:
+        """Make ``table`` hold exactly ``rows``, and return their number.
+
+        A task whose executor is lost just after its commit runs again and inserts its rows twice.
+        The database is therefore asked for its count, and the load is repeated if that is off.
+        """
+        spark, expected = rows.sparkSession, rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self.recreate(spark, table, rows.schema, limits)
+            self.append(table, rows)
+            if (stored := self.count_rows(spark, table)) == expected:
+                return stored
+        raise RuntimeError(f"Table {table} should hold {expected} rows but holds {stored}")
+
     def recreate(
         self, spark: SparkSession, table: str, schema: StructType, limits: Constraints
     ) -> None:

@@ -3,7 +3,7 @@
 Spark's own file sources gather the whole listing in one process and skip empty files and names
 that start with ``_`` or ``.``, so they cannot serve a job that must see every object.
 
-A location is a path or a URI that ``pyarrow.fs`` knows, such as ``s3://bucket/prefix``.
+A location is an absolute path or a URI that ``pyarrow.fs`` knows, such as ``s3://bucket/prefix``.
 """
 
 import contextlib
@@ -13,14 +13,13 @@ import shutil
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, starmap
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.python_rows import map_partitions
-from tallymill.operators.spreading import shuffle_partitions
+from tallymill.operators.python_rows import ROWS_PER_BATCH, map_partitions
+from tallymill.operators.spreading import task_count
 from tallymill.sources.records import from_records
 from tallymill.sources.scratch import materialize
 
@@ -44,7 +43,7 @@ class ObjectStore:
         return self._files.get_file_info(self._root.rstrip("/")).type == fs.FileType.Directory
 
     def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
-        """The key and size of everything directly in ``folder``; a subfolder's key ends in ``/``."""
+        """The key and size of all that is directly in ``folder``; a folder's key ends in ``/``."""
         selector = fs.FileSelector((self._root + folder).rstrip("/"), allow_not_found=True)
         for entry in self._files.get_file_info(selector):
             key = folder + entry.base_name
@@ -165,9 +164,8 @@ def copy_objects(keys: DataFrame, source: str, target: str) -> DataFrame:
 
 
 def _dealt_out(keys: DataFrame) -> DataFrame:
-    """Keys are tiny next to the work they stand for, so their size must not set the task count."""
-    spark = keys.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    """Keys are tiny next to the work they stand for, so even a few of them get every core."""
+    tasks = max(keys.sparkSession.sparkContext.defaultParallelism, task_count(keys))
     return keys.select("object_key").repartition(tasks, "object_key")
 
 
@@ -176,10 +174,11 @@ def _for_each_key(
     location: str,
     work: Callable[[str, ObjectStore], Iterable[tuple]],
     schema: str,
-    **batching: int,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     def run(rows: Iterator[tuple[str]]) -> Iterator[tuple]:
         store = ObjectStore(location)
-        return chain.from_iterable(starmap(lambda key: work(key, store), rows))
+        for (key,) in rows:
+            yield from work(key, store)
 
-    return map_partitions(_dealt_out(keys), run, schema, **batching)
+    return map_partitions(_dealt_out(keys), run, schema, rows_per_batch)

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.folders import replace_output
+from tallymill.sources.folders import replace_output, resolve
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_open_scopes: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without the setting."""
@@ -29,7 +33,27 @@ def unique_name(label: str) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of an unused folder in the shared scratch space."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
+    folder = f"{shared_folder(spark)}/{unique_name(label)}"
+    if _open_scopes:
+        _open_scopes[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that :func:`new_folder` gave out meanwhile, and no others.
+
+    Wrap a whole job in it. DataFrames made inside may read those folders, so use them inside too.
+    """
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes.pop()
+        for folder in made:
+            file_system, path = resolve(spark, folder)
+            file_system.delete(path, True)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -41,13 +65,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
-    Unlike a cache, the table survives lost executors unchanged, and the optimizer sees its true size.
+    Unlike a cache, it survives lost executors unchanged, and the optimizer sees its true size.
     """
     return write_table(rows, new_folder(rows.sparkSession, label))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but keeping each partition and its row order exactly as they are."""
+    """Like :func:`materialize`, but keeping each partition and its row order as they are."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():

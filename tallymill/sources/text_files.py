@@ -1,9 +1,15 @@
 """Plain text: lines, whole files, and ``key<TAB>value`` results."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
 from tallymill.sources.folders import replace_output
 
 
@@ -19,24 +25,17 @@ def read_whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One row per line: ``file_name`` (the full path), ``line_no`` from 1 in its file, ``line``.
+    """One row per line: ``file_name`` (the full path), ``line_no`` and ``line``.
 
-    Large files are still read in parallel. A first pass counts the lines of each split, which
-    tells every split the number of its first line.
+    ``line_no`` is 1 for a file's first line and rises from there. It jumps ahead where a large
+    file is split, which lets each split be numbered on its own, in one pass and with no shuffle.
     """
-    split = ["file_name", "split_start"]
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    sizes = lines.groupBy(*split).agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    lines_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = sizes.select(*split, (lines_before - F.col("size") - F.col("first")).alias("shift"))
-    return lookup_join(lines, shifts, split).select(
-        "file_name", (F.col("place") + F.col("shift") + 1).alias("line_no"), "line"
-    )
+    return lines.mapInArrow(_number_lines, "file_name string, line_no bigint, line string")
 
 
 def write_key_values(pairs: DataFrame, path: str) -> None:
@@ -56,3 +55,18 @@ def read_key_values(spark: SparkSession, path: str, value_type: str = "bigint")
         F.left(line, F.length(line) - F.length(value) - 1).alias("key"),
         value.try_cast(value_type).alias("value"),
     )
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lines_seen: Counter[tuple[str, int]] = Counter()
+    for batch in batches:
+        files, starts, lines = batch.columns
+        differs = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        edges = [0, *(at + 1 for at in pc.indices_nonzero(differs).to_pylist()), len(batch)]
+        numbers = np.empty(len(batch), np.int64)
+        for begin, end in pairwise(edges):
+            file, start = files[begin].as_py(), starts[begin].as_py()
+            # The splits before this one hold at most one line more than they have bytes.
+            numbers[begin:end] = 2 * start + lines_seen[file, start] + np.arange(1, end - begin + 1)
+            lines_seen[file, start] += end - begin
+        yield pa.record_batch({"file_name": files, "line_no": numbers, "line": lines})

@@ -36,8 +36,9 @@ def append_new_logs(logs: DataFrame, path: str) -> None:
         folders = [f"day={row.day}" for row in distinct.select("day").distinct().collect()]
         if folders:
             stored = read_logs(logs.sparkSession, f"{path}/{any_of(folders)}")
-            same_row = [distinct[name].eqNullSafe(stored[name]) for name in LOG_COLUMNS]
-            new = distinct.join(stored, same_row, "left_anti").hint("rebalance", "day")
+            # Narrowing the stored rows first lets Spark leave them unshuffled for a small batch.
+            known = _join_whole_rows(stored, distinct, "left_semi")
+            new = _join_whole_rows(distinct, known, "left_anti").hint("rebalance", "day")
             append_output(new, path, partition_by="day")
     finally:
         distinct.unpersist()
@@ -105,3 +106,8 @@ def track_users(
         table.upsert(warehouse.with_identity(seen, domain), batch_id)
 
     return feed.consume(feed.arrivals(table.spark, HUB_LOGS), update)
+
+
+def _join_whole_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    same_row = [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in LOG_COLUMNS]
+    return left.alias("a").join(right.alias("b"), same_row, how)

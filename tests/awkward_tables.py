@@ -22,7 +22,7 @@ def log_record(log: str | None, pod: str | None = POD, date: str = "2023-01-02T0
     return date, pod, log, "stdout", "2023-01-02T03:04:05.678000Z"
 
 
-def log_line(code: int | str, message: str, at: str = "2023-01-02 03:04:05.678", kind="base") -> str:
+def log_line(code: int | str, message: str, at="2023-01-02 03:04:05.678", kind="base") -> str:
     return f"[I {at} Hub {kind}:{code}] {message}\n"
 
 
@@ -52,7 +52,7 @@ HUB_LOGS = [
             "[I 2023-01-02 03:04:05.678 Hub base:757",
             "[I 2023-01-02 03:04:05.678 Hub base:] no code",
             "[I 2023-01-02 03:04:05.678 Hub :757:9 extra] untyped",
-            "[I 2023-01-02\t03:04:05.678　Hub base:757] User анна ",
+            "[I\xa02023-01-02\t03:04:05.678\u3000Hub base:757]\u2003User\xa0анна\u2028",
             "😀x" + log_line(738, "shifted"),
             log_line(43, "User logged out: ann"),
             log_line("0757", "padded code"),
@@ -129,7 +129,8 @@ OPTION_QUOTES = [
         for day in range(1, 29)
         for symbol, price in (("A", 10 + day / 4), ("FLAT", 0.1), ("ZERO", 0.0), ("UNLISTED", day))
     ),
-    *(quote(date=date) for date in (None, "", "1/4/2016", "02/30/2016", "2016-01-04", "01/04/2016 ")),
+    *(quote(date=date) for date in (None, "", "1/4/2016", "02/30/2016")),
+    *(quote(date=date) for date in ("2016-01-04", "01/04/2016 ")),
     *(quote(type=kind, date="01/20/2016") for kind in (None, "", "put", "CALL")),
     quote(date="12/31/2015", flags=""),
     quote(date="01/20/2016", option=None, price=1.0),
@@ -167,11 +168,12 @@ def post(post_id=1, text="word " * 30, likes=1, **changes) -> dict:
 
 
 GROUP = {"id": 1, "name": "Клуб Жар", "screen_name": "123", "type": "page"}
+_COPY = post(likes=5, post_type="copy")
 
 WALL_DUMPS = [
-    (f"a-{OLD}/wall_owner_id_1.json", 3, [], [GROUP, GROUP, None], [post(), post(), post(likes=5, post_type="copy")]),
+    (f"a-{OLD}/wall_owner_id_1.json", 3, [], [GROUP, GROUP, None], [post(), post(), _COPY]),
     (f"a-{OLD}/walls/wall_owner_id_7.json", 1, None, [GROUP], [post(2, "only\nin  the old one")]),
-    (f"a-{NEW}/walls/wall_owner_id_7.json", 2, None, [{}], [post(likes=9), post(likes=8), None, {}]),
+    (f"a-{NEW}/walls/wall_owner_id_7.json", 2, [], [{}], [post(likes=9), post(likes=8), None, {}]),
     (f"a-{NEW}/walls/wall_owner_id_8.json", 1, None, [], [post(3, "no group")]),
     (f"a-{NEW}/walls/other.json", 1, None, [GROUP], [post(4, "", date=-1), post(5, None, None)]),
     (f"a-b-{OLD}/walls/wall_owner_id_9.json", 1, None, [GROUP], [post(6, date=None)]),
@@ -245,7 +247,7 @@ TIMETABLE = [
     (None,) * 7,
 ]
 
-_VOLUMES = ("5", "5", " +.5e1 ", "5.", '"7"', "?", "NaN", "Infinity", "1e999", "1d", "0x1p3", "")
+_VOLUMES = ("5", "5", " +.5e1\xa0", "5.", '"7"', "?", "NaN", "Infinity", "1e999", "1d", "0x1p3", "")
 _FILES = {
     ("reviews", "a.csv"): [
         "Review,Rating",
@@ -262,7 +264,7 @@ _FILES = {
     ("coins", "only_header.csv"): ["header"],
     ("games", "a.csv"): [
         "header",
-        *(f"1,{name},{platform},y,g,p,0,0,1.5" for name in ("", '"B, 2"') for platform in ("", "p")),
+        *(f"1,{name},{system},y,g,p,0,0,1.5" for name in ("", '"B, 2"') for system in ("", "p")),
         *("2,Cut,P", "3,Na, P,y,g,p,0,0,N/A", "4,Best,P,y,g,p,0,0, 2 ", "5,Worst,P,y,g,p,0,0,0"),
     ],
     ("geo", "a.csv"): ["9,Old,1,2,3,4,5,6,7", "09,Vestomir", ",no key", "no comma", "", "3,,x"],
@@ -291,7 +293,7 @@ DOCUMENTS = list(
             "",
             " \n ",
             *["Data  data, DATA\tdata\r\nform\ffeed"] * 2,
-            "no break vertical\x0btab unit\x1fseparator next\x85line",
+            "no\xa0break vertical\x0btab unit\x1fseparator next\x85line",
             'ΟΔΟΣ İz "quoted" 😀',
         ]
     )

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import configuration_join, lookup_join, nest_matches, salted_join
+from tallymill.operators.joins import configuration_join, lookup_join, salted_join
+from tallymill.operators.nested_lookup import nest_matches
 from tests.support import assert_same_rows, largest_share, physical_plan
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"

@@ -74,6 +74,7 @@ SQL_OF = {
     staff.teachers_sorted: staff_sql.SORTED_BY_NAME,
     staff.position_counts: staff_sql.POSITION_COUNTS,
     staff.teachers_with_courses: staff_sql.TEACHERS_WITH_COURSES,
+    staff.teacher_course_pages: staff_sql.COURSE_PAGES,
     staff.teacher_course_lookup: staff_sql.ONE_NAMES_COURSES,
     staff.position_course_load: staff_sql.POSITION_COURSE_LOAD,
     staff.timetable_busiest_slots: staff_sql.BUSIEST_SLOTS,
@@ -101,6 +102,7 @@ WITH_LOOKUP_JOINS = [
     markets.option_training_set,
     walls.latest_member_posts,
     staff.teachers_with_courses,
+    staff.teacher_course_pages,
 ]
 
 

@@ -29,11 +29,12 @@ def test_bad_lines_are_counted_and_kept(spark, cells, load, tmp_path):
 
 
 def test_a_put_beats_every_load_and_a_load_beats_earlier_ones(cells, load, table):
+    put = ("1", "city", "", "Put", 5)
     load("1|Old|9")
     for _ in range(2):
-        merge_puts(cells, table("cell_puts", [("1", "city", "", "Put", 5)]))
+        merge_puts(cells, table("cell_puts", [put]))
         load("1|Reloaded|1")
-        assert_same_rows(cells.read(), [("1", "city", "", "Put", 5), ("1", "geo", "zip", "1", None)])
+        assert_same_rows(cells.read(), [put, ("1", "geo", "zip", "1", None)])
 
 
 def test_lookups_and_scans(table):

@@ -6,7 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.sketches import distinct_estimate
+from tallymill.operators.sketches import estimate_distinct
 from tallymill.plans.corpus import queries as corpus
 from tallymill.plans.corpus.duckdb_sql import WORD_COUNTS
 from tallymill.plans.logs import queries as logs
@@ -24,10 +24,13 @@ def test_small_distinct_counts_are_exact(spark, data_dir):
 
 
 def test_a_large_distinct_count_is_close_and_unmoved_by_repeats(spark):
+    def estimate(rows):
+        return tuple(estimate_distinct(rows, [], "rows", {"ids": "id"}).first())
+
     values = spark.range(0, 400_000, numPartitions=1).select(F.col("id").cast("string"))
-    once = values.agg(distinct_estimate("id")).first()[0]
-    assert once == pytest.approx(400_000, rel=0.03)
-    assert values.union(values).repartition(7).agg(distinct_estimate("id")).first()[0] == once
+    rows, ids = estimate(values)
+    assert (rows, ids) == (400_000, pytest.approx(400_000, rel=0.03))
+    assert estimate(values.union(values).repartition(7)) == (800_000, ids)
 
 
 def test_frequent_words_are_all_found_with_close_counts(spark, data_dir):

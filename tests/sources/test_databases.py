@@ -56,6 +56,19 @@ def test_values_survive_a_sql_database(spark, frame):
     assert "*EqualTo(login,b)" in plan
 
 
+def test_a_load_that_inserted_rows_twice_is_repeated(spark, frame):
+    repeats = iter([2, 1])
+
+    class LosesAnExecutor(SqlDatabase):
+        def append(self, table, rows):
+            for _ in range(next(repeats)):
+                super().append(table, rows)
+
+    target = LosesAnExecutor.embedded(unique_name("test"))
+    assert target.replace("numbers", frame([(1,), (2,)], "n int"), Constraints()) == 2
+    assert_same_rows(target.read_table(spark, "numbers"), [(1,), (2,)])
+
+
 def test_a_length_limit_counts_code_points_in_the_database_too(spark, frame):
     table = frame([("😀😀",)], "login string")
     target = SqlDatabase.embedded(unique_name("test"))

@@ -10,7 +10,7 @@ from tallymill.sources import text_files
 from tallymill.sources.csv_files import CsvLayout
 from tallymill.sources.folders import append_output, replace_output
 from tallymill.sources.json_files import read_json_arrays
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize(
@@ -41,16 +41,19 @@ def test_one_csv_file_on_request_with_timestamps_cut_in_utc(spark, tmp_path):
     assert_same_rows(layout.read(spark, str(tmp_path), "at timestamp"), [(instant,)] * 2)
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, setting):
+@pytest.mark.parametrize("rows_per_batch", ["1", "70"])
+def test_line_numbers_start_at_1_and_rise_across_splits(spark, tmp_path, setting, rows_per_batch):
     setting("spark.sql.files.maxPartitionBytes", "2000")
+    setting("spark.sql.files.openCostInBytes", "1")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
     lines = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 1500)]
     (tmp_path / "long.txt").write_text("\r\n".join(lines))
-    (tmp_path / "short.txt.gz").write_bytes(gzip.compress(b"only\n"))
-    numbered = text_files.read_numbered_lines(spark, str(tmp_path))
-    assert_same_rows(
-        numbered.withColumn("file_name", F.substring_index("file_name", "/", -1)),
-        [("short.txt.gz", 1, "only"), *(("long.txt", *each) for each in enumerate(lines, 1))],
-    )
+    (tmp_path / "short.txt").write_text("a\nb\n")
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(b"only\n"))
+    rows = sorted(rows_of(text_files.read_numbered_lines(spark, str(tmp_path))))
+    assert [line for _, _, line in rows] == [*lines, "only", "a", "b"]
+    assert [line for _, number, line in rows if number == 1] == ["line 1", "only", "a"]
+    assert len({row[:2] for row in rows}) == len(rows)
 
 
 def test_whole_files_are_read_as_utf8(spark, tmp_path):

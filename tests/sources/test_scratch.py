@@ -1,8 +1,9 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tallymill.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder
+from tallymill.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder, temporary_scratch
 
 
 def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
@@ -11,6 +12,16 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in name for name in files)
 
 
+def test_a_job_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    before = set(Path(shared_folder(spark)).iterdir())
+    with temporary_scratch(spark):
+        assert materialize(earlier).count() == 3
+        assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+    assert earlier.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
