@@ -57,6 +57,8 @@ class CsvLayout:
             "sep": self.separator,
             "header": self.header,
             "escape": '"',
+            # Left unset, this is the NUL character, which would then vanish from some values.
+            "charToEscapeQuoteEscaping": '"',
             "timestampFormat": self.timestamp_format,
             "timeZone": "UTC",
         }

@@ -20,7 +20,7 @@ def test_any_text_survives_csv(spark, frame, tmp_path, layout):
     draw = random.Random(2)
 
     def value():
-        text = "".join(draw.choices("a я😀;,\"'\\\n\r\t#", k=draw.randint(0, 6)))
+        text = "".join(draw.choices("a я😀;,\"'\\\n\r\t\0#", k=draw.randint(0, 6)))
         return None if draw.random() < 0.2 else text
 
     rows = [(value(), value(), value()) for _ in range(5000)]
