@@ -17,6 +17,7 @@ from tallymill.plans.cells.bulk_load import GEOGRAPHY, LineLayout, bulk_load
 from tallymill.plans.cells.table import cell_table, merge_puts
 from tallymill.plans.corpus import word_counts
 from tallymill.plans.flatfiles import jobs as flatfiles
+from tallymill.plans.flatfiles.records import without_headers
 from tallymill.plans.logs import export, loads, reports
 from tallymill.plans.logs.activity import extract_activity
 from tallymill.plans.logs.rules import stock_rules
@@ -61,10 +62,11 @@ def load_relational(
     location: str = "",
     rules: str = "",
     domain: str = EMAIL_DOMAIN,
+    first_idx: int = 0,
 ) -> None:
     """Turn the raw log CSV into table files, validate them and append them to typed tables."""
     target = Database(spark, database, location)
-    loads.load_relational(target, raw_logs, _rules(spark, rules), output, domain)
+    loads.load_relational(target, raw_logs, _rules(spark, rules), output, domain, first_idx)
 
 
 def rebuild_catalog(
@@ -237,24 +239,32 @@ def count_words(spark: SparkSession, files: str, output: str, *, lower: bool = F
     word_counts.count_words(spark, files, output, lower)
 
 
-def count_ratings(spark: SparkSession, files: str, output: str) -> DataFrame:
+def count_ratings(
+    spark: SparkSession, files: str, output: str, *, no_header: bool = False
+) -> DataFrame:
     """Count hotel reviews per rating in CSV files."""
-    return flatfiles.rating_histogram(read_numbered_lines(spark, files), output)
+    return flatfiles.rating_histogram(_csv_lines(spark, files, no_header), output)
 
 
-def count_platforms(spark: SparkSession, files: str, output: str) -> DataFrame:
+def count_platforms(
+    spark: SparkSession, files: str, output: str, *, no_header: bool = False
+) -> DataFrame:
     """Count video games per platform in CSV files."""
-    return flatfiles.games_per_platform(read_numbered_lines(spark, files), output)
+    return flatfiles.games_per_platform(_csv_lines(spark, files, no_header), output)
 
 
-def top_games(spark: SparkSession, files: str, output: str, *, count: int = 5) -> DataFrame:
+def top_games(
+    spark: SparkSession, files: str, output: str, *, count: int = 5, no_header: bool = False
+) -> DataFrame:
     """Find the games that sold best in Japan in CSV files."""
-    return flatfiles.top_games_in_japan(read_numbered_lines(spark, files), output, count)
+    return flatfiles.top_games_in_japan(_csv_lines(spark, files, no_header), output, count)
 
 
-def top_coins(spark: SparkSession, files: str, output: str, *, count: int = 10) -> DataFrame:
+def top_coins(
+    spark: SparkSession, files: str, output: str, *, count: int = 10, no_header: bool = False
+) -> DataFrame:
     """Find the coin records with the greatest 24-hour volume in CSV files."""
-    return flatfiles.top_coins(read_numbered_lines(spark, files), output, count)
+    return flatfiles.top_coins(_csv_lines(spark, files, no_header), output, count)
 
 
 def stream(
@@ -300,6 +310,11 @@ def _activity(spark: SparkSession, raw_logs: str, rules: str) -> DataFrame:
     return extract_activity(export.read_raw_logs(spark, raw_logs), _rules(spark, rules))
 
 
+def _csv_lines(spark: SparkSession, files: str, no_header: bool) -> DataFrame:
+    lines = read_numbered_lines(spark, files)
+    return lines if no_header else without_headers(lines)
+
+
 def _market_files(spark: SparkSession, quotes: str, markets: str) -> tuple[DataFrame, DataFrame]:
     return archive.read_quotes(spark, quotes), archive.read_markets(spark, markets)
 

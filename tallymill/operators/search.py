@@ -1,7 +1,7 @@
 """Whole-word search in a text column, as a filter that needs no index and no shuffle."""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.russian import name_stem
@@ -11,7 +11,7 @@ from tallymill.operators.filters import filter_computed
 
 def search_words(rows: DataFrame, column: str, search_text: str) -> DataFrame:
     """The rows whose ``column`` has any word of ``search_text``, regardless of case."""
-    terms = _terms(rows, search_text, folded_words(F.col("text")))
+    terms = _as_literal(rows.sparkSession, folded_words(F.lit(search_text)))
     return rows.where(F.arrays_overlap(folded_words(F.col(column)), terms))
 
 
@@ -21,14 +21,14 @@ def search_russian_names(rows: DataFrame, column: str, search_text: str) -> Data
     Russian stop words are ignored. The added ``matched_terms`` counts the search terms found.
     """
     stop_words = split_at_spaces(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("russian"))))
-    names = F.array_except(folded_words(F.col("text")), stop_words)
-    terms = _terms(rows, search_text, F.transform(names, name_stem))
+    names = F.array_except(folded_words(F.lit(search_text)), stop_words)
+    terms = _as_literal(rows.sparkSession, F.transform(names, name_stem))
     stems = F.transform(folded_words(F.col(column)), name_stem)
     scored = rows.withColumn("matched_terms", F.array_size(F.array_intersect(stems, terms)))
     return filter_computed(scored, F.col("matched_terms") > 0)
 
 
-def _terms(rows: DataFrame, search_text: str, analysis: Column) -> Column:
-    """``analysis`` of the search ``text`` as a literal, so that it is not redone for every row."""
-    search = rows.sparkSession.sql("VALUES (?) AS search (text)", [search_text])
-    return F.lit(search.select(analysis).first()[0]).cast("array<string>")
+def _as_literal(spark: SparkSession, terms: Column) -> Column:
+    """Work out constant ``terms`` now; Spark would redo their lambda functions for every row."""
+    values = spark.range(0, 1, numPartitions=1).select(terms).first()[0]
+    return F.lit(values).cast("array<string>")

@@ -40,8 +40,9 @@ def sync_buckets(spark: SparkSession, source: str, target: str) -> SyncReport:
 
     Only keys are compared: nothing is overwritten or deleted. After a stop, run it again.
     """
-    if not ObjectStore(source).exists():
-        raise FileNotFoundError(f"There is no bucket or folder at {source}")
+    if not ObjectStore(spark, source).exists():
+        # The location is left out of the message because a URI may hold credentials.
+        raise FileNotFoundError("The source bucket or folder does not exist")
     source_keys, target_keys = concurrently(
         spark,
         lambda: list_objects(spark, source).select("object_key", F.lit(True).alias("in_source")),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sources.keyed_table import KeyedTable
+from tallymill.sources.scratch import unique_name
 from tallymill.sources.tables import CELL_PUTS
 
 CELL_KEY = ("row_key", "family", "qualifier")
@@ -29,8 +30,8 @@ def cell_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_puts(table: KeyedTable, puts: DataFrame) -> None:
-    """Rewrite ``table`` with ``puts`` applied. Until that succeeds, readers see it as it was."""
-    table.replace(current_cells(table.read().unionByName(puts)), "merge")
+    """Apply ``puts`` to ``table``, all or none. Applying the same puts again changes nothing."""
+    table.upsert(puts, unique_name("puts"))
 
 
 def get_rows(cells: DataFrame, row_keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Counts and rankings. Each takes numbered lines and replaces the folder ``output``."""
+"""Counts and rankings. They take lines without headers, and replace the folder ``output``."""
 
 import logging
 

@@ -64,4 +64,5 @@ def _rank_trades(date: str | None, trades: Iterable[_Trade]) -> Iterator[tuple]:
 
 
 def _lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return read_table(spark, data_dir, "flat_lines").where(F.col("folder") == folder)
+    lines = read_table(spark, data_dir, "flat_lines").where(F.col("folder") == folder)
+    return records.without_headers(lines)

@@ -37,10 +37,13 @@ GAME_FIELDS = (
 )
 
 
-def name_fields(lines: DataFrame, names: Sequence[str], header: bool = True) -> DataFrame:
-    """``file_name`` and a text column per field of numbered ``lines``; missing fields are null."""
-    if header:
-        lines = lines.where(F.col("line_no") != 1)
+def without_headers(lines: DataFrame) -> DataFrame:
+    """Numbered ``lines`` without the first of each file."""
+    return lines.where(F.col("line_no") != 1)
+
+
+def name_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``file_name`` and a text column per field of ``lines``; missing fields are null."""
     split = lines.select("file_name", raw_fields(F.col("line")).alias("fields"))
     fields = (unquote(F.get("fields", at)).alias(name) for at, name in enumerate(names))
     return split.select("file_name", *fields)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources.folders import resolve
 from tallymill.sources.records import from_records
 from tallymill.sources.scratch import new_folder, unique_name
 
@@ -39,10 +40,13 @@ class Database:
 
     def create(self, table: str, columns: str) -> None:
         """Create ``table`` with the DDL ``columns``, unless it exists."""
+        location = f"{self.location}/{table}"
+        file_system, folder = resolve(self.spark, location)
+        file_system.mkdirs(folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns})"
             " USING parquet LOCATION :location",
-            {"name": self.qualified(table), "location": f"{self.location}/{table}"},
+            {"name": self.qualified(table), "location": location},
         )
 
     def drop(self, *tables: str) -> None:

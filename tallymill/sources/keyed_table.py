@@ -6,12 +6,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.spreading import sort_evenly
+from tallymill.operators.spreading import estimated_bytes, sort_evenly
 from tallymill.sources.folders import SUCCESS_MARKER, matching_paths, replace_output
 from tallymill.sources.records import as_struct_type, from_records
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+# Beyond this, listing the folders slows every read down, however small they are.
+_MOST_LIVE_FOLDERS = 1000
 
 
 class _Write(NamedTuple):
@@ -31,8 +33,9 @@ class KeyedTable:
     """A table with one row per key, kept as a snapshot plus the changes that followed it.
 
     ``combine`` reduces any rows of ``schema`` to one per key, and must give the same result when
-    applied in stages, as sums and maxima do. An upsert then writes only its own batch, and the
-    table is rewritten once per ``compact_every`` upserts, ordered by ``sort_by``.
+    applied in stages, as sums and maxima do. An upsert then writes only its own batch. Once in
+    ``compact_every`` upserts, if the changes have grown as large as the snapshot, all are folded
+    into a new snapshot ordered by ``sort_by``. Rewrites thus cost in step with what is written.
 
     Every write goes to a new folder that counts only once Spark has marked it complete. A table
     has one writer at a time and any number of readers.
@@ -57,7 +60,7 @@ class KeyedTable:
         if any(write.write_id == write_id for write in writes):
             return
         live = _live(writes)
-        if len(live) >= self.compact_every:
+        if self._is_worth_compacting(live):
             self.replace(self.combine(self._read(live).unionByName(rows)), write_id)
         else:
             self._write(self.combine(rows), _CHANGES, write_id, writes)
@@ -71,6 +74,12 @@ class KeyedTable:
         writes = self._writes()
         return [self._path(write) for write in writes[: len(writes) - len(_live(writes))]]
 
+    def _is_worth_compacting(self, live: list[_Write]) -> bool:
+        if not live or len(live) % self.compact_every:
+            return False
+        oldest, later = (estimated_bytes(self._read(writes)) for writes in (live[:1], live[1:]))
+        return later >= oldest or len(live) >= _MOST_LIVE_FOLDERS
+
     def _writes(self) -> list[_Write]:
         markers = matching_paths(self.spark, f"{self.path}/*.*.*/{SUCCESS_MARKER}")
         names = (marker.split("/")[-2].split(".", 2) for marker in markers)

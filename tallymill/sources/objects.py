@@ -3,7 +3,8 @@
 Spark's own file sources gather the whole listing in one process and skip empty files and names
 that start with ``_`` or ``.``, so they cannot serve a job that must see every object.
 
-A location is an absolute path or a URI that ``pyarrow.fs`` knows, such as ``s3://bucket/prefix``.
+A location is a URI that ``pyarrow.fs`` knows, such as ``s3://bucket/prefix``, or a plain path,
+which means what it means to Spark.
 """
 
 import contextlib
@@ -13,6 +14,7 @@ import shutil
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import urlsplit
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.python_rows import ROWS_PER_BATCH, map_partitions
 from tallymill.operators.spreading import task_count
+from tallymill.sources.folders import resolve
 from tallymill.sources.records import from_records
 from tallymill.sources.scratch import materialize
 
@@ -31,11 +34,20 @@ _FOLDERS_PER_VISIT = 16
 _CHUNK_BYTES = 1 << 20
 
 
+def open_location(spark: SparkSession, location: str) -> tuple[fs.FileSystem, str]:
+    """A file system that tasks can use, and the path of ``location`` in it."""
+    if not urlsplit(location).scheme:
+        # On a cluster a plain path lies in the shared file system, not on each executor's disk.
+        file_system, path = resolve(spark, location)
+        location = file_system.makeQualified(path).toUri().toASCIIString()
+    return fs.FileSystem.from_uri(re.sub("^s3a://", "s3://", location))
+
+
 class ObjectStore:
-    """One location, as a task uses it. Keys are paths relative to the location."""
+    """One location, as tasks use it. Keys are paths relative to the location."""
 
-    def __init__(self, location: str):
-        self._files, root = fs.FileSystem.from_uri(re.sub("^s3a://", "s3://", location))
+    def __init__(self, spark: SparkSession, location: str):
+        self._files, root = open_location(spark, location)
         self._root = root.rstrip("/") + "/"
 
     def exists(self) -> bool:
@@ -87,8 +99,9 @@ def list_objects(spark: SparkSession, location: str, prefix: str = "") -> DataFr
     The tree is walked in waves. Each wave deals the folders found so far out to all tasks and
     stores what they list, so one large subtree does not stay with one task.
     """
+    store = ObjectStore(spark, location)
 
-    def visit(start: str, store: ObjectStore) -> Iterator[tuple[str, int | None]]:
+    def visit(start: str) -> Iterator[tuple[str, int | None]]:
         pending = deque([start])
         for _ in range(_FOLDERS_PER_VISIT):
             if not pending:
@@ -105,7 +118,7 @@ def list_objects(spark: SparkSession, location: str, prefix: str = "") -> DataFr
     listing = from_records(spark, [], schema)
     folders = from_records(spark, [("",)], "object_key string")
     while not folders.isEmpty():
-        wave = materialize(_for_each_key(folders, location, visit, schema), "listing")
+        wave = materialize(_for_each_key(folders, visit, schema), "listing")
         listing = listing.union(wave.where(~is_folder))
         folders = wave.where(is_folder)
     return listing
@@ -113,21 +126,23 @@ def list_objects(spark: SparkSession, location: str, prefix: str = "") -> DataFr
 
 def read_objects(keys: DataFrame, location: str) -> DataFrame:
     """``object_key`` and whole ``body`` for each of ``keys``; null where it cannot be read."""
+    store = ObjectStore(keys.sparkSession, location)
 
-    def read(key: str, store: ObjectStore) -> list[tuple[str, bytes | None]]:
+    def read(key: str) -> list[tuple[str, bytes | None]]:
         try:
             with store.open(key) as body:
                 return [(key, body.read())]
         except OSError:
             return [(key, None)]
 
-    return _for_each_key(keys, location, read, "object_key string, body binary", rows_per_batch=16)
+    return _for_each_key(keys, read, "object_key string, body binary", rows_per_batch=16)
 
 
 def fingerprint_objects(keys: DataFrame, location: str) -> DataFrame:
     """``object_key``, ``size_bytes`` and ``sha256`` for each of ``keys``; null where unreadable."""
+    store = ObjectStore(keys.sparkSession, location)
 
-    def fingerprint(key: str, store: ObjectStore) -> list[tuple[str, int | None, str | None]]:
+    def fingerprint(key: str) -> list[tuple[str, int | None, str | None]]:
         digest, size = hashlib.sha256(), 0
         try:
             with store.open(key) as body:
@@ -139,7 +154,7 @@ def fingerprint_objects(keys: DataFrame, location: str) -> DataFrame:
         return [(key, size, digest.hexdigest())]
 
     schema = "object_key string, size_bytes bigint, sha256 string"
-    return _for_each_key(keys, location, fingerprint, schema)
+    return _for_each_key(keys, fingerprint, schema)
 
 
 def copy_objects(keys: DataFrame, source: str, target: str) -> DataFrame:
@@ -147,10 +162,10 @@ def copy_objects(keys: DataFrame, source: str, target: str) -> DataFrame:
 
     A storage error fails only its own object. A retried task finds its earlier copies in place.
     """
+    origin, destination = (ObjectStore(keys.sparkSession, each) for each in (source, target))
 
     def copy_partition(rows: Iterator[tuple[str]]) -> Iterator[tuple[str, str | None]]:
-        origin = ObjectStore(source)
-        with ObjectStore(target).receiving() as receive:
+        with destination.receiving() as receive:
             for (key,) in rows:
                 try:
                     receive(origin, key)
@@ -171,14 +186,12 @@ def _dealt_out(keys: DataFrame) -> DataFrame:
 
 def _for_each_key(
     keys: DataFrame,
-    location: str,
-    work: Callable[[str, ObjectStore], Iterable[tuple]],
+    work: Callable[[str], Iterable[tuple]],
     schema: str,
     rows_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     def run(rows: Iterator[tuple[str]]) -> Iterator[tuple]:
-        store = ObjectStore(location)
         for (key,) in rows:
-            yield from work(key, store)
+            yield from work(key)
 
     return map_partitions(_dealt_out(keys), run, schema, rows_per_batch)

@@ -324,7 +324,11 @@ def arrow_table(name: str, rows: list) -> pa.Table:
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
-    """Write every input table into ``folder``; those that ``tables`` lacks are empty."""
+    """Write every input table into ``folder`` as three files; those not in ``tables`` are empty."""
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        path = folder / f"{name}.parquet"
+        path.mkdir()
+        for part in range(3):
+            rows = tables.get(name, [])[part::3]
+            pq.write_table(arrow_table(name, rows), path / f"part-{part}.parquet")
     return str(folder)

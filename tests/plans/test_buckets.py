@@ -89,7 +89,7 @@ def test_a_copy_is_invisible_until_it_is_complete(spark, tmp_path):
             raise OSError("connection lost")
 
     source = SimpleNamespace(open=lambda _key: BreaksOff(b"first half"))
-    with pytest.raises(OSError, match="lost"), ObjectStore(target).receiving() as receive:
+    with pytest.raises(OSError, match="lost"), ObjectStore(spark, target).receiving() as receive:
         receive(source, "key")
     assert list(tmp_path.iterdir()) == []
 

@@ -32,6 +32,14 @@ def test_each_write_counts_once_before_and_after_compaction(sums, frame):
     assert not any(folder in name for folder in superseded for name in sums.read().inputFiles())
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, sums, frame):
+    sums.replace(spark.range(10_000).selectExpr("string(id) AS key", "id AS n"), "load")
+    for number in range(4):
+        sums.upsert(frame([("7", 1)], SCHEMA), f"w{number}")
+    assert sums.superseded_folders() == []
+    assert_same_rows(sums.read().where("key = '7'"), [("7", 11)])
+
+
 def test_a_failed_rewrite_leaves_the_table_as_it_was(sums, frame):
     sums.upsert(frame([("a", 1)], SCHEMA), "first")
     with pytest.raises(Exception, match="stopped"):

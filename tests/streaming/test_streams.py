@@ -73,10 +73,12 @@ def test_each_activity_is_ingested_once(spark, deliver, rules, activity, path, t
 
 
 def test_hourly_counts(spark, deliver, rules, activity, path):
-    counts = replace(logs.hourly_counts_table(spark, path), compact_every=1)
+    counts = replace(logs.hourly_counts_table(spark, path), compact_every=2)
+    counts.replace(counts.read(), "empty_start")
     deliver("hub_logs", lambda feed: logs.track_hourly_counts(feed, rules, counts))
     expected = activity.groupBy(utc_hour_start(F.col("timestamp")), "event_code").count().dropna()
     assert_same_rows(counts.read(), expected)
+    assert counts.superseded_folders()
 
 
 def test_user_dimension(spark, deliver, rules, activity, path):
