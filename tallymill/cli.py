@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallymill").setLevel(logging.INFO)
     run = arguments.pop("run")
     spark = SparkSession.getActiveSession() or start_session(f"tallymill {run.__name__}")
-    with temporary_scratch(spark):
+    with temporary_scratch():
         result = run(spark, **arguments)
         if result is not None:
             result.show(_ROWS_SHOWN, _CHARACTERS_SHOWN)

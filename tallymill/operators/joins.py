@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.spreading import estimated_bytes, scatter, shuffle_partitions
+from tallymill.session import concurrently
 from tallymill.sources.scratch import materialize
 
-_WAYS = "_ways"
-_SALT = "_salt"
 _JOINS_THAT_FOLLOW_FACTS = ("inner", "left", "left_semi", "left_anti")
 _CONFIGURATION_BYTES = 8 << 20
 
@@ -43,37 +42,55 @@ def configuration_join(
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join that splits each hot key of ``facts`` into task-sized shares.
+    """A shuffle join that splits the hot keys of either side into task-sized shares.
 
-    Only the ``lookup`` rows of hot keys are repeated, once per share.
+    The other side's rows of such a key are repeated once per share, so every pair meets exactly
+    once. Rows of all other keys are shuffled as in a plain join.
     """
     if how not in _JOINS_THAT_FOLLOW_FACTS:
         raise ValueError(f"A salted join is one of {_JOINS_THAT_FOLLOW_FACTS}, not {how!r}")
     keys = _names(on)
-    hot = materialize(_hot_keys(facts, keys), "hot_keys")
-    facts = _with_ways(facts, hot, keys)
-    facts = facts.withColumn(_SALT, F.pmod(scatter(facts), F.col(_WAYS))).drop(_WAYS)
-    every_salt = F.explode(F.sequence(F.lit(0), F.col(_WAYS) - 1))
-    lookup = _with_ways(lookup, hot, keys).withColumn(_SALT, every_salt).drop(_WAYS)
-    return facts.join(lookup, [*keys, _SALT], how).drop(_SALT)
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys).distinct()
+    hot_in_facts, hot_in_lookup = concurrently(
+        facts.sparkSession,
+        lambda: _hot_keys(facts, keys, "_fact_shares"),
+        lambda: _hot_keys(lookup.dropna(subset=keys), keys, "_lookup_shares"),
+    )
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = _with_shares(_with_shares(rows, hot_in_facts, keys), hot_in_lookup, keys)
+        one_share = F.pmod(scatter(rows), F.col(f"{own}_shares"))
+        every_share = F.explode(F.sequence(F.lit(0), F.col(f"{other}_shares") - 1))
+        return rows.withColumn(own, one_share).withColumn(other, every_share)
+
+    salts, shares = ["_fact", "_lookup"], ["_fact_shares", "_lookup_shares"]
+    partners = salted(lookup, "_lookup", "_fact").drop(*shares).withColumn("_matched", F.lit(True))
+    joined = salted(facts, "_fact", "_lookup").join(partners, keys + salts, how)
+    if how == "left":
+        # A key that is hot in the lookup has matches, even if one of its shares turns out empty.
+        joined = joined.where(F.col("_matched") | (F.col("_lookup_shares") == 1))
+    return joined.drop(*salts, *shares, "_matched")
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Keys that fill more than half a task, with the number of shares each is split into.
 
     There are fewer such keys than twice the number of tasks, which makes them safe to broadcast.
     """
-    shares = 2 * shuffle_partitions(facts.sparkSession)
-    counts = facts.groupBy(F.struct(*keys).alias("_hot_key")).agg(F.count("*").alias("_rows"))
-    ways = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * shares)
-    return counts.select("_hot_key", ways.alias(_WAYS)).where(F.col(_WAYS) > 1)
+    all_shares = 2 * shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(F.struct(*keys).alias("_hot_key")).agg(F.count("*").alias("_rows"))
+    fraction = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    shares = F.least(F.ceil(fraction * all_shares), "_rows").alias(name)
+    return materialize(counts.select("_hot_key", shares).where(F.col(name) > 1), "hot_keys")
 
 
-def _with_ways(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+def _with_shares(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    _, name = hot.columns
     # Comparing structs treats nulls as equal, so a flood of null keys is split like any other key.
     marked = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-    return marked.withColumn(_WAYS, F.coalesce(_WAYS, F.lit(1))).drop("_hot_key")
+    return marked.withColumn(name, F.coalesce(name, F.lit(1))).drop("_hot_key")

@@ -1,6 +1,6 @@
 """Questions that the warehouse answers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_day
@@ -10,7 +10,6 @@ from tallymill.operators.ranking import rank_descending, value_counts
 from tallymill.operators.sketches import estimate_distinct
 from tallymill.operators.spreading import sort_evenly
 from tallymill.sources.catalog import Database
-from tallymill.sources.scratch import materialize
 
 PULSE_COLUMNS = "timestamp timestamp, event_code int, name string"
 
@@ -102,35 +101,18 @@ def rebuild_pulse(
 
 def reconcile(relational: DataFrame, catalog: DataFrame) -> DataFrame:
     """Compare two logs tables by their rows, restarts, users and entries per label."""
-    columns = ("hub", "login", "log")
-    both = relational.select(*columns, F.lit(True).alias("first")).union(
-        catalog.select(*columns, F.lit(False))
-    )
-    sides = {"relational_value": F.col("first"), "catalog_value": ~F.col("first")}
-    counts = materialize(
-        both.unpivot("first", list(columns), "column", "item")
-        .groupBy("column", "item")
-        .agg(*(F.count_if(is_side).alias(side) for side, is_side in sides.items())),
-        "counts",
-    )
+    first, second = _figures(relational, "relational_value"), _figures(catalog, "catalog_value")
+    both = first.join(second, ["measure", "item"], "full").fillna(0)
+    return both.withColumn("same", F.col("relational_value") == F.col("catalog_value"))
 
-    def known(column: str) -> Column:
-        return (F.col("column") == column) & F.col("item").isNotNull()
-
-    measures = {
-        "rows": lambda side: F.zeroifnull(F.sum(F.when(F.col("column") == "log", side))),
-        "restarts": lambda side: F.count_if(known("hub") & (side > 0)),
-        "users": lambda side: F.count_if(known("login") & (side > 0)),
-    }
-    totals = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.lit("").alias("item"),
-            *(total(F.col(side)).alias(side) for side in sides),
-        )
-        for measure, total in measures.items()
-    ]
-    overall = counts.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
-    per_label = counts.where(known("log")).select(F.lit("events"), "item", *sides)
-    same = F.col("relational_value") == F.col("catalog_value")
-    return overall.union(per_label).withColumn("same", same)
+
+def _figures(logs: DataFrame, name: str) -> DataFrame:
+    """``measure``, ``item`` and the figure itself, as the column ``name``."""
+    totals = logs.agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("hub").alias("restarts"),
+        F.count_distinct("login").alias("users"),
+    )
+    overall = totals.unpivot([F.lit("").alias("item")], totals.columns, "measure", name)
+    per_label = value_counts(logs.dropna(subset="log"), [F.col("log").alias("item")], name)
+    return overall.unionByName(per_label.withColumn("measure", F.lit("events")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.folders import resolve
 from tallymill.sources.records import from_records
-from tallymill.sources.scratch import new_folder, unique_name
+from tallymill.sources.scratch import new_folder, unique_name, when_scratch_ends
 
 
 class Database:
@@ -28,7 +28,10 @@ class Database:
     @classmethod
     def in_scratch(cls, spark: SparkSession, label: str) -> "Database":
         """A new, empty database in the shared scratch space."""
-        return cls(spark, unique_name(label), new_folder(spark, label))
+        database = cls(spark, unique_name(label), new_folder(spark, label))
+        drop = "DROP DATABASE IDENTIFIER(:name) CASCADE"
+        when_scratch_ends(lambda: spark.sql(drop, {"name": database.name}))
+        return database
 
     def qualified(self, table: str) -> str:
         """The name under which SQL finds ``table``."""

@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from tallymill.sources.folders import replace_output, resolve
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_open_scopes: list[list[str]] = []
+_open_scopes: list[ExitStack] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,26 +34,32 @@ def unique_name(label: str) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of an unused folder in the shared scratch space."""
     folder = f"{shared_folder(spark)}/{unique_name(label)}"
-    if _open_scopes:
-        _open_scopes[-1].append(folder)
+
+    def remove() -> None:
+        file_system, path = resolve(spark, folder)
+        file_system.delete(path, True)
+
+    when_scratch_ends(remove)
     return folder
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that :func:`new_folder` gave out meanwhile, and no others.
+def temporary_scratch() -> Iterator[None]:
+    """On leaving, remove the scratch folders and databases made meanwhile, and nothing else.
 
     Wrap a whole job in it. DataFrames made inside may read those folders, so use them inside too.
+    It covers all threads of the process, so jobs that run side by side must share one.
     """
-    made: list[str] = []
-    _open_scopes.append(made)
-    try:
+    with ExitStack() as scope:
+        _open_scopes.append(scope)
+        scope.callback(_open_scopes.remove, scope)
         yield
-    finally:
-        _open_scopes.pop()
-        for folder in made:
-            file_system, path = resolve(spark, folder)
-            file_system.delete(path, True)
+
+
+def when_scratch_ends(clean_up: Callable[[], object]) -> None:
+    """Call ``clean_up`` on leaving :func:`temporary_scratch`; outside one it is never called."""
+    if _open_scopes:
+        _open_scopes[-1].callback(clean_up)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -74,6 +80,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but keeping each partition and its row order as they are."""
     spark = rows.sparkSession
     folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
+    if folder not in (spark.sparkContext.getCheckpointDir() or ""):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()

@@ -41,10 +41,12 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
 def write_key_values(pairs: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with a ``key<TAB>value`` line per row of a two-column table.
 
-    A null is written as empty text. Keys may hold tabs, but neither column may hold line feeds.
+    Each file is in key order. A null is written as empty text. Keys may hold tabs, but neither
+    column may hold line feeds.
     """
     key, value = (F.coalesce(pairs[name].cast("string"), F.lit("")) for name in pairs.columns)
-    replace_output(pairs.select(F.concat(key, F.lit("\t"), value)), path, "text")
+    lines = pairs.sortWithinPartitions(pairs.columns[0]).select(F.concat(key, F.lit("\t"), value))
+    replace_output(lines, path, "text")
 
 
 def read_key_values(spark: SparkSession, path: str, value_type: str = "bigint") -> DataFrame:

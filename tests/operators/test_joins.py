@@ -12,13 +12,14 @@ THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 def facts(spark):
     """A third of the rows have the key 0 and another third have none."""
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 500 END AS key"
-    return spark.range(0, 12_000, numPartitions=6).selectExpr(key, "id")
+    return spark.range(0, 6000, numPartitions=6).selectExpr(key, "id")
 
 
 @pytest.fixture
 def lookup(frame):
-    rows = [(0, "again"), (None, "null"), *((key, f"v{key}") for key in range(300))]
-    return frame(rows, "key bigint, value string")
+    """The key 0 is hot here too, 7 only here and as copies of one row, and null matches nothing."""
+    hot = [*((0, f"v{number}") for number in range(60)), *[(7, "copy"), (None, "null")] * 200]
+    return frame([*hot, *((key, "v") for key in range(300))], "key bigint, value string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -31,12 +32,21 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(facts, lookup):
         salted_join(facts, lookup, "key", "full")
 
 
-def test_hot_and_null_keys_are_shared_among_tasks(facts, lookup, setting):
+@pytest.mark.parametrize("hot_side", ["facts", "lookup"])
+def test_hot_and_null_keys_are_shared_among_tasks(spark, facts, setting, hot_side):
     setting(THRESHOLD, "-1")
     setting("spark.sql.shuffle.partitions", "32")
     setting("spark.sql.adaptive.enabled", "false")
-    assert largest_share(facts.join(lookup, "key", "left")) > 0.33
-    assert largest_share(lookup_join(facts, lookup, "key", "left")) < 0.12
+    even = spark.range(500).toDF("key")
+    left, right = (facts, even) if hot_side == "facts" else (even, facts)
+    assert largest_share(left.join(right, "key", "left")) > 0.33
+    assert largest_share(lookup_join(left, right, "key", "left")) < 0.12
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_the_only_row_of_a_lookup_is_not_split(facts, frame, how):
+    single = frame([(0,)], "key bigint")
+    assert_same_rows(salted_join(facts, single, "key", how), facts.join(single, "key", how))
 
 
 def test_a_small_lookup_is_broadcast_and_the_facts_stay_put(facts, lookup):

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tallymill.sources.catalog import Database
 from tallymill.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder, temporary_scratch
 
 
@@ -15,9 +16,12 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
 def test_a_job_removes_its_own_scratch_tables_and_no_others(spark):
     earlier = materialize(spark.range(3))
     before = set(Path(shared_folder(spark)).iterdir())
-    with temporary_scratch(spark):
+    with temporary_scratch():
         assert materialize(earlier).count() == 3
         assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+        database = Database.in_scratch(spark, "test")
+        database.rebuild("numbers", "id bigint", earlier)
+    assert not spark.catalog.databaseExists(database.name)
     assert set(Path(shared_folder(spark)).iterdir()) == before
     assert earlier.count() == 3
 
