@@ -15,9 +15,9 @@ _NOUN_ENDINGS = "а я у ю е ы и й ь ом ем ей ою ею ея ия 
 _ENDINGS = "|".join(f"{_ADJECTIVE_ENDINGS} {_NOUN_ENDINGS}".split())
 # A name's own last letters can look like a case ending (Вадим, Артем) or begin one (Николая).
 # Taking those off too gives all its forms the same stem. At least three letters always remain.
-_CASE_ENDING = rf"(?=.{{1,5}}\z)(?<=[а-я]{{3}})(?:а|им|ем|ам|ом|ах|их)?(?:{_ENDINGS})\z"
+_CASE_ENDING = rf"(?=\S{{1,5}}(?!\S))(?<=[а-я]{{3}})(?:а|им|ем|ам|ом|ах|их)?(?:{_ENDINGS})(?!\S)"
 
 
-def name_stem(word: Column) -> Column:
-    """A lower-case ``word`` without its case ending, with ``ё`` read as ``е``."""
-    return F.regexp_replace(F.replace(word, F.lit("ё"), F.lit("е")), _CASE_ENDING, "")
+def name_stems(words: Column) -> Column:
+    """Space-separated, lower-case ``words`` without their case endings; ``ё`` is read as ``е``."""
+    return F.regexp_replace(F.replace(words, F.lit("ё"), F.lit("е")), _CASE_ENDING, "")

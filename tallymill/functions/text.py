@@ -10,7 +10,6 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
 _TOKEN = f"[^{WHITE_SPACE_CLASS}]+"
-_ALPHANUMERIC_RUN = r"[\p{L}\p{Nd}]+"
 
 
 def strip(text: Column) -> Column:
@@ -35,9 +34,9 @@ def split_at_spaces(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def folded_words(text: Column) -> Column:
-    """The runs of letters and digits in ``text``, in lower case."""
-    return F.transform(F.regexp_extract_all(text, F.lit(_ALPHANUMERIC_RUN), 0), F.lower)
+def fold_words(text: Column) -> Column:
+    """``text`` in lower case, with a space in place of all that is neither letter nor digit."""
+    return F.lower(F.regexp_replace(text, r"[^\p{L}\p{Nd}]+", " "))
 
 
 def empty_to_null(text: Column) -> Column:

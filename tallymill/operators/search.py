@@ -1,18 +1,20 @@
-"""Whole-word search in a text column, as a filter that needs no index and no shuffle."""
+"""Whole-word search in a text column, as a filter that needs no index and no shuffle.
+
+The search text goes through the same expressions as the column; Spark folds them to a constant.
+"""
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.russian import name_stem
-from tallymill.functions.text import folded_words, split_at_spaces
+from tallymill.functions.russian import name_stems
+from tallymill.functions.text import fold_words, split_at_spaces
 from tallymill.operators.filters import filter_computed
 
 
 def search_words(rows: DataFrame, column: str, search_text: str) -> DataFrame:
     """The rows whose ``column`` has any word of ``search_text``, regardless of case."""
-    terms = _as_literal(rows.sparkSession, folded_words(F.lit(search_text)))
-    return rows.where(F.arrays_overlap(folded_words(F.col(column)), terms))
+    return rows.where(F.arrays_overlap(_words(F.col(column)), _words(F.lit(search_text))))
 
 
 def search_russian_names(rows: DataFrame, column: str, search_text: str) -> DataFrame:
@@ -20,15 +22,16 @@ def search_russian_names(rows: DataFrame, column: str, search_text: str) -> Data
 
     Russian stop words are ignored. The added ``matched_terms`` counts the search terms found.
     """
-    stop_words = split_at_spaces(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("russian"))))
-    names = F.array_except(folded_words(F.lit(search_text)), stop_words)
-    terms = _as_literal(rows.sparkSession, F.transform(names, name_stem))
-    stems = F.transform(folded_words(F.col(column)), name_stem)
-    scored = rows.withColumn("matched_terms", F.array_size(F.array_intersect(stems, terms)))
+    stop_words = _words(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("russian"))))
+    names = F.array_join(F.array_except(_words(F.lit(search_text)), stop_words), " ")
+    matches = F.array_intersect(_stems(fold_words(F.col(column))), _stems(names))
+    scored = rows.withColumn("matched_terms", F.array_size(matches))
     return filter_computed(scored, F.col("matched_terms") > 0)
 
 
-def _as_literal(spark: SparkSession, terms: Column) -> Column:
-    """Work out constant ``terms`` now; Spark would redo their lambda functions for every row."""
-    values = spark.range(0, 1, numPartitions=1).select(terms).first()[0]
-    return F.lit(values).cast("array<string>")
+def _words(text: Column) -> Column:
+    return split_at_spaces(fold_words(text))
+
+
+def _stems(folded: Column) -> Column:
+    return split_at_spaces(name_stems(folded))

@@ -66,11 +66,13 @@ def bulk_load(table: KeyedTable, lines: DataFrame, layout: LineLayout, quarantin
 
     Loaded cells replace those of earlier loads, but never those that a put wrote.
     """
-    earlier = table.read().withColumn("is_new", F.lit(False))
-    loaded = cells_from_lines(lines, layout).withColumn("is_new", F.lit(True))
+    cells = cells_from_lines(lines, layout)
+    if not table.is_new():
+        earlier = table.read().withColumn("load", F.lit(0))
+        cells = current_cells(earlier.unionByName(cells.withColumn("load", F.lit(1))), "load")
     _, bad_lines = concurrently(
         table.spark,
-        lambda: table.replace(current_cells(earlier.unionByName(loaded), "is_new"), "load"),
+        lambda: table.replace(cells, "load"),
         lambda: write_table(lines.where(~layout.is_good()), quarantine).count(),
     )
     logger.info("Set %d bad lines aside in %s", bad_lines, quarantine)

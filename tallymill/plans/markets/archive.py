@@ -1,5 +1,7 @@
 """The market files: one Parquet dataset of quotes per day, and a CSV file of listed companies."""
 
+import calendar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,13 @@ def read_year(spark: SparkSession, archive: str, year: int) -> DataFrame:
 
 def quotes_of_year(quotes: DataFrame, year: int) -> DataFrame:
     """The quotes with a valid date in ``year``."""
-    # The Parquet reader can apply the test on the text, and skip row groups by their dictionaries.
-    return quotes.where(F.col("date").endswith(f"/{year:04d}") & quote_date().isNotNull())
+    # Listing the year's days spares parsing every date, and lets the reader skip row groups.
+    days = (
+        f"'{month:02d}/{day:02d}/{year:04d}'"
+        for month in range(1, 13)
+        for day in range(1, calendar.monthrange(year, month)[1] + 1)
+    )
+    return quotes.where(f"date IN ({', '.join(days)})")
 
 
 def monthly_coverage(quotes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.filters import filter_computed
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.one_hot import Categories
 from tallymill.plans.markets import features
@@ -34,9 +35,9 @@ def training_set(
 
     # What depends only on the underlying and the day is joined first, so quotes are joined once.
     warm = F.col("date") > F.date_add(F.lit(leaders.first_day).cast("date"), WARM_UP_DAYS)
-    volatility = features.rolling_volatility(features.daily_prices(chosen), windows).where(warm)
+    volatility = features.rolling_volatility(features.daily_prices(chosen), windows)
     flags = features.ticker_flags(listed, categories).withColumnRenamed("ticker", "base_symbol")
-    per_day = volatility.join(flags, "base_symbol")
+    per_day = filter_computed(volatility, warm).join(flags, "base_symbol")
 
     per_quote = features.quote_features(chosen).drop("type", "expiration_date")
     rows = lookup_join(per_quote, per_day, ["base_symbol", "date"])

@@ -62,8 +62,13 @@ def distinct_posts(dumps: DataFrame, *also: str) -> DataFrame:
     A post seen again with the same time, text and counters is the same row. Columns of the dumps
     named in ``also`` are kept and take part in that comparison.
     """
-    items = dumps.where(_count("groups") > 0).select(*also, F.explode("items").alias("item"))
-    return items.select(*also, *post_fields(F.col("item"))).distinct()
+    return _posts(dumps, *also).distinct()
+
+
+def post_counters(dumps: DataFrame) -> DataFrame:
+    """:func:`distinct_posts` without ``text``. Only a digest of each text is shuffled."""
+    digest = F.unhex(F.sha2("text", 256))
+    return _posts(dumps).withColumn("text", digest).distinct().drop("text")
 
 
 def write_posts(
@@ -133,6 +138,11 @@ def pair_value_counts(
     return values.groupBy("field", "value").agg(F.sum("pairs").alias("pairs"))
 
 
+def _posts(dumps: DataFrame, *also: str) -> DataFrame:
+    items = dumps.where(_count("groups") > 0).select(*also, F.explode("items").alias("item"))
+    return items.select(*also, *post_fields(F.col("item")))
+
+
 def _count(array: str) -> Column:
     """The length of a dump's array, taken from its ids so that a columnar scan skips the texts."""
     return F.array_size(f"{array}.id")

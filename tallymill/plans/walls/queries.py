@@ -37,17 +37,17 @@ def top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likes, reposts and comments of every post in time order."""
-    return engagement.series(_posts(spark, data_dir))
+    return engagement.series(_counters(spark, data_dir))
 
 
 def weekday_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments, likes and reposts by the weekday of posting."""
-    return engagement.by_weekday(_posts(spark, data_dir))
+    return engagement.by_weekday(_counters(spark, data_dir))
 
 
 def engagement_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly reposts and comments move with likes."""
-    return engagement.correlation_with_likes(_posts(spark, data_dir))
+    return engagement.correlation_with_likes(_counters(spark, data_dir))
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,7 @@ def _dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dumps.distinct_posts(_dumps(spark, data_dir))
+
+
+def _counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.post_counters(_dumps(spark, data_dir))

@@ -48,6 +48,10 @@ class KeyedTable:
     sort_by: tuple[str, ...]
     compact_every: int = 16
 
+    def is_new(self) -> bool:
+        """Whether no write has finished yet."""
+        return not self._writes()
+
     def read(self) -> DataFrame:
         """The current rows."""
         live = _live(self._writes())

@@ -9,7 +9,7 @@ from tallymill.functions import paths, text, times
 from tallymill.functions.delimited import raw_fields, unquote
 from tallymill.functions.names import made_up_name
 from tallymill.functions.numbers import decimal_number, measurement
-from tallymill.functions.russian import name_stem
+from tallymill.functions.russian import name_stems
 from tests.support import rows_of
 
 
@@ -119,6 +119,6 @@ DECLENSIONS = [
 
 
 def test_the_forms_of_one_name_share_a_stem_that_no_other_name_has(evaluate):
-    stems = evaluate(lambda forms: F.transform(F.split(forms, " "), name_stem), DECLENSIONS)
+    stems = evaluate(lambda forms: F.split(name_stems(forms), " "), DECLENSIONS)
     assert [sorted(set(forms)) for forms in stems] == [[forms[0]] for forms in stems]
     assert len({forms[0] for forms in stems}) == len(DECLENSIONS)

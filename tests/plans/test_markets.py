@@ -39,6 +39,14 @@ def test_equal_prices_have_exactly_no_volatility(frame, price, volatility):
     assert rows_of(last.select("volatility_1w")) == [(volatility,)]
 
 
+@pytest.mark.parametrize(("year", "valid_days"), [(2016, 3), (2017, 2)])
+def test_a_year_holds_exactly_its_valid_days(table, year, valid_days):
+    days = ["01/01", "12/31", "02/29", "02/30", "1/1"]
+    quotes = table("option_quotes", [quote(date=f"{d}/{y}") for d in days for y in (2016, 2017)])
+    expected = [(f"{day}/{year}",) for day in days[:valid_days]]
+    assert_same_rows(archive.quotes_of_year(quotes, year).select("date"), expected)
+
+
 def test_a_year_of_the_archive_opens_only_its_own_days(spark, table, tmp_path):
     dates = ["12/30/2016", "12/30/2016", "01/02/2017", "02/30/2016", None]
     quotes = table("option_quotes", [quote(date=date) for date in dates])

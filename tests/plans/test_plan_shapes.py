@@ -70,6 +70,10 @@ def test_a_row_key_is_filtered_in_the_scan(plan_of):
     assert "EqualTo(row_key,9)" in plan_of(cells.cells_get)
 
 
+def test_the_search_terms_are_stemmed_once(plan_of):
+    assert "[вельмаров,дорвецк]" in plan_of(staff.teacher_name_search_stemmed)
+
+
 def test_counting_pairs_does_not_read_the_texts(plan_of):
     assert "text:string" not in plan_of(walls.wall_value_counts)
 

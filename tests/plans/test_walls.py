@@ -6,8 +6,10 @@ import json
 import pytest
 
 from tallymill.plans.walls import dumps
+from tallymill.plans.walls.duckdb_sql import POSTS
+from tallymill.sources.tables import read_table
 from tests.awkward_tables import GROUP, post
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 FILES = {
     "a-1/wall_1.json": {"count": 1, "groups": [GROUP] * 2, "items": [post(1, "x"), post(2, "x")]},
@@ -43,3 +45,9 @@ def test_each_file_whose_whole_key_matches_is_read_once(spark, root, masks, coun
 def test_dumps_may_lack_any_field(spark, root, tmp_path):
     posts = dumps.write_posts(spark, root, str(tmp_path / "posts"))
     assert_same_rows(posts, [(datetime.datetime(2022, 11, 9, 13, 20), "x", 2, 1, 1), (None,) * 5])
+
+
+def test_posts_from_json_match_their_sql(spark, data_dir, tmp_path):
+    files = str(tmp_path / "json")
+    read_table(spark, data_dir, "wall_dumps").drop("object_key").write.json(files)
+    assert_matches_sql(dumps.write_posts(spark, files, str(tmp_path / "posts")), data_dir, POSTS)
