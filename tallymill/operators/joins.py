@@ -23,7 +23,7 @@ def lookup_join(
     shuffled for its sake. If it really is large, the join is salted.
     """
     threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if 0 <= threshold < estimated_bytes(lookup):
+    if estimated_bytes(lookup) > threshold:
         lookup = materialize(lookup, "lookup")
     if estimated_bytes(lookup) <= threshold:
         return facts.join(lookup, _names(on), how)

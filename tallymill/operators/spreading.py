@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, DoubleType, FloatType
 
 _SPREAD = "_spread"
 _LEAST_BYTES_PER_TASK = 256 << 10
+# Even a table that looks tiny may be many well-compressed rows.
+_FEWEST_TASKS = 8
 # An input this small per core may lie in fewer splits or row groups than there are cores.
 _NARROW_BYTES_PER_CORE = 32 << 20
 
@@ -22,18 +24,24 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def task_count(rows: DataFrame) -> int:
     """The session's number of shuffle tasks, or fewer if ``rows`` are too few to be worth them."""
-    worthwhile = estimated_bytes(rows) // _LEAST_BYTES_PER_TASK + 1
+    worthwhile = max(estimated_bytes(rows) // _LEAST_BYTES_PER_TASK, _FEWEST_TASKS)
     return min(worthwhile, shuffle_partitions(rows.sparkSession))
 
 
 def scatter(rows: DataFrame) -> Column:
-    """A number that differs between rows with the same key, and even between copies of one row.
+    """A number that sets apart rows with the same key, and copies that lie in different partitions.
 
     It hashes the row with the partition that it comes from. Unlike a random number it does not
     depend on the order of rows, so a retried task sends every row where the first attempt did.
+    Floats are left out for the same reason: a sum's last digits can change when it is redone.
     """
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.xxhash64(F.spark_partition_id(), *plain)
+    stable = [
+        field.name
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType)
+        and not isinstance(field.dataType, FloatType | DoubleType)
+    ]
+    return F.xxhash64(F.spark_partition_id(), *stable)
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import literal_pattern
+from tallymill.operators.filters import filter_computed
 from tallymill.plans.cells.table import current_cells
 from tallymill.session import concurrently
 from tallymill.sources.keyed_table import KeyedTable
@@ -25,14 +26,12 @@ class LineLayout:
     columns: tuple[str, ...]
     separator: str = ","
 
-    def fields(self) -> Column:
-        """The fields of the column ``line``."""
-        return F.split("line", literal_pattern(self.separator))
-
-    def is_good(self) -> Column:
-        """Whether ``line`` has a row key, at least one value and no field too many."""
-        fields = self.fields()
-        return (fields[0] != "") & F.size(fields).between(2, len(self.columns) + 1)
+    def split(self, lines: DataFrame) -> DataFrame:
+        """Add ``fields``, and ``is_good``: a row key, at least one value and no field too many."""
+        fields = F.col("fields")
+        is_good = (fields[0] != "") & F.size(fields).between(2, len(self.columns) + 1)
+        cut = lines.withColumn("fields", F.split("line", literal_pattern(self.separator)))
+        return cut.withColumn("is_good", is_good)
 
 
 GEOGRAPHY = LineLayout(
@@ -54,7 +53,7 @@ def cells_from_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
         )
 
     # Lines are merged before they are cut into cells, so each row key is shuffled once.
-    good = lines.where(layout.is_good()).withColumn("fields", layout.fields())
+    good = filter_computed(layout.split(lines), F.col("is_good"))
     cells = F.array(*(cell(at, column) for at, column in enumerate(layout.columns, start=1)))
     rows = good.groupBy(F.col("fields")[0].alias("row_key")).agg(cells.alias("cells"))
     loaded = rows.select("row_key", F.inline("cells"), F.lit(None).cast("bigint").alias("version"))
@@ -70,10 +69,11 @@ def bulk_load(table: KeyedTable, lines: DataFrame, layout: LineLayout, quarantin
     if not table.is_new():
         earlier = table.read().withColumn("load", F.lit(0))
         cells = current_cells(earlier.unionByName(cells.withColumn("load", F.lit(1))), "load")
+    bad = filter_computed(layout.split(lines), ~F.col("is_good")).select(*lines.columns)
     _, bad_lines = concurrently(
         table.spark,
         lambda: table.replace(cells, "load"),
-        lambda: write_table(lines.where(~layout.is_good()), quarantine).count(),
+        lambda: write_table(bad, quarantine).count(),
     )
     logger.info("Set %d bad lines aside in %s", bad_lines, quarantine)
     return bad_lines

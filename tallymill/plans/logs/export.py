@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sources.csv_files import CsvLayout
-from tallymill.sources.folders import any_of, read_or_empty
+from tallymill.sources.folders import any_of, read_or_empty, require_folder
 from tallymill.sources.tables import HUB_LOGS
 
 RAW_LOG_CSV = CsvLayout(separator=";")
@@ -27,6 +27,7 @@ def read_collector_tree(spark: SparkSession, tree: str, mask: str) -> DataFrame:
     ``2023/01/*/*`` and ``2023/01`` are the same mask. A folder may be named ``01`` or ``month=01``.
     Folders outside the mask are never listed.
     """
+    require_folder(spark, tree)
     parts = mask.strip("/").split("/")
     if len(parts) > len(TREE_LEVELS):
         raise ValueError(f"Expected a mask of the form {'/'.join(TREE_LEVELS)}, got {mask!r}")

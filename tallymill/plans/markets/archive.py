@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import month_first_date
 from tallymill.sources.csv_files import CsvLayout
-from tallymill.sources.folders import read_or_empty, replace_output
+from tallymill.sources.folders import read_or_empty, replace_output, require_folder
 from tallymill.sources.tables import MARKETS, OPTION_QUOTES
 
 MARKETS_CSV = CsvLayout(keep_empty_text=True)
@@ -40,6 +40,7 @@ def write_daily_datasets(quotes: DataFrame, archive: str) -> None:
 
 def read_year(spark: SparkSession, archive: str, year: int) -> DataFrame:
     """One year of :func:`write_daily_datasets`; other years' datasets are not opened."""
+    require_folder(spark, archive)
     mask = f"{archive}/day={year:04d}*"
     return read_or_empty(spark, lambda: read_quotes(spark, mask), OPTION_QUOTES)
 

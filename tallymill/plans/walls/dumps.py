@@ -13,7 +13,7 @@ from tallymill.functions.text import literal_pattern
 from tallymill.functions.times import from_epoch_seconds
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.nested import flatten_structs, populated_paths, unnest
-from tallymill.sources.folders import any_of, key_under, read_or_empty
+from tallymill.sources.folders import any_of, key_under, read_or_empty, require_folder
 from tallymill.sources.scratch import write_table
 from tallymill.sources.tables import WALL_DUMP, WALL_DUMPS
 
@@ -27,6 +27,7 @@ def read_dumps(spark: SparkSession, root: str, masks: str | Sequence[str] = ())
     With ``masks``, in which ``*`` stands for any characters but ``/``, only the files whose whole
     key matches one of them are read. Fields that a dump lacks are null.
     """
+    require_folder(spark, root)
     masks = [masks] if isinstance(masks, str) else masks
 
     def read() -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.folders import resolve
+from tallymill.sources.folders import own_work_folder, resolve
 from tallymill.sources.records import from_records
 from tallymill.sources.scratch import new_folder, unique_name, when_scratch_ends
 
@@ -59,16 +59,19 @@ class Database:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to ``table`` by column position."""
-        rows.write.insertInto(self.qualified(table))
-
-    def append_by_name(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to ``table`` by column name; columns that ``rows`` lacks become null."""
+        # Only the SQL form of an insert passes write options on.
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in own_work_folder().items())
         self.spark.sql(
-            "INSERT INTO IDENTIFIER(:name) BY NAME SELECT * FROM {rows}",
+            f"INSERT INTO IDENTIFIER(:name) WITH ({options}) SELECT * FROM {{rows}}",
             {"name": self.qualified(table)},
             rows=rows,
         )
 
+    def append_by_name(self, table: str, rows: DataFrame) -> None:
+        """Add ``rows`` to ``table`` by column name; columns that ``rows`` lacks become null."""
+        no_rows = self.read(table).limit(0)
+        self.append(table, no_rows.unionByName(rows, allowMissingColumns=True))
+
     def append_records(
         self, table: str, columns: Sequence[str], records: Sequence[Sequence]
     ) -> None:

@@ -24,6 +24,13 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return resolved.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), resolved
 
 
+def require_folder(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless ``path`` exists, so a typo is not read as "no rows"."""
+    file_system, folder = resolve(spark, path)
+    if not file_system.exists(folder):
+        raise FileNotFoundError(f"There is no folder {path}")
+
+
 def any_of(masks: Sequence[str]) -> str:
     """One glob for everything that matches at least one of ``masks``."""
     if not masks:
@@ -67,7 +74,7 @@ def replace_output(
 ) -> None:
     """Write ``rows`` to the folder ``path`` in place of an earlier job's output.
 
-    Raises ``FileExistsError`` if ``path`` holds anything else, so a mistyped path loses nothing.
+    Raises ``FileExistsError`` if what is at ``path`` was not written by Spark.
     """
     file_system, folder = resolve(rows.sparkSession, path)
     if file_system.exists(folder) and not file_system.exists(folder.suffix(f"/{SUCCESS_MARKER}")):
@@ -79,7 +86,12 @@ def replace_output(
 
 def append_output(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Add ``rows`` to the Parquet table at ``path``."""
-    # Appends normally share one work folder, so the next one would also commit whatever a killed
-    # job left there. An attempt number of its own gives each append a separate folder.
-    own_folder = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    rows.write.save(path, "parquet", "append", partition_by, **own_folder)
+    rows.write.save(path, "parquet", "append", partition_by, **own_work_folder())
+
+
+def own_work_folder() -> dict[str, str]:
+    """The write option that gives an append a work folder of its own.
+
+    Appends normally share one, so the next would also publish whatever a killed job left there.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}

@@ -123,6 +123,8 @@ def test_an_export_holds_just_the_selected_folders(spark, tmp_path):
     pod = "Row(container_image=None, host='n1', pod_name=None)"
     assert exported("2022/*/*/*") == [("2022/12/31/23", pod, "a;\n", None, None)]
     assert exported("2024") == []
+    with pytest.raises(FileNotFoundError):
+        export.export_raw_logs(spark, str(tmp_path / "mistyped"), "2023", str(tmp_path / "csv"))
 
 
 @pytest.mark.parametrize("email", ["x' OR '1'='1", "a\\'; --", "${spark.app.name}", ":key {x}"])

@@ -24,6 +24,15 @@ def test_rows_land_by_position_or_by_name(database, frame):
     assert_same_rows(database.read("users"), [("a", "A"), ("b", "B"), ("c", None)])
 
 
+def test_an_append_does_not_publish_the_leftovers_of_a_killed_one(spark, frame, tmp_path):
+    database = Database(spark, unique_name("test"), str(tmp_path))
+    database.create("users", COLUMNS)
+    finished_task = tmp_path / "users" / "_temporary" / "0" / "task_1_0001_m_000000"
+    frame([("orphan", None)], COLUMNS).write.parquet(str(finished_task))
+    database.append("users", frame([("a", "A")], COLUMNS))
+    assert_same_rows(database.read("users"), [("a", "A")])
+
+
 def test_a_table_is_rebuilt_described_and_dropped(database, frame):
     database.rebuild("users", COLUMNS, frame([("a", "A")], COLUMNS))
     database.rebuild("users", "n int", frame([(1,)], "n int"))
