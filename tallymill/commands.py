@@ -24,7 +24,7 @@ from tallymill.plans.logs.rules import stock_rules
 from tallymill.plans.logs.warehouse import EMAIL_DOMAIN
 from tallymill.plans.markets import archive, dashboard, models, totals
 from tallymill.plans.staff import teachers, timetable
-from tallymill.plans.walls import dumps
+from tallymill.plans.walls import dumps, engagement
 from tallymill.sources.catalog import Database, bind
 from tallymill.sources.jdbc import SqlDatabase
 from tallymill.sources.scratch import write_table
@@ -133,6 +133,24 @@ def rebuild_pulse(
     reports.rebuild_pulse(Database(spark, database, location), logs_table, users_table, key)
 
 
+def report_logs(spark: SparkSession, logs_table: str, users_table: str, output: str) -> None:
+    """Write a loaded warehouse's restarts, event ranking, extreme users and daily users."""
+    logs, users = _warehouse_tables(spark, logs_table, users_table)
+    _write_reports(
+        output,
+        restarts_and_users=reports.restarts_and_users(logs),
+        event_frequency=reports.event_frequency(logs),
+        activity_extremes=reports.activity_extremes(logs, users),
+        daily_active_users=reports.daily_active_users(logs),
+    )
+
+
+def reconcile(spark: SparkSession, relational_logs: str, catalog_logs: str) -> DataFrame:
+    """Show the figures on which the logs tables of two warehouse builds differ."""
+    figures = reports.reconcile(*_warehouse_tables(spark, relational_logs, catalog_logs))
+    return figures.where("NOT same")
+
+
 def archive_quotes(spark: SparkSession, quotes: str, output: str) -> None:
     """Lay quotes out as one Parquet dataset per day."""
     archive.write_daily_datasets(archive.read_quotes(spark, quotes), output)
@@ -183,6 +201,19 @@ def flatten_walls(spark: SparkSession, root: str, output: str, *, mask: str = ""
     dumps.write_posts(spark, root, output, mask or ())
 
 
+def report_posts(spark: SparkSession, posts: str, output: str) -> None:
+    """Write the top posts, trends, correlations and common words of what flatten-walls stored."""
+    stored = spark.read.parquet(posts)
+    _write_reports(
+        output,
+        top_posts=engagement.top_posts(stored),
+        series=engagement.series(stored),
+        by_weekday=engagement.by_weekday(stored),
+        correlation=engagement.correlation_with_likes(stored),
+        word_frequencies=engagement.word_frequencies(stored),
+    )
+
+
 def load_teachers(spark: SparkSession, files: str, collection: str) -> None:
     """Insert JSON arrays of staff documents, rejecting ids that are already there."""
     teachers.load_teachers(spark, files, collection)
@@ -310,6 +341,15 @@ def _activity(spark: SparkSession, raw_logs: str, rules: str) -> DataFrame:
     return extract_activity(export.read_raw_logs(spark, raw_logs), _rules(spark, rules))
 
 
+def _warehouse_tables(spark: SparkSession, *names: str) -> list[DataFrame]:
+    return [loads.with_plain_names(spark.table(name)) for name in names]
+
+
+def _write_reports(output: str, **tables: DataFrame) -> None:
+    for name, rows in tables.items():
+        write_table(rows, f"{output}/{name}")
+
+
 def _csv_lines(spark: SparkSession, files: str, no_header: bool) -> DataFrame:
     lines = read_numbered_lines(spark, files)
     return lines if no_header else without_headers(lines)

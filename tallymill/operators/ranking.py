@@ -48,7 +48,8 @@ def number_rows(rows: DataFrame, name: str, order: Order = (), start: int = 1) -
     partition = F.shiftright(_PLACE, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=start)
-    first_number = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[partition]
+    # One text literal stays cheap to plan with a million partitions; one literal each would not.
+    first_number = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition]
     within_partition = F.col(_PLACE).bitwiseAND((1 << _ROW_BITS) - 1)
     return placed.select((first_number + within_partition).alias(name), "*").drop(_PLACE)
 

@@ -42,6 +42,18 @@ def test_each_file_whose_whole_key_matches_is_read_once(spark, root, masks, coun
     assert_same_rows(dumps.read_dumps(spark, root, masks).select("count"), [(n,) for n in counts])
 
 
+def test_a_post_counts_once_per_mention_of_a_group(spark, root):
+    counts = dumps.posts_per_group(dumps.read_dumps(spark, root))
+    assert_same_rows(counts, [(GROUP["name"], GROUP["type"], 2 * 2 + 1)])
+
+
+def test_discovered_fields_keep_digits_in_text_apart_from_numbers(spark, root):
+    fields = dict(dumps.discover_fields(spark, root).collect())
+    assert fields["groups[].screen_name"] == "string"
+    assert fields["items[].likes.count"] == "bigint"
+    assert "items[].views.count" not in fields
+
+
 def test_dumps_may_lack_any_field(spark, root, tmp_path):
     posts = dumps.write_posts(spark, root, str(tmp_path / "posts"))
     assert_same_rows(posts, [(datetime.datetime(2022, 11, 9, 13, 20), "x", 2, 1, 1), (None,) * 5])
