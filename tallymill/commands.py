@@ -196,9 +196,12 @@ def score_quotes(
     write_table(stored.score(*_market_files(spark, quotes, markets), year), output)
 
 
-def flatten_walls(spark: SparkSession, root: str, output: str, *, mask: str = "") -> None:
-    """Turn JSON wall dumps into one flat table of distinct posts."""
-    dumps.write_posts(spark, root, output, mask or ())
+def flatten_walls(
+    spark: SparkSession, root: str, output: str, *, mask: str = "", many_files: bool = False
+) -> None:
+    """Turn JSON wall dumps into a table of distinct posts; --many-files lists them on executors."""
+    read = dumps.fetch_dumps if many_files else dumps.read_dumps
+    dumps.write_posts(read(spark, root, mask or ()), output)
 
 
 def report_posts(spark: SparkSession, posts: str, output: str) -> None:

@@ -4,6 +4,7 @@ A dump lists a wall's posts (``items``) and the ``groups`` that they mention.
 """
 
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tallymill.functions.times import from_epoch_seconds
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.nested import flatten_structs, populated_paths, unnest
 from tallymill.sources.folders import any_of, key_under, read_or_empty, require_folder
+from tallymill.sources.objects import list_objects, read_objects
 from tallymill.sources.scratch import write_table
 from tallymill.sources.tables import WALL_DUMP, WALL_DUMPS
 
@@ -28,19 +30,29 @@ def read_dumps(spark: SparkSession, root: str, masks: str | Sequence[str] = ())
     key matches one of them are read. Fields that a dump lacks are null.
     """
     require_folder(spark, root)
-    masks = [masks] if isinstance(masks, str) else masks
+    masks = _as_list(masks)
 
     def read() -> DataFrame:
         paths = f"{root}/{any_of(masks)}" if masks else root
         files = spark.read.json(paths, WALL_DUMP, recursiveFileLookup=True)
         return files.select(key_under(spark, root).alias("object_key"), "*")
 
-    dumps = read_or_empty(spark, read, WALL_DUMPS)
-    if not masks:
-        return dumps
-    # A glob also matches folders. This test on the path drops their files before they are opened.
-    patterns = ("[^/]*".join(map(literal_pattern, mask.split("*"))) for mask in masks)
-    return dumps.where(F.col("object_key").rlike(rf"\A(?:{'|'.join(patterns)})\z"))
+    # A glob also matches folders. The test on the path drops their files before they are opened.
+    return read_or_empty(spark, read, WALL_DUMPS).where(_key_matches(masks))
+
+
+def fetch_dumps(spark: SparkSession, root: str, masks: str | Sequence[str] = ()) -> DataFrame:
+    """:func:`read_dumps` for a crawl with one dump per file and more files than Spark can index.
+
+    Executors list and open the files, so no single process ever holds their names.
+    """
+    require_folder(spark, root)
+    masks = _as_list(masks)
+    prefix = commonprefix([mask.partition("*")[0] for mask in masks])
+    files = read_objects(list_objects(spark, root, prefix).where(_key_matches(masks)), root)
+    unreadable = F.raise_error(F.concat(F.lit("Cannot read "), "object_key"))
+    dump = F.from_json(F.coalesce(F.col("body").cast("string"), unreadable), WALL_DUMP)
+    return files.select("object_key", dump.alias("dump")).select("object_key", "dump.*")
 
 
 def discover_fields(spark: SparkSession, path: str) -> DataFrame:
@@ -72,11 +84,9 @@ def post_counters(dumps: DataFrame) -> DataFrame:
     return _posts(dumps).withColumn("text", digest).distinct().drop("text")
 
 
-def write_posts(
-    spark: SparkSession, root: str, output: str, masks: str | Sequence[str] = ()
-) -> DataFrame:
-    """Replace the table ``output`` with the distinct posts of what :func:`read_dumps` reads."""
-    return write_table(distinct_posts(read_dumps(spark, root, masks)), output)
+def write_posts(dumps: DataFrame, output: str) -> DataFrame:
+    """Replace the table ``output`` with :func:`distinct_posts`, and return it."""
+    return write_table(distinct_posts(dumps), output)
 
 
 def latest_member_posts(dumps: DataFrame) -> DataFrame:
@@ -139,6 +149,17 @@ def pair_value_counts(
     return values.groupBy("field", "value").agg(F.sum("pairs").alias("pairs"))
 
 
+def _as_list(masks: str | Sequence[str]) -> list[str]:
+    return [masks] if isinstance(masks, str) else list(masks)
+
+
+def _key_matches(masks: list[str]) -> Column:
+    if not masks:
+        return F.lit(True)
+    patterns = ("[^/]*".join(map(literal_pattern, mask.split("*"))) for mask in masks)
+    return F.col("object_key").rlike(rf"\A(?:{'|'.join(patterns)})\z")
+
+
 def _posts(dumps: DataFrame, *also: str) -> DataFrame:
     items = dumps.where(_count("groups") > 0).select(*also, F.explode("items").alias("item"))
     return items.select(*also, *post_fields(F.col("item")))

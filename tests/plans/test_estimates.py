@@ -6,6 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.operators.profiling import summarize_numeric_columns
 from tallymill.operators.sketches import estimate_distinct
 from tallymill.plans.corpus import queries as corpus
 from tallymill.plans.corpus.duckdb_sql import WORD_COUNTS
@@ -62,3 +63,12 @@ def test_summaries_are_exact_but_for_close_quartiles(spark, data_dir):
             slack = count / 1000 + 1
             assert first <= last
             assert first - slack <= share * count <= last + slack
+
+
+def test_quartiles_stay_close_far_beyond_the_size_of_their_sketch(spark):
+    count = 3_000_000
+    values = spark.range(0, count, numPartitions=16).selectExpr(f"id * 7919 % {count} AS value")
+    summary = summarize_numeric_columns(values).first()
+    quartiles = summary.p25, summary.p50, summary.p75
+    assert quartiles == pytest.approx((0.25 * count, 0.5 * count, 0.75 * count), abs=count / 1000)
+    assert summary.stddev == pytest.approx((count * (count + 1) / 12) ** 0.5, rel=1e-9)

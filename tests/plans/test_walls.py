@@ -28,6 +28,11 @@ def root(tmp_path):
     return str(tmp_path / "dumps")
 
 
+@pytest.fixture(params=[dumps.read_dumps, dumps.fetch_dumps])
+def read(request):
+    return request.param
+
+
 @pytest.mark.parametrize(
     ("masks", "counts"),
     [
@@ -38,8 +43,8 @@ def root(tmp_path):
         ("c-*/*.json", []),
     ],
 )
-def test_each_file_whose_whole_key_matches_is_read_once(spark, root, masks, counts):
-    assert_same_rows(dumps.read_dumps(spark, root, masks).select("count"), [(n,) for n in counts])
+def test_each_file_whose_whole_key_matches_is_read_once(spark, root, read, masks, counts):
+    assert_same_rows(read(spark, root, masks).select("count"), [(n,) for n in counts])
 
 
 def test_a_post_counts_once_per_mention_of_a_group(spark, root):
@@ -54,12 +59,13 @@ def test_discovered_fields_keep_digits_in_text_apart_from_numbers(spark, root):
     assert "items[].views.count" not in fields
 
 
-def test_dumps_may_lack_any_field(spark, root, tmp_path):
-    posts = dumps.write_posts(spark, root, str(tmp_path / "posts"))
+def test_dumps_may_lack_any_field(spark, root, read, tmp_path):
+    posts = dumps.write_posts(read(spark, root), str(tmp_path / "posts"))
     assert_same_rows(posts, [(datetime.datetime(2022, 11, 9, 13, 20), "x", 2, 1, 1), (None,) * 5])
 
 
 def test_posts_from_json_match_their_sql(spark, data_dir, tmp_path):
     files = str(tmp_path / "json")
     read_table(spark, data_dir, "wall_dumps").drop("object_key").write.json(files)
-    assert_matches_sql(dumps.write_posts(spark, files, str(tmp_path / "posts")), data_dir, POSTS)
+    posts = dumps.write_posts(dumps.read_dumps(spark, files), str(tmp_path / "posts"))
+    assert_matches_sql(posts, data_dir, POSTS)
