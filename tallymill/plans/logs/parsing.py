@@ -55,6 +55,7 @@ def _header_token(position: int, pattern: str = _TOKEN) -> Column:
 
 def _quoted_after(key: str) -> Column:
     """The first single-quoted text after ``key=``, even if it belongs to a later key."""
-    # The opening quote is captured too, to tell an empty value from a missing one.
-    quoted = F.regexp_extract("kubernetes", f"{key}=[^']*('[^']*)", 1)
+    # The opening quote is captured too, to tell an empty value from a missing one. The group is
+    # optional so that the search ends at the first ``key=`` instead of rescanning from each.
+    quoted = F.regexp_extract("kubernetes", f"{key}=[^']*('[^']*)?", 1)
     return F.substr(empty_to_null(quoted), F.lit(2))

@@ -3,6 +3,7 @@
 import datetime
 import json
 import random
+import time
 
 import pytest
 
@@ -59,6 +60,13 @@ def test_pod_metadata_cases(frame, metadata, expected):
     assert rows_of(parsed.select("img", "hub", "host")) == [expected]
 
 
+def test_a_marker_repeated_without_any_quote_is_searched_in_one_pass(frame):
+    parsed = with_pod_fields(frame([("host=" * 60_000,)], "kubernetes string"))
+    started = time.monotonic()
+    assert rows_of(parsed.select("host")) == [(None,)]
+    assert time.monotonic() - started < 5
+
+
 def test_an_activity_is_typed_and_timed_in_utc(table):
     records = table("hub_logs", [log_record(log_line(738, "bob's, server"))])
     instant = datetime.datetime(2023, 1, 2, 3, 4, 5, 678000)
