@@ -1,6 +1,5 @@
 """Pricing features of single quotes and of their underlyings."""
 
-import datetime
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,10 +22,10 @@ WINDOW_DAYS = {"1d": 1, "2d": 2, "3d": 3, "1w": 7, "2w": 14}
 
 
 class Leaders(NamedTuple):
-    """The most quoted underlyings, and the first day on which any underlying was quoted."""
+    """The most quoted underlyings, and the first day, counted from 1970, with any quote."""
 
     symbols: list[str]
-    first_day: datetime.date | None
+    first_day: int | None
 
 
 def find_leaders(quotes: DataFrame, count: int = 10) -> Leaders:
@@ -37,7 +36,7 @@ def find_leaders(quotes: DataFrame, count: int = 10) -> Leaders:
     per_day = value_counts(quotes.dropna(subset="base_symbol"), ["base_symbol", "date"], "quotes")
     # The grand total has no symbol and the most quotes, so it comes first.
     totals = per_day.rollup("base_symbol").agg(
-        F.sum("quotes").alias("quotes"), F.min(quote_date()).alias("first_day")
+        F.sum("quotes").alias("quotes"), F.min(F.unix_date(quote_date())).alias("first_day")
     )
     rows = totals.orderBy(F.desc("quotes"), "base_symbol").limit(count + 1).collect()
     return Leaders([row.base_symbol for row in rows[1:]], rows[0].first_day if rows else None)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -38,10 +39,15 @@ class FeatureLayout:
     categories: Categories
 
     def assemble(self, rows: DataFrame) -> DataFrame:
-        """Replace the feature columns of training-set rows by the vector ``features``."""
+        """Replace the feature columns of labelled rows by the vector ``features``.
+
+        ``is_finite`` is false for a row with an infinite number, which no model can be fitted to.
+        """
         flags = [f"{column}_flags" for column in self.categories]
         vector = array_to_vector(F.concat(F.array(*self.numbers), *flags))
-        return rows.withColumn("features", vector).drop(*self.numbers, *flags)
+        is_finite = F.greatest(*map(F.abs, ["label", *self.numbers])) < math.inf
+        assembled = rows.withColumns({"features": vector, "is_finite": is_finite})
+        return assembled.drop(*self.numbers, *flags)
 
 
 @dataclass(frozen=True)
@@ -92,7 +98,7 @@ class Fit:
 
     def report_test_errors(self) -> Row:
         """Log and return ``scored_rows``, ``rmse`` and ``wmape`` of the held-out rows."""
-        held_out = self.predictions().where("is_test")
+        held_out = self.model.predict(self.examples.where("is_test AND is_finite"))
         errors = error_metrics(held_out, F.col("label"), F.col("prediction")).first()
         logger.info("On %d held-out rows RMSE is %s and WMAPE %s", *errors)
         return errors
@@ -122,7 +128,8 @@ def penalty_path(
 ) -> DataFrame:
     """How the linear model's fit to all rows of a year worsens as its penalty grows."""
     rows, layout = _prepare(quotes, markets, year, list(WINDOW_DAYS))
-    return ridge_path(checkpoint(layout.assemble(rows).select("label", "features")), penalties)
+    examples = layout.assemble(rows).where("is_finite").select("label", "features")
+    return ridge_path(checkpoint(examples), penalties)
 
 
 def _labelled_rows(
@@ -150,7 +157,7 @@ def _fit(
 ) -> Fit:
     # Every fit reads these rows several times, and must see the same split each time.
     examples = checkpoint(layout.assemble(hold_out(rows, TEST_SHARE, FOLDS, seed)))
-    tuning = tune(estimator, settings, examples.where(~F.col("is_test")), FOLDS)
+    tuning = tune(estimator, settings, examples.where("is_finite AND NOT is_test"), FOLDS)
     if tuning.model is None:
         logger.warning("There are no complete rows to fit a price model to")
     return Fit(PriceModel(layout, tuning.model), tuning, examples)

@@ -34,7 +34,7 @@ def training_set(
     listed = markets.where(F.col("ticker").isin(leaders.symbols))
 
     # What depends only on the underlying and the day is joined first, so quotes are joined once.
-    warm = F.col("date") > F.date_add(F.lit(leaders.first_day).cast("date"), WARM_UP_DAYS)
+    warm = F.unix_date("date") - WARM_UP_DAYS > F.lit(leaders.first_day)
     volatility = features.rolling_volatility(features.daily_prices(chosen), windows)
     flags = features.ticker_flags(listed, categories).withColumnRenamed("ticker", "base_symbol")
     per_day = filter_computed(volatility, warm).join(flags, "base_symbol")

@@ -5,6 +5,7 @@ import pytest
 
 from tallymill.plans.markets import archive, dashboard, features
 from tallymill.plans.markets.duckdb_sql import TICKER_FLAGS
+from tallymill.plans.markets.training import training_set
 from tallymill.sources.tables import read_table
 from tests.awkward_tables import MARKETS, quote
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -47,6 +48,18 @@ def test_a_year_holds_exactly_its_valid_days(table, year, valid_days):
     assert_same_rows(archive.quotes_of_year(quotes, year).select("date"), expected)
 
 
+def test_one_quote_of_any_age_starts_the_warm_up(table):
+    days = [quote(date=f"01/0{day}/2016", price=day) for day in (4, 5, 6)]
+    markets = table("markets", MARKETS)
+
+    def training_days(quotes):
+        rows = training_set(table("option_quotes", quotes), markets, {"sector": ["x"]})
+        return rows_of(rows.select("date"))
+
+    assert training_days(days) == []
+    assert training_days([*days, quote("OTHER", "01/01/0001")]) == [(january(6),)]
+
+
 def test_a_year_of_the_archive_opens_only_its_own_days(spark, table, tmp_path):
     dates = ["12/30/2016", "12/30/2016", "01/02/2017", "02/30/2016", None]
     quotes = table("option_quotes", [quote(date=date) for date in dates])

@@ -98,6 +98,15 @@ def test_the_penalty_path_equals_a_direct_fit(spark, generated_dir, quotes, mark
     assert_same_rows(queries.linear_penalty_path(spark, generated_dir), expected)
 
 
+def test_an_infinite_quote_is_predicted_but_not_fitted(quotes, markets):
+    volume = F.when(F.col("date") == "02/01/2017", float("inf")).otherwise(F.col("volume"))
+    damaged = quotes.withColumn("volume", volume)
+    fit = models.fit_forest(damaged, markets, 2017)
+    assert not fit.predictions().where("date = '2017-02-01'").isEmpty()
+    assert np.isfinite(fit.report_test_errors().rmse)
+    assert np.isfinite(rows_of(models.penalty_path(damaged, markets, 2017))).all()
+
+
 def test_a_year_without_rows_gives_no_predictions(spark, empty_dir):
     assert queries.forest_score_next_year(spark, empty_dir).isEmpty()
     assert queries.option_price_linear(spark, empty_dir).isEmpty()
