@@ -18,16 +18,16 @@ from tallymill.plans.cells.table import cell_table, merge_puts
 from tallymill.plans.corpus import word_counts
 from tallymill.plans.flatfiles import jobs as flatfiles
 from tallymill.plans.flatfiles.records import without_headers
-from tallymill.plans.logs import export, loads, reports
-from tallymill.plans.logs.activity import extract_activity
+from tallymill.plans.logs import export, loads, reports, warehouse
+from tallymill.plans.logs.activity import extract_activity, quarantine_dropped_lines
 from tallymill.plans.logs.rules import stock_rules
 from tallymill.plans.logs.warehouse import EMAIL_DOMAIN
-from tallymill.plans.markets import archive, dashboard, models, totals
+from tallymill.plans.markets import archive, dashboard, features, models, totals
 from tallymill.plans.staff import teachers, timetable
 from tallymill.plans.walls import dumps, engagement
 from tallymill.sources.catalog import Database, bind
 from tallymill.sources.jdbc import SqlDatabase
-from tallymill.sources.scratch import write_table
+from tallymill.sources.scratch import materialize, write_table
 from tallymill.sources.tables import ACTIVITY_RULES, CELL_PUTS
 from tallymill.sources.text_files import read_numbered_lines
 from tallymill.streaming import cells as cell_streams
@@ -53,6 +53,22 @@ def export_logs(spark: SparkSession, tree: str, mask: str, output: str) -> None:
     export.export_raw_logs(spark, tree, mask, output)
 
 
+def check_logs(
+    spark: SparkSession, raw_logs: str, output: str, *, rules: str = "", domain: str = EMAIL_DOMAIN
+) -> DataFrame:
+    """Write the raw lines that give no activity and the rows that load-relational would refuse."""
+    records, rule_table = export.read_raw_logs(spark, raw_logs), _rules(spark, rules)
+    quarantine_dropped_lines(records, rule_table, f"{output}/dropped_lines")
+    activity = extract_activity(records, rule_table)
+    users = materialize(warehouse.users(activity, domain), "users")
+    return loads.check_before_load(users, activity, f"{output}/offenders")
+
+
+def normalize_logs(spark: SparkSession, raw_logs: str, output: str, *, rules: str = "") -> None:
+    """Write the logs without their labels, and the event dimension that holds the labels."""
+    warehouse.write_normalized(_activity(spark, raw_logs, rules), output)
+
+
 def load_relational(
     spark: SparkSession,
     raw_logs: str,
@@ -167,6 +183,11 @@ def total_options(spark: SparkSession, quotes: str, database: str, *, location:
     totals.store_totals(Database(spark, database, location), table)
 
 
+def encode_tickers(spark: SparkSession, markets: str, output: str) -> None:
+    """Write each ticker's sectors and countries as 0/1 columns, with the list of categories."""
+    features.write_ticker_indicators(archive.read_markets(spark, markets), output)
+
+
 def fit_forest(spark: SparkSession, quotes: str, markets: str, year: int, model: str) -> None:
     """Fit, test and store a random forest for one year's mid prices."""
     fit = models.fit_forest(*_market_files(spark, quotes, markets), year)

@@ -15,7 +15,7 @@ Order = Sequence[Column | str]
 _PLACE = "_place"
 # monotonically_increasing_id holds the row's index in this many low bits and its partition above.
 _ROW_BITS = 33
-_COPIES_PER_RUN = 1000
+_SHORTEST_RUN = 1000
 
 
 def top_k(rows: DataFrame, k: int, order: Order, name: str = "rank") -> DataFrame:
@@ -62,9 +62,11 @@ def number_copies(rows: DataFrame, name: str, spread_by: Sequence[str]) -> DataF
     """
     counted = value_counts(rows, rows.columns, "_copies")
     last = F.col("_copies") - 1
-    run_start = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
+    # The square root keeps both a run and the list of runs small, even for 10 ** 12 copies.
+    length = F.greatest(F.ceil(F.sqrt("_copies")), F.lit(_SHORTEST_RUN))
+    run_start = F.explode(F.sequence(F.lit(0), last, length))
     runs = counted.withColumn("_run", run_start).repartition(*spread_by, "_run")
-    run_end = F.least(F.col("_run") + _COPIES_PER_RUN - 1, last)
+    run_end = F.least(F.col("_run") + length - 1, last)
     return runs.withColumn(name, F.explode(F.sequence("_run", run_end))).drop("_copies", "_run")
 
 

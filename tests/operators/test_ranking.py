@@ -51,6 +51,14 @@ def test_copies_are_numbered_across_runs(frame):
     assert_same_rows(ranking.number_copies(rows, "copy", ["value"]), expected)
 
 
+def test_millions_of_copies_are_shared_among_tasks(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    copies = ranking.number_copies(spark.range(2_000_000).selectExpr("1 AS n"), "copy", ["n"])
+    summary = copies.agg(F.count("*"), F.count_distinct("copy"), F.min("copy"), F.max("copy"))
+    assert rows_of(summary) == [(2_000_000, 2_000_000, 0, 1_999_999)]
+    assert largest_share(copies) < 0.2
+
+
 def test_ties_share_a_rank_and_leave_a_gap(frame):
     scores = frame([("a", 5), ("b", 9), ("c", 9), ("d", 1)], "name string, score int")
     ranked = ranking.rank_descending(scores, "score")
