@@ -31,17 +31,18 @@ def append_new_logs(logs: DataFrame, path: str) -> None:
     an append, even one that stopped halfway, adds just what is still missing.
     """
     day = F.coalesce(utc_day(F.col("timestamp")).cast("string"), F.lit("unknown"))
-    distinct = logs.distinct().withColumn("day", day).persist()
+    dated = logs.withColumn("day", day).persist()
     try:
-        folders = [f"day={row.day}" for row in distinct.select("day").distinct().collect()]
+        folders = [f"day={row.day}" for row in dated.select("day").distinct().collect()]
         if folders:
+            distinct = dated.distinct()
             stored = read_logs(logs.sparkSession, f"{path}/{any_of(folders)}")
             # Narrowing the stored rows first lets Spark leave them unshuffled for a small batch.
             known = _join_whole_rows(stored, distinct, "left_semi")
             new = _join_whole_rows(distinct, known, "left_anti").hint("rebalance", "day")
             append_output(new, path, partition_by="day")
     finally:
-        distinct.unpersist()
+        dated.unpersist()
 
 
 def ingest_logs(feed: Feed, rules: DataFrame, path: str, quarantine: str) -> StreamingQuery:
