@@ -106,10 +106,9 @@ def group_item_pairs(dumps: DataFrame) -> DataFrame:
 
 
 def find_pairs(dumps: DataFrame, field: str, value: int | str, group_text: str) -> DataFrame:
-    """The :func:`group_item_pairs` whose post has ``value`` in ``field`` and whose group's name
-    holds ``group_text``.
+    """The :func:`group_item_pairs` that match on both sides; no other pair is ever built.
 
-    Both arrays are narrowed first, so no other pair is ever built.
+    The post must have ``value`` in ``field``, and the group's name must hold ``group_text``.
     """
     matching = {
         "items": F.filter("items", lambda item: item[field] == value),

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+from pathlib import Path
 
 import pytest
 
@@ -47,6 +48,12 @@ def test_each_file_whose_whole_key_matches_is_read_once(spark, root, read, masks
     assert_same_rows(read(spark, root, masks).select("count"), [(n,) for n in counts])
 
 
+def test_files_in_a_folder_that_matches_the_mask_are_not_opened(spark, root):
+    # Made up for the test: opening this deliberately damaged file would fail the read.
+    Path(root, "a-1/walls/broken.json.gz").write_bytes(b"not gzip")
+    assert_same_rows(dumps.read_dumps(spark, f"{root}/", "a-1/wall*").select("count"), [(1,)])
+
+
 def test_a_post_counts_once_per_mention_of_a_group(spark, root):
     counts = dumps.posts_per_group(dumps.read_dumps(spark, root))
     assert_same_rows(counts, [(GROUP["name"], GROUP["type"], 2 * 2 + 1)])
