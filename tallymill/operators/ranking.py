@@ -15,7 +15,6 @@ Order = Sequence[Column | str]
 _PLACE = "_place"
 # monotonically_increasing_id holds the row's index in this many low bits and its partition above.
 _ROW_BITS = 33
-_SHORTEST_RUN = 1000
 
 
 def top_k(rows: DataFrame, k: int, order: Order, name: str = "rank") -> DataFrame:
@@ -54,20 +53,17 @@ def number_rows(rows: DataFrame, name: str, order: Order = (), start: int = 1) -
     return placed.select((first_number + within_partition).alias(name), "*").drop(_PLACE)
 
 
-def number_copies(rows: DataFrame, name: str, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``name``, which numbers identical rows from 0 and so makes every row unique.
+def number_within(rows: DataFrame, key: str, name: str, order: Order = ()) -> DataFrame:
+    """Add ``name``, which numbers the rows of each non-null ``key`` from 0 in ``order``.
 
-    Copies are counted and then dealt out again in short runs, by a hash of ``spread_by`` and the
-    run, so even a row that makes up much of the table is shared among tasks.
+    Unlike a window, it shares a key that makes up much of the table among tasks.
     """
-    counted = value_counts(rows, rows.columns, "_copies")
-    last = F.col("_copies") - 1
-    # The square root keeps both a run and the list of runs small, even for 10 ** 12 copies.
-    length = F.greatest(F.ceil(F.sqrt("_copies")), F.lit(_SHORTEST_RUN))
-    run_start = F.explode(F.sequence(F.lit(0), last, length))
-    runs = counted.withColumn("_run", run_start).repartition(*spread_by, "_run")
-    run_end = F.least(F.col("_run") + length - 1, last)
-    return runs.withColumn(name, F.explode(F.sequence("_run", run_end))).drop("_copies", "_run")
+    # A stored serial number breaks all ties, so that even identical rows span several ranges.
+    stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "unnumbered")
+    numbered = number_rows(stored, name, [key, *order, "_serial"])
+    groups = numbered.groupBy(key).agg(F.min(name).alias("_first"), F.count("*").alias("_rows"))
+    joined = lookup_join(numbered, groups.where("_rows > 1").drop("_rows"), key, "left")
+    return joined.select(*rows.columns, (F.col(name) - F.coalesce("_first", name)).alias(name))
 
 
 def rank_descending(rows: DataFrame, score: str, name: str = "rank") -> DataFrame:

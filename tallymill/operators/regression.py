@@ -1,5 +1,6 @@
 """Splitting, tuning and scoring for regression on ``label`` and ``features`` columns."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,15 +9,17 @@ from typing import Any
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.ranking import number_copies
+from tallymill.operators.ranking import number_within
 from tallymill.sources.records import from_records
 
+logger = logging.getLogger(__name__)
+
 _DRAWS = 1_000_000
 
 
@@ -24,55 +27,54 @@ _DRAWS = 1_000_000
 class Tuning:
     """The outcome of a search: each setting's cross-validated RMSE, and the best one refitted.
 
-    With fewer rows than folds the errors are None and the first setting counts as the best.
-    Without any rows there is no model.
+    Rows in a single fold cannot be evaluated: the errors and ``best`` are then None, and the model
+    has the first setting. Without any rows there is no model.
     """
 
     settings: Sequence[dict[str, Any]]
     errors: Sequence[float | None]
-    best: int
+    best: int | None
     model: Model | None
 
 
 def hold_out(rows: DataFrame, share: float, folds: int, seed: int) -> DataFrame:
     """Add ``is_test``, true with probability ``share``, and a random ``fold`` from 0.
 
-    A row's lot is drawn by hashing what it holds besides its ``label``, and copies draw separately.
-    The same rows are therefore held out however the input is ordered or split into files, and no
-    label affects the split. Store the result before using it twice.
+    Rows that agree in all but their ``label`` are numbered, and a row's lot is drawn by hashing
+    those other values with its number. So every row draws on its own, no label enters a draw, and
+    the input's order and files do not matter. Store the result before using it twice.
     """
-    identity = [name for name in rows.columns if name != "label"]
-    lot = F.pmod(F.xxhash64(F.lit(seed), *identity, "_copy"), F.lit(_DRAWS))
+    identity = F.xxhash64(F.lit(seed), *(name for name in rows.columns if name != "label"))
+    numbered = number_within(rows.withColumn("_identity", identity), "_identity", "_copy", ["label"])
     # Dealing the shuffled rows out in turn keeps the folds equal in size.
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
     return (
-        number_copies(rows, "_copy", identity)
-        .withColumn("_lot", lot)
-        .sortWithinPartitions("_lot", *identity, "label")
+        numbered.withColumn("_lot", F.pmod(F.xxhash64("_identity", "_copy"), F.lit(_DRAWS)))
+        .repartition("_lot")
+        .sortWithinPartitions("_lot", "_identity", "_copy")
         .withColumn("is_test", F.col("_lot") < share * _DRAWS)
         .withColumn("fold", (turn % folds).cast("int"))
-        .drop("_copy", "_lot")
+        .select(*rows.columns, "is_test", "fold")
     )
 
 
-def tune(
-    estimator: Estimator, settings: Sequence[dict[str, Any]], rows: DataFrame, folds: int
-) -> Tuning:
-    """Choose among ``settings`` by mean RMSE over the column ``fold``; ties go to the earlier."""
+def tune(estimator: Estimator, settings: Sequence[dict[str, Any]], rows: DataFrame) -> Tuning:
+    """Choose among ``settings`` by mean RMSE over each ``fold`` with rows; the earlier wins ties."""
     grid = [{estimator.getParam(name): value for name, value in each.items()} for each in settings]
-    rows = rows.select("label", "features", "fold")
-    filled_folds = rows.select("fold").distinct().count()
-    if filled_folds < folds:
-        model = estimator.fit(rows, grid[0]) if filled_folds else None
-        return Tuning(settings, [None] * len(settings), 0, model)
+    folds = sorted(fold for (fold,) in rows.select("fold").distinct().collect())
+    if len(folds) < 2:
+        logger.warning("No setting can be evaluated, since the rows fill %d folds", len(folds))
+        model = estimator.fit(rows, grid[0]) if folds else None
+        return Tuning(settings, [None] * len(settings), None, model)
+    gap_free = (F.array_position(F.lit(folds), F.col("fold")) - 1).cast("int")
     search = CrossValidator(
         estimator=estimator,
         estimatorParamMaps=grid,
         evaluator=RegressionEvaluator(metricName="rmse"),
-        numFolds=folds,
+        numFolds=len(folds),
         foldCol="fold",
         parallelism=len(grid),
-    ).fit(rows)
+    ).fit(rows.select("label", "features", gap_free.alias("fold")))
     errors = [float(error) for error in search.avgMetrics]
     return Tuning(settings, errors, int(np.argmin(errors)), search.bestModel)
 
@@ -99,18 +101,19 @@ def ridge_path(rows: DataFrame, penalties: Sequence[float]) -> DataFrame:
     only through the correlation matrix, so Spark computes that once for any number of penalties.
     """
     schema = "penalty double, fitted_rows bigint, objective double, rmse double"
-    if rows.isEmpty():
+    count, label_variance = rows.agg(F.count("*"), F.var_pop("label")).first()
+    if not count:
         return from_records(rows.sparkSession, [(p, 0, None, None) for p in penalties], schema)
     vectors = VectorAssembler(inputCols=["label", "features"], outputCol="values").transform(rows)
-    summary = Summarizer.metrics("count", "min", "max", "variance").summary(F.col("values"))
-    count, least, greatest, variance = vectors.select(summary).first()[0]
-    varies = greatest.toArray() > least.toArray()
+    # Spark takes a tiny variance for none, so every column is stretched to the same range first.
+    scaler = MinMaxScaler(inputCol="values", outputCol="scaled").fit(vectors)
+    varies = scaler.originalMax.toArray() > scaler.originalMin.toArray()
     if not varies[0]:
         return from_records(rows.sparkSession, [(p, count, 0.0, 0.0) for p in penalties], schema)
 
-    correlation = Correlation.corr(vectors, "values").first()[0].toArray()[np.ix_(varies, varies)]
+    matrix = Correlation.corr(scaler.transform(vectors), "scaled").first()[0].toArray()
+    correlation = matrix[np.ix_(varies, varies)]
     with_label, among_features = correlation[0, 1:], correlation[1:, 1:]
-    label_variance = variance[0] * (count - 1) / count
 
     def fit(penalty: float) -> tuple[float, int, float, float]:
         # These weights are in units of the label's deviation, which scales both terms alike.

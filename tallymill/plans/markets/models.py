@@ -13,10 +13,11 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import lookup_join
 from tallymill.operators.one_hot import Categories
 from tallymill.operators.regression import Tuning, error_metrics, hold_out, ridge_path, tune
 from tallymill.plans.markets.archive import quotes_of_year
-from tallymill.plans.markets.features import WINDOW_DAYS, market_categories
+from tallymill.plans.markets.features import WINDOW_DAYS, market_categories, ticker_flags
 from tallymill.plans.markets.training import LABEL, SHORT_WINDOWS, TRACE_COLUMNS, training_set
 from tallymill.sources.records import from_records
 from tallymill.sources.scratch import checkpoint
@@ -38,16 +39,20 @@ class FeatureLayout:
     numbers: Sequence[str]
     categories: Categories
 
+    @property
+    def flags(self) -> list[str]:
+        """The columns that each hold an array of 0/1 features."""
+        return [f"{column}_flags" for column in self.categories]
+
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Replace the feature columns of labelled rows by the vector ``features``.
 
         ``is_finite`` is false for a row with an infinite number, which no model can be fitted to.
         """
-        flags = [f"{column}_flags" for column in self.categories]
-        vector = array_to_vector(F.concat(F.array(*self.numbers), *flags))
+        vector = array_to_vector(F.concat(F.array(*self.numbers), *self.flags))
         is_finite = F.greatest(*map(F.abs, ["label", *self.numbers])) < math.inf
         assembled = rows.withColumns({"features": vector, "is_finite": is_finite})
-        return assembled.drop(*self.numbers, *flags)
+        return assembled.drop(*self.numbers, *self.flags)
 
 
 @dataclass(frozen=True)
@@ -85,11 +90,15 @@ class PriceModel:
 
 @dataclass(frozen=True)
 class Fit:
-    """A tuned model with the rows it was fitted and tested on."""
+    """A tuned model with the rows it was fitted and tested on.
+
+    ``unfitted_rows`` of them hold an infinite number; they are predicted, but not learned from.
+    """
 
     model: PriceModel
     tuning: Tuning
     examples: DataFrame
+    unfitted_rows: int
 
     def predictions(self) -> DataFrame:
         """``label``, ``is_test`` and ``prediction`` for every row."""
@@ -107,7 +116,7 @@ class Fit:
 def fit_forest(quotes: DataFrame, markets: DataFrame, year: int, seed: int = SEED) -> Fit:
     """Fit a random forest to one year, choosing its size and depth by cross-validation."""
     forest = RandomForestRegressor(seed=seed)
-    return _fit(forest, FOREST_SETTINGS, *_prepare(quotes, markets, year, SHORT_WINDOWS), seed)
+    return _fit(forest, FOREST_SETTINGS, quotes, markets, year, SHORT_WINDOWS, seed)
 
 
 def fit_linear(
@@ -120,7 +129,7 @@ def fit_linear(
     """Fit a ridge regression on all five windows, choosing its penalty by cross-validation."""
     settings = [{"regParam": float(penalty)} for penalty in penalties]
     ridge = LinearRegression(elasticNetParam=0.0)
-    return _fit(ridge, settings, *_prepare(quotes, markets, year, list(WINDOW_DAYS)), seed)
+    return _fit(ridge, settings, quotes, markets, year, list(WINDOW_DAYS), seed)
 
 
 def penalty_path(
@@ -128,8 +137,9 @@ def penalty_path(
 ) -> DataFrame:
     """How the linear model's fit to all rows of a year worsens as its penalty grows."""
     rows, layout = _prepare(quotes, markets, year, list(WINDOW_DAYS))
-    examples = layout.assemble(rows).where("is_finite").select("label", "features")
-    return ridge_path(checkpoint(examples), penalties)
+    examples = checkpoint(layout.assemble(rows).select("label", "features", "is_finite"))
+    _count_unfitted(examples)
+    return ridge_path(examples.where("is_finite"), penalties)
 
 
 def _labelled_rows(
@@ -151,13 +161,25 @@ def _prepare(
 def _fit(
     estimator: Estimator,
     settings: Sequence[dict[str, Any]],
-    rows: DataFrame,
-    layout: FeatureLayout,
+    quotes: DataFrame,
+    markets: DataFrame,
+    year: int,
+    windows: Sequence[str],
     seed: int,
 ) -> Fit:
+    rows, layout = _prepare(quotes, markets, year, windows)
+    # The flags make up most of a row and follow from its symbol, so they stay out of the shuffles.
+    split = hold_out(rows.drop(*layout.flags), TEST_SHARE, FOLDS, seed)
+    flags = ticker_flags(markets, layout.categories).withColumnRenamed("ticker", "base_symbol")
     # Every fit reads these rows several times, and must see the same split each time.
-    examples = checkpoint(layout.assemble(hold_out(rows, TEST_SHARE, FOLDS, seed)))
-    tuning = tune(estimator, settings, examples.where("is_finite AND NOT is_test"), FOLDS)
+    examples = checkpoint(layout.assemble(lookup_join(split, flags, "base_symbol")))
+    tuning = tune(estimator, settings, examples.where("is_finite AND NOT is_test"))
     if tuning.model is None:
         logger.warning("There are no complete rows to fit a price model to")
-    return Fit(PriceModel(layout, tuning.model), tuning, examples)
+    return Fit(PriceModel(layout, tuning.model), tuning, examples, _count_unfitted(examples))
+
+
+def _count_unfitted(examples: DataFrame) -> int:
+    if count := examples.where("NOT is_finite").count():
+        logger.warning("%d rows hold an infinite number and are left out of the fit", count)
+    return count

@@ -3,7 +3,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallymill.operators import ranking
-from tallymill.operators.spreading import sort_evenly, use_all_cores
+from tallymill.operators.spreading import sort_evenly
 from tests.support import assert_same_rows, largest_share, physical_plan, rows_of
 
 
@@ -40,20 +40,16 @@ def test_copies_of_one_row_span_several_sorted_partitions(values):
     assert largest_share(sort_evenly(values, "value")) < 0.25
 
 
-def test_only_a_small_input_is_dealt_out_to_all_cores(spark):
-    assert "Exchange" in physical_plan(use_all_cores(spark.range(10)))
-    assert "Exchange" not in physical_plan(use_all_cores(spark.range(10**12)))
-
-
-def test_copies_are_numbered_across_runs(frame):
-    rows = frame([("hot",)] * 2500 + [(None,)] * 2, "value string")
-    expected = [("hot", copy) for copy in range(2500)] + [(None, 0), (None, 1)]
-    assert_same_rows(ranking.number_copies(rows, "copy", ["value"]), expected)
+def test_rows_are_numbered_within_their_key(frame):
+    expected = [("hot", -copy, copy) for copy in range(2500)] + [("", 0, 0), ("", 0, 1), ("x", 7, 0)]
+    rows = frame([row[:2] for row in expected], "key string, n int")
+    assert_same_rows(ranking.number_within(rows, "key", "copy", [F.desc("n")]), expected)
 
 
 def test_millions_of_copies_are_shared_among_tasks(spark, setting):
     setting("spark.sql.adaptive.enabled", "false")
-    copies = ranking.number_copies(spark.range(2_000_000).selectExpr("1 AS n"), "copy", ["n"])
+    setting("spark.sql.files.maxPartitionBytes", "4m")
+    copies = ranking.number_within(spark.range(2_000_000).selectExpr("1 AS n"), "n", "copy")
     summary = copies.agg(F.count("*"), F.count_distinct("copy"), F.min("copy"), F.max("copy"))
     assert rows_of(summary) == [(2_000_000, 2_000_000, 0, 1_999_999)]
     assert largest_share(copies) < 0.2

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.regression import error_metrics, hold_out, ridge_path, tune
 from tallymill.sources.scratch import checkpoint
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, largest_share, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -49,17 +49,32 @@ def test_copies_of_one_row_are_held_out_one_by_one(frame):
 def test_tuning_finds_the_weak_penalty_and_the_planted_signal(rows):
     examples = checkpoint(vectors(hold_out(rows, 0.2, 4, seed=1)))
     settings = [{"regParam": 100.0}, {"regParam": 0.001}]
-    tuning = tune(LinearRegression(), settings, examples.where("NOT is_test"), folds=4)
+    tuning = tune(LinearRegression(), settings, examples.where("NOT is_test"))
     assert tuning.best == 1
     assert tuning.errors[1] < 0.15 < tuning.errors[0]
     tested = tuning.model.transform(examples.where("is_test"))
     assert error_metrics(tested, F.col("label"), F.col("prediction")).first().rmse < 0.15
 
 
-def test_too_few_rows_for_the_folds_still_give_a_model(rows):
-    few = vectors(hold_out(rows.limit(2), 0, 4, seed=1))
-    tuning = tune(LinearRegression(), [{"regParam": 1.0}], checkpoint(few), folds=4)
-    assert tuning.errors == [None]
+def test_rows_that_differ_only_in_their_label_draw_separately(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(3000).selectExpr("double(id) AS label", "if(id % 3 = 0, 0, id) AS x")
+    split = hold_out(rows, 0.2, 4, seed=1)
+    assert 150 <= split.where("is_test AND x = 0").count() <= 250
+    assert largest_share(split) < 0.2
+
+
+def test_fewer_rows_than_folds_are_still_cross_validated(rows):
+    few = vectors(hold_out(rows.limit(3), 0, 4, seed=1))
+    tuning = tune(LinearRegression(), [{"regParam": 100.0}, {"regParam": 1.0}], checkpoint(few))
+    assert np.isfinite(tuning.errors).all()
+    assert tuning.errors[tuning.best] == min(tuning.errors)
+
+
+def test_a_single_row_gives_a_model_but_no_best_setting(rows):
+    one = vectors(rows.limit(1)).withColumn("fold", F.lit(2))
+    tuning = tune(LinearRegression(), [{"regParam": 1.0}], one)
+    assert (tuning.errors, tuning.best) == ([None], None)
     assert tuning.model is not None
 
 
@@ -100,3 +115,11 @@ def test_the_ridge_path_of_constant_labels_or_features(frame):
 
     assert_same_rows(path([(1.0, [2.0])]), [(1.0, 1, 0.0, 0.0)])
     assert_same_rows(path([(1.0, [2.0]), (3.0, [2.0])]), [(1.0, 2, 0.5, 1.0)])
+
+
+def test_the_ridge_path_keeps_a_feature_that_is_almost_constant(frame, planted):
+    features, labels = planted
+    features = features * [1e-13, 1, 1, 0] + [0.001, 0, 0, 0]
+    rows = frame(list(zip(labels, features.tolist())), "label double, features array<double>")
+    (found,) = rows_of(ridge_path(vectors(rows), [0.1]))
+    assert found == pytest.approx(brute_force_ridge(features, labels, 0.1), rel=1e-3)

@@ -103,6 +103,7 @@ def test_an_infinite_quote_is_predicted_but_not_fitted(quotes, markets):
     damaged = quotes.withColumn("volume", volume)
     fit = models.fit_forest(damaged, markets, 2017)
     assert not fit.predictions().where("date = '2017-02-01'").isEmpty()
+    assert fit.unfitted_rows == fit.predictions().where("date = '2017-02-01'").count()
     assert np.isfinite(fit.report_test_errors().rmse)
     assert np.isfinite(rows_of(models.penalty_path(damaged, markets, 2017))).all()
 
