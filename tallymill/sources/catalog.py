@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.folders import own_work_folder, resolve
+from tallymill.sources.folders import SUCCESS_MARKER, own_work_folder, resolve
 from tallymill.sources.records import from_records
 from tallymill.sources.scratch import new_folder, unique_name, when_scratch_ends
 
@@ -12,8 +12,8 @@ from tallymill.sources.scratch import new_folder, unique_name, when_scratch_ends
 class Database:
     """A catalog database, created on first use. Each table lives in a folder of its name.
 
-    Tables are registered with their location, so dropping one removes no file, and a job can run
-    again even if the catalog was lost while the files were not.
+    Tables are registered with their location, so a job can run again even if the catalog was lost
+    while the files were not.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -53,9 +53,12 @@ class Database:
         )
 
     def drop(self, *tables: str) -> None:
-        """Drop those of ``tables`` that exist."""
-        for name in map(self.qualified, tables):
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        """Drop those of ``tables`` that exist, with the rows that jobs stored in them."""
+        for table in tables:
+            file_system, marker = resolve(self.spark, f"{self.location}/{table}/{SUCCESS_MARKER}")
+            if file_system.exists(marker):
+                self.rebuild(table, "dropped boolean", from_records(self.spark, [], "dropped boolean"))
+            self._unregister(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to ``table`` by column position."""
@@ -85,7 +88,7 @@ class Database:
 
     def rebuild(self, table: str, columns: str, rows: DataFrame) -> None:
         """Drop ``table``, create it anew with the DDL ``columns`` and fill it with ``rows``."""
-        self.drop(table)
+        self._unregister(table)
         self.create(table, columns)
         self.overwrite(table, rows)
 
@@ -95,6 +98,9 @@ class Database:
         tables = sorted(row.tableName for row in listed if not row.isTemporary)
         return {table: self.read(table).dtypes for table in tables}
 
+    def _unregister(self, table: str) -> None:
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.qualified(table)})
+
 
 def bind(rows: DataFrame, label: str) -> str:
     """Give ``rows`` a name that SQL can use for the rest of the session, and return that name."""

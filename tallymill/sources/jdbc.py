@@ -4,16 +4,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
-from tallymill.operators.constraints import Constraints
+from tallymill.operators.constraints import Constraints, set_aside_violations
+from tallymill.session import is_local
 from tallymill.sources.records import from_records
 
-# Tables get one extra column that spreads their rows evenly, because no natural column promises
-# to. Readers divide its range among their connections.
-SHARD = "shard"
-_SHARDS = 1024
+# Session settings with this prefix name a database: url, user, password, driver or any JDBC option.
+SETTINGS_PREFIX = "spark.tallymill.database."
 _LOAD_ATTEMPTS = 3
 
 
@@ -34,6 +32,34 @@ class SqlDatabase:
         """An in-memory Derby database. Only its own process sees it, so it needs a local master."""
         return cls(f"jdbc:derby:memory:{name};create=true")
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, embedded_name: str) -> "SqlDatabase":
+        """The database of the session's settings; only a local session may use an embedded one."""
+        settings = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
+        if url := settings.pop("url", None):
+            return cls(url, settings)
+        if not is_local(spark):
+            raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
+        return cls.embedded(embedded_name)
+
+    def append_checked(self, table: str, rows: DataFrame, limits: Constraints, quarantine: str) -> int:
+        """Add the ``rows`` within ``limits`` to an existing table, and return their number.
+
+        The others go to ``quarantine``. The table's definition and rows are left alone, so an
+        insert that a retried task has doubled cannot be undone; it raises ``RuntimeError``, as does
+        any other change in the number of rows meanwhile.
+        """
+        spark, accepted = rows.sparkSession, set_aside_violations(rows, limits, quarantine)
+        before, expected = self.count_rows(spark, table), accepted.count()
+        self.append(table, accepted)
+        if (added := self.count_rows(spark, table) - before) != expected:
+            raise RuntimeError(f"Table {table} should have gained {expected} rows, not {added}")
+        return added
+
     def replace(self, table: str, rows: DataFrame, limits: Constraints) -> int:
         """Make ``table`` hold exactly ``rows``, and return their number.
 
@@ -57,26 +83,38 @@ class SqlDatabase:
             # Derby measures text in UTF-16 units, up to two per character. Spark also sends it a
             # null text as a CLOB, which a VARCHAR refuses, so nullable columns stay unbounded.
             lengths = {name: 2 * lengths[name] for name in limits.not_null if name in lengths}
-        writer = _with_shard(from_records(spark, [], schema)).write
+        writer = from_records(spark, [], schema).write
         if lengths:
             types = ", ".join(f"`{name}` varchar({length})" for name, length in lengths.items())
             writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self.url, table, "overwrite", dict(self.properties))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Insert ``rows`` in batches, with one transaction per connection."""
-        parts = _with_shard(rows).repartition(self.connections, SHARD)
+        """Insert ``rows`` by column name in batches, with one transaction per connection."""
+        parts = rows.repartition(self.connections)
         parts.write.option("batchsize", self.batch_size).jdbc(
             self.url, table, "append", dict(self.properties)
         )
 
-    def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read in parallel a table that :meth:`recreate` made. Filters run in the database."""
-        reader = spark.read.option("fetchsize", self.batch_size)
-        parts = reader.jdbc(
-            self.url, table, SHARD, 0, _SHARDS, self.connections, properties=dict(self.properties)
-        )
-        return parts.drop(SHARD)
+    def read_table(self, spark: SparkSession, table: str, split_by: str = "") -> DataFrame:
+        """Read any table in parallel. Filters run in the database.
+
+        Rows are shared among connections by the remainder of ``split_by``, an integer expression
+        in the database's SQL. The default adds up a row's integers and the lengths of its texts;
+        where those hardly vary, pass the database's own hash of a key.
+        """
+        reader, properties = spark.read.option("fetchsize", self.batch_size), dict(self.properties)
+        if not split_by:
+            quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+            terms = [
+                f"LENGTH({quote(column.name)})" if is_text else quote(column.name)
+                for column in reader.jdbc(self.url, table, properties=properties).schema
+                if (is_text := isinstance(column.dataType, StringType))
+                or isinstance(column.dataType, IntegralType)
+            ]
+            split_by = " + ".join(map(self._remainder, terms)) or "0"
+        shares = [f"{self._remainder(split_by)} = {share}" for share in range(self.connections)]
+        return reader.jdbc(self.url, table, predicates=shares, properties=properties)
 
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
         """Run ``query`` in the database and read its result, a small one, over one connection."""
@@ -87,6 +125,5 @@ class SqlDatabase:
         """The number of rows in ``table``, counted by the database."""
         return int(self.read_query(spark, f"SELECT COUNT(*) AS n FROM {table}").first()[0])
 
-
-def _with_shard(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SHARD, F.pmod(F.xxhash64("*"), F.lit(_SHARDS)).cast("int"))
+    def _remainder(self, number: str) -> str:
+        return f"ABS(MOD(COALESCE({number}, 0), {self.connections}))"

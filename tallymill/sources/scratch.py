@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.session import is_local
 from tallymill.sources.folders import replace_output, resolve
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
     return context.getCheckpointDir()
@@ -34,12 +35,7 @@ def unique_name(label: str) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of an unused folder in the shared scratch space."""
     folder = f"{shared_folder(spark)}/{unique_name(label)}"
-
-    def remove() -> None:
-        file_system, path = resolve(spark, folder)
-        file_system.delete(path, True)
-
-    when_scratch_ends(remove)
+    _remove_later(spark, folder)
     return folder
 
 
@@ -82,4 +78,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark)
     if folder not in (spark.sparkContext.getCheckpointDir() or ""):
         spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _remove_later(spark, stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
+
+
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
+    def remove() -> None:
+        file_system, path = resolve(spark, own_folder)
+        file_system.delete(path, True)
+
+    when_scratch_ends(remove)

@@ -1,4 +1,5 @@
 import datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -6,7 +7,7 @@ from tallymill.operators.constraints import Constraints
 from tallymill.sources.catalog import Database
 from tallymill.sources.jdbc import SqlDatabase
 from tallymill.sources.scratch import unique_name
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, largest_share, physical_plan
 
 COLUMNS = "login string, name string"
 
@@ -89,3 +90,35 @@ def test_a_length_limit_counts_code_points_in_the_database_too(spark, frame):
 def test_credentials_stay_out_of_logs():
     # This password is made up for the test.
     assert "sesame" not in repr(SqlDatabase("jdbc:postgresql://db/logs", {"password": "sesame"}))
+
+
+def test_dropped_rows_do_not_come_back_even_if_the_catalog_was_lost(spark, database, frame):
+    for dropper in (database, Database(spark, unique_name("test"), database.location)):
+        database.rebuild("users", COLUMNS, frame([("a", "A")], COLUMNS))
+        dropper.drop("users")
+        dropper.create("users", COLUMNS)
+        assert dropper.read("users").isEmpty()
+
+
+def test_a_foreign_table_is_appended_to_by_name_and_read_in_parallel(spark, frame, tmp_path):
+    target = SqlDatabase.embedded(unique_name("test"))
+    frame([(None, "first")], "n bigint, name string").write.jdbc(target.url, "theirs")
+    rows = [(None, n) for n in range(-40, 40)] + [("too long", 1)]
+    limits = Constraints(max_length={"name": 5})
+    added = target.append_checked("theirs", frame(rows, "name string, n bigint"), limits, str(tmp_path))
+    stored = target.read_table(spark, "theirs")
+    assert_same_rows(stored, [(None, "first"), *((n, None) for n in range(-40, 40))])
+    assert added == 80 and largest_share(stored) < 0.2
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("name"), [("too long",)])
+
+
+def test_a_cluster_needs_a_database_that_its_executors_can_reach():
+    def cluster(**settings):
+        named = {f"spark.tallymill.database.{key}": value for key, value in settings.items()}
+        context = SimpleNamespace(master="local-cluster[2,1,1024]")
+        return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(getAll=named))
+
+    with pytest.raises(ValueError, match="database.url"):
+        SqlDatabase.from_settings(cluster(), "unused")
+    named = SqlDatabase.from_settings(cluster(url="jdbc:x", user="app", driver="x.X"), "unused")
+    assert named == SqlDatabase("jdbc:x", {"user": "app", "driver": "x.X"})

@@ -4,7 +4,13 @@ from types import SimpleNamespace
 import pytest
 
 from tallymill.sources.catalog import Database
-from tallymill.sources.scratch import CHECKPOINT_DIR, materialize, shared_folder, temporary_scratch
+from tallymill.sources.scratch import (
+    CHECKPOINT_DIR,
+    checkpoint,
+    materialize,
+    shared_folder,
+    temporary_scratch,
+)
 
 
 def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
@@ -30,3 +36,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_job_removes_its_checkpoints(spark):
+    def checkpoints():
+        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    before = checkpoints()
+    with temporary_scratch():
+        assert checkpoint(spark.range(3)).count() == 3
+        assert checkpoints() > before
+    assert checkpoints() == before
