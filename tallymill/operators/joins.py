@@ -22,14 +22,19 @@ def lookup_join(
     aggregated tables run far too high, so a larger one is stored and measured before ``facts`` is
     shuffled for its sake. If it really is large, the join is salted.
     """
-    threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) > threshold:
+    if not fits_broadcast(lookup):
         lookup = materialize(lookup, "lookup")
-    if estimated_bytes(lookup) <= threshold:
+    if fits_broadcast(lookup):
         return facts.join(lookup, _names(on), how)
     return salted_join(facts, lookup, on, how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size of ``rows`` is within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def configuration_join(
     facts: DataFrame, settings: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

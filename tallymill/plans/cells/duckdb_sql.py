@@ -29,3 +29,15 @@ _FAMILY_COLUMNS = ", ".join(
 WHOLE_ROWS = f"SELECT row_key, {_FAMILY_COLUMNS} FROM ({CURRENT_CELLS}) GROUP BY row_key"
 
 ROWS_OF_ONE_CITY = f"SELECT * FROM ({WHOLE_ROWS}) WHERE city IS NULL OR city = 'Vestomir'"
+
+ANSWERS_BEFORE_AND_AFTER_PUTS = f"""
+    WITH cells AS (
+        SELECT 'loaded' AS phase, *, NULL::BIGINT AS version FROM ({LOADED_CELLS})
+        UNION ALL SELECT 'updated', * FROM ({CURRENT_CELLS})
+    ), elsewhere AS (
+        FROM cells WHERE family = 'city' AND qualifier = '' AND value <> 'Vestomir'
+    )
+    SELECT phase, 'get' AS request, * EXCLUDE (phase) FROM cells WHERE row_key = '9'
+    UNION ALL
+    SELECT phase, 'scan', * EXCLUDE (phase) FROM cells ANTI JOIN elsewhere USING (phase, row_key)
+"""

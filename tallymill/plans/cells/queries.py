@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.plans.cells.bulk_load import GEOGRAPHY, bulk_load, cells_from_lines
+from tallymill.plans.cells.bulk_load import GEOGRAPHY, bulk_load
 from tallymill.plans.cells.table import (
     cell_table,
-    current_cells,
+    cells_where,
     get_rows,
     merge_puts,
     scan_rows,
@@ -33,17 +33,34 @@ def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_get(spark: SparkSession, data_dir: str, row_keys: Sequence[str] = ("9",)) -> DataFrame:
     """The current cells of some row keys."""
-    return get_rows(_current_cells(spark, data_dir), row_keys)
+    return get_rows(cells_upsert(spark, data_dir), row_keys)
 
 
 def cells_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the table, with one column per family."""
-    return scan_rows(_current_cells(spark, data_dir), GEOGRAPHY.columns)
+    return scan_rows(cells_upsert(spark, data_dir), GEOGRAPHY.columns)
 
 
 def cells_scan_filter(spark: SparkSession, data_dir: str, city: str = "Vestomir") -> DataFrame:
     """The whole rows whose city is ``city`` or was never written."""
-    return scan_where(_current_cells(spark, data_dir), GEOGRAPHY.columns, "city", "", city)
+    return scan_where(cells_upsert(spark, data_dir), GEOGRAPHY.columns, "city", "", city)
+
+
+def cell_table_session(
+    spark: SparkSession, data_dir: str, row_keys: Sequence[str] = ("9",), city: str = "Vestomir"
+) -> DataFrame:
+    """The cells that a get and a filtered scan find in the stored table, before and after puts."""
+    table = _loaded_table(spark, data_dir)
+
+    def answers(phase: str) -> DataFrame:
+        cells = table.read()
+        got = get_rows(cells, row_keys).withColumn("request", F.lit("get"))
+        scanned = cells_where(cells, "city", "", city).withColumn("request", F.lit("scan"))
+        return got.unionByName(scanned).select(F.lit(phase).alias("phase"), "request", *cells.columns)
+
+    loaded = answers("loaded")
+    merge_puts(table, read_table(spark, data_dir, "cell_puts"))
+    return loaded.union(answers("updated"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +72,3 @@ def _loaded_table(spark: SparkSession, data_dir: str) -> KeyedTable:
     table = cell_table(spark, f"{folder}/cells")
     bulk_load(table, _lines(spark, data_dir), GEOGRAPHY, f"{folder}/bad_lines")
     return table
-
-
-def _current_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of :func:`cells_upsert` as a plan, so that a key filter reaches both inputs."""
-    loaded = cells_from_lines(_lines(spark, data_dir), GEOGRAPHY)
-    return current_cells(loaded.unionByName(read_table(spark, data_dir, "cell_puts")))

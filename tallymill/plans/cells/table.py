@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import lookup_join
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.scratch import unique_name
 from tallymill.sources.tables import CELL_PUTS
@@ -61,6 +62,16 @@ def scan_where(
     return rows.where(F.coalesce(F.col("_tested") == value, F.lit(keep_missing))).drop("_tested")
 
 
+def cells_where(
+    cells: DataFrame, family: str, qualifier: str, value: str, keep_missing: bool = True
+) -> DataFrame:
+    """All cells, of any family and qualifier, of the rows that :func:`scan_where` selects."""
+    tested = cells.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
+    passes = F.col("value") == value
+    deciding = tested.where(~passes if keep_missing else passes).select("row_key")
+    return lookup_join(cells, deciding, "row_key", "left_anti" if keep_missing else "left_semi")
+
+
 def _family_columns(families: Sequence[str]) -> list[Column]:
     return [_value_of(family, "").alias(family) for family in families]
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,36 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def require_folder(spark: SparkSession, path: str) -> None:
-    """Raise ``FileNotFoundError`` unless ``path`` exists, so a typo is not read as "no rows"."""
+    """Raise ``FileNotFoundError`` unless a path or mask exists, so a typo is not "no rows"."""
     file_system, folder = resolve(spark, path)
-    if not file_system.exists(folder):
+    if not file_system.exists(folder) and not file_system.globStatus(folder):
         raise FileNotFoundError(f"There is no folder {path}")
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file hold ``text``."""
+    file_system, file = resolve(spark, path)
+    stream = file_system.create(file, True)
+    stream.writeUTF(text)
+    stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of :func:`write_note`; None if the file is missing or was not written to its end."""
+    file_system, file = resolve(spark, path)
+    if not file_system.exists(file):
+        return None
+    stream = file_system.open(file)
+    try:
+        return stream.readUTF()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("EOFException", "ChecksumException"):
+            return None
+        raise
+    finally:
+        stream.close()
+
+
 def any_of(masks: Sequence[str]) -> str:
     """One glob for everything that matches at least one of ``masks``."""
     if not masks:
@@ -44,12 +69,13 @@ def matching_paths(spark: SparkSession, mask: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or ())
 
 
-def key_under(spark: SparkSession, root: str) -> Column:
-    """For rows read straight from files under ``root``, their file's path relative to it."""
+def key_under(spark: SparkSession, root: str, uri: Column | None = None) -> Column:
+    """The path, relative to ``root``, of a file's ``uri``; by default of the file being read."""
+    uri = F.col("_metadata.file_path") if uri is None else uri
     file_system, folder = resolve(spark, root)
     prefix = file_system.makeQualified(folder).toString().rstrip("/") + "/"
     # File paths are URIs, in which a plus sign does not stand for a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(prefix) + 1))
 
 

@@ -5,20 +5,30 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.operators.joins import fits_broadcast
 from tallymill.operators.spreading import estimated_bytes, sort_evenly
-from tallymill.sources.folders import SUCCESS_MARKER, matching_paths, replace_output
+from tallymill.sources.folders import (
+    SUCCESS_MARKER,
+    matching_paths,
+    read_note,
+    replace_output,
+    write_note,
+)
 from tallymill.sources.records import as_struct_type, from_records
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_GENERATION = "generation-"
 # Beyond this, listing the folders slows every read down, however small they are.
 _MOST_LIVE_FOLDERS = 1000
 
 
 class _Write(NamedTuple):
-    """One finished write; its fields make up the name of its folder."""
+    """One finished write; its fields make up the path of its folder."""
 
+    generation: int
     number: int
     kind: str
     write_id: str
@@ -38,7 +48,8 @@ class KeyedTable:
     into a new snapshot ordered by ``sort_by``. Rewrites thus cost in step with what is written.
 
     Every write goes to a new folder that counts only once Spark has marked it complete. A table
-    has one writer at a time and any number of readers.
+    has one writer at a time and any number of readers. Each later snapshot opens a *generation*, a
+    folder for it and its changes. Only the current one is listed, however long the history is.
     """
 
     spark: SparkSession
@@ -50,33 +61,47 @@ class KeyedTable:
 
     def is_new(self) -> bool:
         """Whether no write has finished yet."""
-        return not self._writes()
+        return not self._live()
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        live = _live(self._writes())
-        stored = self._read(live)
-        return self.combine(stored) if len(live) > 1 else stored
+        """The current rows. If the changes fit a broadcast, only their keys' rows are shuffled."""
+        live = self._live()
+        if len(live) < 2:
+            return self._read(live)
+        base, changes = self._read(live[:1]), self._read(live[1:])
+        if live[0].kind != _SNAPSHOT or not fits_broadcast(changes):
+            return self.combine(self._read(live))
+        # Comparing structs treats nulls as equal.
+        changed = F.broadcast(changes.select(F.struct(*self.sort_by).alias("_changed")))
+        same_key = F.struct(*self.sort_by) == F.col("_changed")
+        merged = self.combine(base.join(changed, same_key, "left_semi").unionByName(changes))
+        return base.join(changed, same_key, "left_anti").unionByName(merged)
 
     def upsert(self, rows: DataFrame, write_id: str) -> None:
         """Merge ``rows`` into the table, unless a write with this id has already finished."""
-        writes = self._writes()
-        if any(write.write_id == write_id for write in writes):
+        live = self._live()
+        is_live = any(write.write_id == write_id for write in live)
+        if is_live or read_note(self.spark, self._receipt(write_id)):
             return
-        live = _live(writes)
         if self._is_worth_compacting(live):
             self.replace(self.combine(self._read(live).unionByName(rows)), write_id)
         else:
-            self._write(self.combine(rows), _CHANGES, write_id, writes)
+            self._write(self.combine(rows), _CHANGES, write_id, live)
 
     def replace(self, rows: DataFrame, write_id: str) -> None:
         """Make ``rows``, which hold each key once, the whole table. They may derive from it."""
-        self._write(sort_evenly(rows, *self.sort_by), _SNAPSHOT, write_id, self._writes())
+        live = self._live()
+        for write in live:
+            write_note(self.spark, self._receipt(write.write_id), write.folder)
+        snapshot = self._write(sort_evenly(rows, *self.sort_by), _SNAPSHOT, write_id, live)
+        write_note(self.spark, f"{self.path}/_generation", str(snapshot.generation))
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to remove."""
-        writes = self._writes()
-        return [self._path(write) for write in writes[: len(writes) - len(_live(writes))]]
+        live = self._live()
+        generations = range(live[0].generation + 1 if live else 0)
+        writes = (write for generation in generations for write in self._writes(generation))
+        return [self._path(write) for write in writes if write.number < live[0].number]
 
     def _is_worth_compacting(self, live: list[_Write]) -> bool:
         if not live or len(live) % self.compact_every:
@@ -84,25 +109,41 @@ class KeyedTable:
         oldest, later = (estimated_bytes(self._read(writes)) for writes in (live[:1], live[1:]))
         return later >= oldest or len(live) >= _MOST_LIVE_FOLDERS
 
-    def _writes(self) -> list[_Write]:
-        markers = matching_paths(self.spark, f"{self.path}/*.*.*/{SUCCESS_MARKER}")
+    def _live(self) -> list[_Write]:
+        """The last snapshot and the writes after it. The noted generation may lag, or be missing."""
+        noted = read_note(self.spark, f"{self.path}/_generation")
+        if not noted:
+            markers = matching_paths(self.spark, f"{self.path}/{_GENERATION}*/*/{SUCCESS_MARKER}")
+            noted = markers[-1].split("/")[-3].removeprefix(_GENERATION) if markers else 0
+        writes = self._writes(generation := int(noted))
+        while later := self._writes(generation := generation + 1):
+            writes = later
+        snapshots = [at for at, write in enumerate(writes) if write.kind == _SNAPSHOT]
+        return writes[max(snapshots, default=0) :]
+
+    def _writes(self, generation: int) -> list[_Write]:
+        markers = matching_paths(self.spark, f"{self._folder(generation)}/*.*.*/{SUCCESS_MARKER}")
         names = (marker.split("/")[-2].split(".", 2) for marker in markers)
-        return [_Write(int(number), kind, write_id) for number, kind, write_id in names]
+        return [_Write(generation, int(number), kind, write_id) for number, kind, write_id in names]
 
     def _read(self, writes: list[_Write]) -> DataFrame:
         if not writes:
             return from_records(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._path, writes))
 
-    def _write(self, rows: DataFrame, kind: str, write_id: str, earlier: list[_Write]) -> None:
-        write = _Write(earlier[-1].number + 1 if earlier else 0, kind, write_id)
+    def _write(self, rows: DataFrame, kind: str, write_id: str, live: list[_Write]) -> _Write:
+        place = (live[-1].generation + (kind == _SNAPSHOT), live[-1].number + 1) if live else (0, 0)
+        write = _Write(*place, kind, write_id)
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         replace_output(rows.to(as_struct_type(self.schema)), self._path(write), **marked)
+        return write
 
-    def _path(self, write: _Write) -> str:
-        return f"{self.path}/{write.folder}"
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/{_GENERATION}{generation:010d}" if generation else self.path
 
+    def _path(self, write: _Write) -> str:
+        return f"{self._folder(write.generation)}/{write.folder}"
 
-def _live(writes: list[_Write]) -> list[_Write]:
-    snapshots = [index for index, write in enumerate(writes) if write.kind == _SNAPSHOT]
-    return writes[max(snapshots, default=0) :]
+    def _receipt(self, write_id: str) -> str:
+        """Where a write is remembered once a snapshot has absorbed it."""
+        return f"{self.path}/_receipts/_{write_id}"

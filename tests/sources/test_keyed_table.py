@@ -3,8 +3,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.sources import keyed_table
 from tallymill.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 SCHEMA = "key string, n bigint"
 
@@ -54,3 +55,34 @@ def test_a_write_that_was_killed_is_ignored_and_can_be_repeated(sums, frame):
     assert sums.read().isEmpty()
     sums.upsert(frame([("a", 1)], SCHEMA), "first")
     assert_same_rows(sums.read(), [("a", 1)])
+
+
+def test_untouched_rows_are_not_shuffled_after_a_small_change(spark, sums, frame):
+    sums.replace(spark.range(1000).selectExpr("string(nullif(id, 0)) AS key", "1L AS n"), "load")
+    sums.upsert(frame([("7", 1), (None, 2), ("new", 5)], SCHEMA), "change")
+    untouched, changed = physical_plan(sums.read()).split("HashAggregate", 1)
+    assert "LeftAnti" in untouched and "hashpartitioning" not in untouched
+    assert changed.index("hashpartitioning") < changed.index("LeftSemi")
+    assert_same_rows(sums.read().where("n > 1"), [("7", 2), (None, 3), ("new", 5)])
+
+
+def test_listing_does_not_grow_with_the_history(sums, frame, monkeypatch):
+    listed, matching_paths = [], keyed_table.matching_paths
+
+    def watched(spark, mask):
+        listed.append(len(paths := matching_paths(spark, mask)))
+        return paths
+
+    monkeypatch.setattr(keyed_table, "matching_paths", watched)
+    for number in (*range(14), 0, 13):
+        sums.upsert(frame([("a", 1)], SCHEMA), f"w{number}")
+    assert_same_rows(sums.read(), [("a", 14)])
+    assert max(listed) <= sums.compact_every
+
+
+@pytest.mark.parametrize("note", [b"", b"\x00\x010"])
+def test_a_cut_or_stale_note_of_the_generation_does_no_harm(sums, frame, note):
+    for number in range(3):
+        sums.replace(frame([("a", number)], SCHEMA), f"load{number}")
+    Path(sums.path, "_generation").write_bytes(note)
+    assert_same_rows(sums.read(), [("a", 2)])
