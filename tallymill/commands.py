@@ -12,24 +12,30 @@ from pkgutil import iter_modules
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import plans
-from tallymill.plans.buckets import descriptions, manifest, sync
+from tallymill.plans.buckets import descriptions, manifest, members, sync
 from tallymill.plans.cells.bulk_load import GEOGRAPHY, LineLayout, bulk_load
-from tallymill.plans.cells.table import cell_table, merge_puts
+from tallymill.plans.cells.table import cell_table, cells_where, get_rows, merge_puts
 from tallymill.plans.corpus import word_counts
 from tallymill.plans.flatfiles import jobs as flatfiles
 from tallymill.plans.flatfiles.records import without_headers
 from tallymill.plans.logs import export, loads, reports, warehouse
-from tallymill.plans.logs.activity import extract_activity, quarantine_dropped_lines
+from tallymill.plans.logs.activity import (
+    activities_of,
+    classify_lines,
+    extract_activity,
+    quarantine_dropped_lines,
+)
 from tallymill.plans.logs.rules import stock_rules
 from tallymill.plans.logs.warehouse import EMAIL_DOMAIN
 from tallymill.plans.markets import archive, dashboard, features, models, totals
 from tallymill.plans.staff import teachers, timetable
 from tallymill.plans.walls import dumps, engagement
 from tallymill.sources.catalog import Database, bind
+from tallymill.sources.folders import require_folder
 from tallymill.sources.jdbc import SqlDatabase
 from tallymill.sources.scratch import materialize, write_table
-from tallymill.sources.tables import ACTIVITY_RULES, CELL_PUTS
-from tallymill.sources.text_files import read_numbered_lines
+from tallymill.sources.tables import ACTIVITY_RULES, CELL_PUTS, HUB_USERS
+from tallymill.sources.text_files import read_numbered_lines, read_whole_files
 from tallymill.streaming import cells as cell_streams
 from tallymill.streaming import logs as log_streams
 from tallymill.streaming import markets as market_streams
@@ -48,18 +54,23 @@ def query(spark: SparkSession, name: str, data_dir: str, *, output: str = "") ->
     raise SystemExit(f"There is no query named {name!r}")
 
 
-def export_logs(spark: SparkSession, tree: str, mask: str, output: str) -> None:
+def export_logs(spark: SparkSession, tree: str, mask: str, output: str, quarantine: str) -> None:
     """Export the collector's JSON folders that a year/month/day/hour mask selects as CSV."""
-    export.export_raw_logs(spark, tree, mask, output)
+    export.export_raw_logs(spark, tree, mask, output, quarantine)
+
+
+def gather_logs(spark: SparkSession, root: str, mask: str, output: str) -> DataFrame:
+    """Store the JSON records that a pod/year/month/day/hour mask selects, and count all lines."""
+    return write_table(export.take_in_pod_logs(spark, root, mask, output), f"{output}/counts")
 
 
 def check_logs(
     spark: SparkSession, raw_logs: str, output: str, *, rules: str = "", domain: str = EMAIL_DOMAIN
 ) -> DataFrame:
     """Write the raw lines that give no activity and the rows that load-relational would refuse."""
-    records, rule_table = export.read_raw_logs(spark, raw_logs), _rules(spark, rules)
-    quarantine_dropped_lines(records, rule_table, f"{output}/dropped_lines")
-    activity = extract_activity(records, rule_table)
+    lines = materialize(classify_lines(export.read_raw_logs(spark, raw_logs), _rules(spark, rules)))
+    quarantine_dropped_lines(lines, f"{output}/dropped_lines")
+    activity = activities_of(lines)
     users = materialize(warehouse.users(activity, domain), "users")
     return loads.check_before_load(users, activity, f"{output}/offenders")
 
@@ -112,11 +123,25 @@ def load_database(
     domain: str = EMAIL_DOMAIN,
 ) -> None:
     """Load the raw log CSV into a JDBC database; --properties is a JSON file with credentials."""
-    settings = json.loads(Path(properties).read_text(encoding="utf-8")) if properties else {}
-    target = SqlDatabase(url, settings, connections)
+    target = _sql_database(url, properties, connections)
     loads.load_database(_activity(spark, raw_logs, rules), target, quarantine, domain)
 
 
+def append_users(
+    spark: SparkSession,
+    users: str,
+    url: str,
+    table: str,
+    quarantine: str,
+    *,
+    properties: str = "",
+    connections: int = SqlDatabase.connections,
+) -> None:
+    """Append a Parquet table of users to a table that exists in a JDBC database."""
+    target = _sql_database(url, properties, connections)
+    loads.append_users(spark.read.schema(HUB_USERS).parquet(users), target, table, quarantine)
+
+
 def refresh_sorted(
     spark: SparkSession,
     raw_logs: str,
@@ -161,10 +186,12 @@ def report_logs(spark: SparkSession, logs_table: str, users_table: str, output:
     )
 
 
-def reconcile(spark: SparkSession, relational_logs: str, catalog_logs: str) -> DataFrame:
-    """Show the figures on which the logs tables of two warehouse builds differ."""
+def reconcile(
+    spark: SparkSession, relational_logs: str, catalog_logs: str, output: str
+) -> DataFrame:
+    """Write all figures of the logs tables of two warehouse builds, and show some that differ."""
     figures = reports.reconcile(*_warehouse_tables(spark, relational_logs, catalog_logs))
-    return figures.where("NOT same")
+    return write_table(figures, output).where("NOT same")
 
 
 def archive_quotes(spark: SparkSession, quotes: str, output: str) -> None:
@@ -172,6 +199,17 @@ def archive_quotes(spark: SparkSession, quotes: str, output: str) -> None:
     archive.write_daily_datasets(archive.read_quotes(spark, quotes), output)
 
 
+def import_quotes(spark: SparkSession, folder: str, mask: str, table: str) -> None:
+    """Import the daily datasets whose name matches a mask, replacing those delivered before."""
+    if not archive.import_datasets(spark, folder, mask, table):
+        raise SystemExit(f"No dataset matches {mask!r}")
+
+
+def import_markets(spark: SparkSession, files: str, output: str) -> None:
+    """Load market listings from CSV files by header name, and report each file's columns."""
+    archive.import_markets(spark, files, output)
+
+
 def refresh_dashboard(spark: SparkSession, quotes: str, markets: str, output: str) -> None:
     """Replace every panel of the market dashboard."""
     dashboard.refresh(spark, quotes, markets, output)
@@ -190,7 +228,7 @@ def encode_tickers(spark: SparkSession, markets: str, output: str) -> None:
 
 def fit_forest(spark: SparkSession, quotes: str, markets: str, year: int, model: str) -> None:
     """Fit, test and store a random forest for one year's mid prices."""
-    fit = models.fit_forest(*_market_files(spark, quotes, markets), year)
+    fit = models.fit_forest(*_market_files(spark, quotes, markets, year), year)
     _test_and_store(spark, fit, model)
 
 
@@ -205,7 +243,7 @@ def fit_linear(
 ) -> None:
     """Fit, test and store a ridge regression for one year's mid prices."""
     strengths = [float(penalty) for penalty in penalties.split(",")]
-    fit = models.fit_linear(*_market_files(spark, quotes, markets), year, strengths)
+    fit = models.fit_linear(*_market_files(spark, quotes, markets, year), year, strengths)
     _test_and_store(spark, fit, model)
 
 
@@ -214,15 +252,30 @@ def score_quotes(
 ) -> None:
     """Write a stored model's predictions for one year."""
     stored = models.PriceModel.load(spark, model)
-    write_table(stored.score(*_market_files(spark, quotes, markets), year), output)
+    write_table(stored.score(*_market_files(spark, quotes, markets, year), year), output)
+
+
+def gather_walls(spark: SparkSession, root: str, output: str) -> None:
+    """Store a crawl's JSON dumps as one nested table, with the outcome of every file."""
+    write_table(dumps.take_in_dumps(spark, root, output), f"{output}/outcomes")
 
 
 def flatten_walls(
-    spark: SparkSession, root: str, output: str, *, mask: str = "", many_files: bool = False
+    spark: SparkSession,
+    root: str,
+    output: str,
+    quarantine: str,
+    *,
+    mask: str = "",
+    json_lines: bool = False,
 ) -> None:
-    """Turn JSON wall dumps into a table of distinct posts; --many-files lists them on executors."""
-    read = dumps.fetch_dumps if many_files else dumps.read_dumps
-    dumps.write_posts(read(spark, root, mask or ()), output)
+    """Turn wall dumps, one per file or with --json-lines one per line, into distinct posts."""
+    if not json_lines:
+        dumps.write_posts(dumps.read_dumps(spark, root, quarantine, mask or ()), output)
+    elif mask:
+        raise SystemExit("--mask selects the files of a crawl; it does not apply to --json-lines")
+    else:
+        dumps.write_posts(dumps.read_dump_lines(spark, root, quarantine), output)
 
 
 def report_posts(spark: SparkSession, posts: str, output: str) -> None:
@@ -268,6 +321,23 @@ def merge_cells(spark: SparkSession, puts: str, table: str) -> None:
     merge_puts(cell_table(spark, table), spark.read.schema(CELL_PUTS).parquet(puts))
 
 
+def get_cells(spark: SparkSession, table: str, row_keys: str, output: str) -> DataFrame:
+    """Write the cells that a stored table has under some comma-separated row keys."""
+    return write_table(get_rows(_stored_cells(spark, table), row_keys.split(",")), output)
+
+
+def scan_cells(
+    spark: SparkSession, table: str, output: str, *, where: str = "", drop_missing: bool = False
+) -> DataFrame:
+    """Write a stored table's cells; --where family:qualifier=value keeps only matching rows."""
+    cells = _stored_cells(spark, table)
+    if where:
+        column, _, value = where.partition("=")
+        family, _, qualifier = column.partition(":")
+        cells = cells_where(cells, family, qualifier, value, keep_missing=not drop_missing)
+    return write_table(cells, output)
+
+
 def list_files(
     spark: SparkSession, location: str, output: str, *, prefix: str = "", containing: str = ""
 ) -> None:
@@ -281,6 +351,16 @@ def describe_communities(spark: SparkSession, location: str, output: str) -> Non
     write_table(found, f"{output}/descriptions")
 
 
+def track_members(spark: SparkSession, location: str, output: str) -> None:
+    """Write how many members each community had, gained and lost in every snapshot."""
+    members.track_members(spark, location, output)
+
+
+def read_files(spark: SparkSession, location: str, output: str, *, containing: str = "") -> None:
+    """Write every file of a bucket as one row with its key and its text."""
+    write_table(read_whole_files(spark, location, containing), output)
+
+
 def sync_buckets(spark: SparkSession, source: str, target: str, report: str) -> None:
     """Copy what the target bucket lacks, and write every key's status. Fails if a copy did."""
     outcome = sync.sync_buckets(spark, source, target)
@@ -330,11 +410,13 @@ def stream(
     *,
     file_format: str = "parquet",
     interval: str = "",
+    move_to: str = "",
     rules: str = "",
 ) -> None:
     """Keep <output>/table up to date. Kinds: logs, hourly, users, totals, cells and posts."""
     options = export.RAW_LOG_CSV.read_options() if file_format == "csv" else {}
-    feed = Feed(arrivals, f"{output}/checkpoint", file_format, options, interval=interval or None)
+    progress = f"{output}/checkpoint"
+    feed = Feed(arrivals, progress, file_format, options, interval=interval, archive=move_to)
     path = f"{output}/table"
     match kind:
         case "logs":
@@ -358,7 +440,21 @@ def stream(
 
 
 def _rules(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ACTIVITY_RULES).parquet(path) if path else stock_rules(spark)
+    if not path:
+        raise SystemExit("Choose the activity rules: --rules <Parquet table>, or --rules stock")
+    if path == "stock":
+        return stock_rules(spark)
+    return spark.read.schema(ACTIVITY_RULES).parquet(path)
+
+
+def _sql_database(url: str, properties: str, connections: int) -> SqlDatabase:
+    settings = json.loads(Path(properties).read_text(encoding="utf-8")) if properties else {}
+    return SqlDatabase(url, settings, connections)
+
+
+def _stored_cells(spark: SparkSession, table: str) -> DataFrame:
+    require_folder(spark, table)
+    return cell_table(spark, table).read()
 
 
 def _activity(spark: SparkSession, raw_logs: str, rules: str) -> DataFrame:
@@ -379,8 +475,10 @@ def _csv_lines(spark: SparkSession, files: str, no_header: bool) -> DataFrame:
     return lines if no_header else without_headers(lines)
 
 
-def _market_files(spark: SparkSession, quotes: str, markets: str) -> tuple[DataFrame, DataFrame]:
-    return archive.read_quotes(spark, quotes), archive.read_markets(spark, markets)
+def _market_files(
+    spark: SparkSession, quotes: str, markets: str, year: int
+) -> tuple[DataFrame, DataFrame]:
+    return archive.read_for_year(spark, quotes, year), archive.read_markets(spark, markets)
 
 
 def _test_and_store(spark: SparkSession, fit: models.Fit, path: str) -> None:

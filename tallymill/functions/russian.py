@@ -16,8 +16,13 @@ _ENDINGS = "|".join(f"{_ADJECTIVE_ENDINGS} {_NOUN_ENDINGS}".split())
 # A name's own last letters can look like a case ending (Вадим, Артем) or begin one (Николая).
 # Taking those off too gives all its forms the same stem. At least three letters always remain.
 _CASE_ENDING = rf"(?=\S{{1,5}}(?!\S))(?<=[а-я]{{3}})(?:а|им|ем|ам|ом|ах|их)?(?:{_ENDINGS})(?!\S)"
+# A name of two letters and й (Цой) is too short for that rule.
+_SHORT_NAME = r"(?<!\S)([^\sаеиоуыэюя][аеоу])(?:й|я|ю|е|ем|и|ям|ями|ях)(?!\S)"
+# A last vowel may drop out (Кравец, Кравца) or leave a soft sign or й behind (Стрелец, Стрельца).
+_FLEETING_VOWEL = r"(?<=[а-я]{2})(?:[еьй](?=[цк](?!\S))|о(?=к(?!\S))|е(?=л(?!\S)))"
 
 
 def name_stems(words: Column) -> Column:
     """Space-separated, lower-case ``words`` without their case endings; ``ё`` is read as ``е``."""
-    return F.regexp_replace(F.replace(words, F.lit("ё"), F.lit("е")), _CASE_ENDING, "")
+    words = F.regexp_replace(F.replace(words, F.lit("ё"), F.lit("е")), _SHORT_NAME, "$1й")
+    return F.regexp_replace(F.regexp_replace(words, _CASE_ENDING, ""), _FLEETING_VOWEL, "")

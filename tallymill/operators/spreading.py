@@ -8,8 +8,6 @@ _SPREAD = "_spread"
 _LEAST_BYTES_PER_TASK = 256 << 10
 # Even a table that looks tiny may be many well-compressed rows.
 _FEWEST_TASKS = 8
-# An input this small per core may lie in fewer splits or row groups than there are cores.
-_NARROW_BYTES_PER_CORE = 32 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,11 +49,3 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     tasks = task_count(rows)
     ranges = rows.withColumn(_SPREAD, scatter(rows)).repartitionByRange(tasks, *order, _SPREAD)
     return ranges.drop(_SPREAD).sortWithinPartitions(*order)
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before heavy per-row work; leave a large one alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) < cores * _NARROW_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.strict_json import STRICT, is_one_value
 from tallymill.plans.buckets.manifest import latest_snapshots
 from tallymill.sources.folders import replace_output
 from tallymill.sources.objects import list_objects, read_objects
 from tallymill.sources.scratch import materialize
 
 _ENTRIES = "array<struct<name: string, description: string, status: string>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def description_keys(listing: DataFrame) -> DataFrame:
@@ -44,9 +44,9 @@ def describe_communities(spark: SparkSession, location: str, problems: str) -> D
 
 def _entries(body: Column) -> Column:
     """The objects in ``body`` if all of it is one UTF-8 JSON array of objects; otherwise null."""
-    # On its own, from_json takes a lone object for an array and ignores text after the first
-    # value. Inside a wrapper both are errors, and the last field shows that it was read to its end.
-    wrapped = F.concat(F.lit('{"entries":'), F.try_validate_utf8(body), F.lit(',"whole":true}'))
-    document = F.from_json(wrapped, f"entries {_ENTRIES}, whole boolean", _STRICT_JSON)
+    # At the top level from_json takes a lone object for an array; as a field that is an error.
+    text = F.try_validate_utf8(body)
+    wrapped = F.concat(F.lit('{"entries":'), text, F.lit(',"whole":true}'))
+    document = F.from_json(wrapped, f"entries {_ENTRIES}, whole boolean", STRICT)
     entries = document["entries"]
-    return F.when(document["whole"] & F.forall(entries, F.isnotnull), entries)
+    return F.when(is_one_value(text) & document["whole"] & F.forall(entries, F.isnotnull), entries)

@@ -27,3 +27,22 @@ COMMUNITY_DESCRIPTIONS = f"""
         WHERE list_bool_and([json_type(element) = 'OBJECT' FOR element IN entries])
     )
 """
+
+MEMBER_CHANGES = rf"""
+    WITH files AS (
+        SELECT split_part(object_key, '/', 1) AS folder, try(decode(body)) AS text
+        FROM bucket_objects
+        WHERE bucket = 'source' AND regexp_matches(object_key, '^[^/]*-{STAMP}/')
+            AND object_key = folder || '/members_' || folder[:-28] || '.json'
+    ), lists AS (
+        SELECT folder[:-28] AS community, folder, try(text::JSON::BIGINT[]) AS ids FROM files
+        WHERE regexp_full_match(text, '\s*\[(\s*-?\d+\s*(,\s*-?\d+\s*)*|\s*)\]\s*')
+    ), pairs AS (
+        SELECT *, lag(folder) OVER turns AS previous_folder, lag(ids) OVER turns AS earlier
+        FROM lists WHERE ids IS NOT NULL WINDOW turns AS (PARTITION BY community ORDER BY folder)
+    )
+    SELECT community, folder, previous_folder, len(list_distinct(ids)) AS members,
+        len(list_distinct(ids || earlier)) - len(list_distinct(earlier)) AS joined,
+        len(list_distinct(earlier)) + joined - members AS departed
+    FROM pairs
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.plans.buckets import manifest
 from tallymill.plans.buckets.descriptions import description_keys, read_descriptions
+from tallymill.plans.buckets.members import member_changes
 from tallymill.sources.scratch import materialize, new_folder
 from tallymill.sources.tables import read_table
 
@@ -21,5 +22,11 @@ def community_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_descriptions(wanted, objects, new_folder(spark, "description_problems"))
 
 
+def community_member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store how many members each community had, gained and lost in every snapshot."""
+    objects = _source_objects(spark, data_dir)
+    return member_changes(objects, objects, new_folder(spark, "members"))
+
+
 def _source_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bucket_objects").where(F.col("bucket") == "source")

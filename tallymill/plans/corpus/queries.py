@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.map_reduce import Step, run_steps
-from tallymill.operators.spreading import use_all_cores
 from tallymill.plans.corpus.word_counts import frequent_words
 from tallymill.sources.scratch import new_folder
 from tallymill.sources.tables import read_table
@@ -54,4 +53,4 @@ def _key_and_total(key: str | int, counts: Iterable[int]) -> Iterator[tuple[str
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "documents").select("text"))
+    return read_table(spark, data_dir, "documents").select("text")

@@ -28,40 +28,56 @@ def extract_activity(
     if not include_shadowed:
         rules = rules.where(~F.col("shadowed"))
     lines = _with_rules(records, rules, "inner").withColumn("login", _login())
-    return with_pod_fields(filter_computed(lines, F.col("login") != "")).select(
-        millisecond_timestamp(F.col("timestamp")).alias("timestamp"),
-        "hub",
-        "img",
-        "host",
-        F.col("event_code").try_cast("int").alias("event_code"),
-        "event_type",
-        F.col("label").alias("log"),
-        "login",
-        *(["shadowed"] if include_shadowed else []),
-    )
+    found = with_pod_fields(filter_computed(lines, F.col("login") != ""))
+    return found.select(*_activity_fields(), *(["shadowed"] if include_shadowed else []))
 
 
 def classify_lines(records: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add to every raw record its ``event_code`` and its ``outcome``.
+    """Every raw record's ``event_code`` and ``outcome``, from a single parse.
 
     The outcome is ``activity`` or the first reason why not: ``no_header``, ``unknown_code``,
-    ``shadowed_rule`` or ``no_login``.
+    ``shadowed_rule`` or ``no_login``. Of the structs ``activity`` and ``dropped``, the one that
+    applies holds the typed row or the raw record.
     """
     outcome = (
         F.when(F.col("head") == "", "no_header")
         .when(F.col("label").isNull(), "unknown_code")
         .when(F.col("shadowed"), "shadowed_rule")
-        .when(_login() == "", "no_login")
+        .when(F.col("login") == "", "no_login")
         .otherwise(ACTIVITY)
     )
-    lines = _with_rules(records, rules, "left")
-    return lines.select(*records.columns, "event_code", outcome.alias("outcome"))
+    lines = _with_rules(records, rules, "left").withColumn("login", _login())
+    is_activity = F.col("outcome") == ACTIVITY
+    return with_pod_fields(lines.withColumn("outcome", outcome)).select(
+        "event_code",
+        "outcome",
+        F.when(is_activity, F.struct(*_activity_fields())).alias("activity"),
+        F.when(~is_activity, F.struct(*records.columns)).alias("dropped"),
+    )
+
 
+def activities_of(classified: DataFrame) -> DataFrame:
+    """The rows of :func:`extract_activity`, from stored rows of :func:`classify_lines`."""
+    return classified.where(F.col("outcome") == ACTIVITY).select("activity.*")
 
-def quarantine_dropped_lines(records: DataFrame, rules: DataFrame, path: str) -> None:
+
+def quarantine_dropped_lines(classified: DataFrame, path: str) -> None:
     """Replace the table ``path`` with the raw records that yield no activity, and the reason."""
-    dropped = filter_computed(classify_lines(records, rules), F.col("outcome") != ACTIVITY)
-    replace_output(dropped, path)
+    dropped = classified.where(F.col("outcome") != ACTIVITY)
+    replace_output(dropped.select("dropped.*", "event_code", "outcome"), path)
+
+
+def _activity_fields() -> list[Column | str]:
+    return [
+        millisecond_timestamp(F.col("timestamp")).alias("timestamp"),
+        "hub",
+        "img",
+        "host",
+        F.col("event_code").try_cast("int").alias("event_code"),
+        "event_type",
+        F.col("label").alias("log"),
+        "login",
+    ]
 
 
 def _with_rules(records: DataFrame, rules: DataFrame, how: str) -> DataFrame:

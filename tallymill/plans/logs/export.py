@@ -1,12 +1,23 @@
-"""The flat CSV that the warehouse jobs start from, exported from the collector's JSON tree."""
+"""The collector's JSON trees, taken in as a table or exported as the CSV that loads start from.
+
+A line that is not one JSON object gives no record. It is counted, and kept in a quarantine with
+the name of its file.
+"""
+
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.strict_json import json_object
 from tallymill.sources.csv_files import CsvLayout
-from tallymill.sources.folders import any_of, read_or_empty, require_folder
+from tallymill.sources.folders import any_of, key_under, read_or_empty, require_folder
+from tallymill.sources.scratch import materialize, write_table
 from tallymill.sources.tables import HUB_LOGS
 
+logger = logging.getLogger(__name__)
+
 RAW_LOG_CSV = CsvLayout(separator=";")
 POD_KEYS = ("container_image", "host", "pod_name")
 TREE_LEVELS = ("year", "month", "day", "hour")
@@ -21,28 +32,77 @@ def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
     return RAW_LOG_CSV.read(spark, path, HUB_LOGS)
 
 
-def read_collector_tree(spark: SparkSession, tree: str, mask: str) -> DataFrame:
-    """Read the JSON lines in the folders that a ``year/month/day/hour`` mask selects.
+def export_raw_logs(
+    spark: SparkSession, tree: str, mask: str, output: str, quarantine: str
+) -> DataFrame:
+    """Replace ``output`` with the records that a ``year/month/day/hour`` mask selects, as CSV.
+
+    ``2023/01/*/*`` and ``2023/01`` are the same mask. A folder may be named ``01`` or ``month=01``,
+    and those outside the mask are never listed. ``tree`` may itself be a mask of several trees.
+    """
+    lines = _read_lines(spark, tree, TREE_LEVELS, mask, quarantine)
+    records = lines.where(F.isnull("line")).select("record.*")
+    RAW_LOG_CSV.write(records.withColumn("kubernetes", _printed(F.col("kubernetes"))), output)
+    return read_raw_logs(spark, output)
+
+
+def take_in_pod_logs(spark: SparkSession, root: str, mask: str, output: str) -> DataFrame:
+    """Gather what a ``pod/year/month/day/hour`` mask selects from one tree per pod.
 
-    ``2023/01/*/*`` and ``2023/01`` are the same mask. A folder may be named ``01`` or ``month=01``.
-    Folders outside the mask are never listed.
+    Replaces ``<output>/records`` and ``<output>/damaged``. Returns, per pod and day, the number of
+    ``records``, of ``damaged_lines``, and of ``hours`` with a record.
     """
-    require_folder(spark, tree)
+    levels = ("pod", *TREE_LEVELS)
+    lines = _read_lines(spark, root, levels, mask, f"{output}/damaged")
+    folders = F.split(key_under(spark, root, F.col("file")), "/")
+    pod, year, month, day, hour = (
+        _folder_value(F.get(folders, depth), level) for depth, level in enumerate(levels)
+    )
+    is_record = F.isnull("line")
+    write_table(lines.where(is_record).select(pod.alias("pod"), "record.*"), f"{output}/records")
+    per_file = lines.groupBy("file").agg(
+        F.count_if(is_record).alias("records"), F.count("line").alias("damaged_lines")
+    )
+    date = F.concat_ws("-", year, month, day).try_cast("date")
+    return per_file.groupBy(pod.alias("pod"), date.alias("day")).agg(
+        F.sum("records").alias("records"),
+        F.sum("damaged_lines").alias("damaged_lines"),
+        F.count_distinct(F.when(F.col("records") > 0, hour)).cast("int").alias("hours"),
+    )
+
+
+def _read_lines(
+    spark: SparkSession, root: str, levels: Sequence[str], mask: str, quarantine: str
+) -> DataFrame:
+    """Per line its ``file`` and its ``record``, or the ``line`` itself if it is damaged."""
+    require_folder(spark, root)
     parts = mask.strip("/").split("/")
-    if len(parts) > len(TREE_LEVELS):
-        raise ValueError(f"Expected a mask of the form {'/'.join(TREE_LEVELS)}, got {mask!r}")
+    if len(parts) > len(levels):
+        raise ValueError(f"Expected a mask of the form {'/'.join(levels)}, got {mask!r}")
     while len(parts) > 1 and parts[-1] == "*":
         parts.pop()
-    folders = "/".join(any_of([part, f"{level}={part}"]) for level, part in zip(TREE_LEVELS, parts))
-    reader = spark.read.schema(COLLECTOR_RECORD).option("recursiveFileLookup", True)
-    return read_or_empty(spark, lambda: reader.json(f"{tree}/{folders}"), COLLECTOR_RECORD)
+    # A part that opens with a wildcard matches both ways to name a folder by itself.
+    folders = "/".join(
+        part if part.startswith("*") else any_of([part, f"{level}={part}"])
+        for level, part in zip(levels, parts)
+    )
 
+    def read() -> DataFrame:
+        text = spark.read.text(f"{root}/{folders}", recursiveFileLookup=True)
+        return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 
-def export_raw_logs(spark: SparkSession, tree: str, mask: str, output: str) -> DataFrame:
-    """Replace ``output`` with the records that ``mask`` selects, as CSV, and return them."""
-    records = read_collector_tree(spark, tree, mask)
-    RAW_LOG_CSV.write(records.withColumn("kubernetes", _printed(F.col("kubernetes"))), output)
-    return read_raw_logs(spark, output)
+    lines = read_or_empty(spark, read, "file string, line string")
+    parsed = lines.withColumn("record", json_object(F.col("line"), COLLECTOR_RECORD))
+    stored = materialize(parsed.withColumn("line", F.when(F.isnull("record"), F.col("line"))))
+    if damaged := write_table(stored.dropna(subset="line").drop("record"), quarantine).count():
+        logger.warning("Set %d damaged lines aside in %s", damaged, quarantine)
+    return stored
+
+
+def _folder_value(name: Column, level: str) -> Column:
+    """The value in a folder's name. In the form ``level=value`` it is percent-encoded."""
+    encoded = F.replace(F.substr(name, F.lit(len(level) + 2)), F.lit("+"), F.lit("%2B"))
+    return F.when(name.startswith(f"{level}="), F.try_url_decode(encoded)).otherwise(name)
 
 
 def _printed(pod: Column) -> Column:

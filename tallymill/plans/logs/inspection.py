@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.filters import filter_computed
 from tallymill.operators.ranking import top_k_per_group, value_counts
-from tallymill.plans.logs.activity import classify_lines
+from tallymill.plans.logs.activity import classify_lines, quarantine_dropped_lines
 from tallymill.plans.logs.parsing import with_line_fields
+from tallymill.sources.scratch import materialize
 
 
-def line_outcomes(records: DataFrame, rules: DataFrame) -> DataFrame:
-    """The number of lines per outcome and event code; together they are all the lines."""
-    return value_counts(classify_lines(records, rules), ["outcome", "event_code"], "lines")
+def line_outcomes(records: DataFrame, rules: DataFrame, quarantine: str) -> DataFrame:
+    """The number of lines per outcome and event code. The dropped ones go to ``quarantine``."""
+    lines = materialize(classify_lines(records, rules).drop("activity"), "lines")
+    quarantine_dropped_lines(lines, quarantine)
+    return value_counts(lines, ["outcome", "event_code"], "lines")
 
 
 def event_code_examples(records: DataFrame, examples: int = 2) -> DataFrame:
     """Each event code's earliest messages, with the number of lines that have the code."""
-    lines = with_line_fields(records)
+    lines = materialize(with_line_fields(records).select("event_code", "time", "message"), "lines")
     earliest = [F.asc_nulls_last("time"), F.asc_nulls_last("message")]
     first = top_k_per_group(lines, ["event_code"], examples, earliest, "example_no")
     counts = value_counts(lines, ["event_code"], "lines")

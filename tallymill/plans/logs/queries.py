@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators.profiling import profile_text_columns
 from tallymill.operators.sql import run_query
 from tallymill.plans.logs import inspection, loads, parsing, reports, warehouse
-from tallymill.plans.logs.activity import extract_activity, quarantine_dropped_lines
+from tallymill.plans.logs.activity import extract_activity
 from tallymill.sources.catalog import Database, bind
 from tallymill.sources.jdbc import SqlDatabase
 from tallymill.sources.scratch import materialize, new_folder
 from tallymill.sources.tables import read_table
 
-# The session setting that names the database for log_warehouse_database_load.
-DATABASE_URL = "spark.tallymill.database.url"
-
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line split into its header fields and its message."""
@@ -45,8 +42,7 @@ def hub_activity_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that yield no activity, and count all lines by outcome."""
     records, rules = _records(spark, data_dir), _rules(spark, data_dir)
-    quarantine_dropped_lines(records, rules, new_folder(spark, "dropped_lines"))
-    return inspection.line_outcomes(records, rules)
+    return inspection.line_outcomes(records, rules, new_folder(spark, "dropped_lines"))
 
 
 def event_code_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +99,10 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_warehouse_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse into a SQL database and read the logs back with their users.
 
-    The database is the JDBC URL in ``spark.tallymill.database.url``. Without that setting it is
-    an embedded one, which executors in other processes cannot see.
+    The settings ``spark.tallymill.database.url``, ``.user``, ``.password`` and ``.driver`` name the
+    database. Only a local session may go without them; it then uses an embedded one.
     """
-    url = spark.conf.get(DATABASE_URL, None)
-    embedded_name = hashlib.sha256(str(data_dir).encode()).hexdigest()
-    database = SqlDatabase(url) if url else SqlDatabase.embedded(embedded_name)
+    database = SqlDatabase.from_settings(spark, hashlib.sha256(str(data_dir).encode()).hexdigest())
     quarantine = new_folder(spark, "too_long")
     return loads.load_database(hub_activity(spark, data_dir), database, quarantine)
 

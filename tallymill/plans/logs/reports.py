@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_day
 from tallymill.operators.filters import filter_computed
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import fits_broadcast, lookup_join
 from tallymill.operators.ranking import rank_descending, value_counts
 from tallymill.operators.sketches import estimate_distinct
 from tallymill.operators.spreading import sort_evenly
 from tallymill.sources.catalog import Database
+from tallymill.sources.scratch import materialize
 
 PULSE_COLUMNS = "timestamp timestamp, event_code int, name string"
 
@@ -60,6 +61,9 @@ def logs_with_users(logs: DataFrame, users: DataFrame, email: str | None = None)
         users = users.where(F.col("email") == email)
     entries = logs.select("timestamp", "event_code", "log", F.col("login").alias("user_key"))
     accounts = users.select(F.col("login").alias("user_key"), "login", "name", "email")
+    if not fits_broadcast(accounts):
+        # A salted join reads the entries twice, which must not parse the logs twice.
+        entries = materialize(entries, "entries")
     joined = lookup_join(entries, accounts, "user_key", "left" if email is None else "inner")
     return joined.select("timestamp", "event_code", "login", "name", "email", "log")
 
@@ -95,6 +99,9 @@ def rebuild_pulse(
     rows = lookup_join(logs, users, key, "left").select(
         "timestamp", F.col("event_code").cast("int"), "name"
     )
+    if not fits_broadcast(users):
+        # The sort samples its input first, which must not repeat a shuffle join.
+        rows = materialize(rows, "pulse")
     database.rebuild("pulse", PULSE_COLUMNS, sort_evenly(rows, "timestamp"))
     return database.read("pulse")
 

@@ -1,16 +1,38 @@
 """The market files: one Parquet dataset of quotes per day, and a CSV file of listed companies."""
 
 import calendar
+import logging
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import decimal_number
+from tallymill.functions.paths import top_folder
+from tallymill.functions.text import empty_to_null
 from tallymill.functions.times import month_first_date
 from tallymill.sources.csv_files import CsvLayout
-from tallymill.sources.folders import read_or_empty, replace_output, require_folder
-from tallymill.sources.tables import MARKETS, OPTION_QUOTES
+from tallymill.sources.folders import (
+    key_under,
+    matching_paths,
+    read_or_empty,
+    replace_output,
+    require_folder,
+)
+from tallymill.sources.scratch import materialize, write_table
+from tallymill.sources.tables import OPTION_QUOTES
+
+logger = logging.getLogger(__name__)
 
 MARKETS_CSV = CsvLayout(keep_empty_text=True)
+# The header under which a listing gives each column; the column's own name is understood too.
+MARKET_HEADERS = {
+    "ticker": "Ticker",
+    "sector": "Sector",
+    "industry": "Industry",
+    "country": "Country",
+    "market_cap": "Market Cap",
+}
 # The dataset that holds the quotes without a valid date. No year's mask matches it.
 QUARANTINE = "quarantine"
 
@@ -21,8 +43,37 @@ def quote_date() -> Column:
 
 
 def read_markets(spark: SparkSession, path: str) -> DataFrame:
-    """Read the listed companies from CSV with a header."""
-    return MARKETS_CSV.read(spark, path, MARKETS)
+    """Read the listed companies from CSV by header name. A missing column is an error."""
+    records = MARKETS_CSV.read_fields(spark, path).where("NOT is_header")
+    values = (
+        F.when(_position(name) > 0, _field(name))
+        .otherwise(F.raise_error(F.concat("file", F.lit(f" has no column {header}"))))
+        .alias(name)
+        for name, header in MARKET_HEADERS.items()
+    )
+    cap = F.col("market_cap").try_cast("double")
+    return materialize(records.select(*values).withColumn("market_cap", cap), "markets")
+
+
+def import_markets(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Write and return ``<output>/markets``, from CSV files whose columns may all differ.
+
+    A column that a file lacks is null, as are empty text and a cap that is no finite number.
+    ``<output>/columns`` names the ``absent`` and the ``unknown`` columns of each file.
+    """
+    records = materialize(MARKETS_CSV.read_fields(spark, path), "listings")
+    absent = (F.when(_position(name) == 0, header) for name, header in MARKET_HEADERS.items())
+    known = F.lit([*MARKET_HEADERS, *MARKET_HEADERS.values()])
+    columns = records.where("is_header").select(
+        "file",
+        F.array_compact(F.array(*absent)).alias("absent"),
+        F.array_except(F.array_compact("header"), known).alias("unknown"),
+    )
+    replace_output(columns, f"{output}/columns")
+    values = (empty_to_null(_field(name)).alias(name) for name in MARKET_HEADERS)
+    markets = records.where("NOT is_header").select(*values)
+    cap = decimal_number(F.trim("market_cap"))
+    return write_table(markets.withColumn("market_cap", cap), f"{output}/markets")
 
 
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:
@@ -45,6 +96,41 @@ def read_year(spark: SparkSession, archive: str, year: int) -> DataFrame:
     return read_or_empty(spark, lambda: read_quotes(spark, mask), OPTION_QUOTES)
 
 
+def read_for_year(spark: SparkSession, path: str, year: int) -> DataFrame:
+    """:func:`read_year` if ``path`` holds daily datasets, and otherwise all its quotes."""
+    if matching_paths(spark, f"{path}/day=*"):
+        return read_year(spark, path, year)
+    return read_quotes(spark, path)
+
+
+def import_datasets(spark: SparkSession, folder: str, mask: str, table: str) -> list[str]:
+    """Import into ``table`` the datasets in ``folder`` whose whole name matches ``mask``.
+
+    ``*`` stands for any text. A dataset replaces its earlier rows, even if it is empty now, and all
+    other rows stay. Returns the names imported; if there are none, that is logged.
+    """
+    require_folder(spark, folder)
+    pattern = f"{folder}/" + re.sub(r"([\\?\[\]{}])", r"\\\1", mask)
+    names = [path.rpartition("/")[2] for path in matching_paths(spark, pattern)]
+    if not names:
+        logger.warning("No dataset matches %r; nothing was imported", mask)
+        return names
+    quotes = read_quotes(spark, pattern).withColumn("dataset", top_folder(key_under(spark, folder)))
+    quotes.write.save(table, "parquet", "overwrite", "dataset", partitionOverwriteMode="dynamic")
+    filled = {name for (name,) in quotes.select("dataset").distinct().collect()}
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for name in set(names) - filled:
+        replace_output(quotes.drop("dataset").limit(0), f"{table}/dataset={escape(name)}")
+    return names
+
+
+def read_imported(spark: SparkSession, table: str) -> DataFrame:
+    """The quotes of :func:`import_datasets`, each with the name of its ``dataset``."""
+    schema = f"{OPTION_QUOTES}, dataset string"
+    quotes = read_or_empty(spark, lambda: spark.read.schema(schema).parquet(table), schema)
+    return quotes.select("dataset", *quotes.columns[:-1])
+
+
 def quotes_of_year(quotes: DataFrame, year: int) -> DataFrame:
     """The quotes with a valid date in ``year``."""
     # Listing the year's days spares parsing every date, and lets the reader skip row groups.
@@ -65,3 +151,12 @@ def monthly_coverage(quotes: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+
+
+def _position(name: str) -> Column:
+    """Where a record's header has the column ``name``, from 1; or 0."""
+    return F.greatest(*(F.array_position("header", own) for own in (name, MARKET_HEADERS[name])))
+
+
+def _field(name: str) -> Column:
+    return F.get("fields", (_position(name) - 1).cast("int"))

@@ -11,7 +11,6 @@ from tallymill.operators.profiling import summarize_numeric_columns
 from tallymill.operators.regression import error_metrics
 from tallymill.operators.row_functions import RowFunction, apply_row_functions
 from tallymill.operators.sketches import estimate_distinct
-from tallymill.operators.spreading import use_all_cores
 from tallymill.plans.markets import archive, dashboard, features, models, totals
 from tallymill.plans.markets.training import training_set
 from tallymill.sources.catalog import Database, bind
@@ -80,7 +79,7 @@ def quote_year_scan(spark: SparkSession, data_dir: str, year: int = 2016) -> Dat
 
 def quote_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and approximate quartiles of each numeric column."""
-    return summarize_numeric_columns(use_all_cores(_quotes(spark, data_dir)))
+    return summarize_numeric_columns(_quotes(spark, data_dir))
 
 
 def option_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +151,7 @@ def price_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_row_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two Python functions applied to every quote, one with a single result and one with two."""
     quotes = apply_row_functions(
-        use_all_cores(_quotes(spark, data_dir)),
+        _quotes(spark, data_dir),
         RowFunction(_out_of_money, ["type", "base_price", "strike"], "out_of_money int"),
         RowFunction(_mid_and_spread, ["bid", "ask"], "bid_ask_mean double, spread double"),
     )

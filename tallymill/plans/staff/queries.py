@@ -22,6 +22,13 @@ def teacher_name_search_stemmed(
     return search_russian_names(names, "full_name", text)
 
 
+def teacher_mention_search(
+    spark: SparkSession, data_dir: str, text: str = "о Жилавце и Тумрёновой"
+) -> DataFrame:
+    """The mentions in orders and notices of the people whom a Russian ``text`` names."""
+    return search_russian_names(read_table(spark, data_dir, "teacher_mentions"), "full_name", text)
+
+
 def teacher_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per full name, most first."""
     return teachers.name_counts(_teachers(spark, data_dir))

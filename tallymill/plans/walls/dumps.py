@@ -3,6 +3,7 @@
 A dump lists a wall's posts (``items``) and the ``groups`` that they mention.
 """
 
+import logging
 from collections.abc import Sequence
 from os.path import commonprefix
 
@@ -10,49 +11,61 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.paths import snapshot_community, snapshot_folder
+from tallymill.functions.strict_json import json_object
 from tallymill.functions.text import literal_pattern
 from tallymill.functions.times import from_epoch_seconds
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.nested import flatten_structs, populated_paths, unnest
-from tallymill.sources.folders import any_of, key_under, read_or_empty, require_folder
-from tallymill.sources.objects import list_objects, read_objects
-from tallymill.sources.scratch import write_table
-from tallymill.sources.tables import WALL_DUMP, WALL_DUMPS
+from tallymill.sources.folders import key_under, replace_output, require_folder
+from tallymill.sources.objects import list_objects, read_objects, required_body
+from tallymill.sources.scratch import materialize, write_table
+from tallymill.sources.tables import WALL_DUMP
+
+logger = logging.getLogger(__name__)
 
 COUNTERS = ("comments", "likes", "reposts")
 _MEMBER_WALL = r"(?s)\A[^/]*/walls/wall_owner_id_.*\.json\z"
 
 
-def read_dumps(spark: SparkSession, root: str, masks: str | Sequence[str] = ()) -> DataFrame:
-    """Read the JSON dumps under ``root``, each with its relative path as ``object_key``.
+def read_dumps(
+    spark: SparkSession, root: str, quarantine: str, masks: str | Sequence[str] = ()
+) -> DataFrame:
+    """Read a crawl with one dump per file, each with its relative path as ``object_key``.
 
     With ``masks``, in which ``*`` stands for any characters but ``/``, only the files whose whole
-    key matches one of them are read. Fields that a dump lacks are null.
+    key matches one of them are opened. Fields that a dump lacks are null. A file that is not one
+    JSON object, however it is indented, is counted and written to ``quarantine`` with its content.
+    Executors list and open the files, so no single process ever holds their names.
     """
-    require_folder(spark, root)
-    masks = _as_list(masks)
+    return _readable(_parse(_dump_files(spark, root, masks), quarantine))
 
-    def read() -> DataFrame:
-        paths = f"{root}/{any_of(masks)}" if masks else root
-        files = spark.read.json(paths, WALL_DUMP, recursiveFileLookup=True)
-        return files.select(key_under(spark, root).alias("object_key"), "*")
 
-    # A glob also matches folders. The test on the path drops their files before they are opened.
-    return read_or_empty(spark, read, WALL_DUMPS).where(_key_matches(masks))
+def read_dump_lines(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
+    """:func:`read_dumps` for an export in JSON Lines, where each line of a part file is a dump."""
+    lines = spark.read.text(root, recursiveFileLookup=True)
+    bodies = lines.select(key_under(spark, root), F.col("value").cast("binary"))
+    return _readable(_parse(bodies.toDF("object_key", "body"), quarantine))
 
 
-def fetch_dumps(spark: SparkSession, root: str, masks: str | Sequence[str] = ()) -> DataFrame:
-    """:func:`read_dumps` for a crawl with one dump per file and more files than Spark can index.
+def take_in_dumps(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """Store a crawl as ``<output>/dumps`` and ``<output>/unreadable``, and account for each file.
 
-    Executors list and open the files, so no single process ever holds their names.
+    Returns every ``object_key`` with its number of ``posts`` and the first ``outcome`` that applies:
+    ``unreadable``, ``closed`` (no list of posts), ``empty``, ``no_groups`` or ``complete``.
     """
-    require_folder(spark, root)
-    masks = _as_list(masks)
-    prefix = commonprefix([mask.partition("*")[0] for mask in masks])
-    files = read_objects(list_objects(spark, root, prefix).where(_key_matches(masks)), root)
-    unreadable = F.raise_error(F.concat(F.lit("Cannot read "), "object_key"))
-    dump = F.from_json(F.coalesce(F.col("body").cast("string"), unreadable), WALL_DUMP)
-    return files.select("object_key", dump.alias("dump")).select("object_key", "dump.*")
+    files = _parse(_dump_files(spark, root, ()), f"{output}/unreadable")
+    replace_output(_readable(files), f"{output}/dumps")
+    posts = F.array_size("dump.items").cast("bigint")
+    outcome = (
+        F.when(F.isnull("dump"), "unreadable")
+        .when(posts.isNull(), "closed")
+        .when(posts == 0, "empty")
+        .when(F.array_size("dump.groups") > 0, "complete")
+        .otherwise("no_groups")
+    )
+    account = files.select("object_key", outcome.alias("outcome"), posts.alias("posts"))
+    logger.info("Files per outcome: %s", dict(account.groupBy("outcome").count().collect()))
+    return account
 
 
 def discover_fields(spark: SparkSession, path: str) -> DataFrame:
@@ -148,8 +161,26 @@ def pair_value_counts(
     return values.groupBy("field", "value").agg(F.sum("pairs").alias("pairs"))
 
 
-def _as_list(masks: str | Sequence[str]) -> list[str]:
-    return [masks] if isinstance(masks, str) else list(masks)
+def _dump_files(spark: SparkSession, root: str, masks: str | Sequence[str]) -> DataFrame:
+    require_folder(spark, root)
+    masks = [masks] if isinstance(masks, str) else list(masks)
+    prefix = commonprefix([mask.partition("*")[0] for mask in masks])
+    files = read_objects(list_objects(spark, root, prefix).where(_key_matches(masks)), root)
+    return files.withColumn("body", required_body())
+
+
+def _parse(bodies: DataFrame, quarantine: str) -> DataFrame:
+    """``object_key`` and ``dump``, which is null for the bodies that went to ``quarantine``."""
+    parsed = bodies.withColumn("dump", json_object(F.col("body"), WALL_DUMP))
+    stored = materialize(parsed.withColumn("body", F.when(F.isnull("dump"), F.col("body"))), "dumps")
+    unreadable = stored.dropna(subset="body").drop("dump")
+    if count := write_table(unreadable, quarantine).count():
+        logger.warning("Set %d unreadable dumps aside in %s", count, quarantine)
+    return stored.drop("body")
+
+
+def _readable(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("dump")).select("object_key", "dump.*")
 
 
 def _key_matches(masks: list[str]) -> Column:

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.sources.folders import replace_output
@@ -29,18 +30,46 @@ class CsvLayout:
         """Read a file, folder or glob. Fields meet ``schema`` by position, not by header name."""
         return spark.read.schema(schema).options(**self.read_options()).csv(path)
 
+    def read_fields(self, spark: SparkSession, path: str, max_columns: int = 64) -> DataFrame:
+        """Every record as its ``file``, its ``fields``, its file's ``header`` and ``is_header``.
+
+        Files may differ in their columns. A record with more than ``max_columns`` is an error.
+        """
+        positions = [f"_{at}" for at in range(max_columns + 1)]
+        reader = spark.read.schema(", ".join(f"{name} string" for name in positions))
+        records = reader.options(**self.read_options() | {"header": False}).csv(path)
+        too_wide = F.raise_error(f"A CSV file has more than {max_columns} columns")
+        fields = F.when(F.isnull(positions[-1]), F.array(*positions[:-1])).otherwise(too_wide)
+        numbered = records.select(
+            F.col("_metadata.file_path").alias("file"),
+            fields.alias("fields"),
+            F.monotonically_increasing_id().alias("place"),
+        )
+        # Such a file cannot be split, so a window over it asks no more of a task than its scan.
+        in_file = Window.partitionBy("file").orderBy("place")
+        return numbered.select(
+            "file",
+            "fields",
+            F.first("fields").over(in_file).alias("header"),
+            (F.row_number().over(in_file) == 1).alias("is_header"),
+        )
+
     def write(self, rows: DataFrame, path: str, files: int | None = None) -> None:
         """Replace the folder ``path`` with ``rows``.
 
         ``files`` fixes the number of part files, for small results that another tool takes as one.
         """
-        options = self._shared_options() | {
+        options = self.write_options() | ({"maxRecordsPerFile": 0} if files else {})
+        replace_output(rows.repartition(files) if files else rows, path, "csv", **options)
+
+    def write_options(self) -> dict[str, str | bool | int]:
+        """The options that make Spark's CSV writer follow this layout."""
+        return self._shared_options() | {
             "lineSep": "\n",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
-            "maxRecordsPerFile": 0 if files else _RECORDS_PER_FILE,
+            "maxRecordsPerFile": _RECORDS_PER_FILE,
         }
-        replace_output(rows.repartition(files) if files else rows, path, "csv", **options)
 
     def read_options(self) -> dict[str, str | bool]:
         """The options that make Spark's batch or streaming CSV reader follow this layout."""

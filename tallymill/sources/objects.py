@@ -9,6 +9,7 @@ which means what it means to Spark.
 
 import contextlib
 import hashlib
+import os
 import re
 import shutil
 import uuid
@@ -17,7 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import urlsplit
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.python_rows import ROWS_PER_BATCH, map_partitions
@@ -56,13 +57,13 @@ class ObjectStore:
 
     def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
         """The key and size of all that is directly in ``folder``; a folder's key ends in ``/``."""
-        selector = fs.FileSelector((self._root + folder).rstrip("/"), allow_not_found=True)
-        for entry in self._files.get_file_info(selector):
-            key = folder + entry.base_name
-            if entry.type == fs.FileType.File:
-                yield key, entry.size
-            elif entry.type == fs.FileType.Directory and not _UNFINISHED_FOLDER.fullmatch(key):
-                yield f"{key}/", None
+        path = self._root + folder
+        is_mounted = isinstance(self._files, fs.LocalFileSystem)
+        for name, size in _scan_folder(path) if is_mounted else _list_folder(self._files, path):
+            if size is not None:
+                yield folder + name, size
+            elif not _UNFINISHED_FOLDER.fullmatch(folder + name):
+                yield f"{folder}{name}/", None
 
     def open(self, key: str):
         """The stored bytes of ``key`` as a stream, not decompressed whatever its name ends in."""
@@ -138,6 +139,11 @@ def read_objects(keys: DataFrame, location: str) -> DataFrame:
     return _for_each_key(keys, read, "object_key string, body binary", rows_per_batch=16)
 
 
+def required_body() -> Column:
+    """The ``body`` of :func:`read_objects`, failing the job if storage would not give it."""
+    return F.coalesce("body", F.raise_error(F.concat(F.lit("Cannot read "), "object_key")))
+
+
 def fingerprint_objects(keys: DataFrame, location: str) -> DataFrame:
     """``object_key``, ``size_bytes`` and ``sha256`` for each of ``keys``; null where unreadable."""
     store = ObjectStore(keys.sparkSession, location)
@@ -178,6 +184,25 @@ def copy_objects(keys: DataFrame, source: str, target: str) -> DataFrame:
     return materialize(outcomes, "copies")
 
 
+def _scan_folder(path: str) -> Iterator[tuple[str, int | None]]:
+    """The entries of a mounted folder one by one, so that its width takes no memory."""
+    if not os.path.isdir(path):
+        return
+    with os.scandir(path) as entries:
+        for entry in entries:
+            if entry.is_dir():
+                yield entry.name, None
+            elif entry.is_file():
+                yield entry.name, entry.stat().st_size
+
+
+def _list_folder(files: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None]]:
+    """The entries of a remote folder, which ``pyarrow.fs`` hands over only all at once."""
+    for entry in files.get_file_info(fs.FileSelector(path.rstrip("/"), allow_not_found=True)):
+        if entry.type in (fs.FileType.File, fs.FileType.Directory):
+            yield entry.base_name, entry.size if entry.is_file else None
+
+
 def _dealt_out(keys: DataFrame) -> DataFrame:
     """Keys are tiny next to the work they stand for, so even a few of them get every core."""
     tasks = max(keys.sparkSession.sparkContext.defaultParallelism, task_count(keys))

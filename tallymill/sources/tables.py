@@ -42,6 +42,8 @@ TEACHERS = """
     id bigint, full_name string, employments array<struct<position: string, faculty: string>>
 """
 
+TEACHER_MENTIONS = "id bigint, full_name string"
+
 COURSES = "id bigint, full_name string, course string"
 
 TIMETABLE = """
@@ -64,6 +66,7 @@ SCHEMAS = {
     "wall_dumps": WALL_DUMPS,
     "bucket_objects": BUCKET_OBJECTS,
     "teachers": TEACHERS,
+    "teacher_mentions": TEACHER_MENTIONS,
     "courses": COURSES,
     "timetable": TIMETABLE,
     "flat_lines": FLAT_LINES,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sources.folders import replace_output
+from tallymill.sources.objects import ObjectStore, list_objects, read_objects, required_body
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -18,10 +19,16 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path).toDF("text")
 
 
-def read_whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One row, ``file_name`` and ``text``, per UTF-8 file."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select("_metadata.file_name", F.col("value").alias("text"))
+def read_whole_files(spark: SparkSession, location: str, containing: str = "") -> DataFrame:
+    """``object_key`` and ``content`` of every file, at any depth, whose key holds ``containing``.
+
+    Empty and hidden files count. The content is unchanged, or null if it is not valid UTF-8.
+    """
+    if not ObjectStore(spark, location).exists():
+        raise FileNotFoundError("The bucket or folder does not exist")
+    keys = list_objects(spark, location).where(F.col("object_key").contains(containing))
+    content = F.try_validate_utf8(required_body()).alias("content")
+    return read_objects(keys, location).select("object_key", content)
 
 
 def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:

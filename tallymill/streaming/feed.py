@@ -14,6 +14,10 @@ class Feed:
 
     With an ``interval`` such as ``"5 minutes"`` a job keeps running. Without one it works through
     the files that are there and stops; started again, it goes on from its ``checkpoint``.
+
+    With an ``archive`` folder, Spark moves finished files there, so listing stays quick. A job
+    still remembers every file name; to bound that, go on with a new folder and checkpoint from
+    time to time. Any number of feeds may fill the same table, one after another.
     """
 
     folder: str
@@ -22,6 +26,7 @@ class Feed:
     options: Mapping[str, str | bool] = field(default_factory=dict)
     files_per_batch: int = 10_000
     interval: str | None = None
+    archive: str | None = None
 
     def arrivals(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the files that arrive at any depth of the folder, as a stream."""
@@ -32,6 +37,8 @@ class Feed:
             "maxFileAge": "100000d",
             **self.options,
         }
+        if self.archive:
+            options |= {"cleanSource": "archive", "sourceArchiveDir": self.archive}
         return spark.readStream.load(self.folder, self.file_format, schema, **options)
 
     def consume(

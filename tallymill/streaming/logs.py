@@ -6,9 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.times import utc_day, utc_hour_start
 from tallymill.plans.logs import warehouse
-from tallymill.plans.logs.activity import extract_activity, quarantine_dropped_lines
+from tallymill.plans.logs.activity import (
+    activities_of,
+    classify_lines,
+    extract_activity,
+    quarantine_dropped_lines,
+)
 from tallymill.plans.logs.warehouse import EMAIL_DOMAIN, LOG_COLUMNS, LOGS
-from tallymill.session import concurrently
 from tallymill.sources.folders import any_of, append_output, read_or_empty
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.tables import HUB_LOGS
@@ -27,33 +31,35 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
 def append_new_logs(logs: DataFrame, path: str) -> None:
     """Append the distinct rows of ``logs`` that the table at ``path`` lacks.
 
-    The table has a folder per day, and only the days that occur in ``logs`` are read. Repeating
-    an append, even one that stopped halfway, adds just what is still missing.
+    The table has a folder per day, with files in time order. Only the days of ``logs`` are listed,
+    and only its span of time is read, so ``logs`` is read twice and should be stored or cached.
+    Repeating an append, even one that stopped halfway, adds just what is still missing.
     """
-    day = F.coalesce(utc_day(F.col("timestamp")).cast("string"), F.lit("unknown"))
-    dated = logs.withColumn("day", day).persist()
-    try:
-        folders = [f"day={row.day}" for row in dated.select("day").distinct().collect()]
-        if folders:
-            distinct = dated.distinct()
-            stored = read_logs(logs.sparkSession, f"{path}/{any_of(folders)}")
-            # Narrowing the stored rows first lets Spark leave them unshuffled for a small batch.
-            known = _join_whole_rows(stored, distinct, "left_semi")
-            new = _join_whole_rows(distinct, known, "left_anti").hint("rebalance", "day")
-            append_output(new, path, partition_by="day")
-    finally:
-        dated.unpersist()
+    time = F.col("timestamp")
+    dated = logs.withColumn("day", F.coalesce(utc_day(time).cast("string"), F.lit("unknown")))
+    extremes = (F.unix_micros(extreme(time)) for extreme in (F.min, F.max))
+    days, *span = dated.agg(F.collect_set("day"), *extremes).first()
+    if not days:
+        return
+    in_span = time.isNull() | time.between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
+    stored = read_logs(logs.sparkSession, f"{path}/day={any_of(days)}").where(in_span)
+    distinct = dated.distinct()
+    # Narrowing the stored rows first lets Spark leave them unshuffled for a small batch.
+    known = _join_whole_rows(stored, distinct, "left_semi")
+    new = _join_whole_rows(distinct, known, "left_anti").hint("rebalance", "day")
+    append_output(new.sortWithinPartitions("day", time), path, partition_by="day")
 
 
 def ingest_logs(feed: Feed, rules: DataFrame, path: str, quarantine: str) -> StreamingQuery:
     """Append each batch's new activities to ``path``, and its other lines to ``quarantine``."""
 
     def ingest(records: DataFrame, batch_id: str) -> None:
-        concurrently(
-            records.sparkSession,
-            lambda: append_new_logs(warehouse.logs(extract_activity(records, rules)), path),
-            lambda: quarantine_dropped_lines(records, rules, f"{quarantine}/batch={batch_id}"),
-        )
+        lines = classify_lines(records, rules).persist()
+        try:
+            quarantine_dropped_lines(lines, f"{quarantine}/batch={batch_id}")
+            append_new_logs(warehouse.logs(activities_of(lines)), path)
+        finally:
+            lines.unpersist()
 
     return feed.consume(feed.arrivals(rules.sparkSession, HUB_LOGS), ingest)
 

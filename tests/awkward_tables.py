@@ -196,6 +196,7 @@ _DESCRIPTIONS = {
     "mixed": b'[{"name": "x"}, 2]',
     "hole": b'[{"name": "x"}, null]',
     "trailing": b'[{"name": "x"}] and more',
+    "continued": b'[{"name": "x"}],"more":1',
     "quotes": b"[{'name': 'x'}]",
     "latin1": b'[{"name": "\xe9"}]',
 }

@@ -83,6 +83,8 @@ SQL_OF = {
     cells.cells_get: cells_sql.CELLS_OF_ONE_ROW,
     cells.cells_scan: cells_sql.WHOLE_ROWS,
     cells.cells_scan_filter: cells_sql.ROWS_OF_ONE_CITY,
+    cells.cell_table_session: cells_sql.ANSWERS_BEFORE_AND_AFTER_PUTS,
+    buckets.community_member_changes: buckets_sql.MEMBER_CHANGES,
     buckets.latest_snapshots: buckets_sql.LATEST_SNAPSHOTS,
     buckets.community_descriptions: buckets_sql.COMMUNITY_DESCRIPTIONS,
     flatfiles.rating_histogram: flatfiles_sql.RATING_HISTOGRAM,

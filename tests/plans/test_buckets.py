@@ -1,5 +1,6 @@
 import hashlib
 import io
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 
 from tallymill.plans.buckets.descriptions import describe_communities
 from tallymill.plans.buckets.manifest import file_manifest
+from tallymill.plans.buckets.members import track_members
 from tallymill.plans.buckets.sync import sync_buckets
 from tallymill.sources.objects import ObjectStore, list_objects
 from tests.awkward_tables import NEW, OLD
@@ -107,3 +109,31 @@ def test_missing_and_unreadable_descriptions_are_reported(spark, tmp_path):
     assert_same_rows(found, [("a", "A", None, None)])
     reported = spark.read.parquet(problems).select("community", "problem")
     assert_same_rows(reported, [("a-b", "unreadable"), ("c", "missing")])
+
+
+def test_a_flat_folder_is_listed_in_bounded_memory(spark, tmp_path):
+    store = ObjectStore(spark, bucket(tmp_path, {f"{n:0100}": b"" for n in range(5000)}))
+    tracemalloc.start()
+    count = sum(1 for _ in store.entries(""))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 5000 and peak < 100_000
+
+
+def test_member_lists_are_compared_with_the_last_readable_one(spark, tmp_path):
+    # Made up for the test; the lists in the middle are deliberately damaged.
+    damaged = [b"[1, 2", b"[1.0]", b"[9223372036854775808]", b"[null]", b'["1"]', b"[01]", b"[1],"]
+    bodies = [b"[1, 2, 2, -3]", *damaged, b" [4,\n2, 5]\n", b"[ ]"]
+    folders = [f"a-b-2022-11-{day:02}-00-00-00-000000" for day in range(len(bodies) + 1)]
+    files = {f"{folder}/members_a-b.json": body for folder, body in zip(folders, bodies)}
+    root = bucket(tmp_path / "bucket", files | {f"{folders[-1]}/members_a.json": b"[1]"})
+    assert_same_rows(
+        track_members(spark, root, str(tmp_path / "out")),
+        [
+            ("a-b", folders[0], None, 3, None, None),
+            ("a-b", folders[8], folders[0], 3, 2, 2),
+            ("a-b", folders[9], folders[8], 0, 0, 3),
+        ],
+    )
+    problems = [*((folder, "unreadable") for folder in folders[1:8]), (folders[-1], "missing")]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/problems")), problems)

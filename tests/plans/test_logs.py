@@ -8,7 +8,7 @@ import time
 import pytest
 
 from tallymill.plans.logs import export, queries, reports, warehouse
-from tallymill.plans.logs.activity import extract_activity, quarantine_dropped_lines
+from tallymill.plans.logs.activity import classify_lines, extract_activity, quarantine_dropped_lines
 from tallymill.plans.logs.duckdb_sql import ACTIVITY, PARSED_LOG_LINES
 from tallymill.plans.logs.parsing import with_line_fields, with_pod_fields
 from tallymill.plans.logs.rules import SHADOWED_CODES, STOCK_RULES, stock_rules
@@ -100,7 +100,7 @@ def test_dropped_lines_are_kept_with_their_reason(spark, table, tmp_path):
         log_line(380, "too short"): "no_login",
     }
     records = table("hub_logs", [log_record(line) for line in (*reasons, log_line(757, "ann"))])
-    quarantine_dropped_lines(records, table("activity_rules", RULES), str(tmp_path))
+    quarantine_dropped_lines(classify_lines(records, table("activity_rules", RULES)), str(tmp_path))
     stored = spark.read.parquet(str(tmp_path))
     assert_same_rows(stored.select("log", "outcome"), list(reasons.items()))
 
@@ -123,16 +123,20 @@ def test_an_export_holds_just_the_selected_folders(spark, tmp_path):
         record = {"date": folder, "kubernetes": {"host": "n1", "other": 1}, "log": "a;\n"}
         (tree / folder / "records.log").write_text(json.dumps(record))
 
-    def exported(mask):
-        return rows_of(export.export_raw_logs(spark, str(tree), mask, str(tmp_path / "csv")))
+    def exported(mask, root="tree"):
+        places = f"{tmp_path}/csv", f"{tmp_path}/damaged"
+        return rows_of(export.export_raw_logs(spark, f"{tmp_path}/{root}", mask, *places))
 
-    assert len(exported("2023")) == 3
+    # This line is deliberately cut short for the test.
+    (tree / "2023/01/01/08/cut.log").write_text('{"log": "a"')
+    assert len(exported("2023", root="tr*")) == 3
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/damaged").select("line"), [('{"log": "a"',)])
     assert sorted(row[0] for row in exported("2023/*/*/08")) == ["2023/01/01/08", "2023/02/01/08"]
     pod = "Row(container_image=None, host='n1', pod_name=None)"
     assert exported("2022/*/*/*") == [("2022/12/31/23", pod, "a;\n", None, None)]
     assert exported("2024") == []
     with pytest.raises(FileNotFoundError):
-        export.export_raw_logs(spark, str(tmp_path / "mistyped"), "2023", str(tmp_path / "csv"))
+        exported("2023", root="mistyped")
 
 
 @pytest.mark.parametrize("email", ["x' OR '1'='1", "a\\'; --", "${spark.app.name}", ":key {x}"])
@@ -169,3 +173,42 @@ def test_reconciliation_shows_what_one_build_lacks(frame):
             ("events", "out", 0, 1, False),
         ],
     )
+
+
+def test_every_line_of_the_selected_pods_is_accounted_for(spark, tmp_path):
+    # Some lines are deliberately damaged for the test.
+    files = {
+        "hub a+b/2023/01/01/08": '{"log": "a"}\n{"log": "b"\n{}\n',
+        "hub a+b/2023/01/01/09": "[{}]\n{} {}\n",
+        "pod=hub%2Fc/year=2023/month=02/day=03/hour=04": "{}",
+        "hub a+b/2022/01/01/08": "{}",
+        "Hub/2023/01/01/08": "{}",
+    }
+    for folder, text in files.items():
+        (tmp_path / "pods" / folder).mkdir(parents=True)
+        (tmp_path / "pods" / folder / "a.log").write_text(text)
+    expected = [
+        ("hub a+b", datetime.date(2023, 1, 1), 2, 3, 1),
+        ("hub/c", datetime.date(2023, 2, 3), 1, 0, 1),
+    ]
+    for _ in range(2):
+        counts = export.take_in_pod_logs(spark, f"{tmp_path}/pods", "hub*/2023", f"{tmp_path}/out")
+        assert_same_rows(counts, expected)
+    stored = spark.read.parquet(f"{tmp_path}/out/records").select("pod", "log")
+    assert_same_rows(stored, [("hub a+b", "a"), ("hub a+b", None), ("hub/c", None)])
+
+
+def test_stock_rules_find_the_login_in_messages_written_by_hand(spark, table):
+    messages = {
+        257: "Adding user ann to proxy /user/ann/",
+        651: "Creating oauth client hub-user-ann",
+        664: "Server ann is ready",
+        681: "ann's server failed to start in 300 seconds",
+        1143: "User ann: server is slow to stop",
+        1840: "Attempting to create pod jupyter-ann, with timeout 3",
+        1887: "PVC claim-ann already exists",
+        1997: "Deleting pod hub/jupyter-ann",
+    }
+    records = table("hub_logs", [log_record(log_line(*entry)) for entry in messages.items()])
+    found = extract_activity(records, stock_rules(spark)).select("event_code", "login")
+    assert_same_rows(found, [(code, "ann") for code in messages])

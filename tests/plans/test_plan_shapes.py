@@ -90,3 +90,15 @@ def test_counting_pairs_does_not_read_the_texts(plan_of):
 def test_totals_are_delivered_greatest_first(spark, generated_dir, query):
     totals = [row[-1] for row in rows_of(query(spark, generated_dir))]
     assert totals == sorted(totals, key=lambda total: (total is not None, total), reverse=True)
+
+
+@pytest.mark.parametrize(
+    "query", [logs.logs_with_users, logs.log_line_outcomes, logs.event_code_examples]
+)
+def test_reports_with_two_passes_read_stored_rows_instead_of_parsing_again(plan_of, setting, query):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "hub_logs.parquet" not in plan_of(query)
+
+
+def test_a_get_reads_only_the_stored_cells(plan_of):
+    assert not re.search("flat_lines|cell_puts", plan_of(cells.cells_get))

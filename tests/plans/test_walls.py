@@ -29,9 +29,9 @@ def root(tmp_path):
     return str(tmp_path / "dumps")
 
 
-@pytest.fixture(params=[dumps.read_dumps, dumps.fetch_dumps])
-def read(request):
-    return request.param
+@pytest.fixture
+def read(spark, root, tmp_path):
+    return lambda masks=(): dumps.read_dumps(spark, f"{root}/", str(tmp_path / "cut"), masks)
 
 
 @pytest.mark.parametrize(
@@ -44,18 +44,19 @@ def read(request):
         ("c-*/*.json", []),
     ],
 )
-def test_each_file_whose_whole_key_matches_is_read_once(spark, root, read, masks, counts):
-    assert_same_rows(read(spark, root, masks).select("count"), [(n,) for n in counts])
+def test_each_file_whose_whole_key_matches_is_read_once(read, masks, counts):
+    assert_same_rows(read(masks).select("count"), [(n,) for n in counts])
 
 
-def test_files_in_a_folder_that_matches_the_mask_are_not_opened(spark, root):
-    # Made up for the test: opening this deliberately damaged file would fail the read.
+def test_files_in_a_folder_that_matches_the_mask_are_not_opened(spark, root, read, tmp_path):
+    # Made up for the test: opening this deliberately damaged file would quarantine it.
     Path(root, "a-1/walls/broken.json.gz").write_bytes(b"not gzip")
-    assert_same_rows(dumps.read_dumps(spark, f"{root}/", "a-1/wall*").select("count"), [(1,)])
+    assert_same_rows(read("a-1/wall*").select("count"), [(1,)])
+    assert spark.read.parquet(str(tmp_path / "cut")).isEmpty()
 
 
-def test_a_post_counts_once_per_mention_of_a_group(spark, root):
-    counts = dumps.posts_per_group(dumps.read_dumps(spark, root))
+def test_a_post_counts_once_per_mention_of_a_group(read):
+    counts = dumps.posts_per_group(read())
     assert_same_rows(counts, [(GROUP["name"], GROUP["type"], 2 * 2 + 1)])
 
 
@@ -66,13 +67,37 @@ def test_discovered_fields_keep_digits_in_text_apart_from_numbers(spark, root):
     assert "items[].views.count" not in fields
 
 
-def test_dumps_may_lack_any_field(spark, root, read, tmp_path):
-    posts = dumps.write_posts(read(spark, root), str(tmp_path / "posts"))
+def test_dumps_may_lack_any_field(read, tmp_path):
+    posts = dumps.write_posts(read(), str(tmp_path / "posts"))
     assert_same_rows(posts, [(datetime.datetime(2022, 11, 9, 13, 20), "x", 2, 1, 1), (None,) * 5])
 
 
 def test_posts_from_json_match_their_sql(spark, data_dir, tmp_path):
     files = str(tmp_path / "json")
     read_table(spark, data_dir, "wall_dumps").drop("object_key").write.json(files)
-    posts = dumps.write_posts(dumps.read_dumps(spark, files), str(tmp_path / "posts"))
+    stored = dumps.read_dump_lines(spark, files, str(tmp_path / "cut"))
+    posts = dumps.write_posts(stored, str(tmp_path / "posts"))
     assert_matches_sql(posts, data_dir, POSTS)
+
+
+def test_every_file_of_a_crawl_is_accounted_for(spark, root, tmp_path):
+    whole = json.dumps(FILES["a-1/wall_1.json"], indent=2).encode()
+    # These bodies are deliberately damaged for the test.
+    damaged = [whole[:-1], whole * 2, whole + b"," + whole, whole + b"]", b"[%b]" % whole]
+    damaged += [b"", b"null", b"7", b"{'count': 1}", b'{"name": "\xe9"}']
+    bad = {f"_hidden/{number}.json": body for number, body in enumerate(damaged)}
+    Path(root, "_hidden").mkdir()
+    for key, body in (bad | {"_hidden/.indented": whole, "none": b'{"items": []}\n'}).items():
+        Path(root, key).write_bytes(body)
+    expected = [
+        ("a-1/wall_1.json", "complete", 2),
+        ("a-1/walls/wall_2.json", "no_groups", 1),
+        ("b-1/wall_3.json", "complete", 1),
+        ("b-1/closed.json", "closed", None),
+        ("_hidden/.indented", "complete", 2),
+        ("none", "empty", 0),
+    ]
+    account = dumps.take_in_dumps(spark, root, str(tmp_path / "out"))
+    assert_same_rows(account, expected + [(key, "unreadable", None) for key in bad])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/unreadable")), list(bad.items()))
+    assert spark.read.parquet(str(tmp_path / "out/dumps")).count() == len(expected)

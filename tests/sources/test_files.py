@@ -57,9 +57,13 @@ def test_line_numbers_start_at_1_and_rise_across_splits(spark, tmp_path, setting
 
 
 def test_whole_files_are_read_as_utf8(spark, tmp_path):
-    text = "один\n\\n два\n"
-    (tmp_path / "a.txt").write_bytes(text.encode())
-    assert_same_rows(text_files.read_whole_files(spark, str(tmp_path)), [("a.txt", text)])
+    texts = {"a.txt": "\ufeffодин\r\n\\n два\n", "_deep/.empty.txt": ""}
+    (tmp_path / "_deep").mkdir()
+    for key, text in (texts | {"a.TXT": "other case"}).items():
+        (tmp_path / key).write_bytes(text.encode())
+    (tmp_path / "latin1.txt").write_bytes(b"\xe9")
+    found = text_files.read_whole_files(spark, str(tmp_path), containing=".txt")
+    assert_same_rows(found, [*texts.items(), ("latin1.txt", None)])
 
 
 def test_keys_with_tabs_and_returns_survive(spark, frame, tmp_path):

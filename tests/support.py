@@ -9,16 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.sources.tables import SCHEMAS
-
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with one view per input table of ``data_dir``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
