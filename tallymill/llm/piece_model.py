@@ -1,14 +1,16 @@
 """A SentencePiece model file as the arrays that matching and decoding need."""
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from tallymill.llm.tokenizing import split_words
+
 SPACE_MARK = "▁"
 
 # Field numbers and enumeration values of the SentencePiece model format.
@@ -68,11 +70,13 @@ class PieceModel:
         matchable = [at for at in every_id if kinds[at] == _NORMAL and left[at]]
         plain = [texts[at].replace(SPACE_MARK, " ") for at in matchable]
         spelled = [f"<0x{byte:02X}>" for byte in range(256)] if _BYTE in kinds else []
+        # A run of unknown characters is one piece, which could span words like any other.
+        knows_boundaries = library.unk_id() not in library.encode("a,a.a!a\na")
         return cls(
             serialized=serialized,
             is_bpe=model_type == _BPE,
             adds_prefix=bool(normalizer.get(_ADDS_PREFIX, True)),
-            keeps_words_apart=not any(re.search("[^ ] ", text) for text in plain),
+            keeps_words_apart=knows_boundaries and len(split_words(pa.array(plain))[0]) == len(plain),
             unknown_id=library.unk_id(),
             scores=np.array(scores),
             characters=np.array([len(text) for text in texts]),

@@ -4,11 +4,11 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -20,7 +20,8 @@ _NEW_BYTES_AT_ONCE = 1 << 18
 _LIBRARY_BYTES_AT_ONCE = 1 << 12
 _WORDS_AT_ONCE = 1 << 18
 _REMEMBERED_WORDS = 800_000
-_PROBE_WORDS = ("It's", " of", " the", "  Übung,\nno.", " 12", " \n\t(a)", " b", " ")
+# A text with every kind of word boundary, to see whether a tokenizer looks across them.
+_PROBE = "It's of the  Übung,\nno. 12 \n\t(a) e.g. example.com,and so.\n\nEnd!! b\r\n c "
 
 
 def tokenizer_path(name: str) -> str:
@@ -36,11 +37,34 @@ def checksums(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.array([zlib.crc32(data[a:b]) for a, b in zip(edges, edges[1:])], np.int64)
 
 
+def split_words(texts: pa.Array, within_texts: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """The non-empty words that make up ``texts``, and the bounds of each text among them.
+
+    A word starts at a space or line feed that follows anything but white space, and at a comma,
+    full stop or exclamation mark that follows an ASCII letter. No byte is copied or left out.
+    """
+    text, bounds = flat(texts)
+    is_cut = np.zeros(len(text) + 1, bool)
+    if within_texts:
+        before, own = text[:-1], text[1:]
+        is_cut[1:-1] = ((own == ord(" ")) | (own == ord("\n"))) & (before > ord(" "))
+        # White space beyond ASCII is two bytes that start with C2, or three with E1 to E3.
+        is_cut[2:-1] &= text[:-2] != 0xC2
+        is_cut[3:-1] &= (text[:-3] < 0xE1) | (text[:-3] > 0xE3)
+        after_letter = (before | 0x20) - ord("a") < 26
+        is_cut[1:-1] |= after_letter & ((own == ord(",")) | (own == ord(".")) | (own == ord("!")))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(text)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words, np.searchsorted(cuts, bounds)
+
+
 class WordCache:
     """Encodes texts word by word, and remembers the ids of a bounded number of words.
 
-    A word starts at a space that follows anything but white space. ``encode_words`` maps UTF-8
-    words to lists of ids. If a token may span words, turn ``split`` off: a text is then one word.
+    ``encode_words`` maps the words of :func:`split_words` to lists of ids. If a token may span
+    words, turn ``split`` off: a text is then one word.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.Array], split: bool = True) -> None:
@@ -51,11 +75,8 @@ class WordCache:
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of ``texts``, which holds no null, for a few texts at a time."""
         for part in in_portions(texts, _TEXT_BYTES_AT_ONCE):
-            text, bounds = flat(part)
-            cuts = _word_bounds(text, bounds) if self._split else np.unique(bounds)
-            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(text)]
-            entries = self._look_up(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
-            first_words = np.searchsorted(cuts, bounds)
+            words, first_words = split_words(part, self._split)
+            entries = self._look_up(words)
             for rows in portions(first_words, _WORDS_AT_ONCE):
                 edges = first_words[rows.start : rows.stop + 1]
                 ids, per_word = flat(self._ids.take(entries[edges[0] : edges[-1]]))
@@ -84,48 +105,64 @@ class TextTokenizer:
     def load(cls, spark: SparkSession, path: str, end_id: int) -> "TextTokenizer":
         """Read a tokenizer file on this machine. Executors get a copy; they need no such file."""
         definition = Path(path).read_text("utf-8")
-        tokenizer = _parse(definition)
-        whole = tokenizer.encode("".join(_PROBE_WORDS), add_special_tokens=False).ids
-        by_word = _encode_words(tokenizer, pa.array(_PROBE_WORDS)).flatten().to_pylist()
-        size = max(end_id, *tokenizer.get_vocab().values()) + 1
+        words = _WordEncoder(definition)
+        whole = words.tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        by_word = words.encode(split_words(pa.array([_PROBE]))[0]).flatten().to_pylist()
+        size = max(end_id + 1, words.vocabulary_size)
         return cls(spark.sparkContext.broadcast(definition), end_id, size, whole == by_word)
 
     def encode(
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For batches of (doc_id, text): ids of documents, all their tokens, and their bounds."""
-        encode_words = partial(_encode_words, _parse(self.definition.value))
-        cache = WordCache(encode_words, self.keeps_words_apart)
+        cache = WordCache(_WordEncoder(self.definition.value).encode, self.keeps_words_apart)
         for batch in batches:
             done = 0
             for encoded in cache.encode(batch["text"]):
                 ids, bounds = flat(encoded)
                 ended = np.insert(ids, bounds[1:], self.end_id)
-                yield batch["doc_id"].slice(done, len(encoded)), ended, bounds + np.arange(len(bounds))
+                doc_ids = batch["doc_id"].slice(done, len(encoded))
+                yield doc_ids, ended, bounds + np.arange(len(bounds))
                 done += len(encoded)
 
 
-def _parse(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, sizes = [], []
-    for part in in_portions(words.cast(pa.large_string()), _LIBRARY_BYTES_AT_ONCE):
-        encoding = tokenizer.encode(part.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(part)))
-    return lists(np.array(ids, np.int32), bounds_of(np.concatenate(sizes)))
+class _WordEncoder:
+    """Asks the library for the ids of many separate words.
 
+    It is nearly twice as fast on running text as on a list of words. So plain words, a space and
+    letters, are encoded as one text and told apart by the tokens that open or close a word.
+    """
 
-def _word_bounds(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    is_cut = np.zeros(len(text) + 1, bool)
-    is_cut[1:-1] = (text[1:] == ord(" ")) & (text[:-1] > ord(" "))
-    # White space beyond ASCII is two bytes that start with C2, or three that start with E1 to E3.
-    is_cut[2:-1] &= text[:-2] != 0xC2
-    is_cut[3:-1] &= (text[:-3] < 0xE1) | (text[:-3] > 0xE3)
-    is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
+    def __init__(self, definition: str) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab().items()
+        self.vocabulary_size = max(at for _, at in vocabulary) + 1
+        self._opens, self._closes = np.zeros((2, self.vocabulary_size), bool)
+        self._opens[[at for token, at in vocabulary if token.startswith(("Ġ", "▁"))]] = True
+        self._closes[[at for token, at in vocabulary if token.endswith("</w>")]] = True
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of the UTF-8 ``words``."""
+        words = words.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(words, r"\A \pL+\z").to_numpy(False)
+        parts = [
+            encode(part.to_pylist())
+            for encode, chosen in ((self._as_text, is_plain), (self._as_list, ~is_plain))
+            for part in in_portions(words.filter(chosen), _LIBRARY_BYTES_AT_ONCE)
+        ]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _as_text(self, words: list[str]) -> pa.ListArray:
+        (encoding,) = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        seams = np.flatnonzero(self._closes[ids[:-1]] | self._opens[ids[1:]]) + 1
+        if len(seams) != len(words) - 1:
+            return self._as_list(words)
+        return lists(ids, np.concatenate([[0], seams, [len(ids)]]))
+
+    def _as_list(self, words: list[str]) -> pa.ListArray:
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
+        return lists(np.array(encoding.ids, np.int32), bounds_of(sizes))

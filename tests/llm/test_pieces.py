@@ -45,7 +45,7 @@ def test_the_query_gives_the_ids_of_the_library(spark, small_dir, small_texts, l
 
 def test_random_text_gives_the_ids_of_the_library(frame, model, library):
     pieces = [library.id_to_piece(at).replace("▁", " ") for at in range(259, 32_000, 7)]
-    odd = [*" " * 9, *"aae=-.▁\n\t\0é字😀\U000e0001", " " * 15, "<s>", "<0x41>", "----"]
+    odd = [*" " * 9, *"aae=-.,!\r▁\n\t\0é字😀\U000e0001", " " * 15, "<s>", "<0x41>", "----"]
     texts = frame(random_texts(pieces, 1500) + random_texts(odd, 1500), "text string")
     for text, ids, lossless in rows_of(encode_pieces(texts, model)):
         assert list(ids) == library.encode(text), text

@@ -63,7 +63,7 @@ def test_a_damaged_block_is_refused():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark, vocabulary, name):
-    parts = [*"aZ9'.é́ΣİЖ字😀\0\n\t\x1c\x85\xa0 　", *[" "] * 9, "'s", "<|endoftext|>"]
+    parts = [*"aaZZ9'.,!\ré́ΣİЖ字😀\0\n\t\x1c\x85\xa0 　", *[" "] * 9, "'s", "<|endoftext|>"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
     cached = TextTokenizer.load(spark, vocabulary(name), end_id=1)
