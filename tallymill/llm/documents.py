@@ -35,7 +35,7 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
 def pick(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``KEY`` in ``keys``."""
     key, copy = unique_name("key"), unique_name("copy")
-    # Spark drops further copies before the shuffle, and the join reuses that shuffle.
+    # Spark drops further copies of a row before it shuffles for the window.
     numbered = docs.withColumn(key, F.struct(*key_columns())).withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(key))
     )

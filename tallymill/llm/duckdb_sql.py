@@ -1,4 +1,4 @@
-"""DuckDB statements of the results that SQL can express, by brute force; tests compare with them."""
+"""The results that SQL can state, by brute force in DuckDB; tests compare with them."""
 
 EMBEDDING_COMPONENTS = """
 WITH RECURSIVE usable AS (

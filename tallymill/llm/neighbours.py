@@ -14,6 +14,7 @@ a quadratic number of links; their comparisons are shared among tasks in tiles.
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,9 @@ class NeighbourDescent:
         graph = missed = None
         for attempt in range(self.attempts):
             proposals = self._plant_trees(nodes, attempt)
-            graph = store(self._merge(proposals.unionByName(missed) if attempt else proposals, graph))
+            if missed is not None:
+                proposals = proposals.unionByName(missed)
+            graph = store(self._merge(proposals, graph))
             while True:
                 graph = store(self._merge(self._introduce(nodes, graph, store), graph))
                 if graph.where(is_link & F.col("fresh")).isEmpty():
@@ -134,7 +137,7 @@ class NeighbourDescent:
         return leaves.withColumns(unlisted).mapInArrow(compare_leaves, _EDGES)
 
     def _merge(self, proposals: DataFrame, graph: DataFrame | None) -> DataFrame:
-        """The new lists. An entry is ``fresh`` once; ``bar`` is the cosine that a newcomer needs."""
+        """The new lists. An entry is ``fresh`` once; ``bar`` is the cosine a newcomer needs."""
         edges = proposals.withColumn("fresh", F.lit(True))
         if graph is not None:
             edges = edges.union(graph.select(*proposals.columns, F.lit(False)))
@@ -169,7 +172,8 @@ class NeighbourDescent:
             for batch, bounds in whole_groups(batches, TILE):
                 yield from self._compare(batch, bounds)
 
-        return tiles.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(compare_tiles, _EDGES)
+        gathered = tiles.repartition(*TILE).sortWithinPartitions(*TILE)
+        return gathered.mapInArrow(compare_tiles, _EDGES)
 
     def _compare(self, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Within each group, the links and the nearest pairs that would improve a list."""
@@ -196,14 +200,13 @@ class NeighbourDescent:
         """The mean share of a sampled node's true links that were found, and the edges missed."""
         drawn = nodes.orderBy(F.xxhash64(F.lit(seed), "label", "vector")).limit(self.audit_nodes)
         in_order = drawn.toArrow().sort_by([(name, "ascending") for name in _SPACE])
-        sample = nodes.sparkSession.sparkContext.broadcast(
-            dict(space for batch in in_order.combine_chunks().to_batches() for space in _spaces(batch))
-        )
+        spaces = chain.from_iterable(map(_spaces, in_order.combine_chunks().to_batches()))
+        sample = nodes.sparkSession.sparkContext.broadcast(dict(spaces))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             step = max(1, _NUMBERS_AT_ONCE // self.audit_nodes)
-            blocks = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
-            for space, (others, unit) in (space for block in blocks for space in _spaces(block)):
+            blocks = (rows[at : at + step] for rows in batches for at in range(0, len(rows), step))
+            for space, (others, unit) in chain.from_iterable(map(_spaces, blocks)):
                 if space in sample.value:
                     queries, query_unit = sample.value[space]
                     cosine = query_unit @ unit.T

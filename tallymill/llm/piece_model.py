@@ -54,7 +54,8 @@ class PieceModel:
         trainer, normalizer = (
             dict(_fields(dict(sections).get(number, b""))) for number in (_TRAINER, _NORMALIZER)
         )
-        kinds = [dict(_fields(body)).get(_PIECE_TYPE, _NORMAL) for n, body in sections if n == _PIECE]
+        pieces = (dict(_fields(body)) for number, body in sections if number == _PIECE)
+        kinds = [piece.get(_PIECE_TYPE, _NORMAL) for piece in pieces]
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError(f"{path} is not a unigram or BPE model with spaces as prefixes")
@@ -72,11 +73,12 @@ class PieceModel:
         spelled = [f"<0x{byte:02X}>" for byte in range(256)] if _BYTE in kinds else []
         # A run of unknown characters is one piece, which could span words like any other.
         knows_boundaries = library.unk_id() not in library.encode("a,a.a!a\na")
+        words, _ = split_words(pa.array(plain))
         return cls(
             serialized=serialized,
             is_bpe=model_type == _BPE,
             adds_prefix=bool(normalizer.get(_ADDS_PREFIX, True)),
-            keeps_words_apart=knows_boundaries and len(split_words(pa.array(plain))[0]) == len(plain),
+            keeps_words_apart=knows_boundaries and len(words) == len(plain),
             unknown_id=library.unk_id(),
             scores=np.array(scores),
             characters=np.array([len(text) for text in texts]),

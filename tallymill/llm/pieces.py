@@ -49,7 +49,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         normalize = SentencePieceProcessor(model_proto=own.serialized).normalize
         cache = WordCache(partial(segment_words, own), own.keeps_words_apart)
         surfaces = pa.array(own.surfaces, pa.binary())
-        for texts in (part for batch in batches for part in in_portions(batch, _TEXT_BYTES_AT_ONCE)):
+        for texts in (part for rows in batches for part in in_portions(rows, _TEXT_BYTES_AT_ONCE)):
             plain = [normalize(text.as_py()).replace(SPACE_MARK, " ") for text in texts]
             for ids in cache.encode(pa.array(plain, pa.string())):
                 same = pc.equal(_decode(ids, surfaces, own.adds_prefix), texts[: len(ids)])
@@ -67,7 +67,8 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     Null or empty ``ids`` give an empty text. An id that is null or not in the vocabulary counts as
     the unknown piece, and bytes that form no character become U+FFFD.
     """
-    shared, adds_prefix = rows.sparkSession.sparkContext.broadcast(model.surfaces), model.adds_prefix
+    shared = rows.sparkSession.sparkContext.broadcast(model.surfaces)
+    adds_prefix = model.adds_prefix
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -211,4 +212,6 @@ def _decode(ids: pa.ListArray, surfaces: pa.Array, adds_prefix: bool) -> pa.Arra
     data, mark = content.tobytes(), SPACE_MARK.encode()
     prefix = mark if adds_prefix else b""
     marked = (data[a:b].removeprefix(prefix) for a, b in pairwise(offsets[bounds].tolist()))
-    return pa.array([text.replace(mark, b" ").decode(errors="replace") for text in marked], pa.string())
+    return pa.array(
+        [text.replace(mark, b" ").decode(errors="replace") for text in marked], pa.string()
+    )

@@ -14,7 +14,9 @@ _PERSONAL = {
         "~~~~~~## at ~~~~ dot ~~~",
         "~.~~~~~~ @ ~~~~~~~.~~~",
     ),
-    "ip": ("2%%%:%%%:%%%%:%%%%:%%%%:%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%%", "fe80::%%%%:%%%%:%%:%%%%"),
+    "ip": (
+        "2%%%:%%%:%%%%:%%%%:%%%%:%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%%", "fe80::%%%%:%%%%:%%:%%%%"
+    ),
     "card": ("4##############!", "5###.####.####.###!", "4### #### #### ###!", "37## ###### ####!"),
     "phone": (
         "(###) ###-####",
@@ -28,7 +30,9 @@ _PERSONAL = {
     ),
 }
 # Formats that are personal only after a word that says so.
-_AMBIGUOUS = {"card": ("4### #### #### ####", "5###############"), "phone": ("##########", "###-####")}
+_AMBIGUOUS = {
+    "card": ("4### #### #### ####", "5###############"), "phone": ("##########", "###-####")
+}
 _IMPERSONAL = (
     "20##-0#-1#",
     "1#.0#.20##",
@@ -80,9 +84,9 @@ def planted_examples(docs: DataFrame, count: int = 6000, passages: int = 500) ->
             F.substring("passage", 1, half), F.lit(" "), F.coalesce(lead, _neighbour("left", "{} "))
         ).alias("before"),
         _filled(shape).alias("value"),
-        F.concat(_neighbour("right", " {}"), F.lit(" "), F.substring("passage", half + 1, half)).alias(
-            "after"
-        ),
+        F.concat(
+            _neighbour("right", " {}"), F.lit(" "), F.substring("passage", half + 1, half)
+        ).alias("after"),
     )
     check_digit = F.pmod(-luhn_sum(F.concat(digits_of(F.col("value")), F.lit("0"))), 10)
     value = F.replace("value", F.lit("!"), check_digit.cast("string"))

@@ -18,7 +18,7 @@ _ROWS_PER_TASK = 50_000
 
 @dataclass(frozen=True)
 class SpanModel:
-    """``margin`` is SQL over ``candidate.features``. A kind without a threshold is never accepted."""
+    """``margin`` is SQL over ``candidate.features``. A kind needs a threshold to be accepted."""
 
     margin: str
     thresholds: dict[str, float]
@@ -44,7 +44,9 @@ def fit_span_model(
     least cost, where a missed span costs ``miss_cost`` and a needless redaction 1.
     """
     proposed = annotated.select(
-        "spans", F.xxhash64("text").alias("draw"), F.explode(propose(whole_text())).alias("candidate")
+        "spans",
+        F.xxhash64("text").alias("draw"),
+        F.explode(propose(whole_text())).alias("candidate"),
     )
     candidate = F.col("candidate")
     is_true = F.exists(
@@ -92,5 +94,5 @@ def _calibrate(held_out: DataFrame, margin: str, miss_cost: float) -> dict[str,
         F.sum("gain").over(downward).alias("gain"),
         ((F.col("margin") + below) / 2).alias("threshold"),
     )
-    best = cuts.where("gain > 0").groupBy("kind").agg(F.max(F.struct("gain", "threshold"))["threshold"])
-    return dict(sorted(best.collect()))
+    best = F.max(F.struct("gain", "threshold"))["threshold"]
+    return dict(sorted(cuts.where("gain > 0").groupBy("kind").agg(best).collect()))

@@ -40,10 +40,10 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
             part = F.substring(wide, start + 1, F.greatest(end - start, F.lit(0)))
             return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
 
-        tagged = F.transform(
-            spans,
-            lambda span, at: F.concat(text_before(at), F.lit("["), F.upper(span["kind"]), F.lit("]")),
-        )
+        def tag(span: Column) -> Column:
+            return F.format_string("[%s]", F.upper(span["kind"]))
+
+        tagged = F.transform(spans, lambda span, at: F.concat(text_before(at), tag(span)))
         return F.concat(F.array_join(tagged, ""), text_before(F.size(spans)))
 
     # In UTF-32 a part is cut out at once; in UTF-8 every cut would walk the text from its start.

@@ -70,7 +70,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     docs = _read(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(0))
     filters = language.learn_languages(docs.where(fold != 0))
-    return language.identify_language(docs, filters).select("doc_id", "held_out", "lang_pred", "score")
+    found = language.identify_language(docs, filters)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     ratios = quality.learn_ratios(docs, _read(spark, data_dir, "labels").where("quality = 1"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality.judge_quality(docs, ratios).select("doc_id", *counts, "base_failed", "kept", "score")
+    judged = quality.judge_quality(docs, ratios)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "score")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ class _Mixture:
         return (self._bonus[0] + self._bonus[1] + self._below[-1]).astype(np.uint64)
 
     def find(self, target: np.ndarray) -> np.ndarray:
-        """The ids whose intervals hold ``target``. A bonus lies at the start of its id's interval."""
+        """The ids whose intervals hold ``target``. A bonus opens its id's interval."""
         if self._owner is None:
             every_id = np.arange(self._vocabulary, dtype=np.min_scalar_type(self._vocabulary))
             self._owner = np.repeat(every_id, self._frequency)

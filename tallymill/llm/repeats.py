@@ -110,7 +110,7 @@ def _lone_runs(texts: DataFrame, window: int) -> DataFrame:
 def _excerpts(
     texts: DataFrame, lone: DataFrame, window: int, anchor_limit: int, store: Store
 ) -> DataFrame:
-    """The distinct excerpts of the runs that are not ``lone``; one with a single copy has a place."""
+    """The distinct excerpts of the runs that are not ``lone``; a single copy has a place."""
     settled = lone.select(F.struct(*KEY).alias("key"), F.col("unique.start").alias("settled"))
     pending = texts.join(settled, F.struct(*KEY) == F.col("key"), "left").select(
         *texts.columns, F.coalesce("settled", F.array()).alias("settled"), F.expr("1L AS copies")

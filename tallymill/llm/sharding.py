@@ -1,4 +1,4 @@
-"""Shards that each hold the corpus's mixture of sources, by proportional stratified interleaving."""
+"""Shards with the corpus's own mixture of sources, by proportional stratified interleaving."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def assign_shards(
 def write_shards(
     docs: DataFrame, path: str, shards: int, seed: int = 0, stratum: str = "source"
 ) -> None:
-    """Write one Parquet folder ``shard=<n>`` per shard; each file holds a range of slots in order."""
+    """Write one Parquet folder ``shard=<n>`` per shard; a file holds a range of slots."""
     assigned = assign_shards(docs, shards, seed, stratum)
     in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     replace_output(in_order, path, partition_by="shard")

@@ -59,7 +59,9 @@ def write_tokens(
         for documents in _in_blocks(tokenizer.encode(batches), block_tokens):
             ids, bounds = flat(documents["ids"])
             block = encode_block(documents["doc_id"], ids, bounds, tokenizer.vocabulary_size)
-            yield pa.record_batch({"position": [position], "n_tokens": [len(ids)], "block": [block]})
+            yield pa.record_batch(
+                {"position": [position], "n_tokens": [len(ids)], "block": [block]}
+            )
             position += len(ids)
 
     texts = docs.select(*key_columns(), whole_text().alias("text"))
@@ -78,7 +80,8 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     """
     blocks = spark.read.schema(f"{_BLOCKS}, part int").parquet(path)
     totals = sorted(blocks.groupBy("part").agg(F.sum("n_tokens")).collect())
-    part_starts = dict(zip((part for part, _ in totals), bounds_of([n for _, n in totals]).tolist()))
+    starts = bounds_of([total for _, total in totals]).tolist()
+    part_starts = {part: start for (part, _), start in zip(totals, starts)}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +136,7 @@ def _checksum(content: bytes) -> bytes:
 def _in_blocks(
     encoded: Iterator[tuple[pa.Array, np.ndarray, np.ndarray]], limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup documents into batches of (doc_id, ids) that come as close to ``limit`` as they can."""
+    """Regroup documents into batches of (doc_id, ids) that come close to ``limit`` ids."""
     held, size = [], 0
     for doc_ids, ids, bounds in encoded:
         held.append(pa.record_batch({"doc_id": doc_ids, "ids": lists(ids, bounds)}))

@@ -14,7 +14,9 @@ _SYLLABLES = {
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """``words`` random words from the syllables of a language."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(_SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices(_SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words)
+    )
 
 
 def awkward_rows() -> list[tuple]:

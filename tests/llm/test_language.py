@@ -58,7 +58,9 @@ def test_awkward_rows(awkward):
 
 
 def test_ties_and_unknown_scripts_go_to_the_first_language(frame):
-    twins = frame([("b", "same words"), ("a", "same words"), (None, "ωψ")], "lang string, text string")
+    twins = frame(
+        [("b", "same words"), ("a", "same words"), (None, "ωψ")], "lang string, text string"
+    )
     found = identify_language(twins, learn_languages(twins)).select("lang_pred", "score")
     assert_same_rows(found, [("a", 1.0), ("a", 1.0), ("a", 0.0)])
     with pytest.raises(ValueError, match="more than 1"):
@@ -68,4 +70,6 @@ def test_ties_and_unknown_scripts_go_to_the_first_language(frame):
 def test_nothing_to_learn_from(no_documents, frame):
     filters = learn_languages(no_documents)
     assert rows_of(identify_language(no_documents, filters)) == []
-    assert rows_of(identify_language(frame([("a",)], "text string"), filters)) == [("a", "und", 0.0)]
+    assert rows_of(identify_language(frame([("a",)], "text string"), filters)) == [
+        ("a", "und", 0.0)
+    ]

@@ -27,7 +27,9 @@ def brute_force_pieces(rows, path):
 def count_sequences(packed):
     """Check that every sequence is filled without gaps or overflow, and count them."""
     filled = defaultdict(int)
-    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+    for sequence, offset, length in sorted(
+        rows_of(packed.select("sequence_id", "offset", "length"))
+    ):
         assert offset == filled[sequence] and offset + length <= 1024
         filled[sequence] += length
     assert list(filled) == list(range(len(filled)))

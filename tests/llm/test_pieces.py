@@ -27,7 +27,9 @@ def write_unigram_model(path, pieces):
     with open(path, "wb") as file:
         for text, score, kind in [("<unk>", 0, 2), *pieces]:
             data = text.encode()
-            body = struct.pack(f"<BB{len(data)}sBfBB", 0x0A, len(data), data, 0x15, score, 0x18, kind)
+            body = struct.pack(
+                f"<BB{len(data)}sBfBB", 0x0A, len(data), data, 0x15, score, 0x18, kind
+            )
             file.write(bytes([0x0A, len(body)]) + body)
     return str(path)
 

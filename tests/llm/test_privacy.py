@@ -46,7 +46,9 @@ def model(spark):
 def redact(frame, model):
     def run(texts):
         docs = frame(list(enumerate(texts)), "doc_id long, text string")
-        return [text for _, text in sorted(rows_of(redact_personal_data(docs.repartition(2), model)))]
+        return [
+            text for _, text in sorted(rows_of(redact_personal_data(docs.repartition(2), model)))
+        ]
 
     return run
 
@@ -64,7 +66,9 @@ def test_the_query_matches_brute_force(spark, small_dir, small_texts):
 
 def test_certain_spans_match_the_plain_patterns_on_random_text(frame, model):
     draw = random.Random(0)
-    parts = [*"ab..@@+-- ()_%é😀\n", "1", "0", "25", "256", "007", "1.2", "a@b.c", "4111111111111111"]
+    parts = [
+        *"ab..@@+-- ()_%é😀\n", "1", "0", "25", "256", "007", "1.2", "a@b.c", "4111111111111111"
+    ]
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(600)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "+1 (555) 010-9999", "+4111111111111111@a.b"]
     docs = frame([(text,) for text in texts], "text string").repartition(4)

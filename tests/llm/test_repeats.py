@@ -41,7 +41,9 @@ def test_the_cover_has_every_difference():
 def test_buckets_form_the_suffix_array(runs):
     text = b"x" + b"".join(unit * count for unit, count in runs)
     buckets = SuffixSorter(np.frombuffer(text, np.uint8)).buckets(np.arange(len(text)), 100)
-    assert np.concatenate(list(buckets)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+    assert np.concatenate(list(buckets)).tolist() == sorted(
+        range(len(text)), key=lambda i: text[i:]
+    )
 
 
 def test_buckets_stay_small_when_all_suffixes_tie():
@@ -51,7 +53,9 @@ def test_buckets_stay_small_when_all_suffixes_tie():
 
 def test_the_query_matches_brute_force(spark, small_dir, small_texts):
     expected = []
-    for (doc_id, _), (data, spans, parts) in zip(small_texts, brute_force(dict(small_texts).values())):
+    for (doc_id, _), (data, spans, parts) in zip(
+        small_texts, brute_force(dict(small_texts).values())
+    ):
         kept = b"".join(parts)
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(data), len(data) - len(kept), len(spans), digest))
@@ -84,7 +88,9 @@ def test_a_repeat_needs_the_full_length_within_one_document(frame):
 @pytest.mark.parametrize("width", [1, 24])
 def test_splitting_overfull_anchors_changes_nothing(frame, width):
     line = "All rights reserved by nobody"
-    rows = [(n, f"{prose(n, 6)} {line[n % 9 :]} {prose(-n - 1, 6)}{chr(33 + n)}") for n in range(90)]
+    rows = [
+        (n, f"{prose(n, 6)} {line[n % 9 :]} {prose(-n - 1, 6)}{chr(33 + n)}") for n in range(90)
+    ]
     found = find_repeats(frame(rows, "doc_id long, text string"), width, 300, bucket_size=64)
     assert_same_rows(found.select("doc_id", "repeats"), expected_spans(rows, width))
 
