@@ -20,7 +20,7 @@ def is_one_value(text: Column) -> Column:
 
 
 def json_object(text: Column, fields: str) -> Column:
-    """A struct of the DDL ``fields`` if all of ``text`` is one UTF-8 JSON object; otherwise null."""
+    """A struct of the DDL ``fields`` if all of ``text`` is one UTF-8 JSON object; else null."""
     text = F.try_validate_utf8(text)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))

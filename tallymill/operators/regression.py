@@ -45,7 +45,9 @@ def hold_out(rows: DataFrame, share: float, folds: int, seed: int) -> DataFrame:
     the input's order and files do not matter. Store the result before using it twice.
     """
     identity = F.xxhash64(F.lit(seed), *(name for name in rows.columns if name != "label"))
-    numbered = number_within(rows.withColumn("_identity", identity), "_identity", "_copy", ["label"])
+    numbered = number_within(
+        rows.withColumn("_identity", identity), "_identity", "_copy", ["label"]
+    )
     # Dealing the shuffled rows out in turn keeps the folds equal in size.
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
     return (
@@ -59,7 +61,7 @@ def hold_out(rows: DataFrame, share: float, folds: int, seed: int) -> DataFrame:
 
 
 def tune(estimator: Estimator, settings: Sequence[dict[str, Any]], rows: DataFrame) -> Tuning:
-    """Choose among ``settings`` by mean RMSE over each ``fold`` with rows; the earlier wins ties."""
+    """Choose among ``settings`` by mean RMSE over each filled ``fold``; the earlier wins ties."""
     grid = [{estimator.getParam(name): value for name, value in each.items()} for each in settings]
     folds = sorted(fold for (fold,) in rows.select("fold").distinct().collect())
     if len(folds) < 2:

@@ -19,14 +19,18 @@ def member_changes(listing: DataFrame, objects: DataFrame, output: str) -> DataF
 
     ``listing`` has all keys, and ``objects`` the ``body`` of at least the lists. A list is compared
     with its community's previous readable one. A snapshot whose list is ``missing``, or
-    ``unreadable`` as a JSON array of 64-bit integers, is skipped and named in ``<output>/problems``.
+    ``unreadable`` as an array of 64-bit integers, is skipped and named in ``<output>/problems``.
     """
     files = objects.where(_is_member_list()).select(_folder(), _ids(F.col("body")).alias("ids"))
     lists = materialize(files, "member_lists")
     snapshots = listing.select(_folder()).dropna().distinct()
-    checked = snapshots.join(lists.select("folder", F.isnull("ids").alias("failed")), "folder", "left")
+    checked = snapshots.join(
+        lists.select("folder", F.isnull("ids").alias("failed")), "folder", "left"
+    )
     problem = F.when(F.col("failed"), "unreadable").when(F.isnull("failed"), "missing")
-    replace_output(checked.select("folder", problem.alias("problem")).dropna(), f"{output}/problems")
+    replace_output(
+        checked.select("folder", problem.alias("problem")).dropna(), f"{output}/problems"
+    )
 
     readable = lists.dropna(subset="ids")
     in_turn = Window.partitionBy("community").orderBy("folder")

@@ -56,7 +56,9 @@ def cell_table_session(
         cells = table.read()
         got = get_rows(cells, row_keys).withColumn("request", F.lit("get"))
         scanned = cells_where(cells, "city", "", city).withColumn("request", F.lit("scan"))
-        return got.unionByName(scanned).select(F.lit(phase).alias("phase"), "request", *cells.columns)
+        return got.unionByName(scanned).select(
+            F.lit(phase).alias("phase"), "request", *cells.columns
+        )
 
     loaded = answers("loaded")
     merge_puts(table, read_table(spark, data_dir, "cell_puts"))

@@ -50,7 +50,7 @@ def read_dump_lines(spark: SparkSession, root: str, quarantine: str) -> DataFram
 def take_in_dumps(spark: SparkSession, root: str, output: str) -> DataFrame:
     """Store a crawl as ``<output>/dumps`` and ``<output>/unreadable``, and account for each file.
 
-    Returns every ``object_key`` with its number of ``posts`` and the first ``outcome`` that applies:
+    Returns every ``object_key`` with its number of ``posts`` and its first fitting ``outcome``:
     ``unreadable``, ``closed`` (no list of posts), ``empty``, ``no_groups`` or ``complete``.
     """
     files = _parse(_dump_files(spark, root, ()), f"{output}/unreadable")
@@ -172,7 +172,9 @@ def _dump_files(spark: SparkSession, root: str, masks: str | Sequence[str]) -> D
 def _parse(bodies: DataFrame, quarantine: str) -> DataFrame:
     """``object_key`` and ``dump``, which is null for the bodies that went to ``quarantine``."""
     parsed = bodies.withColumn("dump", json_object(F.col("body"), WALL_DUMP))
-    stored = materialize(parsed.withColumn("body", F.when(F.isnull("dump"), F.col("body"))), "dumps")
+    stored = materialize(
+        parsed.withColumn("body", F.when(F.isnull("dump"), F.col("body"))), "dumps"
+    )
     unreadable = stored.dropna(subset="body").drop("dump")
     if count := write_table(unreadable, quarantine).count():
         logger.warning("Set %d unreadable dumps aside in %s", count, quarantine)

@@ -57,7 +57,9 @@ class Database:
         for table in tables:
             file_system, marker = resolve(self.spark, f"{self.location}/{table}/{SUCCESS_MARKER}")
             if file_system.exists(marker):
-                self.rebuild(table, "dropped boolean", from_records(self.spark, [], "dropped boolean"))
+                self.rebuild(
+                    table, "dropped boolean", from_records(self.spark, [], "dropped boolean")
+                )
             self._unregister(table)
 
     def append(self, table: str, rows: DataFrame) -> None:

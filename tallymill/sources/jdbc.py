@@ -43,10 +43,12 @@ class SqlDatabase:
         if url := settings.pop("url", None):
             return cls(url, settings)
         if not is_local(spark):
-            raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
+            raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach")
         return cls.embedded(embedded_name)
 
-    def append_checked(self, table: str, rows: DataFrame, limits: Constraints, quarantine: str) -> int:
+    def append_checked(
+        self, table: str, rows: DataFrame, limits: Constraints, quarantine: str
+    ) -> int:
         """Add the ``rows`` within ``limits`` to an existing table, and return their number.
 
         The others go to ``quarantine``. The table's definition and rows are left alone, so an

@@ -110,7 +110,7 @@ class KeyedTable:
         return later >= oldest or len(live) >= _MOST_LIVE_FOLDERS
 
     def _live(self) -> list[_Write]:
-        """The last snapshot and the writes after it. The noted generation may lag, or be missing."""
+        """The last snapshot and the writes after it. The noted generation may lag or be lost."""
         noted = read_note(self.spark, f"{self.path}/_generation")
         if not noted:
             markers = matching_paths(self.spark, f"{self.path}/{_GENERATION}*/*/{SUCCESS_MARKER}")

@@ -41,7 +41,9 @@ def test_copies_of_one_row_span_several_sorted_partitions(values):
 
 
 def test_rows_are_numbered_within_their_key(frame):
-    expected = [("hot", -copy, copy) for copy in range(2500)] + [("", 0, 0), ("", 0, 1), ("x", 7, 0)]
+    expected = [("hot", -copy, copy) for copy in range(2500)] + [
+        ("", 0, 0), ("", 0, 1), ("x", 7, 0)
+    ]
     rows = frame([row[:2] for row in expected], "key string, n int")
     assert_same_rows(ranking.number_within(rows, "key", "copy", [F.desc("n")]), expected)
 

@@ -29,5 +29,7 @@ def test_a_search_without_terms_finds_nothing(names):
 def test_surnames_that_are_short_or_lose_a_vowel(frame):
     found = ["Кравец", "Цой", "Цоем", "Стрелец", "Волчок", "Орёл", "Коломиец"]
     names = frame(list(zip([*found, "Кравцов", "Цо", "Орлов"])), "name string")
-    matches = search_russian_names(names, "name", "о Кравце и Цое, Стрельце, Волчке, Орле, Коломийце")
+    matches = search_russian_names(
+        names, "name", "о Кравце и Цое, Стрельце, Волчке, Орле, Коломийце"
+    )
     assert_same_rows(matches.select("name"), list(zip(found)))

@@ -28,7 +28,9 @@ def jobs(*positions):
     return [{"position": position} for position in positions]
 
 
-FIRST, GROWN, COPY = item(1, WORDS, 5, 1, 2), item(1, WORDS, 5, 3, 6), item(2, "b", 9, None, 6, "copy")
+FIRST, GROWN, COPY = item(1, WORDS, 5, 1, 2), item(1, WORDS, 5, 3, 6), item(
+    2, "b", 9, None, 6, "copy"
+)
 TABLES = {
     "wall_dumps": [
         (f"a-{OLD}/walls/wall_owner_id_7.json", 2, None, [GROUP, {}], [FIRST, COPY]),
@@ -37,7 +39,9 @@ TABLES = {
     ],
     "teachers": [(1, "A", jobs("b", "b", "a")), (1, "A", jobs("a")), (2, "B", [*jobs("b"), None])],
     "courses": [(1, None, "x"), (1, None, "x"), (None, None, "y"), (3, None, "z")],
-    "teacher_mentions": [(1, "с Жилавцем и Тумреновым"), (2, "Жилавец"), (3, "Жилавецкой"), (4, None)],
+    "teacher_mentions": [
+        (1, "с Жилавцем и Тумреновым"), (2, "Жилавец"), (3, "Жилавецкой"), (4, None)
+    ],
     "hub_logs": [
         ("d", None, log_line(1, "late"), "b", None),
         ("d", None, log_line(1, "z"), "b", "1"),

@@ -29,7 +29,9 @@ def test_a_dataset_delivered_again_replaces_only_its_own_rows(spark, table, tmp_
             quotes.write.parquet(f"{tmp_path}/in/{name}", mode="overwrite")
         return archive.import_datasets(spark, f"{tmp_path}/in", mask, f"{tmp_path}/archive")
 
-    assert deliver("q_*", {"q_1": "AA", "q_2": "B", "q_2 %": "C", "Q_3": "D"}) == ["q_1", "q_2", "q_2 %"]
+    assert deliver("q_*", {"q_1": "AA", "q_2": "B", "q_2 %": "C", "Q_3": "D"}) == [
+        "q_1", "q_2", "q_2 %"
+    ]
     assert deliver("q_2*", {"q_2": "E", "q_2 %": ""}) == ["q_2", "q_2 %"]
     assert deliver("q_?", {}) == []
     stored = archive.read_imported(spark, f"{tmp_path}/archive").select("dataset", "base_symbol")

@@ -105,7 +105,9 @@ def test_a_foreign_table_is_appended_to_by_name_and_read_in_parallel(spark, fram
     frame([(None, "first")], "n bigint, name string").write.jdbc(target.url, "theirs")
     rows = [(None, n) for n in range(-40, 40)] + [("too long", 1)]
     limits = Constraints(max_length={"name": 5})
-    added = target.append_checked("theirs", frame(rows, "name string, n bigint"), limits, str(tmp_path))
+    added = target.append_checked(
+        "theirs", frame(rows, "name string, n bigint"), limits, str(tmp_path)
+    )
     stored = target.read_table(spark, "theirs")
     assert_same_rows(stored, [(None, "first"), *((n, None) for n in range(-40, 40))])
     assert added == 80 and largest_share(stored) < 0.2
