@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.times import utc_day, utc_hour_start
+from tallymill.functions.times import utc_hour_start
 from tallymill.plans.logs import warehouse
 from tallymill.plans.logs.activity import (
     activities_of,
@@ -13,7 +13,7 @@ from tallymill.plans.logs.activity import (
     quarantine_dropped_lines,
 )
 from tallymill.plans.logs.warehouse import EMAIL_DOMAIN, LOG_COLUMNS, LOGS
-from tallymill.sources.folders import any_of, append_output, read_or_empty
+from tallymill.sources.day_folders import DayFolders
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.tables import HUB_LOGS
 from tallymill.streaming.feed import Feed
@@ -23,31 +23,28 @@ USER_DIMENSION = "login string, name string, email string, activities bigint, la
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that :func:`append_new_logs` stored at ``path``, which may be a glob of days."""
-    reader = spark.read.schema(LOGS).option("recursiveFileLookup", True)
-    return read_or_empty(spark, lambda: reader.parquet(path), LOGS)
+    """The rows that :func:`append_new_logs` stored at ``path``."""
+    return DayFolders(spark, path, LOGS).read()
 
 
 def append_new_logs(logs: DataFrame, path: str) -> None:
     """Append the distinct rows of ``logs`` that the table at ``path`` lacks.
 
-    The table has a folder per day, with files in time order. Only the days of ``logs`` are listed,
-    and only its span of time is read, so ``logs`` is read twice and should be stored or cached.
+    The table is a :class:`DayFolders`, so small files get merged. Only the days of ``logs`` are
+    listed, and only its span of time is read; ``logs`` is read twice and should be cached.
     Repeating an append, even one that stopped halfway, adds just what is still missing.
     """
-    time = F.col("timestamp")
-    dated = logs.withColumn("day", F.coalesce(utc_day(time).cast("string"), F.lit("unknown")))
+    table, time = DayFolders(logs.sparkSession, path, LOGS), F.col("timestamp")
     extremes = (F.unix_micros(extreme(time)) for extreme in (F.min, F.max))
-    days, *span = dated.agg(F.collect_set("day"), *extremes).first()
+    days, *span = logs.agg(F.collect_set(table.day()), *extremes).first()
     if not days:
         return
     in_span = time.isNull() | time.between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
-    stored = read_logs(logs.sparkSession, f"{path}/day={any_of(days)}").where(in_span)
-    distinct = dated.distinct()
+    stored = table.read(days).where(in_span)
+    distinct = logs.distinct()
     # Narrowing the stored rows first lets Spark leave them unshuffled for a small batch.
     known = _join_whole_rows(stored, distinct, "left_semi")
-    new = _join_whole_rows(distinct, known, "left_anti").hint("rebalance", "day")
-    append_output(new.sortWithinPartitions("day", time), path, partition_by="day")
+    table.append(_join_whole_rows(distinct, known, "left_anti"), days)
 
 
 def ingest_logs(feed: Feed, rules: DataFrame, path: str, quarantine: str) -> StreamingQuery:

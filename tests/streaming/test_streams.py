@@ -128,6 +128,22 @@ def test_crawled_files_are_keyed_by_their_path_however_old_they_are(spark, path,
     assert_same_rows(posts.read().select("post_id", "snapshot"), [(1, NEW), (2, OLD)])
 
 
+def test_finished_files_move_to_the_archive(spark, table, setting, path, tmp_path):
+    setting("spark.sql.streaming.fileSource.cleaner.numThreads", "0")
+    arrivals, archive = tmp_path / "arrivals", tmp_path / "archive"
+    puts = [(str(key), "city", "", "Town", key) for key in range(3)]
+    for put in puts:
+        table("cell_puts", [put]).coalesce(1).write.parquet(str(arrivals), mode="append")
+    feed = Feed(str(arrivals), str(tmp_path / "progress"), files_per_batch=1, archive=str(archive))
+    stored = cell_table(spark, path)
+    for _ in range(2):
+        cells.apply_puts(feed, stored).awaitTermination()
+    assert_same_rows(stored.read(), puts)
+    # Spark moves the files of a batch when the next one begins.
+    waiting, moved = (len(list(folder.rglob("part-*.parquet"))) for folder in (arrivals, archive))
+    assert waiting <= 1 and waiting + moved == len(puts)
+
+
 def test_a_second_feed_adds_to_the_table_and_may_keep_running(spark, table, rules, path, tmp_path):
     counts = logs.hourly_counts_table(spark, path)
     for name in ("first", "second"):
