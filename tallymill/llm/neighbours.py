@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import flat, group_bounds, whole_groups
 from tallymill.llm.components import with_component_ids, with_roots
+from tallymill.llm.sampling import draw
 from tallymill.llm.tiles import TILE, in_tiles
 from tallymill.llm.workspace import Store, workspace
 from tallymill.operators.joins import lookup_join
@@ -198,7 +199,7 @@ class NeighbourDescent:
         self, nodes: DataFrame, links: DataFrame, seed: int, store: Store
     ) -> tuple[float, DataFrame]:
         """The mean share of a sampled node's true links that were found, and the edges missed."""
-        drawn = nodes.orderBy(F.xxhash64(F.lit(seed), "label", "vector")).limit(self.audit_nodes)
+        drawn = draw(nodes, self.audit_nodes, F.xxhash64(F.lit(seed), "label", "vector"))
         in_order = drawn.toArrow().sort_by([(name, "ascending") for name in _SPACE])
         spaces = chain.from_iterable(map(_spaces, in_order.combine_chunks().to_batches()))
         sample = nodes.sparkSession.sparkContext.broadcast(dict(spaces))

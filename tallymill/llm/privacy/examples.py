@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.documents import whole_text
 from tallymill.llm.privacy.candidates import OTHER_CUES, PERSONAL_CUES, digits_of, luhn_sum
+from tallymill.llm.sampling import draw
 
 # In these formats, # is a digit, % a hexadecimal digit, ~ a letter and ! a Luhn check digit.
 _PERSONAL = {
@@ -66,8 +67,8 @@ def planted_examples(docs: DataFrame, count: int = 6000, passages: int = 500) ->
     """
     cases = _cases()
     middle = F.greatest((F.length(whole_text()) / 2).cast("int"), F.lit(1))
-    texts = docs.select("text").orderBy(F.xxhash64("text")).limit(passages)
-    drawn = texts.select(F.substring(whole_text(), middle, _PASSAGE_CHARACTERS).alias("passage"))
+    passage = F.substring(whole_text(), middle, _PASSAGE_CHARACTERS).alias("passage")
+    drawn = draw(docs.select(F.xxhash64("text").alias("lot"), passage), passages, F.col("lot"))
     pool = drawn.agg(F.sort_array(F.array_append(F.collect_list("passage"), ""))).scalar()
     chosen = docs.sparkSession.range(count, numPartitions=4).select(
         "id",
