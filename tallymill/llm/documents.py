@@ -33,14 +33,21 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def pick(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``KEY`` in ``keys``."""
-    key, copy = unique_name("key"), unique_name("copy")
+    """One row of ``docs`` for each row of ``keys``, which holds no ``KEY`` twice.
+
+    The window and the join use the same null-free columns, so the texts are shuffled only once.
+    """
+    names, copy = [unique_name(part) for part in ("no_id", *KEY)], unique_name("copy")
+
+    def without_nulls(doc_id: Column, text_hash: Column) -> dict[str, Column]:
+        return dict(zip(names, [doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), text_hash]))
+
     # Spark drops further copies of a row before it shuffles for the window.
-    numbered = docs.withColumn(key, F.struct(*key_columns())).withColumn(
-        copy, F.row_number().over(Window.partitionBy(key).orderBy(key))
+    numbered = docs.withColumns(without_nulls(*key_columns())).withColumn(
+        copy, F.row_number().over(Window.partitionBy(*names).orderBy(*names))
     )
-    wanted = keys.select(F.struct(*KEY).alias(key))
-    return numbered.where(F.col(copy) == 1).join(wanted, key, "left_semi").drop(key, copy)
+    wanted = keys.withColumns(without_nulls(*map(F.col, KEY))).select(*names)
+    return numbered.where(F.col(copy) == 1).join(wanted, names).drop(*names, copy)
 
 
 def _text_or_empty() -> Column:

@@ -7,14 +7,16 @@ import xxhash
 
 from tallymill.llm import queries
 from tallymill.llm.components import with_roots
+from tallymill.llm.documents import key_columns, pick
 from tallymill.llm.simhash import (
     cell_masks,
     drop_near_duplicates,
     link_fingerprints,
     near_duplicates,
 )
+from tallymill.sources.scratch import materialize
 from tests.llm.corpus import awkward_texts, least_reachable
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def fingerprint(text):
@@ -55,6 +57,14 @@ def test_one_row_of_each_component_stays(awkward):
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in ids])
 
 
+def test_picking_rows_shuffles_each_side_once(awkward, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = materialize(awkward)
+    picked = pick(docs, materialize(docs.select(*key_columns()).distinct()))
+    assert physical_plan(picked).count("Exchange") == 2
+    assert_same_rows(picked, docs.distinct())
+
+
 @pytest.mark.parametrize("reach", [0, 4])
 def test_a_crowded_cell_is_split_without_losing_a_link(frame, reach):
     draw = random.Random(reach)
