@@ -25,10 +25,11 @@ WITH texts AS (
         regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
         list_filter(split(whole, chr(10)), lambda x: regexp_matches(x, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
+), placed AS (
+    SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-        unnest(list_transform(range(1, len(words) - 1), lambda i: words[i:i + 2])) AS three
-    FROM texts
+    SELECT doc_id, place, [word, lead(word) OVER text, lead(word, 2) OVER text] AS three
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY three[3] IS NOT NULL
 ), repeated AS (
     SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
 ), covered AS (
