@@ -7,21 +7,28 @@ but per n-gram and against a fixed threshold instead of by resampling. No text i
 """
 
 import math
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import let
 from tallymill.llm.documents import whole_text
+from tallymill.llm.sampling import draw
 from tallymill.sources.scratch import unique_name
 
 WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL = r"[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 
+# Java looks a class of listed characters up in one step; a class of ranges is several times slower.
+_BLANKS = "".join(rf"\x{code:02X}" for code in range(ord(" ") + 1))
+_PUNCTUATION = "".join(rf"\{mark}" for mark in string.punctuation)
 # Runs of ASCII punctuation are tokens of their own, since markup debris is what marks junk.
-_TOKEN = r"[^\x00-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"
+_TOKEN = f"[^{_BLANKS}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 _WINDOW_WORDS = 3
+_POSITION_BITS = 31
 
 
 def learn_ratios(
@@ -39,10 +46,16 @@ def learn_ratios(
     rare n-grams weigh next to nothing. Without trusted text, all ratios are 0.
     """
     ids = trusted.select("doc_id").dropna().distinct()
-    drawn = ids.orderBy(F.xxhash64("doc_id")).limit(max_trusted).withColumn("trusted", F.lit(True))
+    drawn = draw(ids, max_trusted, F.xxhash64("doc_id")).withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left")
-    features = marked.select("trusted", F.explode(_ngram_buckets(buckets)).alias("bucket"))
-    counts = features.groupBy("bucket").agg(F.count("trusted"), F.count("*")).collect()
+    # With a row per token the hashing is compiled; within an array it would be interpreted.
+    split = marked.select("trusted", _tokens().alias("all"))
+    pairs = F.arrays_zip("all", F.slice("all", 2, F.size("all")))
+    tokens = split.select("trusted", F.inline(pairs).alias("own", "next"))
+    grams = _ngram_buckets(F.hash("own"), F.when(F.isnotnull("next"), F.hash("next")), buckets)
+    features = tokens.select("trusted", F.stack(F.lit(2), *grams).alias("bucket"))
+    per_bucket = features.dropna(subset="bucket").groupBy("bucket")
+    counts = per_bucket.agg(F.count("trusted"), F.count("*")).collect()
     trusted_share = sum(row[1] for row in counts) / max(1, sum(row[2] for row in counts))
     ratios = [0.0] * buckets
     for bucket, in_trusted, in_raw in counts:
@@ -66,11 +79,17 @@ def judge_quality(
     """
     # One text literal is folded into a constant array; a literal per bucket would be slow to plan.
     table = F.split(F.lit(",".join(f"{ratio:.5f}" for ratio in ratios)), ",").cast("array<double>")
-    score = let(
-        _ngram_buckets(len(ratios)),
-        lambda grams: F.aggregate(grams, F.lit(0.0), lambda total, gram: total + table[gram])
-        / F.greatest(F.size(grams), F.lit(1)),
-    )
+
+    def both_ratios(own: Column, following: Column) -> Column:
+        unigram, bigram = _ngram_buckets(own, following, len(ratios))
+        return table[unigram] + F.coalesce(table[bigram], F.lit(0.0))
+
+    def mean_ratio(hashes: Column) -> Column:
+        per_token = F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), both_ratios)
+        total = F.aggregate(per_token, F.lit(0.0), lambda a, b: a + b)
+        return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+
+    score = let(F.transform(_tokens(), lambda token: F.hash(token)), mean_ratio)
     words = F.col("n_words")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     judged = with_text_statistics(docs).withColumns({"base_failed": failed, "score": score})
@@ -86,50 +105,73 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     """
     words, windows = unique_name("words"), unique_name("windows")
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
+    without_symbols = reduce(F.replace, map(F.lit, SYMBOLS), whole_text())
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(whole_text(), F.lit(SYMBOL)),
+        "n_symbols": F.octet_length(whole_text()) - F.octet_length(without_symbols),
         "n_dup_lines": let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
-        "n_repeat_words": _words_in_repeats(F.col(windows)),
+        "n_repeat_words": let(F.col(words), lambda own: _words_in_repeats(own, F.col(windows))),
     }
+    # A later filter inlines these columns, so loops reach them only through ``let``.
     return (
-        docs.withColumn(words, F.regexp_extract_all(whole_text(), F.lit(WORD), 0))
-        .withColumn(windows, _sorted_windows(F.col(words)))
+        docs.withColumn(words, _words())
+        .withColumn(windows, F.sort_array(let(F.col(words), _hashed_windows)))
         .withColumns({name: count.cast("long") for name, count in counts.items()})
         .drop(words, windows)
     )
 
 
-def _ngram_buckets(buckets: int) -> Column:
-    """The hash bucket of every token and of every pair of neighbouring tokens."""
+def _words() -> Column:
+    """The matches of ``WORD``. Splitting at one character needs no regular expression engine."""
+    return F.array_remove(F.split(F.regexp_replace(whole_text(), r"[\x09-\x0D]", " "), " "), "")
 
-    def unigrams_and_bigrams(hashes: Column) -> Column:
-        later = F.slice(hashes, 2, F.size(hashes))
-        return F.concat(
-            F.transform(hashes, lambda own: F.pmod(own, buckets)),
-            F.transform(later, lambda own, at: F.pmod(F.hash(hashes[at], own), buckets)),
-        )
 
-    tokens = F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), unigrams_and_bigrams)
+def _tokens() -> Column:
+    return F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)
+
+
+def _ngram_buckets(own: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """From token hashes, the bucket of a token and that of its pair with the next one, if any."""
+    pair = F.when(following.isNotNull(), F.pmod(F.hash(own, following), buckets))
+    return F.pmod(own, buckets), pair
+
 
+def _window(words: Column, at: Column) -> list[Column]:
+    return [words[at + later if later else at] for later in range(_WINDOW_WORDS)]
 
-def _sorted_windows(words: Column) -> Column:
-    """Every window's words and position, sorted so that equal windows are neighbours."""
+
+def _hashed_windows(words: Column) -> Column:
+    """Numbers with a window's hash in their high bits and its position in the low ones."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
 
-    def window(first: Column, at: Column) -> Column:
-        rest = (words[at + later] for later in range(1, _WINDOW_WORDS))
-        return F.struct(F.concat_ws(" ", first, *rest).alias("words"), at.alias("at"))
+    def packed(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, at)), _POSITION_BITS) + at
+
+    return F.transform(firsts, packed)
+
+
+def _with_twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of ``ordered`` whose ``key`` equals that of a neighbour."""
+
+    def select(items: Column) -> Column:
+        return F.filter(
+            items,
+            lambda own, at: key(own).isin(*(key(F.get(items, at + step)) for step in (-1, 1))),
+        )
+
+    return let(ordered, select)
+
 
-    return F.sort_array(F.transform(firsts, window))
+def _words_in_repeats(words: Column, hashed_windows: Column) -> Column:
+    """The sorted hashes rule out most windows; the words themselves decide on the others."""
 
+    def spelled_out(packed: Column) -> Column:
+        at = packed.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, at)).alias("words"), at.alias("at"))
 
-def _words_in_repeats(windows: Column) -> Column:
-    def has_twin(own: Column, at: Column) -> Column:
-        before, after = (F.get(windows, at + step)["words"] for step in (-1, 1))
-        return (own["words"] == before) | (own["words"] == after)
+    suspects = _with_twins(hashed_windows, lambda packed: F.shiftright(packed, _POSITION_BITS))
+    repeated = _with_twins(F.sort_array(F.transform(suspects, spelled_out)), lambda own: own.words)
 
     def covered(starts: Column) -> Column:
         new_words = F.transform(
@@ -137,4 +179,6 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    return let(F.sort_array(F.filter(windows, has_twin)["at"]), covered)
+    # Used twice, the windows stay a column of their own, whose sort Spark compiles.
+    count = let(F.sort_array(repeated["at"]), covered)
+    return F.when(F.size(hashed_windows) > 1, count).otherwise(0)

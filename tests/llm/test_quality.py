@@ -1,5 +1,6 @@
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,8 @@ import pytest
 
 from tallymill.llm import duckdb_sql, queries
 from tallymill.llm.quality import judge_quality, learn_ratios, with_text_statistics
+from tallymill.sources.scratch import materialize
+from tests.llm.corpus import prose
 from tests.llm.sql import rows_from_sql
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -69,6 +72,13 @@ def test_awkward_rows(awkward, tmp_path):
     assert None not in dict(rows_of(judged.select("kept", "score")))
 
 
+def test_filtering_on_the_verdict_does_not_split_a_text_once_per_word(frame):
+    rows = [(1, prose(1, 20_000)), (2, f"{prose(2, 100)} " * 200)]
+    docs, began = materialize(frame(rows, "doc_id long, text string")), time.monotonic()
+    assert rows_of(judge_quality(docs, [0.0]).where("kept").select("doc_id")) == [(1,)]
+    assert time.monotonic() - began < 30
+
+
 def test_without_trusted_documents_only_the_rules_decide(awkward, no_documents):
     ratios = learn_ratios(awkward, no_documents)
     assert set(ratios) == set(learn_ratios(no_documents, awkward)) == {0.0}
