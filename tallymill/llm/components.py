@@ -4,6 +4,7 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of links never grows, and a chain of n nodes takes about log n steps.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,16 @@ def with_component_ids(rooted: DataFrame, id_column: str) -> DataFrame:
     return led.withColumn("component_id", F.coalesce("component_id", id_column))
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find on many pairs at once; every entry of the result points straight at its root."""
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+    return roots
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link to that end's own least neighbour."""
     parents = links.groupBy("node").agg(F.min("root").alias("parent")).toDF("root", "parent")

@@ -7,14 +7,17 @@ finds no further link. A list whose entries are all links is *saturated* and gro
 link. Saturated lists with the same least member are pooled, so the members of a dense cluster meet
 once and not once per member. An exact search for a sample of nodes audits the recall.
 
-Work is linear in the nodes plus the links. Distinct vectors that are all linked to each other have
-a quadratic number of links; their comparisons are shared among tasks in tiles.
+Distinct vectors that are all linked to each other have a quadratic number of links, which no list
+should hold. A node whose list outgrows a limit is *crowded* and leaves the descent. It keeps a few
+*ties* to the nodes around it, and ``crowds`` counts the links of each such region exactly without
+listing them. So the graph stays linear in the nodes, and no link is given up for that.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import flat, group_bounds, whole_groups
 from tallymill.llm.components import with_component_ids, with_roots
+from tallymill.llm.crowds import NUMBERS_AT_ONCE, count_links, spanning_ties, unit_vectors
 from tallymill.llm.sampling import draw
 from tallymill.llm.tiles import TILE, in_tiles
 from tallymill.llm.workspace import Store, workspace
@@ -32,19 +36,30 @@ from tallymill.operators.ranking import top_k_per_group
 log = logging.getLogger(__name__)
 
 _SPACE = ("label", "dimension")
-_EDGES = "node long, other long, cosine double"
+_EDGES = "node long, other long, cosine double, tie boolean"
+_TRUE_LINKS = "node long, other long, cosine double, links long"
 _BELOW_ANY_COSINE = -2.0
-_NUMBERS_AT_ONCE = 1 << 20
+
+
+class _Block(NamedTuple):
+    """Nodes of one label and dimension. A node outside all regions is a region of its own."""
+
+    nodes: np.ndarray
+    regions: np.ndarray
+    unit: np.ndarray
 
 
 @dataclass(frozen=True)
 class NeighbourDescent:
     """Finds the pairs of vectors with the same label and a cosine of at least ``threshold``.
 
-    ``neighbours`` is the length of a list that is not saturated. Each attempt plants ``trees``
-    trees with leaves of ``block_rows`` nodes, descends, and audits a new sample of ``audit_nodes``
-    nodes, the only data that is collected or broadcast. Attempts go on until the audit finds
-    ``min_recall`` of the true links; if ``attempts`` do not suffice, that is an error.
+    ``neighbours`` is the length of a list that is not saturated. A node with more links than
+    ``longest_list`` is crowded, and its region is compared in blocks of ``crowd_rows`` nodes.
+
+    Each attempt plants ``trees`` trees with leaves of ``block_rows`` nodes, descends, and audits a
+    new sample of ``audit_nodes`` nodes, the only data that is collected or broadcast. Attempts go
+    on until the audit finds ``min_recall`` of the true links; if ``attempts`` do not suffice, that
+    is an error.
     """
 
     threshold: float = 0.98
@@ -54,6 +69,8 @@ class NeighbourDescent:
     audit_nodes: int = 2000
     min_recall: float = 0.98
     attempts: int = 12
+    longest_list: int = 64
+    crowd_rows: int = 8192
 
     def near_duplicates(self, vectors: DataFrame) -> DataFrame:
         """One row per row of (vec_id, embedding, label), with its links and component.
@@ -72,9 +89,8 @@ class NeighbourDescent:
         extra = {"node": F.monotonically_increasing_id(), "dimension": F.size("vector")}
         with workspace(vectors.sparkSession) as store:
             nodes = store(copies.withColumns(extra))
-            links, recall = self._find_links(nodes.drop("count"), store)
-            partners = links.join(nodes.select(F.col("node").alias("other"), "count"), "other")
-            degrees = partners.groupBy("node").agg(F.sum("count").alias("partners"))
+            links, recall = self._find_links(nodes, store)
+            degrees = links.groupBy("node").agg(F.sum("partners").alias("partners"))
             n_links = F.col("count") - 1 + F.coalesce("partners", F.lit(0))
             counted = nodes.join(degrees, "node", "left").select(
                 "label", "vector", "node", n_links.alias("n_links")
@@ -89,27 +105,63 @@ class NeighbourDescent:
             F.lit(recall).alias("audited_recall"),
         )
 
+    @property
+    def _reach(self) -> float:
+        """The least cosine of two vectors that are both linked to a third."""
+        return 2 * max(self.threshold, 0) ** 2 - 1
+
     def _find_links(self, nodes: DataFrame, store: Store) -> tuple[DataFrame, float]:
-        """Every link in both directions, and the audited recall."""
-        is_link = F.col("cosine") >= self.threshold
+        """Rows as :func:`count_links` gives them, but for all nodes, and the audited recall."""
+        vectors = nodes.drop("count")
         graph = missed = None
         for attempt in range(self.attempts):
-            proposals = self._plant_trees(nodes, attempt)
+            proposals = self._plant_trees(vectors, attempt)
             if missed is not None:
-                proposals = proposals.unionByName(missed)
-            graph = store(self._merge(proposals, graph))
-            while True:
-                graph = store(self._merge(self._introduce(nodes, graph, store), graph))
-                if graph.where(is_link & F.col("fresh")).isEmpty():
-                    break
-            links = graph.where(is_link).select("node", "other")
-            recall, missed = self._audit(nodes, links, attempt, store)
+                proposals = proposals.unionByName(missed.withColumn("tie", F.lit(False)))
+            graph = self._descend(vectors, store(self._merge(proposals, graph)), store)
+            links = graph.where(F.col("cosine") >= self.threshold).select("node", "other")
+            placed = self._with_regions(nodes, graph, store)
+            recall, missed = self._audit(placed, links, attempt, store)
             log.info("Attempt %d has an audited recall of %.4f", attempt + 1, recall)
             if recall >= self.min_recall:
-                found = links.unionByName(missed.drop("cosine"))
-                return store(found.union(found.select("other", "node")).distinct()), recall
+                found = links.union(missed.select("node", "other"))
+                return store(self._count_partners(placed, found)), recall
         raise RuntimeError(f"Recall stays below {self.min_recall}; use more trees or neighbours")
 
+    def _descend(self, nodes: DataFrame, graph: DataFrame, store: Store) -> DataFrame:
+        """Introduce neighbours to each other until no list that may still grow gains a link."""
+        gained = (F.col("cosine") >= self.threshold) & F.col("fresh") & ~F.col("crowded")
+        while True:
+            graph = store(self._merge(self._introduce(nodes, graph, store), graph))
+            if graph.where(gained).isEmpty():
+                return graph
+
+    def _with_regions(self, nodes: DataFrame, graph: DataFrame, store: Store) -> DataFrame:
+        """Add ``region`` to what links and close entries connect to a crowded node; else null."""
+        crowded = graph.where("crowded AND rank = 1").select("node")
+        if crowded.isEmpty():
+            return nodes.withColumn("region", F.lit(None).cast("long"))
+        close = graph.where(F.col("cosine") >= self._reach)
+        binds = F.col("crowded") | (F.col("cosine") >= self.threshold)
+        fringe = lookup_join(close.where(~binds), crowded.toDF("other"), "other", "left_semi")
+        rooted = with_roots(nodes.select("node"), close.where(binds).unionByName(fringe))
+        roots = rooted.join(crowded, "node").select("root", F.col("root").alias("region"))
+        regions = lookup_join(rooted, roots.distinct(), "root").drop("root")
+        return store(nodes.join(regions, "node", "left"))
+
+    def _count_partners(self, placed: DataFrame, links: DataFrame) -> DataFrame:
+        """Count the links within a region in tiles, and all others from the lists."""
+        own = placed.select("node", "region")
+        far = placed.select("node", "region", "count").toDF("other", "far_region", "partners")
+        both_ways = links.union(links.select("other", "node")).distinct()
+        listed = both_ways.join(own, "node").join(far, "other")
+        outside = listed.where("(region = far_region) IS NOT TRUE")
+        members = placed.dropna(subset="region").select(
+            F.col("region").alias("group"), "node", "vector", "count"
+        )
+        within = count_links(members, self.threshold, self.crowd_rows)
+        return within.union(outside.select(*within.columns))
+
     def _plant_trees(self, nodes: DataFrame, seed: int) -> DataFrame:
         """Edges within leaves: runs of nodes in the order of their sides of random hyperplanes."""
 
@@ -119,7 +171,7 @@ class NeighbourDescent:
             codes = np.zeros((len(vectors), self.trees), np.int64)
             for dimension in np.unique(np.diff(bounds)):
                 rows = np.flatnonzero(np.diff(bounds) == dimension)
-                unit = _unit_vectors(values, bounds[rows], dimension)
+                unit = unit_vectors(values, bounds[rows], dimension)
                 for tree in range(self.trees):
                     planes = np.random.default_rng([seed, tree]).normal(size=(dimension, 64))
                     codes[rows, tree] = np.packbits(unit @ planes > 0, axis=1).view(">i8")[:, 0]
@@ -143,26 +195,31 @@ class NeighbourDescent:
         if graph is not None:
             edges = edges.union(graph.select(*proposals.columns, F.lit(False)))
         pairs = edges.repartition("node").groupBy("node", "other")
-        distinct = pairs.agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+        distinct = pairs.agg(
+            *(F.max(name).alias(name) for name in ("cosine", "tie")), F.min("fresh").alias("fresh")
+        )
+        is_link = F.col("cosine") >= self.threshold
         own = Window.partitionBy("node")
         rank = F.row_number().over(own.orderBy(F.desc("cosine"), "other"))
         listed = distinct.withColumn("rank", rank).where(
-            (F.col("rank") <= self.neighbours) | (F.col("cosine") >= self.threshold)
+            (F.col("rank") <= self.neighbours) | is_link | F.col("tie")
         )
         is_full = F.count("*").over(own) >= self.neighbours
         bar = F.when(is_full, F.min("cosine").over(own)).otherwise(_BELOW_ANY_COSINE)
         pool = F.least("node", F.when(bar >= self.threshold, F.min("other").over(own)))
-        return listed.withColumns({"bar": bar, "group": pool})
+        crowded = F.max("tie").over(own) | (F.count_if(is_link).over(own) > self.longest_list)
+        return listed.withColumns({"bar": bar, "group": pool, "crowded": crowded})
 
     def _introduce(self, nodes: DataFrame, graph: DataFrame, store: Store) -> DataFrame:
         """Edges between the neighbours of a node, counting the nearest that list it themselves."""
-        owners = graph.where("rank = 1").select("node", "group", "bar")
-        incoming = graph.select("node", "other", "cosine", "fresh")
+        open_lists = graph.where(~F.col("crowded"))
+        owners = open_lists.where("rank = 1").select("node", "group", "bar")
+        incoming = open_lists.select("node", "other", "cosine", "fresh")
         nearest = top_k_per_group(incoming, ["other"], self.neighbours, [F.desc("cosine"), "node"])
         backward = nearest.join(owners.select(F.col("node").alias("other"), "group"), "other")
         everyone = (
             backward.select("group", "node", "fresh")
-            .union(graph.select("group", "other", "fresh"))
+            .union(open_lists.select("group", "other", "fresh"))
             .union(owners.select("group", "node", F.lit(False)))
         )
         members = store(everyone.groupBy("group", "node").agg(F.max("fresh").alias("fresh")))
@@ -177,13 +234,13 @@ class NeighbourDescent:
         return gathered.mapInArrow(compare_tiles, _EDGES)
 
     def _compare(self, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Within each group, the links and the nearest pairs that would improve a list."""
+        """Within each group, the nearest pairs that would improve a list, and links or ties."""
         values, vector_bounds = flat(batch["vector"])
         node, bar, fresh, block = (
             batch[name].to_numpy(False) for name in ("node", "bar", "fresh", "block")
         )
         for rows, dimension in _groups_by_shape(bounds, np.diff(vector_bounds)):
-            unit = _unit_vectors(values, vector_bounds[rows], dimension)
+            unit = unit_vectors(values, vector_bounds[rows], dimension)
             left, right = rows[:, :, None], rows[:, None, :]
             across = block[left] != block[right]
             is_due = across | ~across.any(axis=(1, 2), keepdims=True)
@@ -191,9 +248,14 @@ class NeighbourDescent:
             cosine = np.where(is_due, unit @ unit.transpose(0, 2, 1), _BELOW_ANY_COSINE)
             last = -min(self.neighbours, rows.shape[1])
             is_near = cosine >= np.partition(cosine, last, axis=2)[:, :, last, None]
-            group, a, b = np.nonzero((cosine >= self.threshold) | is_near & (cosine > bar[left]))
-            edges = [node[rows[group, a]], node[rows[group, b]], cosine[group, a, b]]
-            yield pa.record_batch(edges, names=["node", "other", "cosine"])
+            linked = cosine >= self.threshold
+            crowded, tie = linked.sum(axis=2) > self.longest_list, np.zeros_like(linked)
+            for group in np.flatnonzero(crowded.any(axis=1)):
+                tie[group] = spanning_ties(cosine[group] >= self._reach, crowded[group])
+            wanted = linked & ~crowded[:, :, None] | tie | is_near & (cosine > bar[left])
+            group, a, b = np.nonzero(wanted)
+            edges = [node[rows[group, a]], node[rows[group, b]], cosine[wanted], tie[wanted]]
+            yield pa.record_batch(edges, names=["node", "other", "cosine", "tie"])
 
     def _audit(
         self, nodes: DataFrame, links: DataFrame, seed: int, store: Store
@@ -202,31 +264,41 @@ class NeighbourDescent:
         drawn = draw(nodes, self.audit_nodes, F.xxhash64(F.lit(seed), "label", "vector"))
         in_order = drawn.toArrow().sort_by([(name, "ascending") for name in _SPACE])
         spaces = chain.from_iterable(map(_spaces, in_order.combine_chunks().to_batches()))
-        sample = nodes.sparkSession.sparkContext.broadcast(dict(spaces))
+        plain = {space: tuple(block) for space, block in spaces}
+        sample = nodes.sparkSession.sparkContext.broadcast(plain)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            step = max(1, _NUMBERS_AT_ONCE // self.audit_nodes)
+            step = max(1, NUMBERS_AT_ONCE // self.audit_nodes)
             blocks = (rows[at : at + step] for rows in batches for at in range(0, len(rows), step))
-            for space, (others, unit) in chain.from_iterable(map(_spaces, blocks)):
+            for space, block in chain.from_iterable(map(_spaces, blocks)):
                 if space in sample.value:
-                    queries, query_unit = sample.value[space]
-                    cosine = query_unit @ unit.T
-                    a, b = np.nonzero((cosine >= self.threshold) & (queries[:, None] != others))
-                    edges = {"node": queries[a], "other": others[b], "cosine": cosine[a, b]}
-                    yield pa.record_batch(edges)
-
-        truth = nodes.sortWithinPartitions(*_SPACE).mapInArrow(search, _EDGES)
-        checked = store(truth.join(links.withColumn("found", F.lit(1)), ["node", "other"], "left"))
-        shares = checked.groupBy("node").agg((F.count("found") / F.count("*")).alias("share"))
+                    yield _true_links(_Block(*sample.value[space]), block, self.threshold)
+
+        truth = nodes.sortWithinPartitions(*_SPACE).mapInArrow(search, _TRUE_LINKS)
+        listed = links.withColumn("listed", F.lit(True))
+        checked = store(truth.join(listed, ["node", "other"], "left"))
+        is_missed = F.isnull("listed") & (F.col("node") != F.col("other"))
+        share = 1 - F.count_if(is_missed) / F.sum("links")
+        shares = checked.groupBy("node").agg(share.alias("share"))
         recall = shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
-        return recall, checked.where(F.isnull("found")).drop("found")
-
-
-def _unit_vectors(values: np.ndarray, starts: np.ndarray, dimension: int) -> np.ndarray:
-    vectors = np.lib.stride_tricks.sliding_window_view(values, dimension)[starts].astype(np.float64)
-    # Scaling first keeps the squares of extreme components from overflowing or vanishing.
-    vectors /= np.abs(vectors).max(axis=-1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+        return recall, checked.where(is_missed).select("node", "other", "cosine")
+
+
+def _true_links(queries: _Block, others: _Block, threshold: float) -> pa.RecordBatch:
+    """A row per link. Those within a query's region are one row from the query to itself."""
+    cosine = queries.unit @ others.unit.T
+    linked = (cosine >= threshold) & (queries.nodes[:, None] != others.nodes)
+    within = linked & (queries.regions[:, None] == others.regions)
+    a, b = np.nonzero(linked & ~within)
+    counts = within.sum(axis=1)
+    settled = queries.nodes[counts > 0]
+    columns = {
+        "node": [queries.nodes[a], settled],
+        "other": [others.nodes[b], settled],
+        "cosine": [cosine[a, b], np.ones(len(settled))],
+        "links": [np.ones_like(a), counts[counts > 0]],
+    }
+    return pa.record_batch({name: np.concatenate(parts) for name, parts in columns.items()})
 
 
 def _groups_by_shape(
@@ -236,16 +308,18 @@ def _groups_by_shape(
     firsts, sizes = bounds[:-1], np.diff(bounds)
     for size, dimension in sorted(set(zip(sizes.tolist(), dimensions[firsts].tolist()))):
         alike = firsts[(sizes == size) & (dimensions[firsts] == dimension)]
-        step = max(1, _NUMBERS_AT_ONCE // (size * max(size, dimension)))
+        step = max(1, NUMBERS_AT_ONCE // (size * max(size, dimension)))
         for at in range(0, len(alike), step):
             yield alike[at : at + step, None] + np.arange(size), dimension
 
 
-def _spaces(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple[np.ndarray, np.ndarray]]]:
-    """For each run of one label and dimension: those two, and its nodes and unit vectors."""
+def _spaces(batch: pa.RecordBatch) -> Iterator[tuple[tuple, _Block]]:
+    """For each run of one label and dimension: those two, and its nodes."""
     values, vector_bounds = flat(batch["vector"])
     bounds = group_bounds(batch, _SPACE)
+    nodes = batch["node"].to_numpy()
+    regions = batch["region"].fill_null(batch["node"]).to_numpy()
     for start, stop in zip(bounds, bounds[1:]):
         label, dimension = (batch[name][start].as_py() for name in _SPACE)
-        unit = _unit_vectors(values, vector_bounds[start:stop], dimension)
-        yield (label, dimension), (batch["node"][start:stop].to_numpy(), unit)
+        unit = unit_vectors(values, vector_bounds[start:stop], dimension)
+        yield (label, dimension), _Block(nodes[start:stop], regions[start:stop], unit)

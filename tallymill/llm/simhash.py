@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import whole_groups
-from tallymill.llm.components import with_component_ids, with_roots
+from tallymill.llm.components import unite, with_component_ids, with_roots
 from tallymill.llm.documents import KEY, key_columns, pick, text_bytes
 from tallymill.llm.tiles import TILE, in_tiles
 from tallymill.llm.workspace import workspace
@@ -82,7 +82,8 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, block_rows: int = 204
         for mask in cell_masks(nodes.count(), max_distance)
     ]
     members = in_tiles(nodes.select(F.explode(F.array(*cells)).alias("group"), "node"), block_rows)
-    tiles = members.drop("block").repartition(task_count(nodes), *TILE).sortWithinPartitions(*TILE)
+    dealt = members.select(*TILE, "node").repartition(task_count(nodes), *TILE)
+    tiles = dealt.sortWithinPartitions(*TILE)
     return tiles.mapInArrow(partial(_spanning_links, max_distance), "node long, other long")
 
 
@@ -124,7 +125,7 @@ def _spanning_links(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         nodes, node_of = np.unique(prints, return_inverse=True)
         roots = np.arange(len(nodes))
         for left, right in _close_pairs(prints.view(np.uint64), bounds, reach):
-            roots = _unite(roots, node_of[left], node_of[right])
+            roots = unite(roots, node_of[left], node_of[right])
         linked = nodes != nodes[roots]
         yield pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]]})
 
@@ -149,13 +150,3 @@ def _close_pairs(
         verified = np.bitwise_count(prints[left] ^ prints[right]) <= reach
         yield left[verified], right[verified]
         offset += 1
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Union-find on many pairs at once; every entry of the result points straight at its root."""
-    while (roots[left] != roots[right]).any():
-        ends = roots[left], roots[right]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-    return roots

@@ -9,7 +9,7 @@ TILE = ("group", "tile")
 
 
 def in_tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """Add ``block`` and ``tile`` to distinct (group, node) rows.
+    """Add ``block``, the ``partner`` block and their ``tile`` to distinct (group, node) rows.
 
     A group is hashed into blocks of about ``block_rows`` nodes, and each pair of blocks forms a
     tile, for which its rows are repeated. Most groups are one block and one tile.
@@ -22,4 +22,4 @@ def in_tiles(members: DataFrame, block_rows: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
     )
     tile = F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner")
-    return paired.withColumn("tile", tile).drop("blocks", "partner")
+    return paired.withColumn("tile", tile).drop("blocks")
