@@ -19,6 +19,7 @@ from tallymill.sources.records import from_records
 
 _ALL_DAYS = ("*",)
 _FILE_BYTES = 128 << 20
+_UNDATED_FOLDERS = 1024
 
 
 @dataclass(frozen=True)
@@ -28,17 +29,23 @@ class DayFolders:
     A day with ``spare_files`` more files than twice what its size calls for is merged into a new
     folder, ``day=<day>.<n>``. That folder takes over only once Spark has marked it complete, so a
     merge may stop at any point. Nothing is deleted: use :meth:`read`, which skips the old folders.
+
+    ``undated_by`` names a column whose values come and go over time. Rows without a timestamp are
+    then spread over folders ``unknown-<n>`` by its hash, so no one folder holds their history.
     """
 
     spark: SparkSession
     path: str
     schema: str
     spare_files: int = 64
+    undated_by: str | None = None
 
-    @staticmethod
-    def day() -> Column:
+    def day(self) -> Column:
         """The day under which a row is filed."""
-        return F.coalesce(utc_day(F.col("timestamp")).cast("string"), F.lit("unknown"))
+        undated = F.lit("unknown")
+        if self.undated_by:
+            undated = F.concat_ws("-", undated, F.pmod(F.hash(self.undated_by), _UNDATED_FOLDERS))
+        return F.coalesce(utc_day(F.col("timestamp")).cast("string"), undated)
 
     def read(self, days: Sequence[str] = _ALL_DAYS) -> DataFrame:
         """The rows of ``days``, which may be globs. The files of other days are not listed."""

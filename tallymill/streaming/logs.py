@@ -32,9 +32,10 @@ def append_new_logs(logs: DataFrame, path: str) -> None:
 
     The table is a :class:`DayFolders`, so small files get merged. Only the days of ``logs`` are
     listed, and only its span of time is read; ``logs`` is read twice and should be cached.
+    Undated rows are filed by their hub pod, so those of earlier pods are not read either.
     Repeating an append, even one that stopped halfway, adds just what is still missing.
     """
-    table, time = DayFolders(logs.sparkSession, path, LOGS), F.col("timestamp")
+    table, time = DayFolders(logs.sparkSession, path, LOGS, undated_by="hub"), F.col("timestamp")
     extremes = (F.unix_micros(extreme(time)) for extreme in (F.min, F.max))
     days, *span = logs.agg(F.collect_set(table.day()), *extremes).first()
     if not days:

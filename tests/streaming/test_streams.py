@@ -155,3 +155,16 @@ def test_a_second_feed_adds_to_the_table_and_may_keep_running(spark, table, rule
         assert running.isActive
         running.stop()
     assert_same_rows(counts.read().select("event_code", "events"), [(757, 6)])
+
+
+def test_undated_rows_are_compared_only_with_those_of_their_own_pod(spark, frame, tmp_path):
+    old, new, no_pod = ((None, hub, 1, "base", "login", "ann") for hub in ("old", "new", None))
+    logs.append_new_logs(frame([old], warehouse.LOGS), str(tmp_path))
+    (old_file,) = tmp_path.glob("day=unknown*/*.parquet")
+    content = old_file.read_bytes()
+    # This damage is made up for the test: an append that read the file would fail.
+    old_file.write_bytes(b"not parquet")
+    for _ in range(2):
+        logs.append_new_logs(frame([new, new, no_pod], warehouse.LOGS), str(tmp_path))
+    old_file.write_bytes(content)
+    assert_same_rows(logs.read_logs(spark, str(tmp_path)), [old, new, no_pod])
