@@ -10,9 +10,8 @@ from tests.support import assert_same_rows, rows_of
 def clustered(seed: int, clusters: list[tuple[int, float]]) -> np.ndarray:
     """Unit vectors around one random centre per (size, noise)."""
     random = np.random.default_rng(seed)
-    vectors = np.concatenate(
-        [random.normal(size=16) + noise * random.normal(size=(size, 16)) for size, noise in clusters]
-    )
+    parts = [random.normal(random.normal(size=16), noise, (size, 16)) for size, noise in clusters]
+    vectors = np.concatenate(parts)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
