@@ -4,11 +4,14 @@ Every language has a Bloom filter of its usual n-grams. The filters share their
 are stored slot by slot with one bit per language, so a single probe returns all the languages that
 contain an n-gram. A text's set bits are counted per language and corrected for that filter's rate
 of false positives, and the language that contains the greatest share of the text wins.
+
+With a large alphabet, most of a text consists of 4-grams that are each too rare for a filter. Such
+a language is described by shorter n-grams, so its filter covers it however large the corpus is.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from tallymill.sources.scratch import unique_name
 UNDETERMINED = "und"
 
 _GRAM_CHARACTERS = 4
+# N-grams are too long for a language if the usual ones make up less of its text than this.
+_LEAST_USUAL_SHARE = 0.5
 # Odd multipliers: one for hashing the characters of an n-gram, then one per probe of a filter.
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 _PROBE_MULTIPLIERS = np.array([0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
@@ -33,24 +38,32 @@ _JUDGED_BYTES_AT_ONCE = 1 << 17
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The learned filters: bit ``i % 8`` of ``masks[i // 8, slot]`` belongs to language ``i``."""
+    """The learned filters: bit ``i % 8`` of ``masks[i // 8, slot]`` belongs to language ``i``.
+
+    That language's n-grams have ``gram_lengths[i]`` characters, and those in its filter make up
+    the share ``coverages[i]`` of its labelled text.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
     false_positive_rates: np.ndarray
+    gram_lengths: np.ndarray
+    coverages: np.ndarray
 
     def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the estimated share of its n-grams in each language, and their number."""
-        grams, bounds = _ngrams(texts)
-        counts = np.diff(bounds)
-        probes = _probes(grams, self.masks.shape[1])
         hits = np.zeros((len(texts), len(self.languages)))
-        for language in range(len(self.languages)):
-            plane, bit = divmod(language, 8)
-            if bit == 0:
+        for length in set(self.gram_lengths.tolist()) or {_GRAM_CHARACTERS}:
+            grams, bounds = _ngrams(texts, length)
+            counts = np.diff(bounds)
+            starts = bounds[:-1][counts > 0]
+            probes = _probes(grams, self.masks.shape[1])
+            languages = np.flatnonzero(self.gram_lengths == length)
+            for plane in np.unique(languages // 8):
                 found = reduce(np.bitwise_and, (self.masks[plane].take(slots) for slots in probes))
-            popcounts = np.add.reduceat((found >> bit) & 1, bounds[:-1][counts > 0], dtype=np.int32)
-            hits[counts > 0, language] = popcounts
+                for language in languages[languages // 8 == plane].tolist():
+                    bits = (found >> language % 8) & 1
+                    hits[counts > 0, language] = np.add.reduceat(bits, starts, dtype=np.int32)
         rates = self.false_positive_rates
         corrected = (hits / np.maximum(counts, 1)[:, None] - rates) / np.maximum(1 - rates, 1e-9)
         return corrected.clip(0, 1), counts
@@ -69,37 +82,53 @@ def learn_languages(
     ``min_ratio`` times as frequent in it as in any other, which keeps out quoted foreign passages.
     So a filter has at most ``1 / min_share`` entries, whatever the size of the corpus. Repeated
     rows count each time. More than ``max_languages`` languages are an error.
+
+    Each language gets the longest n-grams, from four characters down to one, of which those that
+    reach ``min_share`` make up half of its text. Every length that is tried reads all texts once.
     """
     slots = 1 << slot_bits
     labelled = docs.where(F.col("lang").isNotNull())
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    seen = texts.mapInArrow(_count_ngrams, "lang string, gram long, count long")
 
-    def fill(entries: pa.Table) -> pa.Table:
-        bits = np.zeros(slots, bool)
-        for probe in _probes(entries["gram"].drop_null().to_numpy().astype(np.uint32), slots):
+    def fill(usual: pa.Table) -> pa.Table:
+        entries, bits = usual.filter(usual["own"]), np.zeros(slots, bool)
+        for probe in _probes(entries["gram"].to_numpy().astype(np.uint32), slots):
             bits[probe] = True
-        return pa.table({"lang": entries["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
-
-    with workspace(docs.sparkSession) as store:
-        counts = store(seen.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-        totals = store(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-        if totals.count() > max_languages:
-            raise ValueError(f"lang has more than {max_languages} values")
-        share = F.col("count") / F.col("total")
-        shares = counts.join(F.broadcast(totals), "lang").where(share >= min_share)
-        rivalled = shares.withColumn("best", F.max(share).over(Window.partitionBy("gram")))
-        entries = rivalled.where(share >= min_ratio * F.col("best")).select("lang", "gram")
-        every_language = entries.unionByName(totals.select("lang"), allowMissingColumns=True)
-        filled = every_language.groupBy("lang").applyInArrow(fill, "lang string, bits binary")
-        filters = sorted(filled.collect())
+        columns = {"lang": usual["lang"][:1], "bits": [np.packbits(bits).tobytes()]}
+        for name, grams in (("usual", usual), ("coverage", entries)):
+            columns[name] = [(pc.sum(grams["count"]).as_py() or 0) / usual["total"][0].as_py()]
+        return pa.table(columns)
+
+    filters = {}
+    for length in range(_GRAM_CHARACTERS, 0, -1):
+        with workspace(docs.sparkSession) as store:
+            count = partial(_count_ngrams, length)
+            seen = texts.mapInArrow(count, "lang string, gram long, count long")
+            counts = store(seen.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+            totals = store(counts.groupBy("lang").agg(F.sum("count").alias("total")))
+            if (language_count := totals.count()) > max_languages:
+                raise ValueError(f"lang has more than {max_languages} values")
+            share = F.col("count") / F.col("total")
+            shares = counts.join(F.broadcast(totals), "lang").where(share >= min_share)
+            best = F.max(share).over(Window.partitionBy("gram"))
+            rivalled = shares.withColumn("own", share >= min_ratio * best)
+            every_language = rivalled.unionByName(totals, allowMissingColumns=True)
+            pending = every_language.where(~F.col("lang").isin(list(filters))).groupBy("lang")
+            schema = "lang string, bits binary, usual double, coverage double"
+            for lang, packed, usual, coverage in pending.applyInArrow(fill, schema).collect():
+                if usual >= _LEAST_USUAL_SHARE or length == 1:
+                    filters[lang] = packed, length, coverage
+        if len(filters) == language_count:
+            break
+    languages = tuple(sorted(filters))
     masks = np.zeros((-(-len(filters) // 8), slots), np.uint8)
-    rates = np.zeros(len(filters))
-    for language, (_, packed) in enumerate(filters):
+    rates, lengths, coverages = (np.zeros(len(filters), kind) for kind in (float, int, float))
+    for language, lang in enumerate(languages):
+        packed, lengths[language], coverages[language] = filters[lang]
         bits = np.unpackbits(np.frombuffer(packed, np.uint8))
         masks[language // 8] |= bits << (language % 8)
         rates[language] = bits.mean() ** len(_PROBE_MULTIPLIERS)
-    return LanguageFilters(tuple(lang for lang, _ in filters), masks, rates)
+    return LanguageFilters(languages, masks, rates, lengths, coverages)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -115,14 +144,18 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
-    """The rows whose ``score`` is above ``min_score``, unchanged. No ``und`` row is among them."""
-    return docs.where(_verdict(docs.sparkSession, filters)["score"] > min_score)
+    """The rows whose ``score`` is above ``min_score`` times their language's coverage, unchanged.
+
+    The coverage is what the labelled text of the predicted language scores as a whole. No ``und``
+    row is kept.
+    """
+    return docs.where(_verdict(docs.sparkSession, filters)["relative_score"] > min_score)
 
 
 def _verdict(spark: SparkSession, filters: LanguageFilters) -> Column:
     shared = spark.sparkContext.broadcast(vars(filters))
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, relative_score double")
     def language_of(texts: pa.Array) -> pa.Array:
         model = LanguageFilters(**shared.value)
         parts = (part.to_pylist() for part in in_portions(texts, _JUDGED_BYTES_AT_ONCE))
@@ -130,25 +163,28 @@ def _verdict(spark: SparkSession, filters: LanguageFilters) -> Column:
         shares = np.column_stack([shares, np.zeros(len(texts))])
         best = np.where(counts > 0, shares.argmax(axis=1), len(model.languages))
         names = pa.array([*model.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, shares.max(axis=1)], ["lang_pred", "score"])
+        scores, coverages = shares.max(axis=1), np.append(model.coverages, 1)[best]
+        fields = [names, scores, scores / np.maximum(coverages, 1e-9)]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "relative_score"])
 
     return language_of(whole_text())
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for part in in_portions(texts, _COUNTED_BYTES_AT_ONCE):
-                grams, counts = np.unique(_ngrams(part.to_pylist())[0], return_counts=True)
+                grams, counts = np.unique(_ngrams(part.to_pylist(), length)[0], return_counts=True)
                 columns = [pa.repeat(lang, len(grams)), grams.astype(np.int64), counts]
                 yield pa.record_batch(columns, names=["lang", "gram", "count"])
 
 
-def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(texts: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
     """One hashed n-gram per letter, starting a character before it, and each text's bounds.
 
-    Letters are in lower case, and all other characters count as the same blank.
+    Letters are in lower case, and all other characters count as the same blank. With a ``length``
+    of one, the n-gram is the letter itself.
     """
     margin = " " * _GRAM_CHARACTERS
     points = np.frombuffer(margin.join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
@@ -159,7 +195,7 @@ def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     letters = folded.take(points)
     count = len(letters) - _GRAM_CHARACTERS + 1
     hashes = np.zeros(count, np.uint32)
-    for at in range(_GRAM_CHARACTERS):
+    for at in range(length) if length > 1 else [1]:
         hashes += letters[at : at + count]
         hashes *= _GRAM_MULTIPLIER
         hashes ^= hashes >> 15

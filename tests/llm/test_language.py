@@ -39,6 +39,29 @@ def test_more_languages_than_one_byte_has_bits(frame):
     assert all(lang == predicted for lang, _, predicted, _ in rows_of(found))
 
 
+@pytest.mark.parametrize("letters, skew", [(400_000, 1), (600_000, 1), (2_000_000, 0)])
+def test_a_large_alphabet_is_kept_whatever_the_size_of_the_corpus(frame, letters, skew):
+    # The texts are made up for the test: 4,000 characters, by Zipf's law or all equally frequent.
+    weights = 1 / np.arange(1, 4001) ** skew
+    drawn = np.random.default_rng(0).choice(4000, (letters // 100, 100), p=weights / weights.sum())
+    rows = [("zh", "".join(map(chr, 0x4E00 + points))) for points in drawn]
+    rows += [("en", prose(seed, 100)) for seed in range(50)]
+    docs = frame([*rows, (None, prose(1, 100, "ru"))], "lang string, text string")
+    filters = learn_languages(docs)
+    kept = identify_language(keep_identified(docs, filters), filters)
+    found = kept.groupBy("lang", "lang_pred").agg(F.count("*"), F.avg("score") > 0.5)
+    assert_same_rows(found, [("zh", "zh", len(drawn), True), ("en", "en", 50, True)])
+
+
+def test_the_score_needed_follows_the_coverage_of_the_language(frame):
+    # Three fifths of this text are one word, and none of its other n-grams is usual.
+    rare = "".join(map(chr, range(0x4E00, 0x4E00 + 400)))
+    rows = [("a", "word " * 150 + rare), ("b", "item")]
+    filters = learn_languages(frame(rows, "lang string, text string"), min_share=0.01)
+    docs = frame([(f"{word} ωψωψ ωψωψ ωψωψ",) for word in ("word", "item")], "text string")
+    assert rows_of(keep_identified(docs, filters)) == [("word ωψωψ ωψωψ ωψωψ",)]
+
+
 def test_false_positives_are_corrected_for(frame):
     rows = [("en", prose(1, 5000)), ("de", prose(2, 20, "de"))]
     crowded = learn_languages(frame(rows, "lang string, text string"), slot_bits=11)
