@@ -1,4 +1,4 @@
-"""From raw documents to a manifest of packed training sequences.
+"""From raw documents to the tokens of packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given; a stage that changes ``text`` also recounts
@@ -43,8 +43,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, and an end token, in sequences of 1,024 tokens."""
-    return packing_manifest(docs)
+    """Place the tokens of every row, and an end token, in sequences of 1,024 tokens.
+
+    Each piece carries its ``ids``, so ``packing.assemble_sequences`` needs nothing but the result.
+    """
+    return packing_manifest(docs, with_ids=True)
 
 
 STAGES = [

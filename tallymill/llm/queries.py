@@ -86,10 +86,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(_texts(spark, data_dir))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The result of :func:`packed_sequences` for any documents."""
+def packing_manifest(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """The result of :func:`packed_sequences` for any documents; ``with_ids`` adds the tokens."""
     tokenizer = TextTokenizer.load(docs.sparkSession, tokenizer_path("byte_bpe_50k.json"), end_id=2)
-    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, with_ids=False)
+    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, with_ids)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
 

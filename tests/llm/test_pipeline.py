@@ -1,4 +1,7 @@
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from tallymill.llm.packing import assemble_sequences
 from tallymill.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.llm.test_packing import brute_force_pieces, count_sequences
@@ -28,9 +31,18 @@ def test_every_stage_takes_effect(spark, frame, vocabulary, tmp_path):
     }
     packed = corpus_pipeline.run(spark, str(tmp_path))
     pieces = brute_force_pieces(left.items(), vocabulary("byte_bpe_50k.json"))
-    assert_same_rows(packed.drop("sequence_id", "offset"), pieces)
+    assert_same_rows(packed.drop("ids", "sequence_id", "offset"), pieces)
     assert count_sequences(packed) < len(pieces)
 
+    sequences = dict(rows_of(assemble_sequences(packed).select("sequence_id", "ids")))
+    places = packed.select("doc_id", "piece", "sequence_id", "offset", "length")
+    tokens = {doc_id: [] for doc_id in left}
+    for doc_id, _, sequence, offset, length in sorted(rows_of(places)):
+        tokens[doc_id] += sequences[sequence][offset : offset + length]
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    for doc_id, text in left.items():
+        assert tokens[doc_id] == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
 
 def test_each_stage_takes_awkward_rows(spark, awkward, vocabulary):
     *cleaning, (_, pack) = corpus_pipeline.STAGES
