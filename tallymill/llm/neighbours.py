@@ -16,12 +16,13 @@ listing them. So the graph stays linear in the nodes, and no link is given up fo
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import flat, group_bounds, whole_groups
@@ -32,6 +33,7 @@ from tallymill.llm.tiles import TILE, in_tiles
 from tallymill.llm.workspace import Store, workspace
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_k_per_group
+from tallymill.sources.records import from_records
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +51,18 @@ class _Block(NamedTuple):
     unit: np.ndarray
 
 
+class _Audit(NamedTuple):
+    """Sampled nodes with a true link, their summed shares of links found, and the edges missed."""
+
+    linked: int
+    found: float
+    missed: DataFrame
+
+    @property
+    def recall(self) -> float | None:
+        return self.found / self.linked if self.linked else None
+
+
 @dataclass(frozen=True)
 class NeighbourDescent:
     """Finds the pairs of vectors with the same label and a cosine of at least ``threshold``.
@@ -56,10 +70,12 @@ class NeighbourDescent:
     ``neighbours`` is the length of a list that is not saturated. A node with more links than
     ``longest_list`` is crowded, and its region is compared in blocks of ``crowd_rows`` nodes.
 
-    Each attempt plants ``trees`` trees with leaves of ``block_rows`` nodes, descends, and audits a
-    new sample of ``audit_nodes`` nodes, the only data that is collected or broadcast. Attempts go
-    on until the audit finds ``min_recall`` of the true links; if ``attempts`` do not suffice, that
-    is an error.
+    Each attempt plants ``trees`` trees with leaves of ``block_rows`` nodes, descends, and audits
+    new samples of about ``audit_nodes`` nodes, the only data that is collected or broadcast. One
+    is drawn from the regions. Outside them, samples follow each other until ``audit_evidence``
+    nodes had a true link or none is left, so the rarer links are, the nearer the audit comes to
+    comparing all pairs. Attempts go on until ``min_recall`` of the true links are found both in and
+    outside the regions; if ``attempts`` do not suffice, that is an error.
     """
 
     threshold: float = 0.98
@@ -71,15 +87,17 @@ class NeighbourDescent:
     attempts: int = 12
     longest_list: int = 64
     crowd_rows: int = 8192
+    audit_evidence: int = 300
 
     def near_duplicates(self, vectors: DataFrame) -> DataFrame:
         """One row per row of (vec_id, embedding, label), with its links and component.
 
         ``n_links`` counts the other rows linked to it, repeated rows included. ``component_id`` is
         the least id that links lead to, ``kept`` says whether it is the row's own, and
-        ``audited_recall`` is the last audit's result. A row links to nothing if its label is null
-        or its vector is null, empty, zero or has a null or non-finite component. Vectors of
-        different lengths never link. A null id names a component only if it has no other.
+        ``audited_recall`` is the last audit's result outside the regions, or null if no node there
+        has a link. A row links to nothing if its label is null or its vector is null, empty, zero
+        or has a null or non-finite component. Vectors of different lengths never link. A null id
+        names a component only if it has no other.
         """
         vector = F.col("embedding")
         finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
@@ -102,7 +120,7 @@ class NeighbourDescent:
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             "component_id",
             F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         )
 
     @property
@@ -110,7 +128,7 @@ class NeighbourDescent:
         """The least cosine of two vectors that are both linked to a third."""
         return 2 * max(self.threshold, 0) ** 2 - 1
 
-    def _find_links(self, nodes: DataFrame, store: Store) -> tuple[DataFrame, float]:
+    def _find_links(self, nodes: DataFrame, store: Store) -> tuple[DataFrame, float | None]:
         """Rows as :func:`count_links` gives them, but for all nodes, and the audited recall."""
         vectors = nodes.drop("count")
         graph = missed = None
@@ -121,11 +139,15 @@ class NeighbourDescent:
             graph = self._descend(vectors, store(self._merge(proposals, graph)), store)
             links = graph.where(F.col("cosine") >= self.threshold).select("node", "other")
             placed = self._with_regions(nodes, graph, store)
-            recall, missed = self._audit(placed, links, attempt, store)
-            log.info("Attempt %d has an audited recall of %.4f", attempt + 1, recall)
-            if recall >= self.min_recall:
+            lot = F.xxhash64(F.lit(attempt), "label", "vector")
+            members = draw(placed.dropna(subset="region"), self.audit_nodes, lot)
+            inside = self._audit(members, placed, links, store)
+            outside = self._audit_outside_regions(placed, links, lot, store)
+            missed, recalls = inside.missed.union(outside.missed), (inside.recall, outside.recall)
+            log.info("Attempt %d has a recall of %s in regions, %s outside", attempt + 1, *recalls)
+            if all(recall is None or recall >= self.min_recall for recall in recalls):
                 found = links.union(missed.select("node", "other"))
-                return store(self._count_partners(placed, found)), recall
+                return store(self._count_partners(placed, found)), outside.recall
         raise RuntimeError(f"Recall stays below {self.min_recall}; use more trees or neighbours")
 
     def _descend(self, nodes: DataFrame, graph: DataFrame, store: Store) -> DataFrame:
@@ -257,12 +279,27 @@ class NeighbourDescent:
             edges = [node[rows[group, a]], node[rows[group, b]], cosine[wanted], tie[wanted]]
             yield pa.record_batch(edges, names=["node", "other", "cosine", "tie"])
 
-    def _audit(
-        self, nodes: DataFrame, links: DataFrame, seed: int, store: Store
-    ) -> tuple[float, DataFrame]:
-        """The mean share of a sampled node's true links that were found, and the edges missed."""
-        drawn = draw(nodes, self.audit_nodes, F.xxhash64(F.lit(seed), "label", "vector"))
+    def _audit_outside_regions(
+        self, nodes: DataFrame, links: DataFrame, lot: Column, store: Store
+    ) -> _Audit:
+        """Audit disjoint samples until enough of their nodes have a link, or all were drawn."""
+        outside = nodes.where(F.isnull("region"))
+        samples = max(1, -(-outside.count() // self.audit_nodes))
+        linked, found, missed = 0, 0.0, []
+        for sample in range(samples):
+            audit = self._audit(outside.where(F.pmod(lot, samples) == sample), nodes, links, store)
+            linked, found = linked + audit.linked, found + audit.found
+            if audit.found < audit.linked or not missed:
+                missed.append(audit.missed)
+            if linked >= self.audit_evidence:
+                break
+        return _Audit(linked, found, reduce(DataFrame.union, missed))
+
+    def _audit(self, drawn: DataFrame, nodes: DataFrame, links: DataFrame, store: Store) -> _Audit:
+        """Compare the ``links`` of the ``drawn`` nodes with an exact search of all ``nodes``."""
         in_order = drawn.toArrow().sort_by([(name, "ascending") for name in _SPACE])
+        if not len(in_order):
+            return _Audit(0, 0.0, from_records(nodes.sparkSession, [], _EDGES).drop("tie"))
         spaces = chain.from_iterable(map(_spaces, in_order.combine_chunks().to_batches()))
         plain = {space: tuple(block) for space, block in spaces}
         sample = nodes.sparkSession.sparkContext.broadcast(plain)
@@ -277,11 +314,13 @@ class NeighbourDescent:
         truth = nodes.sortWithinPartitions(*_SPACE).mapInArrow(search, _TRUE_LINKS)
         listed = links.withColumn("listed", F.lit(True))
         checked = store(truth.join(listed, ["node", "other"], "left"))
+        sample.destroy()
         is_missed = F.isnull("listed") & (F.col("node") != F.col("other"))
         share = 1 - F.count_if(is_missed) / F.sum("links")
         shares = checked.groupBy("node").agg(share.alias("share"))
-        recall = shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
-        return recall, checked.where(is_missed).select("node", "other", "cosine")
+        linked, found = shares.agg(F.count("*"), F.sum("share")).first()
+        missed = checked.where(is_missed).select("node", "other", "cosine")
+        return _Audit(linked, found or 0.0, missed)
 
 
 def _true_links(queries: _Block, others: _Block, threshold: float) -> pa.RecordBatch:

@@ -67,5 +67,28 @@ def test_too_low_a_recall_is_an_error(frame):
         blind.near_duplicates(frame(rows, VECTORS))
 
 
+class BlindToLabelOne(NeighbourDescent):
+    """Its trees leave out one label, whose links only an audit can find."""
+
+    def _plant_trees(self, nodes, seed):
+        return super()._plant_trees(nodes.where("label != 1"), seed)
+
+
+@pytest.mark.parametrize("noise", [9, 0.01], ids=["unrelated", "crowded"])
+def test_the_audit_finds_a_lone_pair_among_other_vectors(frame, noise):
+    others = np.random.default_rng(1).normal(1, noise, (118, 32))
+    rows = [(at, vector.tolist(), 0) for at, vector in enumerate(others)]
+    rows += [(200, [1.0, 2.0], 1), (201, [1.0, 2.1], 1)]
+    found = BlindToLabelOne(audit_nodes=30).near_duplicates(frame(rows, VECTORS))
+    expected = [(200, 1, 200, True, 1.0), (201, 1, 200, False, 1.0)]
+    assert_same_rows(found.where("vec_id >= 200"), expected)
+
+
+def test_recall_is_unknown_without_a_true_link(frame):
+    rows = [(at, vector.tolist(), 0) for at, vector in enumerate(np.eye(4))]
+    found = NeighbourDescent().near_duplicates(frame(rows, VECTORS))
+    assert_same_rows(found, [(at, 0, at, True, None) for at in range(4)])
+
+
 def test_no_vectors(frame):
     assert rows_of(NeighbourDescent().near_duplicates(frame([], VECTORS))) == []
