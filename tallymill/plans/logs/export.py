@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.strict_json import json_object
+from tallymill.session import default_setting
 from tallymill.sources.csv_files import CsvLayout
 from tallymill.sources.folders import any_of, key_under, read_or_empty, require_folder
 from tallymill.sources.scratch import materialize, write_table
@@ -25,6 +26,9 @@ COLLECTOR_RECORD = f"""
     date string, kubernetes struct<{", ".join(f"{key}: string" for key in POD_KEYS)}>,
     log string, stream string, time string
 """
+# An hour of one pod is a small file. Spark counts 4 MB extra for each file when it fills a task, so
+# the number of tasks and of stored files would follow the number of folders instead of their bytes.
+_FILE_OPEN_COST = "128k"
 
 
 def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
@@ -54,15 +58,19 @@ def take_in_pod_logs(spark: SparkSession, root: str, mask: str, output: str) ->
     """
     levels = ("pod", *TREE_LEVELS)
     lines = _read_lines(spark, root, levels, mask, f"{output}/damaged")
-    folders = F.split(key_under(spark, root, F.col("file")), "/")
+    # As a column of its own, a path is decoded and split once however often it is used.
+    folders = {"folders": F.split(key_under(spark, root, F.col("file")), "/")}
     pod, year, month, day, hour = (
-        _folder_value(F.get(folders, depth), level) for depth, level in enumerate(levels)
+        _folder_value(F.get("folders", depth), level) for depth, level in enumerate(levels)
     )
     is_record = F.isnull("line")
-    write_table(lines.where(is_record).select(pod.alias("pod"), "record.*"), f"{output}/records")
+    records = lines.where(is_record).withColumns(folders)
+    write_table(records.select(pod.alias("pod"), "record.*"), f"{output}/records")
     per_file = lines.groupBy("file").agg(
         F.count_if(is_record).alias("records"), F.count("line").alias("damaged_lines")
     )
+    # Stored, so that a filter or a join on the result is not pushed down to every line.
+    per_file = materialize(per_file, "files").withColumns(folders)
     date = F.concat_ws("-", year, month, day).try_cast("date")
     return per_file.groupBy(pod.alias("pod"), date.alias("day")).agg(
         F.sum("records").alias("records"),
@@ -93,7 +101,8 @@ def _read_lines(
 
     lines = read_or_empty(spark, read, "file string, line string")
     parsed = lines.withColumn("record", json_object(F.col("line"), COLLECTOR_RECORD))
-    stored = materialize(parsed.withColumn("line", F.when(F.isnull("record"), F.col("line"))))
+    with default_setting(spark, "spark.sql.files.openCostInBytes", _FILE_OPEN_COST):
+        stored = materialize(parsed.withColumn("line", F.when(F.isnull("record"), F.col("line"))))
     if damaged := write_table(stored.dropna(subset="line").drop("record"), quarantine).count():
         logger.warning("Set %d damaged lines aside in %s", damaged, quarantine)
     return stored

@@ -198,6 +198,22 @@ def test_every_line_of_the_selected_pods_is_accounted_for(spark, tmp_path):
     assert_same_rows(stored, [("hub a+b", "a"), ("hub a+b", None), ("hub/c", None)])
 
 
+def test_many_small_hours_become_a_table_of_few_files(spark, tmp_path):
+    days = [datetime.date(2023, 1, day) for day in range(1, 11)]
+    for day in days:
+        for hour in range(24):
+            folder = tmp_path / f"pods/hub/{day:%Y/%m/%d}/{hour:02}"
+            folder.mkdir(parents=True)
+            (folder / "a.log").write_text("{}\n{}\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    counts = export.take_in_pod_logs(session, f"{tmp_path}/pods", "hub*/2023", f"{tmp_path}/out")
+    assert_same_rows(counts, [("hub", day, 48, 0, 24) for day in days])
+    stored = spark.read.parquet(f"{tmp_path}/out/records")
+    assert stored.count() == 480 and len(stored.inputFiles()) == 1
+
+
 def test_stock_rules_find_the_login_in_messages_written_by_hand(spark, table):
     messages = {
         257: "Adding user ann to proxy /user/ann/",

@@ -3,7 +3,7 @@ import time
 
 import pytest
 
-from tallymill.session import concurrently
+from tallymill.session import concurrently, default_setting
 
 
 def test_actions_overlap_and_answer_in_order(spark):
@@ -26,3 +26,15 @@ def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, slow)
     assert ended
+
+
+def test_a_default_setting_ends_with_its_block_and_yields_to_the_callers(spark):
+    session, key = spark.newSession(), "spark.sql.files.openCostInBytes"
+    with pytest.raises(RuntimeError), default_setting(session, key, "1k"):
+        assert session.conf.get(key) == "1k"
+        raise RuntimeError
+    assert session.conf.get(key, None) is None
+    session.conf.set(key, "2k")
+    with default_setting(session, key, "1k"):
+        assert session.conf.get(key) == "2k"
+    assert session.conf.get(key) == "2k"
