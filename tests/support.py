@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +55,17 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """``rows``, each of which adds 1 to ``reads`` whenever a job reads it."""
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of ``rows`` that lies in their fullest partition."""
     partitions = rows.select(F.spark_partition_id(), "*").toArrow().column(0).to_pylist()
