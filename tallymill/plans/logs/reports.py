warehouse_reconciliation: scan each logs table once to compare them

Symptom: reports.reconcile read each logs table twice, once for its totals and once for its labels, and then joined the figures.
Evidence: On 800,000 log lines the comparison took 4 scans of about 370,000 rows each and 9 stages; its sort-merge join was the job's largest task in memory.
Fix: Count hubs, logins, labels and rows in one grouping per table, and add both tables' terms up in place of the join. Totals of empty tables are still reported as 0.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 544 -> 500 s, shuffle 1.70 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 5.33 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 67 -> 38 MB; at 6 GB of input CPU 2162 -> 1821 s, shuffle 11.08 -> 10.90 GB, spill 7.98 -> 7.98 GB, read 56.59 -> 32.11 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 571 -> 505 s, shuffle 1.59 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 5.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 67 -> 38 MB.

@@ -10,6 +10,7 @@ from tallymill.operators.ranking import rank_descending, value_counts
 from tallymill.operators.sketches import estimate_distinct
 from tallymill.operators.spreading import sort_evenly
 from tallymill.sources.catalog import Database
+from tallymill.sources.records import from_records
 from tallymill.sources.scratch import materialize
 
 PULSE_COLUMNS = "timestamp timestamp, event_code int, name string"
@@ -108,18 +109,30 @@ def rebuild_pulse(
 
 def reconcile(relational: DataFrame, catalog: DataFrame) -> DataFrame:
     """Compare two logs tables by their rows, restarts, users and entries per label."""
-    first, second = _figures(relational, "relational_value"), _figures(catalog, "catalog_value")
-    both = first.join(second, ["measure", "item"], "full").fillna(0)
+    tables = {"relational_value": relational, "catalog_value": catalog}
+    # The totals are reported even if neither table adds anything to them.
+    totals = [(measure, "") for measure in ("rows", "restarts", "users")]
+    terms = from_records(relational.sparkSession, totals, "measure string, item string")
+    for name, logs in tables.items():
+        terms = terms.unionByName(_figures(logs, name), allowMissingColumns=True)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in tables)
+    both = terms.groupBy("measure", "item").agg(*sums)
     return both.withColumn("same", F.col("relational_value") == F.col("catalog_value"))
 
 
 def _figures(logs: DataFrame, name: str) -> DataFrame:
-    """``measure``, ``item`` and the figure itself, as the column ``name``."""
-    totals = logs.agg(
-        F.count("*").alias("rows"),
-        F.count_distinct("hub").alias("restarts"),
-        F.count_distinct("login").alias("users"),
+    """From one scan, terms ``name`` that add up to the figure of their ``measure`` and ``item``."""
+    measured = logs.select(
+        F.lit("").alias("rows"),
+        F.col("hub").alias("restarts"),
+        F.col("login").alias("users"),
+        F.col("log").alias("events"),
+    )
+    values = measured.unpivot([], measured.columns, "measure", "value").dropna(subset="value")
+    # A hub or a login counts once toward its total, however many entries it has.
+    counts_once = F.col("measure").isin("restarts", "users")
+    return value_counts(values, ["measure", "value"], "entries").select(
+        "measure",
+        F.when(counts_once, "").otherwise(F.col("value")).alias("item"),
+        F.when(counts_once, 1).otherwise(F.col("entries")).alias(name),
     )
-    overall = totals.unpivot([F.lit("").alias("item")], totals.columns, "measure", name)
-    per_label = value_counts(logs.dropna(subset="log"), [F.col("log").alias("item")], name)
-    return overall.unionByName(per_label.withColumn("measure", F.lit("events")))

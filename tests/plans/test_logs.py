@@ -13,8 +13,9 @@ from tallymill.plans.logs.duckdb_sql import ACTIVITY, PARSED_LOG_LINES
 from tallymill.plans.logs.parsing import with_line_fields, with_pod_fields
 from tallymill.plans.logs.rules import SHADOWED_CODES, STOCK_RULES, stock_rules
 from tallymill.sources.catalog import bind
+from tallymill.sources.scratch import materialize
 from tests.awkward_tables import RULES, log_line, log_record, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 
 HEADER = "I 2024-01-02 03:04:05.678 Hub"
 
@@ -175,6 +176,33 @@ def test_reconciliation_shows_what_one_build_lacks(frame):
     )
 
 
+@pytest.mark.parametrize(
+    ("entries", "totals", "events"),
+    [
+        ([], (0, 0, 0), {}),
+        ([(None, None, None)] * 2, (2, 0, 0), {}),
+        (
+            [("", "", ""), ("", "", ""), ("a", "a", "a"), ("a", "A", "a ")],
+            (4, 2, 3),
+            {"": 2, "a": 1, "a ": 1},
+        ),
+    ],
+    ids=["no rows", "nulls", "repeated and empty text"],
+)
+def test_reconciliation_of_odd_tables(frame, entries, totals, events):
+    logs, empty = (frame(rows, "hub string, login string, log string") for rows in (entries, []))
+    figures = [(measure, "", n) for measure, n in zip(("rows", "restarts", "users"), totals)]
+    figures += [("events", label, n) for label, n in events.items()]
+    assert_same_rows(reports.reconcile(logs, logs), [(*key, n, n, True) for *key, n in figures])
+    assert_same_rows(reports.reconcile(logs, empty), [(*key, n, 0, n == 0) for *key, n in figures])
+
+
+def test_reconciliation_scans_each_table_once(frame):
+    entries = frame([("a", "ann", "in")], "hub string, login string, log string")
+    report = reports.reconcile(materialize(entries), materialize(entries))
+    assert physical_plan(report).count("FileScan") == 2
+
+
 def test_every_line_of_the_selected_pods_is_accounted_for(spark, tmp_path):
     # Some lines are deliberately damaged for the test.
     files = {
