stream_log_ingest: compare a large batch with the table in one join

Symptom: A batch too large to broadcast was scanned, deduplicated and shuffled twice before its new rows were appended.
Evidence: On 800,000 log lines in three batches, the semi join that narrows the stored rows and the anti join after it each ran the same two stages, and the stored rows were shuffled all the same.
Fix: Narrow the stored rows only for a batch that can be broadcast. A larger one goes through a single sort-merge anti join, so the stored table is never broadcast whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 581 -> 680 s, shuffle 2.40 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 12.63 -> 7.29 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 117 -> 80 MB; at 6 GB of input CPU 1998 -> 1981 s, shuffle 15.42 -> 14.02 GB, spill 7.98 -> 7.98 GB, read 79.70 -> 47.70 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 268 -> 252 MB; with hot keys, at 1 GB of input CPU 650 -> 552 s, shuffle 2.27 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 12.58 -> 7.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 80 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.times import utc_hour_start
+from tallymill.operators.joins import fits_broadcast
 from tallymill.plans.logs import warehouse
 from tallymill.plans.logs.activity import (
     activities_of,
@@ -43,8 +44,12 @@ def append_new_logs(logs: DataFrame, path: str) -> None:
     in_span = time.isNull() | time.between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
     stored = table.read(days).where(in_span)
     distinct = logs.distinct()
-    # Narrowing the stored rows first lets Spark leave them unshuffled for a small batch.
-    known = _join_whole_rows(stored, distinct, "left_semi")
+    if fits_broadcast(distinct):
+        # Narrowing the stored rows first lets Spark leave them unshuffled for a small batch.
+        known = _join_whole_rows(stored, distinct, "left_semi")
+    else:
+        # Logs compress so well that files which look small would make a large broadcast.
+        known = stored.hint("merge")
     table.append(_join_whole_rows(distinct, known, "left_anti"), days)
 
 

@@ -3,6 +3,7 @@
 import json
 import os
 from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
@@ -15,11 +16,14 @@ from tallymill.plans.logs import warehouse
 from tallymill.plans.logs.activity import extract_activity
 from tallymill.plans.logs.export import RAW_LOG_CSV
 from tallymill.plans.markets.duckdb_sql import OPTION_TOTALS
+from tallymill.sources.day_folders import DayFolders
 from tallymill.streaming import cells, logs, markets, walls
 from tallymill.streaming.feed import Feed
 from tests import awkward_tables
 from tests.awkward_tables import NEW, OLD
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+
+ENTRY = (datetime(2024, 3, 1, 12, tzinfo=UTC), "hub-a", 1, "base", "login", "ann")
 
 
 class CrashingFeed(Feed):
@@ -168,3 +172,43 @@ def test_undated_rows_are_compared_only_with_those_of_their_own_pod(spark, frame
         logs.append_new_logs(frame([new, new, no_pod], warehouse.LOGS), str(tmp_path))
     old_file.write_bytes(content)
     assert_same_rows(logs.read_logs(spark, str(tmp_path)), [old, new, no_pod])
+
+
+@pytest.fixture
+def append_plan(frame, path, setting, monkeypatch):
+    """The plan that appends a number of rows to a table that is small enough to broadcast."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "64k")
+    logs.append_new_logs(frame([ENTRY], warehouse.LOGS), path)
+    plans = []
+    monkeypatch.setattr(DayFolders, "append", lambda _, rows, __: plans.append(physical_plan(rows)))
+
+    def plan(rows):
+        batch = [(*ENTRY[:-1], f"user{number}") for number in range(rows)]
+        logs.append_new_logs(frame(batch, warehouse.LOGS), path)
+        return plans.pop()
+
+    return plan
+
+
+def test_a_large_batch_meets_the_stored_rows_in_one_join(append_plan):
+    plan = append_plan(5000)
+    assert (plan.count("LocalTableScan"), plan.count("Join")) == (1, 1)
+    assert "Broadcast" not in plan
+
+
+def test_a_small_batch_leaves_the_stored_rows_unshuffled(append_plan):
+    assert "SortMergeJoin" not in append_plan(2)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["small batch", "large batch"])
+def test_nulls_equal_only_nulls_and_repeats_add_nothing(spark, frame, path, setting, threshold):
+    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
+    blanks = (datetime.fromtimestamp(0, UTC), "", 0, "", "", "")
+    with_null, with_blank = (
+        [(*ENTRY[:at], value, *ENTRY[at + 1 :]) for at, value in enumerate(values)] + [values]
+        for values in ((None,) * len(ENTRY), blanks)
+    )
+    everything = [ENTRY, *with_null, *with_blank]
+    for batch in (with_null * 2, [], everything * 2, everything):
+        logs.append_new_logs(frame(batch, warehouse.LOGS), path)
+    assert_same_rows(logs.read_logs(spark, path), frame(everything, warehouse.LOGS))
