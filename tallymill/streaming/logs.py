stream_log_ingest: find a batch's days while writing its quarantine

Symptom: Every batch was scanned once more only to learn which days and span of time its activities cover.
Evidence: On 800,000 log lines in three batches, that took two stages and a pass over about 106 MB of cached lines per batch, which a larger batch would read from disk.
Fix: Observe the days and the first and last time on the quarantine write, which reads the whole batch anyway, and hand them to append_new_logs. Called without them, it still finds them itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 581 -> 680 s, shuffle 2.40 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 12.63 -> 7.29 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 117 -> 80 MB; at 6 GB of input CPU 1998 -> 1981 s, shuffle 15.42 -> 14.02 GB, spill 7.98 -> 7.98 GB, read 79.70 -> 47.70 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 268 -> 252 MB; with hot keys, at 1 GB of input CPU 650 -> 552 s, shuffle 2.27 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 12.58 -> 7.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 80 MB.

@@ -1,6 +1,6 @@
 """The log warehouse, kept up to date from arriving raw logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,17 +28,18 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
     return DayFolders(spark, path, LOGS).read()
 
 
-def append_new_logs(logs: DataFrame, path: str) -> None:
+def append_new_logs(logs: DataFrame, path: str, extent: dict | None = None) -> None:
     """Append the distinct rows of ``logs`` that the table at ``path`` lacks.
 
     The table is a :class:`DayFolders`, so small files get merged. Only the days of ``logs`` are
-    listed, and only its span of time is read; ``logs`` is read twice and should be cached.
+    listed, and only its span of time is read. Finding those takes a pass of its own unless
+    ``extent`` has the values of :func:`_extent`. ``logs`` may be read again and should be cached.
     Undated rows are filed by their hub pod, so those of earlier pods are not read either.
     Repeating an append, even one that stopped halfway, adds just what is still missing.
     """
-    table, time = DayFolders(logs.sparkSession, path, LOGS, undated_by="hub"), F.col("timestamp")
-    extremes = (F.unix_micros(extreme(time)) for extreme in (F.min, F.max))
-    days, *span = logs.agg(F.collect_set(table.day()), *extremes).first()
+    table, time = _logs_table(logs.sparkSession, path), F.col("timestamp")
+    extent = extent or logs.agg(*_extent(table, F.lit(True))).first().asDict()
+    days, span = extent["days"], (extent["first"], extent["last"])
     if not days:
         return
     in_span = time.isNull() | time.between(*(F.timestamp_micros(F.lit(end or 0)) for end in span))
@@ -57,10 +58,14 @@ def ingest_logs(feed: Feed, rules: DataFrame, path: str, quarantine: str) -> Str
     """Append each batch's new activities to ``path``, and its other lines to ``quarantine``."""
 
     def ingest(records: DataFrame, batch_id: str) -> None:
-        lines = classify_lines(records, rules).persist()
+        lines, extent = classify_lines(records, rules).persist(), Observation()
         try:
-            quarantine_dropped_lines(lines, f"{quarantine}/batch={batch_id}")
-            append_new_logs(warehouse.logs(activities_of(lines)), path)
+            # The pass that fills the quarantine also finds the days and times of the activities.
+            measures = _extent(_logs_table(lines.sparkSession, path), F.isnotnull("activity"))
+            dated = lines.select("*", "activity.timestamp", "activity.hub")
+            observed = dated.observe(extent, *measures)
+            quarantine_dropped_lines(observed, f"{quarantine}/batch={batch_id}")
+            append_new_logs(warehouse.logs(activities_of(lines)), path, extent.get)
         finally:
             lines.unpersist()
 
@@ -118,6 +123,17 @@ def track_users(
     return feed.consume(feed.arrivals(table.spark, HUB_LOGS), update)
 
 
+def _logs_table(spark: SparkSession, path: str) -> DayFolders:
+    return DayFolders(spark, path, LOGS, undated_by="hub")
+
+
+def _extent(table: DayFolders, wanted: Column) -> list[Column]:
+    """The ``days`` of the ``wanted`` rows, and their ``first`` and ``last`` microsecond."""
+    micros = F.when(wanted, F.unix_micros("timestamp"))
+    days = F.collect_set(F.when(wanted, table.day()))
+    return [days.alias("days"), F.min(micros).alias("first"), F.max(micros).alias("last")]
+
+
 def _join_whole_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     same_row = [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in LOG_COLUMNS]
     return left.alias("a").join(right.alias("b"), same_row, how)

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import utc_hour_start
 from tallymill.plans.cells.table import cell_table
 from tallymill.plans.logs import warehouse
-from tallymill.plans.logs.activity import extract_activity
+from tallymill.plans.logs.activity import activities_of, extract_activity
 from tallymill.plans.logs.export import RAW_LOG_CSV
 from tallymill.plans.markets.duckdb_sql import OPTION_TOTALS
 from tallymill.sources.day_folders import DayFolders
 from tallymill.streaming import cells, logs, markets, walls
 from tallymill.streaming.feed import Feed
 from tests import awkward_tables
-from tests.awkward_tables import NEW, OLD
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.awkward_tables import NEW, OLD, log_line, log_record
+from tests.support import assert_matches_sql, assert_same_rows, counting_reads, physical_plan
 
 ENTRY = (datetime(2024, 3, 1, 12, tzinfo=UTC), "hub-a", 1, "base", "login", "ann")
 
@@ -212,3 +212,39 @@ def test_nulls_equal_only_nulls_and_repeats_add_nothing(spark, frame, path, sett
     for batch in (with_null * 2, [], everything * 2, everything):
         logs.append_new_logs(frame(batch, warehouse.LOGS), path)
     assert_same_rows(logs.read_logs(spark, path), frame(everything, warehouse.LOGS))
+
+
+@pytest.fixture
+def ingest(table, rules, path, tmp_path):
+    """Ingest raw records, which are made up for the tests, as one more batch."""
+    feed = Feed(str(tmp_path / "arrivals"), str(tmp_path / "checkpoint"))
+
+    def run(records):
+        table("hub_logs", records).coalesce(1).write.parquet(feed.folder, mode="append")
+        logs.ingest_logs(feed, rules, path, str(tmp_path / "quarantine")).awaitTermination()
+
+    return run
+
+
+def test_the_activities_of_a_large_batch_are_read_once(spark, ingest, path, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        logs, "activities_of", lambda lines: counting_reads(activities_of(lines), reads)
+    )
+    for logins in (["ann"], ["ann", "bob"]):
+        ingest([log_record(log_line(757, login)) for login in logins])
+    assert_same_rows(logs.read_logs(spark, path).select("login"), [("ann",), ("bob",)])
+    assert reads.value == 3
+
+
+def test_empty_undated_and_repeated_batches(spark, ingest, path, tmp_path):
+    dropped = [log_record(None, pod=None), log_record(log_line(9999, "no rule"))]
+    undated = [log_record(log_line(757, "ann", at="no time"), pod=None)]
+    for records in ([], dropped):
+        ingest(records)
+    assert not os.path.exists(path)
+    for records in (undated * 2, undated + dropped):
+        ingest(records)
+    assert_same_rows(logs.read_logs(spark, path), [(None, None, 757, "base", "signed in", "ann")])
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 2 * len(dropped)
